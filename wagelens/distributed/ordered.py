@@ -56,29 +56,16 @@ def with_running(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     piece = [*keys, "_slice"]
-    totals = sliced.groupBy(*piece).agg(
-        *(measure.of(measure.value).alias(name) for name, measure in measures.items())
-    )
-    carried = totals.select(
-        F.struct(*piece).alias("_piece"),
-        F.count("*").over(Window.partitionBy(*keys)).alias("_slices"),
-        *(
-            measure.of(name).over(measure.window(keys, ["_slice"])).alias(f"_carried_{name}")
-            for name, measure in measures.items()
-        ),
-    )
-    # Only a slice's first and last group can reach into another: two rows per partition at most.
-    crossing = F.broadcast(carried.where("_slices > 1"))
     local = sliced.withColumns(
         {name: m.of(m.value).over(m.window(piece, order)) for name, m in measures.items()}
     )
-    return local.join(crossing, F.struct(*piece) == F.col("_piece"), "left").select(
-        *rows.columns,
-        *(
-            measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-            for name, measure in measures.items()
-        ),
-    )
+    if sliced.rdd.getNumPartitions() > 1:
+        local = local.join(_carries(sliced, keys, measures), F.struct(*piece) == F.col("_piece"), "left")
+        carried = {name: F.col(f"_carried_{name}") for name in measures}
+    else:
+        carried = dict.fromkeys(measures, F.lit(None))
+    combined = (m.combine(F.col(name), carried[name]).alias(name) for name, m in measures.items())
+    return local.select(*rows.columns, *combined)
 
 
 def with_position(
@@ -103,3 +90,15 @@ def top_ranked(
     candidates = rows if keys else rows.orderBy(*order).limit(count)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return candidates.withColumn(name, rank).where(F.col(name) <= count)
+
+
+def _carries(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Running]) -> DataFrame:
+    """What each piece of a group gets from the group's pieces in other slices."""
+    totals = sliced.groupBy(*keys, "_slice").agg(*(m.of(m.value).alias(n) for n, m in measures.items()))
+    carried = totals.select(
+        F.struct(*keys, "_slice").alias("_piece"),
+        F.count("*").over(Window.partitionBy(*keys)).alias("_slices"),
+        *(m.of(n).over(m.window(keys, ["_slice"])).alias(f"_carried_{n}") for n, m in measures.items()),
+    )
+    # Only a slice's first and last group can reach into another: two rows per partition at most.
+    return F.broadcast(carried.where("_slices > 1"))

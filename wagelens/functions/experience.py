@@ -3,32 +3,32 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wagelens.functions.text import first_group, first_match, whole_word
+from wagelens.functions.text import first_group, has_word
 
 # The phrases that state a number of years, then the words that imply one, by precedence.
 STATED_PATTERNS = (
-    r"(?<![0-9])([0-9]++)\+?\s++years?\s++(?:of\s++)?experience",
+    r"([0-9](?<![0-9]{2})[0-9]*+)\+?\s++years?\s++(?:of\s++)?experience",
     r"experience\s*+:?\s*+([0-9]++)\+?\s++years?",
 )
 SENIORITY_YEARS = (
-    ("senior|sr", 5),
-    ("junior|jr|entry[- ]level", 1),
-    ("intermediate|mid[- ]level", 3),
-    ("principal|staff|architect", 8),
-    ("director|vp|head", 10),
+    (("senior", "sr"), 5),
+    (("junior", "jr", "entry level", "entry-level"), 1),
+    (("intermediate", "mid level", "mid-level"), 3),
+    (("principal", "staff", "architect"), 8),
+    (("director", "vp", "head"), 10),
 )
 YEARS_WITHOUT_HINT = 3
 YEARS_WITHOUT_TEXT = 0
 
 
-def stated_years(description: Column) -> Column:
+def stated_years(lower_text: Column) -> Column:
     """The number of years the text names, or null. A number too large for an int is no match."""
-    text = F.lower(description)
-    return F.coalesce(*(first_group(text, f"(?U){p}").try_cast("int") for p in STATED_PATTERNS))
+    return F.coalesce(*(first_group(lower_text, f"(?U){p}").try_cast("int") for p in STATED_PATTERNS))
 
 
-def experience_years(description: Column) -> Column:
+def experience_years(lower_text: Column) -> Column:
     """The stated years, else the years implied by a seniority word; never null."""
-    implied = first_match(F.lower(description), [(whole_word(w), y) for w, y in SENIORITY_YEARS])
-    default = F.when(description.isNull(), YEARS_WITHOUT_TEXT).otherwise(YEARS_WITHOUT_HINT)
-    return F.coalesce(stated_years(description), implied, default)
+    implied = F.when(lower_text.isNull(), YEARS_WITHOUT_TEXT)
+    for words, years in SENIORITY_YEARS:
+        implied = implied.when(has_word(lower_text, words), years)
+    return F.coalesce(stated_years(lower_text), implied.otherwise(YEARS_WITHOUT_HINT))

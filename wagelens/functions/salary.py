@@ -18,21 +18,21 @@ def has_salary_text(salary: Column) -> Column:
     return salary.isNotNull() & ~salary.isin("", NOT_AVAILABLE)
 
 
-def annual_salary(salary: Column) -> tuple[Column, Column]:
-    """The lower bound and the midpoint of the first two figures in the text.
+def annual_salary(salary: Column) -> Column:
+    """A struct of the lower bound ``low`` and the midpoint ``avg`` of the text's first two figures.
 
     Hourly rates become yearly ones; nothing else is scaled, so monthly and "K" amounts stay as
-    written. Both results are null unless every figure used is a finite number.
+    written. The result is null unless every figure used is a finite number.
     """
-    figures = F.regexp_extract_all(salary, F.lit(FIGURE_PATTERN), 0)
-    hourly = salary.rlike(HOURLY_PATTERN)
-    hours = F.when(hourly, HOURS_PER_WEEK).otherwise(1)
-    weeks = F.when(hourly, WEEKS_PER_YEAR).otherwise(1)
 
     def yearly(figure: Column) -> Column:
-        return F.replace(figure, F.lit(",")).try_cast("double") * hours * weeks
+        amount = F.replace(figure, F.lit(",")).try_cast("double")
+        return F.when(salary.rlike(HOURLY_PATTERN), amount * HOURS_PER_WEEK * WEEKS_PER_YEAR).otherwise(amount)
 
-    first = yearly(F.get(figures, 0))
-    second = yearly(F.coalesce(F.get(figures, 1), F.get(figures, 0)))
-    midpoint = F.nullif((first + second) / 2, F.lit(math.inf))
-    return F.when(midpoint.isNotNull(), F.least(first, second)), midpoint
+    def bounds(amounts: Column) -> Column:
+        midpoint = (F.get(amounts, 0) + F.try_element_at(amounts, F.lit(-1))) / 2
+        return F.when(midpoint < math.inf, F.struct(F.array_min(amounts).alias("low"), midpoint.alias("avg")))
+
+    figures = F.slice(F.regexp_extract_all(salary, F.lit(FIGURE_PATTERN), 0), 1, 2)
+    # Passing the amounts through a lambda parses the text once, also where a filter inlines this.
+    return F.transform(F.array(F.transform(figures, yearly)), bounds)[0]

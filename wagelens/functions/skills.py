@@ -18,12 +18,11 @@ INDICATORS = (
 # overflow the stack on a long token.
 _QUOTED = r"""(?s:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
 _QUOTED_LIST = rf"\A\[\s*+(?:{_QUOTED}\s*+(?:,\s*+|(?=\])))*+\]\z"
+_INSIDE_QUOTES = r"""(?s)['"]((?<=')(?:[^'\\]++|\\.)*+|(?:[^"\\]++|\\.)*+)."""
 _TOKEN_CHAR = f"[{WORD_CHARS}+]"
 _TOKEN = rf"{_TOKEN_CHAR}++(?:[./-]{_TOKEN_CHAR}++)*+|\S"
-_TOKEN_AFTER_INDICATOR = (
-    rf"(?U)(?<!{_TOKEN_CHAR})(?<!{_TOKEN_CHAR}[./-])(?:{'|'.join(INDICATORS)})"
-    rf"(?![./-]?{_TOKEN_CHAR})(?=\s*+({_TOKEN}))"
-)
+# Separates entries while their escapes are undone; lower-cased text holds no capital.
+_ENTRY_END = "E"
 
 
 def skill_set(*lists: Column) -> Column:
@@ -37,10 +36,8 @@ def decode_skills(stored: Column) -> Column:
     A bracketed list that holds anything but quoted strings is empty. It is never evaluated.
     """
     text = F.lower(F.coalesce(stored, F.lit("")))
-    quoted = F.transform(
-        F.regexp_extract_all(text, F.lit(_QUOTED), 0),
-        lambda entry: F.regexp_replace(entry, r"(?s)\A.|\\(.)|.\z", "$1"),
-    )
+    escaped = F.regexp_extract_all(text, F.lit(_INSIDE_QUOTES), 1)
+    quoted = F.split(F.regexp_replace(F.array_join(escaped, _ENTRY_END), r"(?s)\\(.)", "$1"), _ENTRY_END)
     entries = (
         F.when(~text.like("[%]"), F.split(text, SEPARATOR))
         .when(text.rlike(_QUOTED_LIST), quoted)
@@ -65,7 +62,13 @@ def bracketed_skills(skills: Column) -> Column:
 
 def context_skills(lower_text: Column) -> Column:
     """The distinct tokens that directly follow an indicator word, stop words included."""
-    return F.array_distinct(F.regexp_extract_all(lower_text, F.lit(_TOKEN_AFTER_INDICATOR), 1))
+
+    def tokens_after(word: str) -> Column:
+        is_token = f"(?<!{_TOKEN_CHAR}[./-]?{word})(?![./-]?{_TOKEN_CHAR})"
+        return F.regexp_extract_all(lower_text, F.lit(rf"(?U){word}{is_token}(?=\s*+({_TOKEN}))"), 1)
+
+    # Java finds a pattern that starts with one literal word far faster than a choice of words.
+    return F.array_distinct(F.concat(*map(tokens_after, INDICATORS)))
 
 
 def skill_features(skills: Column) -> Column:

@@ -1,6 +1,8 @@
 """White space, missing values and pattern helpers shared by the text rules."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,9 +34,23 @@ def collapse_space(text: Column) -> Column:
     return F.when(text != "", F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))
 
 
-def whole_word(pattern: str) -> str:
-    """A pattern that matches ``pattern`` only where it touches no letter, digit or underscore."""
-    return f"(?<![{WORD_CHARS}])(?:{pattern})(?![{WORD_CHARS}])"
+def literal(text: str) -> str:
+    """A Java pattern that matches exactly this text."""
+    return "".join(c if c.isascii() and c.isalnum() else rf"\x{{{ord(c):x}}}" for c in text)
+
+
+def whole_word(word: str) -> str:
+    """A pattern for a word that touches no letter, digit or underscore.
+
+    The word comes first and the look-behind after it, since a pattern that starts with a
+    look-behind pays for it at every position of the text.
+    """
+    return f"{literal(word)}(?<![{WORD_CHARS}]{literal(word)})(?![{WORD_CHARS}])"
+
+
+def has_word(text: Column, words: Iterable[str]) -> Column:
+    """Whether any of the words occurs whole. A plain search first spares most rows the pattern."""
+    return reduce(or_, (text.contains(word) & text.rlike(whole_word(word)) for word in words))
 
 
 def first_group(text: Column, pattern: str) -> Column:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wagelens.distributed.joins import lookup
 from wagelens.distributed.lineage import materialize, materialize_as_table
-from wagelens.distributed.ordered import top_ranked
 from wagelens.functions.hashing import SEED, fingerprint
 from wagelens.functions.skills import skill_features
+from wagelens.operators.demand import top_skills_by
 
 CLUSTERS = 8
 SEEDING_FEATURES = 20_000
@@ -42,13 +42,8 @@ def cluster_postings(
 
 def describe_clusters(clustered: DataFrame, count: int = 5) -> DataFrame:
     """Each cluster's number of postings and its commonest skills, commonest first."""
-    named = clustered.select("cluster_no", F.explode("skills").alias("skill")).groupBy("cluster_no", "skill").count()
-    skills = (
-        top_ranked(named, ["cluster_no"], "count", "skill", "rank", count)
-        .groupBy("cluster_no")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "skill")))["skill"].alias("top_skills"))
-    )
-    return clustered.groupBy("cluster_no").agg(F.count("*").alias("postings")).join(skills, "cluster_no")
+    sizes = clustered.groupBy("cluster_no").agg(F.count("*").alias("postings"))
+    return sizes.join(top_skills_by(clustered, "cluster_no", count), "cluster_no")
 
 
 def _seed(profiles: DataFrame, clusters: int, features: int, seed: int) -> DataFrame:

@@ -61,7 +61,12 @@ def deduplicate(postings: DataFrame, order: Sequence[str] = LIST_ORDER) -> DataF
 
 def with_row_features(postings: DataFrame, order: Sequence[str] = LIST_ORDER) -> DataFrame:
     """Add everything that follows from a conformed row alone; unused columns cost nothing."""
-    return postings.withColumns(_row_features(tuple(order))).withColumn("skills_count", F.size("skills"))
+    return (
+        postings.withColumn("_lower_text", F.lower("description"))
+        .withColumns(_row_features(tuple(order)))
+        .withColumn("skills_count", F.size("skills"))
+        .drop("_lower_text")
+    )
 
 
 def frequent_locations(postings: DataFrame, minimum: int = MIN_LOCATION_POSTINGS) -> DataFrame:
@@ -119,14 +124,14 @@ def _nulled_texts() -> dict[str, Column]:
 
 @cache
 def _row_features(order: tuple[str, ...]) -> dict[str, Column]:
-    salary_low, salary_avg = annual_salary(F.col("salary"))
+    pay = annual_salary(F.col("salary"))
     size = synthetic_company_size(*order).alias("company_size", metadata={"comment": SYNTHETIC_NOTE})
     return {
         "standardized_title": standard_title(F.col("job_title")),
-        "salary_low": salary_low,
-        "salary_avg": salary_avg,
-        "stated_years": stated_years(F.col("description")),
-        "experience_years": experience_years(F.col("description")),
+        "salary_low": pay["low"],
+        "salary_avg": pay["avg"],
+        "stated_years": stated_years(F.col("_lower_text")),
+        "experience_years": experience_years(F.col("_lower_text")),
         "skills": decode_skills(F.col("skills")),
         "company_size": size,
     }

@@ -21,6 +21,29 @@ def explode_with_total(entries: Column) -> Column:
     return F.explode(F.array_append(entries, F.lit(None).cast("string")))
 
 
+def skill_mentions(postings: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per posting and ``skill``, with the given columns."""
+    # With a plain explode Spark would compute the array again, to filter out the empty ones first.
+    return postings.select(*columns, F.explode_outer("skills").alias("skill")).where("skill IS NOT NULL")
+
+
+def skill_counts(postings: DataFrame) -> DataFrame:
+    """The number of postings that name each skill."""
+    return skill_mentions(postings).groupBy("skill").agg(F.count("*").alias("postings"))
+
+
+def top_skills(postings: DataFrame, count: int = TOP_SKILLS) -> DataFrame:
+    """The skills that most postings name; ties go by name."""
+    return top_ranked(skill_counts(postings), [], "postings", "skill", "skill_rank", count)
+
+
+def top_skills_by(postings: DataFrame, key: str, count: int) -> DataFrame:
+    """Per value of ``key`` with any skill, its ``top_skills`` as an array, commonest first."""
+    counts = skill_mentions(postings, key).groupBy(key, "skill").count()
+    best = top_ranked(counts, [key], "count", "skill", "rank", count).groupBy(key)
+    return best.agg(F.sort_array(F.collect_list(F.struct("rank", "skill")))["skill"].alias("top_skills"))
+
+
 def skill_flags(cleaned: DataFrame) -> DataFrame:
     """The posting-by-skill matrix as its cells that are 1."""
     return cleaned.select("posting_id", F.explode(skill_features(F.col("skills"))).alias("feature"))
@@ -28,8 +51,7 @@ def skill_flags(cleaned: DataFrame) -> DataFrame:
 
 def companies_per_skill(postings: DataFrame) -> DataFrame:
     """Per skill, its postings with a company and a HyperLogLog estimate of their companies."""
-    named = postings.where("company IS NOT NULL").select("company", F.explode_outer("skills").alias("skill"))
-    return named.where("skill IS NOT NULL").groupBy("skill").agg(
+    return skill_mentions(postings.where("company IS NOT NULL"), "company").groupBy("skill").agg(
         F.count("*").alias("postings"),
         F.hll_sketch_estimate(F.hll_sketch_agg("company", SKETCH_BITS)).alias("companies"),
     )

@@ -81,8 +81,7 @@ def salary_history(collected: DataFrame) -> DataFrame:
         earlier=Running("sum", F.lit(1), "before"),
         successor=Running("min", F.struct("position", "collected_at"), "after"),
     )
-    _, salary_avg = annual_salary(F.col("salary"))
-    return versions.withColumn("salary_avg", salary_avg).selectExpr(
+    return versions.withColumn("salary_avg", annual_salary(F.col("salary"))["avg"]).selectExpr(
         *LISTING_KEY,
         "int(earlier + 1) AS version_no",
         "salary",

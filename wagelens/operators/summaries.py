@@ -43,21 +43,9 @@ def first_salaries(collected: DataFrame, count: int = 10) -> DataFrame:
     return with_pay.select("posting_id", "title", "company", "salary").orderBy("posting_id").limit(count)
 
 
-def skill_counts(postings: DataFrame) -> DataFrame:
-    """The number of postings that name each skill."""
-    named = postings.select(F.explode_outer("skills").alias("skill")).where("skill IS NOT NULL")
-    return named.groupBy("skill").agg(F.count("*").alias("postings"))
-
-
-def top_skills(postings: DataFrame, count: int = 20) -> DataFrame:
-    """The skills that most postings name; ties go by name."""
-    return top_ranked(skill_counts(postings), [], "postings", "skill", "skill_rank", count)
-
-
 def cleaning_funnel(first_copies: DataFrame) -> DataFrame:
     """One row of counts after each cleaning stage, from the first copies of all loaded rows."""
-    _, salary_avg = annual_salary(F.col("salary"))
-    counts = first_copies.withColumn("salary_avg", salary_avg).selectExpr(
+    counts = first_copies.withColumn("salary_avg", annual_salary(F.col("salary"))["avg"]).selectExpr(
         "coalesce(sum(sightings), 0) AS loaded",
         "count(*) AS deduplicated",
         f"count_if({IS_COMPLETE}) AS complete",

@@ -1,6 +1,5 @@
 """Finding skills in advert text, by dictionary and by context."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,7 @@ from wagelens.distributed.joins import lookup
 from wagelens.distributed.lineage import materialize
 from wagelens.functions.json_text import constant
 from wagelens.functions.skills import context_skills, decode_skills, skill_set
-from wagelens.functions.text import WORD_CHARS
+from wagelens.functions.text import WORD_CHARS, first_group, literal
 
 INLINE_TERMS = 2_000
 CANDIDATE_RARITY = 2_000
@@ -18,8 +17,8 @@ CANDIDATE_RARITY = 2_000
 _WORD = f"[{WORD_CHARS}]++"
 _GAP = f"[^{WORD_CHARS}]++"
 _RUN = f"(?:{_WORD}|{_GAP})"
-# Marks a word boundary. Lower-cased text holds no capital, so it cannot be confused with text.
-_BOUNDARY = "B"
+_BOUNDARY = f"(?:(?<=[{WORD_CHARS}])(?![{WORD_CHARS}])|(?<![{WORD_CHARS}])(?=[{WORD_CHARS}]))"
+_PHRASES = "array<struct<term: string, first_word: string, pattern: string>>"
 
 
 def with_advert_text(conformed: DataFrame) -> DataFrame:
@@ -27,6 +26,11 @@ def with_advert_text(conformed: DataFrame) -> DataFrame:
     return conformed.withColumn("advert_text", F.concat_ws(" ", "job_title", "description"))
 
 
+def with_context_skills(postings: DataFrame, name: str) -> DataFrame:
+    """Add an array of the distinct tokens that follow an indicator word in ``advert_text``."""
+    return _lowered(postings).withColumn(name, context_skills(F.col("advert_text")))
+
+
 class SkillTagger:
     """Tags the ``advert_text`` of postings with the terms of a dictionary table.
 
@@ -37,37 +41,20 @@ class SkillTagger:
 
     def __init__(self, dictionary: DataFrame, inline_terms: int = INLINE_TERMS) -> None:
         self._terms = dictionary.selectExpr("lower(term) AS skill").where("skill != ''").distinct()
-        marked = self._terms.select(_mark_boundaries(F.col("skill"))).take(inline_terms + 1)
-        self._marked = sorted(term for (term,) in marked) if len(marked) <= inline_terms else None
+        head = self._terms.select("skill", first_group(F.col("skill"), f"({_WORD})")).take(inline_terms + 1)
+        self._first_words = dict(head) if len(head) <= inline_terms else None
 
     def with_dictionary_skills(self, postings: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """Add an array of the distinct terms found. ``keys`` identify a posting."""
-        if self._marked is None:
-            return self._with_joined_terms(postings, keys, name)
-        word = re.compile(f"{_BOUNDARY}([^{_BOUNDARY}]+){_BOUNDARY}")
-        words = [match[1] for term in self._marked if (match := word.fullmatch(term))]
-        phrases = [
-            {"term": term.replace(_BOUNDARY, ""), "marked": _BOUNDARY + term.strip(_BOUNDARY) + _BOUNDARY}
-            for term in self._marked
-            if not word.fullmatch(term)
-        ]
-        text = F.col("_marked")
-        found_words = F.array_intersect(constant(words, "array<string>"), F.split(text, _BOUNDARY))
-        found_phrases = F.filter(
-            constant(phrases, "array<struct<term: string, marked: string>>"),
-            lambda phrase: text.contains(phrase["marked"]),
-        )
-        return (
-            postings.withColumn("_marked", _mark_boundaries(F.lower("advert_text")))
-            .withColumn(name, F.concat(found_words, found_phrases["term"]))
-            .drop("_marked")
-        )
+        if self._first_words is None:
+            return self._with_joined_terms(_lowered(postings), keys, name)
+        return self._with_inline_terms(_lowered(postings), name)
 
     def tag(
         self, postings: DataFrame, keys: Sequence[str], name: str = "skills", context: bool = True
     ) -> DataFrame:
         """Replace ``advert_text`` by the sorted set of its dictionary skills and context skills."""
-        found = [F.col(name), *([context_skills(F.lower("advert_text"))] if context else [])]
+        found = [F.col(name), *([context_skills(F.col("advert_text"))] if context else [])]
         matched = self.with_dictionary_skills(postings, keys, name)
         return matched.withColumn(name, skill_set(*found)).drop("advert_text")
 
@@ -91,11 +78,29 @@ class SkillTagger:
         [(total,)] = unknown.agg(F.sum("postings")).collect()
         return unknown.where(F.col("postings") * one_in >= F.lit(total))
 
+    def _with_inline_terms(self, postings: DataFrame, name: str) -> DataFrame:
+        """Look the text's words up in a set, and search for a phrase only if its first word is there."""
+        phrases = [_phrase(term, word) for term, word in self._first_words.items() if term != word]
+        words = set(self._first_words.values()) - {None}
+        listed = ", ".join(f"'{word}'" for word in sorted(words)) or "NULL"
+        known_words = F.expr(f"filter(split(advert_text, r'[^{WORD_CHARS}]'), word -> word IN ({listed}))")
+        text, present = F.col("advert_text"), F.col("_words")
+
+        def occurs(phrase: Column) -> Column:
+            possible = phrase["first_word"].isNull() | F.array_contains(present, phrase["first_word"])
+            return possible & text.contains(phrase["term"]) & F.rlike(text, phrase["pattern"])
+
+        found = F.concat(
+            F.array_except(present, constant(sorted(words - self._first_words.keys()), "array<string>")),
+            F.filter(constant(phrases, _PHRASES), occurs)["term"],
+        )
+        return postings.withColumn("_words", known_words).withColumn(name, found).drop("_words")
+
     def _with_joined_terms(self, postings: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """A text is a sequence of words and gaps, and a term is found if it is a stretch of them."""
         lengths = self._terms.select(F.regexp_count("skill", F.lit(_RUN))).distinct().collect()
         outer_gaps = rf"\A{_GAP}|(?<=[{WORD_CHARS}]){_GAP}\z"
-        text = F.regexp_replace(F.lower("advert_text"), outer_gaps, "")
+        text = F.regexp_replace("advert_text", outer_gaps, "")
         stretches = (
             F.regexp_extract_all(text, F.lit(f"(?=({_RUN}{{{length}}}+)){_RUN}"), 1)
             for (length,) in lengths
@@ -106,5 +111,11 @@ class SkillTagger:
         return postings.join(per_posting, list(keys), "left").withColumn(name, F.coalesce(name, F.array()))
 
 
-def _mark_boundaries(lower_text: Column) -> Column:
-    return F.regexp_replace(lower_text, _WORD, f"{_BOUNDARY}$0{_BOUNDARY}")
+def _lowered(postings: DataFrame) -> DataFrame:
+    """Lower-case the text in a step of its own, so that the many searches share the result."""
+    return postings.withColumn("advert_text", F.lower("advert_text"))
+
+
+def _phrase(term: str, first_word: str | None) -> dict[str, str | None]:
+    text = literal(term)
+    return {"term": term, "first_word": first_word, "pattern": f"{text}(?<={_BOUNDARY}{text}){_BOUNDARY}"}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagelens import schemas
 from wagelens.distributed.lineage import materialize
-from wagelens.operators import summaries
+from wagelens.operators import demand, summaries
 from wagelens.operators.cleaning import conform
 from wagelens.operators.collection import open_requests, plan_requests, with_posting_id
 from wagelens.operators.tagging import SkillTagger
@@ -43,7 +43,7 @@ def ingest(spark: SparkSession, pages: str, responses: str, terms: str, output:
             spark,
             run,
             rejected_payloads=lambda: payloads.rejected_payloads(tagged),
-            top_skills=lambda: summaries.top_skills(found),
+            top_skills=lambda: demand.top_skills(found),
             source_coverage=lambda: summaries.source_coverage(found),
             first_salaries=lambda: summaries.first_salaries(postings),
         )

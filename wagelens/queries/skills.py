@@ -1,13 +1,11 @@
 """Queries that find skills, count them and relate them to each other."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.distributed.lineage import scratch_folder
-from wagelens.functions import skills
-from wagelens.operators import cooccurrence, demand, summaries
+from wagelens.operators import cooccurrence, demand
 from wagelens.operators.cleaning import with_row_features
-from wagelens.operators.tagging import SkillTagger, with_advert_text
+from wagelens.operators.tagging import SkillTagger, with_advert_text, with_context_skills
 from wagelens.plans.collect import retag
 from wagelens.queries.inputs import cleaned, conformed
 from wagelens.sources.tables import input_path, read_input
@@ -15,15 +13,15 @@ from wagelens.sources.tables import input_path, read_input
 
 def dictionary_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dictionary term that occurs as a whole word in a collected posting's text."""
-    postings = with_advert_text(conformed(spark, data_dir))
-    tagged = _tagger(spark, data_dir).with_dictionary_skills(postings, ["posting_id"], "found")
-    return _one_per_skill(tagged, F.col("found"))
+    postings = with_advert_text(conformed(spark, data_dir)).drop("skills")
+    tagged = _tagger(spark, data_dir).with_dictionary_skills(postings, ["posting_id"], "skills")
+    return demand.skill_mentions(tagged, "posting_id")
 
 
 def context_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token that follows an indicator word in a collected posting's text."""
-    postings = with_advert_text(conformed(spark, data_dir))
-    return _one_per_skill(postings, skills.context_skills(F.lower("advert_text")))
+    tagged = with_context_skills(with_advert_text(conformed(spark, data_dir)), "skills")
+    return demand.skill_mentions(tagged, "posting_id")
 
 
 def retag_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +43,12 @@ def decode_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many collected postings name each skill, repeats included."""
-    return summaries.skill_counts(decode_skills(spark, data_dir))
+    return demand.skill_counts(decode_skills(spark, data_dir))
 
 
 def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 skills that most collected postings name, repeats included."""
-    return summaries.top_skills(decode_skills(spark, data_dir))
+    return demand.top_skills(decode_skills(spark, data_dir))
 
 
 def approx_companies_per_skill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +112,3 @@ def _tagger(spark: SparkSession, data_dir: str) -> SkillTagger:
 
 def _demand(spark: SparkSession, data_dir: str) -> demand.SkillDemand:
     return demand.SkillDemand(cleaned(spark, data_dir, "standardized_title", "skills"))
-
-
-def _one_per_skill(postings: DataFrame, found: Column) -> DataFrame:
-    # A plain explode would make Spark evaluate the search again to filter out empty arrays.
-    return postings.select("posting_id", F.explode_outer(found).alias("skill")).where("skill IS NOT NULL")

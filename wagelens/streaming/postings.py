@@ -10,6 +10,7 @@ from wagelens.models.features import INPUTS
 from wagelens.models.store import ModelStore
 from wagelens.models.trees import BOOSTING
 from wagelens.operators import cleaning, listings
+from wagelens.operators.demand import skill_mentions
 from wagelens.streaming.job import StreamingJob
 
 PERIOD_DAYS = 7
@@ -91,8 +92,7 @@ class WeeklySkillDemand(StreamingJob):
 
     def transform(self, raw: DataFrame) -> DataFrame:
         postings = cleaning.with_row_features(cleaning.conform(raw.where("collected_at IS NOT NULL")))
-        day = utc_date(F.col("collected_at")).alias("day")
-        return postings.select(day, F.explode_outer("skills").alias("skill")).where("skill IS NOT NULL")
+        return skill_mentions(postings, utc_date(F.col("collected_at")).alias("day"))
 
     def store(self, batch: DataFrame, name: str) -> None:
         # A sliding window would copy every row seven times; this copies only the daily counts.

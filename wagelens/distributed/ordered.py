@@ -33,8 +33,11 @@ class Running:
     def of(self, value: Column | str) -> Column:
         return _AGGREGATES[self.function][0](value)
 
-    def combine(self, first: Column, second: Column) -> Column:
-        return _AGGREGATES[self.function][1](first, second)
+    def combine(self, local: Column, carried: Column) -> Column:
+        if self.span == "group":
+            # What is carried then covers every slice, this one included.
+            local = F.when(carried.isNull(), local)
+        return _AGGREGATES[self.function][1](local, carried)
 
     def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
         group = Window.partitionBy(*keys)
@@ -56,10 +59,11 @@ def with_running(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     piece = [*keys, "_slice"]
-    local = sliced.withColumns(
+    slices = sliced.rdd.getNumPartitions()
+    local = sliced.repartitionById(max(slices, 1), "_slice").withColumns(
         {name: m.of(m.value).over(m.window(piece, order)) for name, m in measures.items()}
     )
-    if sliced.rdd.getNumPartitions() > 1:
+    if slices > 1:
         local = local.join(_carries(sliced, keys, measures), F.struct(*piece) == F.col("_piece"), "left")
         carried = {name: F.col(f"_carried_{name}") for name in measures}
     else:

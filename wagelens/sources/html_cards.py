@@ -5,6 +5,7 @@ Python. It builds no tree and reads attributes only from the few tags that can m
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -50,6 +51,7 @@ def find_cards(page: str | None) -> list[dict[str, str]]:
     items: list[Card] = []
     jobs: list[Card] = []
     open_tags: list[str] = []
+    open_count: defaultdict[str, int] = defaultdict(int)
     # What is being read, each with the depth of the element that it ends with.
     open_cards: list[tuple[int, Card]] = []
     open_texts: list[tuple[int, list[str]]] = []
@@ -66,6 +68,7 @@ def find_cards(page: str | None) -> list[dict[str, str]]:
         if rest is not None:
             depth = len(open_tags)
             open_tags.append(tag)
+            open_count[tag] += 1
             is_title = tag == "a" and heading_depth is not None
             if not (is_title or tag == "li" or "data-" in rest.lower()):
                 continue
@@ -84,9 +87,11 @@ def find_cards(page: str | None) -> list[dict[str, str]]:
             if is_item or element == JOB_ELEMENT:
                 open_cards.append((depth, {}))
                 (items if is_item else jobs).append(open_cards[-1][1])
-        elif tag in open_tags:
-            while open_tags.pop() != tag:
-                pass
+        elif open_count[tag]:
+            closed = None
+            while closed != tag:
+                closed = open_tags.pop()
+                open_count[closed] -= 1
             for reading in (open_cards, open_texts):
                 while reading and reading[-1][0] >= len(open_tags):
                     reading.pop()

@@ -11,10 +11,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens import schemas
+from wagelens.models.trees import TreeSettings
 from wagelens.sources.tables import column_names, small_table
 
 Rows = DataFrame | pa.Table | list[dict]
 
+# For tests of everything around the models; their accuracy is tested with the default settings.
+FEW_TREES = TreeSettings(trees=4, forest_depth=5)
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables as views."""
@@ -53,6 +57,13 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> N
         assert all(_same(a, b, tolerance) for a, b in zip(got, wanted)), f"{got} != {wanted}"
 
 
+def assert_rows_match(actual: DataFrame, expected: list[dict]) -> None:
+    """Like ``assert_same_rows``, for expected rows that have more columns than the result."""
+    assert expected
+    columns = actual.columns
+    assert_same_rows(actual, [{name: row[name] for name in columns} for row in expected])
+
+
 def table(spark: SparkSession, schema: str, rows: Iterable[dict]) -> DataFrame:
     """A table whose rows name only the columns that are not null."""
     names = column_names(schema)

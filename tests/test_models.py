@@ -214,3 +214,10 @@ def test_clusters_are_settled_over_all_skills(cleaned, seeding_features):
     assert (own**2).sum() < 0.93 * flags.var(ddof=0).sum() * len(flags)
     sizes = {row["cluster_no"]: row["postings"] for row in as_dicts(clusters.describe_clusters(clustered))}
     assert sizes == rows["cluster_no"].value_counts().to_dict()
+
+
+def test_fewer_profiles_than_clusters_each_get_their_own(spark):
+    postings = small_table(spark, [(["a b"],), (["a_b"],), (["c"],), ([],)], "skills array<string>")
+    spaced, joined, other = as_tuples(clusters.cluster_postings(postings))
+    assert spaced[1] == joined[1] != other[1]
+    assert spaced[2] == other[2] == 0

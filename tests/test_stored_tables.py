@@ -32,16 +32,17 @@ def test_a_failed_run_leaves_the_previous_output_current(spark, tmp_path):
 
 def test_batches_count_once_across_folds_and_restarts(spark, tmp_path):
     def reopened() -> MergedTable:
-        return MergedTable(spark, str(tmp_path), COUNTS, summed, fold_after=2)
+        return MergedTable(spark, str(tmp_path), COUNTS, summed, fold_width=2)
 
     assert reopened().read().isEmpty()
-    names = ["2024-01", "a/b [c]*", "x=1", "last"]
-    for name in names:
+    names = ["2024-01", "a/b [c]*", "x=1", "4", "5", "6", "last"]
+    for number, name in enumerate(names, 1):
         assert reopened().merge(name, small_table(spark, [("all", 1), ("all", 1), (name, 1)], COUNTS))
+        assert dict(reopened().read().collect()) == {"all": 2 * number, **dict.fromkeys(names[:number], 1)}
     assert not reopened().merge(names[0], small_table(spark, [("all", 100)], COUNTS))
     assert reopened().batches() == names
-    assert dict(reopened().read().collect()) == {"all": 8, **dict.fromkeys(names, 1)}
-    assert len(reopened().superseded_folders()) == 2
+    assert dict(reopened().read().collect()) == {"all": 14, **dict.fromkeys(names, 1)}
+    assert len(reopened().superseded_folders()) == 4
 
 
 def test_a_merge_that_fails_changes_nothing_and_can_be_repeated(spark, tmp_path):

@@ -21,6 +21,7 @@ JOBS: dict[str, Callable] = {
     "upsert-listings": incremental.upsert_listings,
     "train": modelling.train,
     "train-per-field": modelling.train_per_field,
+    "compare": modelling.compare,
     "score": modelling.score,
     "explain": modelling.explain,
     "charts": charts.chart_tables,

@@ -52,7 +52,10 @@ def _seed(profiles: DataFrame, clusters: int, features: int, seed: int) -> DataF
     if not common:
         return profiles.withColumn("cluster_no", F.lit(0))
     vectors = CountVectorizerModel.from_vocabulary(common, "flags", "features").transform(profiles)
-    k_means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_no", maxIter=40, seed=seed)
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(
+        k=clusters, weightCol="weight", predictionCol="cluster_no", maxIter=40, seed=seed, solver="row"
+    )
     return materialize(k_means.fit(vectors).transform(vectors).drop("features"))
 
 

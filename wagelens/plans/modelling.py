@@ -112,6 +112,14 @@ def score(
         return write_table(estimates, posixpath.join(run, "estimates"))
 
 
+def compare(spark: SparkSession, processed: str, models: str, output: str) -> DataFrame:
+    """Save actual against predicted pay for whichever models exist, and return their errors."""
+    pairs = evaluation.actual_and_predicted(ModelStore(spark, models).models(), read_processed(spark, processed))
+    with Output(spark, output).publish() as run:
+        saved = write_table(pairs, posixpath.join(run, "predictions"))
+        return report(spark, run, metrics=lambda: evaluation.overall_metrics(saved))["metrics"]
+
+
 def _fit_and_save(
     inputs: DataFrame, cleaned: DataFrame, store: ModelStore, names: Sequence[str], settings: TreeSettings
 ) -> DataFrame:

@@ -12,7 +12,6 @@ from wagelens.models.store import ModelStore
 from wagelens.models.trees import BOOSTING, FOREST, MODEL_NAMES, fit_models
 from wagelens.operators.cleaning import salaried
 from wagelens.plans import charts, modelling
-from wagelens.plans.preprocess import read_processed
 from wagelens.plans.reports import report
 from wagelens.queries.inputs import cleaned, processed_table
 from wagelens.sources.tables import write_table
@@ -80,8 +79,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reloaded models' errors over all salaried postings, from the saved pairs."""
     processed, models = trained_models(spark, data_dir)
-    pairs = evaluation.actual_and_predicted(ModelStore(spark, models).models(), read_processed(spark, processed))
-    return evaluation.overall_metrics(write_table(pairs, scratch_folder(spark, "predictions")))
+    return modelling.compare(spark, processed, models, scratch_folder(spark, "predictions"))
 
 
 def score_unsalaried_postings(spark: SparkSession, data_dir: str) -> DataFrame:

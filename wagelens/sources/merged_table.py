@@ -1,6 +1,7 @@
 """A stored table that takes each batch exactly once, at a cost that follows the batch's size."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Collection
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,19 @@ from pyspark.sql.types import StructType
 from wagelens.sources.outputs import Output
 from wagelens.sources.tables import small_table
 
-FOLD_AFTER = 16
+FOLD_WIDTH = 16
 
 
 class MergedTable:
-    """Parquet folders, one per batch, that are read through a combining step.
+    """Parquet folders of batches that are read through a combining step.
 
     ``combine`` reduces rows with the same key to one. It must give the same result however the
     rows are grouped into batches, as sums, minima and latest values do. Without it the table only
-    appends. Rewriting a large table for every batch would be ruinous, so a batch is stored on its
-    own and every ``fold_after`` batches the folders are folded into one.
+    appends.
+
+    Rewriting a large table for every batch would be ruinous, so a batch is stored on its own, and
+    ``fold_width`` folders that hold equally many batches are folded into one. Both the number of
+    folders to read and the number of times a row is rewritten grow only logarithmically.
     """
 
     def __init__(
@@ -27,13 +31,15 @@ class MergedTable:
         location: str,
         schema: str | StructType,
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        fold_after: int = FOLD_AFTER,
+        fold_width: int = FOLD_WIDTH,
     ) -> None:
+        if fold_width < 2:
+            raise ValueError("fold_width must be at least 2")
         self._spark = spark
         self._output = Output(spark, location)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._combine = combine
-        self._fold_after = fold_after
+        self._fold_width = fold_width
 
     def batches(self) -> list[str]:
         """The names of the merged batches, in the order of their merging."""
@@ -41,39 +47,47 @@ class MergedTable:
 
     def merge(self, batch: str, rows: DataFrame) -> bool:
         """Merge a named batch in one step. Returns False, changing nothing, for a known name."""
-        if batch in self.batches():
+        merged = self.batches()
+        if batch in merged:
             return False
-        rows, kind = rows.select(*self._schema.fieldNames()), "batch"
-        if self._combine and len(self._live_folders()) >= self._fold_after:
-            rows, kind = self.read_uncombined().unionByName(rows), "whole"
-        with self._output.publish(f"{kind}-{quote(batch, safe='')}") as folder:
+        held = 1
+        while (len(merged) + 1) % (held * self._fold_width) == 0:
+            held *= self._fold_width
+        folded = self._latest_folders(held - 1)
+        rows = rows.select(*self._schema.fieldNames())
+        if folded:
+            rows = self._scan(folded).unionByName(rows)
+        with self._output.publish(f"{sum(folded.values()) + 1}-{quote(batch, safe='')}") as folder:
             self._combined(rows).write.parquet(folder)
         return True
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
-        stored = self.read_uncombined()
-        return self._combined(stored) if len(self._live_folders()) > 1 else stored
+        folders = self._latest_folders()
+        return self._combined(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
 
     def read_uncombined(self) -> DataFrame:
         """The stored rows without the combining shuffle; a key may occur once per folder."""
-        folders = self._live_folders()
-        if not folders:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._scan(self._latest_folders())
 
     def superseded_folders(self) -> list[str]:
         """The folders that a fold has replaced, for the owner's retention policy to remove."""
-        folders = [folder for _, folder in self._output.published()]
-        return folders[: len(folders) - len(self._live_folders())]
+        live = self._latest_folders()
+        return [folder for _, folder in self._output.published() if folder not in live]
+
+    def _latest_folders(self, batches: float = math.inf) -> dict[str, int]:
+        """The folders that hold the last so many batches, each with the number that it holds."""
+        published = self._output.published()
+        folders: dict[str, int] = {}
+        while (covered := sum(folders.values())) < min(batches, len(published)):
+            label, folder = published[-1 - covered]
+            folders[folder] = int(label.partition("-")[0])
+        return folders
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self._combine(rows).select(*self._schema.fieldNames()) if self._combine else rows
-
-    def _live_folders(self) -> list[str]:
-        live: list[str] = []
-        for label, folder in self._output.published():
-            if label.startswith("whole-"):
-                live.clear()
-            live.append(folder)
-        return live

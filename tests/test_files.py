@@ -9,6 +9,7 @@ import pyarrow as pa
 from tests import brute_force
 from tests.support import as_dicts, as_tuples, assert_same_rows, raw_postings, utc
 from wagelens.operators.cleaning import clean
+from wagelens.plans.preprocess import preprocess_files, read_processed
 from wagelens.queries import files
 from wagelens.queries.rules_sql import cleaning_steps
 from wagelens.sources import exports, text_files
@@ -65,6 +66,16 @@ def test_exports_are_cleaned_as_one_list(spark, medium_data):
     assert_same_rows(processed, connection.sql(sql).to_arrow_table())
 
 
+def test_later_jobs_can_read_the_processed_csv(spark, tmp_path):
+    folder, output = tmp_path / "exports", str(tmp_path / "output")
+    folder.mkdir()
+    (folder / "1.csv").write_text('title,company,skills\nAnalyst,,x\nAnalyst,Acme,"b, a"\n')
+    (folder / "2.csv").write_text("company,title\nAcme,Nurse\nAcme,Analyst\n")
+    preprocess_files(spark, str(folder), output)
+    processed = read_processed(spark, output).select("posting_id", "standardized_title", "skills")
+    assert as_tuples(processed) == [(2, "Data Analyst", ["a", "b"]), (3, "Other", [])]
+
+
 def test_wide_csv_deals_every_feature_into_sheets(spark, tmp_path):
     rows = [
         {"skills": "['node.js', 'a b', 'a_b', ',']", "summary": 'x,\r\n"y"', "collected_at": utc("2024-01-02T03:04")},

@@ -20,7 +20,7 @@ FOREST, BOOSTING = "random_forest", "gradient_boosting"
 MODEL_NAMES = (FOREST, BOOSTING)
 
 # MLlib holds a partition as a dense matrix of rows by features while it grows trees.
-_MIN_PARTITION_CELLS = 1 << 20
+_MIN_PARTITION_CELLS = 1 << 18
 _MAX_PARTITION_CELLS = 1 << 25
 
 
@@ -47,7 +47,7 @@ class TreeSettings:
             "labelCol": LABEL,
             "minInstancesPerNode": min_leaf,
             "maxBins": 64,
-            "maxMemoryInMB": 64,
+            "maxMemoryInMB": 16,
             "seed": self.seed,
         }
         if name == FOREST:

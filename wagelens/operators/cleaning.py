@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wagelens.distributed.joins import lookup
 from wagelens.distributed.lineage import materialize
+from wagelens.distributed.ordered import Running, with_running
 from wagelens.functions.companies import synthetic_company_size
 from wagelens.functions.experience import experience_years, stated_years
 from wagelens.functions.hashing import fingerprint
@@ -32,6 +33,18 @@ def conform(collected: DataFrame) -> DataFrame:
     return renamed.withColumns({name: c for name, c in _nulled_texts().items() if name in texts})
 
 
+def with_posting_id(postings: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``posting_id`` that rises with ``order``: the keys of a page or file, then a position.
+
+    Positions count from 1. Only the pages or files are sorted; postings look their offset up.
+    """
+    *container, position = order
+    sizes = postings.groupBy(*container).agg(F.max(position).alias("size"))
+    offsets = with_running(sizes, [], container, _offset=Running("sum", "size", "before"))
+    placed = lookup(postings, offsets.drop("size"), container, "inner")
+    return placed.select(F.expr(f"_offset + {position} AS posting_id"), *postings.columns)
+
+
 def first_copies(
     postings: DataFrame,
     order: Sequence[str] = LIST_ORDER,

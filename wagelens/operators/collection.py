@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from wagelens.distributed.joins import lookup
 from wagelens.distributed.lineage import materialize
-from wagelens.distributed.ordered import Running, with_running
 from wagelens.functions.text import strip_space
-from wagelens.operators.cleaning import IS_COMPLETE, advert_fingerprint, conform
-from wagelens.sources.payloads import API, BOARD, BOARD_SITE, OK, PAYLOAD_KEY
+from wagelens.operators.cleaning import IS_COMPLETE, advert_fingerprint, conform, with_posting_id
+from wagelens.sources.payloads import API, BOARD, BOARD_SITE, OK
 
 API_SITE = "https://api.example"
 DEFAULT_PAGES = 3
@@ -85,12 +84,7 @@ def search_yield(searches: DataFrame, postings: DataFrame) -> DataFrame:
     return every_search.join(totals, "search_id", "left").join(discoveries, "search_id", "left").fillna(0)
 
 
-def with_posting_id(postings: DataFrame) -> DataFrame:
-    """Number extracted postings from 1: board before API, then by payload and position.
-
-    Only the payloads' sizes are sorted; the postings pick up their payload's offset.
-    """
-    sizes = postings.groupBy(*PAYLOAD_KEY).count().withColumn("later", F.col("source") != BOARD)
-    offsets = with_running(sizes, [], ["later", "payload_id"], _offset=Running("sum", "count", "before"))
-    placed = lookup(postings, offsets.select(*PAYLOAD_KEY, "_offset"), PAYLOAD_KEY, "inner")
-    return placed.select(F.expr("_offset + item_no AS posting_id"), *postings.columns)
+def number_postings(postings: DataFrame) -> DataFrame:
+    """Give extracted postings a ``posting_id``: board before API, then by payload and position."""
+    ordered = postings.withColumn("_later", F.col("source") != BOARD)
+    return with_posting_id(ordered, ("_later", "payload_id", "item_no")).drop("_later")

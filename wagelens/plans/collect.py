@@ -8,7 +8,7 @@ from wagelens import schemas
 from wagelens.distributed.lineage import materialize
 from wagelens.operators import demand, summaries
 from wagelens.operators.cleaning import conform
-from wagelens.operators.collection import open_requests, plan_requests, with_posting_id
+from wagelens.operators.collection import number_postings, open_requests, plan_requests
 from wagelens.operators.tagging import SkillTagger
 from wagelens.plans.reports import report
 from wagelens.sources import payloads
@@ -35,7 +35,7 @@ def ingest(spark: SparkSession, pages: str, responses: str, terms: str, output:
     items = payloads.flatten_payloads(payloads.distinct_payloads(read_payloads(spark, pages, responses)))
     tagged = materialize(tagger.tag(items, payloads.POSTING_KEY))
     found = tagged.where("item_no IS NOT NULL").withColumnRenamed("fetched_at", "collected_at")
-    postings = with_posting_id(found).select(*column_names(schemas.INGESTED_POSTINGS))
+    postings = number_postings(found).select(*column_names(schemas.INGESTED_POSTINGS))
     with Output(spark, output).publish() as run:
         write_collected_csv(postings, posixpath.join(run, "csv"))
         saved = write_json(postings, posixpath.join(run, "json"))

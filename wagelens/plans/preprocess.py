@@ -1,18 +1,20 @@
 """The cleaning jobs: from a table or a folder of exports to the processed postings."""
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagelens import schemas
 from wagelens.distributed.lineage import materialize
 from wagelens.operators import cleaning, summaries
 from wagelens.plans.reports import report
+from wagelens.sources import storage
 from wagelens.sources.exports import RECORD_ORDER, scan_csv_exports
-from wagelens.sources.outputs import Output, resolve
+from wagelens.sources.outputs import Output
 from wagelens.sources.tables import column_names, read_table, write_table
-from wagelens.sources.text_files import write_processed_csv
+from wagelens.sources.text_files import read_processed_csv, write_processed_csv
 from wagelens.sources.wide_csv import Sheet, write_wide_csv
 
 
@@ -23,21 +25,36 @@ def preprocess(spark: SparkSession, raw: str, output: str) -> DataFrame:
 
 def preprocess_rows(collected: DataFrame, output: str) -> DataFrame:
     """``preprocess`` for rows at hand, which must have the columns of the raw postings."""
+    firsts = materialize(cleaning.first_copies(cleaning.conform(collected)))
+    processed = _standardize(firsts, cleaning.LIST_ORDER, schemas.PROCESSED_POSTINGS)
     with Output(collected.sparkSession, output).publish() as run:
-        return _clean_into(run, cleaning.conform(collected), cleaning.LIST_ORDER, write_table)
+        saved = write_table(processed, posixpath.join(run, "postings"))
+        _report(run, firsts, saved)
+    return saved
 
 
 def preprocess_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Clean the postings of a folder of CSV exports together, and save them as CSV."""
     postings, rejected = scan_csv_exports(spark, folder)
+    firsts = materialize(cleaning.first_copies(postings, RECORD_ORDER))
+    processed = _standardize(firsts, RECORD_ORDER, schemas.PROCESSED_RECORDS)
     with Output(spark, output).publish() as run:
         rejected.write.parquet(posixpath.join(run, "rejected_records"))
-        return _clean_into(run, postings, RECORD_ORDER, write_processed_csv)
+        saved = write_processed_csv(processed, posixpath.join(run, "csv"))
+        _report(run, firsts, saved)
+    return saved
 
 
 def read_processed(spark: SparkSession, location: str) -> DataFrame:
-    """The current output of ``preprocess``, or a plain Parquet table with the same columns."""
-    return read_table(spark, resolve(spark, location, "postings"), schemas.PROCESSED_POSTINGS)
+    """The current output of either cleaning job, or a plain Parquet table of processed postings."""
+    run = Output(spark, location).current()
+    table = posixpath.join(run, "postings") if run else location
+    if run is None or storage.exists(spark, table):
+        return read_table(spark, table, schemas.PROCESSED_POSTINGS)
+    records = materialize(read_processed_csv(spark, posixpath.join(run, "csv"), schemas.PROCESSED_RECORDS))
+    numbered = cleaning.with_posting_id(records, RECORD_ORDER)
+    undated = numbered.withColumn("collected_at", F.lit(None).cast("timestamp"))
+    return undated.select(*column_names(schemas.PROCESSED_POSTINGS))
 
 
 def export_wide(spark: SparkSession, processed: str, output: str) -> list[Sheet]:
@@ -46,20 +63,17 @@ def export_wide(spark: SparkSession, processed: str, output: str) -> list[Sheet]
         return write_wide_csv(read_processed(spark, processed), run)
 
 
-def _clean_into(
-    run: str, conformed: DataFrame, order: Sequence[str], write: Callable[[DataFrame, str], DataFrame]
-) -> DataFrame:
-    firsts = materialize(cleaning.first_copies(conformed, order))
+def _standardize(firsts: DataFrame, order: Sequence[str], schema: str) -> DataFrame:
     kept = firsts.where(cleaning.IS_COMPLETE)
     located = cleaning.with_standard_location(kept, cleaning.frequent_locations(kept))
-    processed = cleaning.with_row_features(located, order)
-    columns = dict.fromkeys([*order, *column_names(schemas.PROCESSED_POSTINGS)])
-    saved = write(processed.select(*(c for c in columns if c in processed.columns)), posixpath.join(run, "postings"))
+    return cleaning.with_row_features(located, order).select(*column_names(schema))
+
+
+def _report(run: str, firsts: DataFrame, saved: DataFrame) -> None:
     report(
-        conformed.sparkSession,
+        saved.sparkSession,
         run,
         cleaning_funnel=lambda: summaries.cleaning_funnel(firsts),
         dataset_profile=lambda: summaries.dataset_profile(saved),
         top_titles_and_locations=lambda: summaries.top_groups(saved),
     )
-    return saved

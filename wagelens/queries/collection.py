@@ -37,7 +37,8 @@ def api_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of both sources as one numbered list, the board's before the API's."""
     postings = payloads.payload_postings(collect.read_payloads(spark, *payload_paths(data_dir)))
-    return collection.with_posting_id(materialize(postings.select(*payloads.POSTING_KEY, *payloads.POSTING_FIELDS)))
+    columns = (*payloads.POSTING_KEY, *payloads.POSTING_FIELDS)
+    return collection.number_postings(materialize(postings.select(*columns)))
 
 
 def ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Job outputs that are replaced in one step and are never seen half-written."""
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from wagelens.sources import storage
 
+log = logging.getLogger(__name__)
+
 _MARKERS = "_published"
 
 
@@ -41,6 +44,7 @@ class Output:
         yield posixpath.join(self._location, name)
         storage.write_text(self._spark, posixpath.join(self._location, _MARKERS, name), "")
         self._names.append(name)
+        log.info("published %s", self.current())
 
 
 def resolve(spark: SparkSession, location: str, part: str = "") -> str:

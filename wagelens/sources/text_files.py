@@ -51,5 +51,13 @@ def write_collected_csv(postings: DataFrame, folder: str) -> DataFrame:
 
 def write_processed_csv(postings: DataFrame, folder: str) -> DataFrame:
     """Write postings with their skills as ``['a', 'b']``; they are read back as an array."""
-    saved = write_csv(postings.withColumn("skills", bracketed_skills(postings["skills"])), folder)
+    return _decoded(write_csv(postings.withColumn("skills", bracketed_skills(postings["skills"])), folder))
+
+
+def read_processed_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read what ``write_processed_csv`` wrote from postings with this schema."""
+    return _decoded(read_csv(spark, folder, schema.replace("skills array<string>", "skills string")))
+
+
+def _decoded(saved: DataFrame) -> DataFrame:
     return saved.withColumn("skills", decode_skills(saved["skills"]))

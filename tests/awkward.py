@@ -13,6 +13,7 @@ from wagelens.schemas import INPUT_TABLES
 
 FIRST_ID = 1 << 40
 START = utc("2024-01-31T23:00")
+FETCH_GAP = timedelta(minutes=20)
 
 POSTING_VALUES = {
     "source": ["board", "api", "N/A"],
@@ -77,7 +78,11 @@ BODIES = [
 FILES = [
     ("a.csv", ""),
     ("a.csv", "title,company"),
-    ("a.csv", '\ufeff\r\n"title",extra,company,summary\r\n\r\nA,x,"B ""b""","l1\r\nl2"\r\nA,,B,c,\r\n""\r\n N/A,,"NA"\r\nD,,\\,'),
+    (
+        "a.csv",
+        '﻿\r\n"title",extra,company,summary\r\n\r\nA,x,"B ""b""","l1\r\nl2"\r\n'
+        'A,,B,c,\r\n""\r\n N/A,,"NA"\r\nD,,\\,',
+    ),
     ("a.json", ""),
     ("a.json", '{"title": "not an array"}'),
     ("a.json", '[{"title": "trailing text"}] x'),
@@ -97,7 +102,7 @@ def write_awkward_tables(source: Path, target: Path) -> None:
     def fetched(key: str, column: str, contents: list) -> list[dict]:
         common = {"search_id": FIRST_ID, "url": "u", "status_code": 200}
         rows = [
-            {key: FIRST_ID + n, column: text, "page_no": n % 4, "fetched_at": START + timedelta(minutes=20 * n), **common}
+            {key: FIRST_ID + n, column: text, "page_no": n % 4, "fetched_at": START + n * FETCH_GAP, **common}
             for n, text in enumerate(contents)
         ]
         return [*rows, rows[-1], {**rows[-1], key: -1, "search_id": -1}]

@@ -117,7 +117,9 @@ def payloads(data_dir: str) -> list[dict]:
     pages = {row["page_id"]: row for row in stored_rows(data_dir, "html_pages")}
     responses = {row["response_id"]: row for row in stored_rows(data_dir, "api_responses")}
     parsed = [("board", key, row, page_postings(row["html"])) for key, row in sorted(pages.items())]
-    parsed += [("api", k, row, response_postings(row["status_code"], row["body"])) for k, row in sorted(responses.items())]
+    parsed += [
+        ("api", key, row, response_postings(row["status_code"], row["body"])) for key, row in sorted(responses.items())
+    ]
     return [
         {"source": source, "payload_id": key, **row, "outcome": outcome, "postings": postings}
         for source, key, row, (outcome, postings) in parsed
@@ -148,7 +150,7 @@ def context_skills(text: str) -> set[str]:
     return {token for before, token in pairwise(tokens) if before in INDICATORS}
 
 
-def csv_records(data_dir: str) -> list[dict]:
+def exported_postings(data_dir: str) -> list[dict]:
     """The usable records of the stored CSV files."""
     names = "source job_title company location skills salary url posted_date job_id description".split()
     rows = []

@@ -1,5 +1,6 @@
 """Comparing results, and building small input tables."""
 
+import csv
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -35,6 +36,15 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
+def csv_records(folder: str | Path) -> list[dict]:
+    """The records of a folder of headed CSV files in file order, read without Spark."""
+    records = []
+    for part in sorted(Path(folder).glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
 def as_dicts(rows: Rows) -> list[dict]:
     """Any result as dictionaries, with timestamps in UTC."""
     if isinstance(rows, DataFrame):

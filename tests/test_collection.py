@@ -1,6 +1,5 @@
 """Payload parsing and the collection jobs against the standard library's parsers."""
 
-import csv
 from collections import Counter
 from pathlib import Path
 
@@ -9,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tests.support import as_dicts, assert_rows_match, assert_same_rows, stored_rows, table
+from tests.support import as_dicts, assert_rows_match, assert_same_rows, csv_records, stored_rows, table
 from wagelens import schemas
 from wagelens.functions.text import MISSING_TOKENS
 from wagelens.plans import collect
@@ -29,6 +28,15 @@ FRAGMENTS = [
     "<br>", "<br/>", "</br>", '<!-- <li class="css-0"> -->', "<script>'</div><li class=css-0>'</script>",
     "<style>a>b{}</style>", "text", " ", "&nbsp;", "&lt;b&gt;", "1 < 2", "it's",
 ]
+BROKEN_ENDINGS = {
+    "lone bracket": "<",
+    "open attribute": "<a href='",
+    "open comment": "<!--",
+    "open script": "<script>",
+    "unfinished tags": "<a " * 50_000,
+    "stray end tags": "<b>" * 50_000 + "</i>" * 50_000,
+    "endless entity": f"<li class='&#{'9' * 9_000};'>",
+}
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +55,8 @@ def test_cards_are_those_of_a_full_parse(page):
     assert find_cards(page) == brute_force.page_cards(page)
 
 
-@pytest.mark.parametrize("ending", ["<", "<a href='", "<!--", "<script>", "<a " * 50_000, "<b>" * 50_000 + "</i>" * 50_000],
-                         ids=range(6))
-def test_a_page_that_is_cut_off_keeps_its_cards(ending):
+@pytest.mark.parametrize("ending", BROKEN_ENDINGS.values(), ids=BROKEN_ENDINGS)
+def test_a_broken_page_keeps_its_cards(ending):
     page = f'<div data-testid="searchSerpJob"><span data-testid="companyName">Acme</span>{ending}'
     assert find_cards(page) == [{"company": "Acme"}]
 
@@ -74,8 +81,8 @@ def test_ingest_saves_postings_and_reports(spark, awkward_data, payloads, postin
     assert_rows_match(saved.drop("collected_at"), postings)
 
     run = Path(Output(spark, str(tmp_path)).current())
-    records = [r for part in run.glob("csv/*.csv") for r in csv.DictReader(part.open(newline="", encoding="utf-8"))]
-    assert {int(r["posting_id"]): r["skills"] for r in records} == {p["posting_id"]: ", ".join(p["skills"]) for p in postings}
+    joined = {posting["posting_id"]: ", ".join(posting["skills"]) for posting in postings}
+    assert {int(record["posting_id"]): record["skills"] for record in csv_records(run / "csv")} == joined
     rejected = [{**p, "rejected_content": p.get("html", p.get("body"))} for p in payloads if p["outcome"] != "ok"]
     assert_rows_match(spark.read.parquet(str(run / "reports/rejected_payloads")), rejected)
     sizes = {"top_skills": 20, "source_coverage": 2, "first_salaries": 10}

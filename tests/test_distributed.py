@@ -76,7 +76,9 @@ def test_one_group_is_numbered_by_many_tasks(spark_at_scale):
 
 
 def test_ranks_break_ties_by_code_point(any_spark):
-    scores = small_table(any_spark, [("\U0001f680", 1), ("\uff21", 1), ("a", 1), ("Z", 1), ("z", 2)], "name string, n int")
+    scores = small_table(
+        any_spark, [("\U0001f680", 1), ("\uff21", 1), ("a", 1), ("Z", 1), ("z", 2)], "name string, n int"
+    )
     expected = {"z": 1, "Z": 2, "a": 3, "\uff21": 4, "\U0001f680": 5}
     assert {r["name"]: r["rank"] for r in as_dicts(ordered.with_rank(scores, [], "n", "name", "rank"))} == expected
     assert as_tuples(ordered.top_ranked(scores, [], "n", "name", "rank", 2)) == [("Z", 1, 2), ("z", 2, 1)]

@@ -1,13 +1,12 @@
 """Export folders, and the CSV and JSON that jobs write."""
 
-import csv
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
 from tests import brute_force
-from tests.support import as_dicts, as_tuples, assert_same_rows, raw_postings, utc
+from tests.support import as_dicts, as_tuples, assert_same_rows, csv_records, raw_postings, utc
 from wagelens.operators.cleaning import clean
 from wagelens.plans.preprocess import preprocess_files, read_processed
 from wagelens.queries import files
@@ -17,18 +16,16 @@ from wagelens.sources.tables import small_table
 from wagelens.sources.wide_csv import write_wide_csv
 
 # Made-up texts with everything that a CSV writer can get wrong.
-TEXTS = ["a\r\nb", "a\rb", "\n", " a ", '"', '""', '"a",b', "b\\", '\\"', "\ufeffx", "#c", "N/A", "日本\U0001f680", "", None]
-
-
-def read_with_csv_module(folder: str | Path) -> list[dict]:
-    parts = sorted(Path(folder).glob("part-*"))
-    return [record for part in parts for record in csv.DictReader(part.open(newline="", encoding="utf-8"))]
+TEXTS = [
+    "a\r\nb", "a\rb", "\n", " a ", '"', '""', '"a",b', "b\\", '\\"', "\ufeffx", "#c", "N/A",
+    "日本\U0001f680", "", None,
+]
 
 
 def test_csv_carries_every_text(spark, tmp_path):
     rows = small_table(spark, enumerate(TEXTS), "id int, text string")
     assert as_tuples(text_files.write_csv(rows, str(tmp_path / "out"))) == [(n, t or None) for n, t in enumerate(TEXTS)]
-    assert [record["text"] for record in read_with_csv_module(tmp_path / "out")] == [t or "" for t in TEXTS]
+    assert [record["text"] for record in csv_records(tmp_path / "out")] == [t or "" for t in TEXTS]
 
 
 def test_nothing_is_written_without_rows(spark, tmp_path):
@@ -39,7 +36,7 @@ def test_nothing_is_written_without_rows(spark, tmp_path):
 
 def test_csv_exports_are_read_by_their_own_headers(spark, awkward_data, medium_data):
     for data_dir in (awkward_data, medium_data):
-        assert_same_rows(files.csv_postings_scan(spark, data_dir), brute_force.csv_records(data_dir))
+        assert_same_rows(files.csv_postings_scan(spark, data_dir), brute_force.exported_postings(data_dir))
 
 
 def test_a_plain_folder_is_numbered_by_path_and_bad_input_is_set_aside(spark, tmp_path):
@@ -49,7 +46,9 @@ def test_a_plain_folder_is_numbered_by_path_and_bad_input_is_set_aside(spark, tm
     (tmp_path / "d.json").write_text('[{"title": "Cut')
 
     postings, rejected = exports.scan_csv_exports(spark, str(tmp_path))
-    assert as_tuples(postings.select("file_id", "record_no", "job_title")) == [(1, 1, "First"), (2, 1, "Second"), (2, 3, None)]
+    assert as_tuples(postings.select("file_id", "record_no", "job_title")) == [
+        (1, 1, "First"), (2, 1, "Second"), (2, 3, None)
+    ]
     assert as_dicts(rejected) == [{"file_id": 2, "record_no": 2, "header_cells": 2, "cells": ["1", "2", "3"]}]
 
     postings, rejected = exports.scan_json_exports(spark, str(tmp_path))
@@ -60,7 +59,7 @@ def test_a_plain_folder_is_numbered_by_path_and_bad_input_is_set_aside(spark, tm
 def test_exports_are_cleaned_as_one_list(spark, medium_data):
     processed = files.preprocess_export_files(spark, medium_data)
     connection = duckdb.connect()
-    connection.register("records", pa.Table.from_pylist(brute_force.csv_records(medium_data)))
+    connection.register("records", pa.Table.from_pylist(brute_force.exported_postings(medium_data)))
     raw = "(SELECT * RENAME (job_title AS title, description AS summary), NULL AS collected_at FROM records)"
     sql = f"WITH {cleaning_steps(raw, 'file_id, record_no')} SELECT {', '.join(processed.columns)} FROM cleaned"
     assert_same_rows(processed, connection.sql(sql).to_arrow_table())
@@ -86,8 +85,10 @@ def test_wide_csv_deals_every_feature_into_sheets(spark, tmp_path):
     first, second = write_wide_csv(cleaned.repartition(2), str(tmp_path), flags_per_sheet=3)
 
     flags = ["skill_,", "skill_a_b", "skill_node.js"]
-    records = {record["posting_id"]: record for record in read_with_csv_module(first.folder)}
+    records = {record["posting_id"]: record for record in csv_records(first.folder)}
     assert list(records["1"]) == [*cleaned.columns, *flags]
-    assert {key: "".join(r[flag] for flag in flags) for key, r in records.items()} == {"1": "111", "2": "001", "3": "000"}
+    assert {key: "".join(r[flag] for flag in flags) for key, r in records.items()} == {
+        "1": "111", "2": "001", "3": "000"
+    }
     assert_same_rows(first.read(spark).select(cleaned.columns[:3]), cleaned.drop("skills"))
     assert as_tuples(second.read(spark)) == [(1, 0), (2, 1), (3, 0)]

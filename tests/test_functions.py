@@ -178,7 +178,9 @@ def test_employer_keys_ignore_form_but_not_words(spark):
 
 
 def test_size_bands(spark):
-    check(spark, companies.size_band, {99: "Small", 100: "Medium", 999: "Medium", 1000: "Large", None: "Unknown"}, "int")
+    check(
+        spark, companies.size_band, {99: "Small", 100: "Medium", 999: "Medium", 1000: "Large", None: "Unknown"}, "int"
+    )
 
 
 def test_fingerprints_tell_tuples_apart(spark):

@@ -15,7 +15,9 @@ from wagelens.queries.rules_sql import cleaning_steps
 from wagelens.sources.outputs import Output
 from wagelens.sources.tables import column_names, input_path
 
-MARKET_TABLES = {"salary_boxes", "salary_outliers", "trend_points", "trend_lines", "trend_bands", "top_skills", "skill_heatmap"}
+MARKET_TABLES = {
+    "salary_boxes", "salary_outliers", "trend_points", "trend_lines", "trend_bands", "top_skills", "skill_heatmap"
+}
 MODEL_TABLES = {"predictions", "prediction_metrics", "top_features"}
 
 
@@ -45,7 +47,9 @@ def test_an_absent_column_is_named(spark, tmp_path):
 def test_command_line_options_follow_the_jobs_parameters():
     parser = cli.build_parser()
     options = parser.parse_args("run-all --pages p --responses r --terms t --workspace w --no-training".split())
-    assert vars(options) == {"job": "run-all", "pages": "p", "responses": "r", "terms": "t", "workspace": "w", "training": False}
+    assert vars(options) == {
+        "job": "run-all", "pages": "p", "responses": "r", "terms": "t", "workspace": "w", "training": False
+    }
     with pytest.raises(SystemExit):
         parser.parse_args(["train", "--processed", "p"])
 
@@ -61,7 +65,9 @@ def test_chart_tables_include_the_saved_models(spark, processed, saved_models, t
 def test_an_interrupted_run_goes_on_where_it_stopped(spark, small_data, tmp_path, monkeypatch):
     def run(**options):
         terms = input_path(small_data, "skill_terms")
-        return end_to_end.run_all(spark, *payload_paths(small_data), terms, str(tmp_path), settings=FEW_TREES, **options)
+        return end_to_end.run_all(
+            spark, *payload_paths(small_data), terms, str(tmp_path), settings=FEW_TREES, **options
+        )
 
     def stop(*_, **__):
         raise InterruptedError

@@ -1,6 +1,5 @@
 """Feature preparation, the salary models and what is derived from them."""
 
-import csv
 import logging
 from pathlib import Path
 
@@ -9,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import FEW_TREES, as_dicts, as_tuples, assert_same_rows
+from tests.support import FEW_TREES, as_dicts, as_tuples, assert_same_rows, csv_records
 from wagelens.models import clusters, evaluation, features, importance
 from wagelens.models.lasso import INTERCEPT, PENALTY, lasso_coefficients
 from wagelens.models.store import ModelStore
@@ -71,7 +70,8 @@ def test_scales_use_the_exact_median_and_the_population_deviation(spark):
     scales = features.learn_scales(rows, rows.columns)
     filled = np.array([1, 2, 3, 10, 2.5])
     z_scores = rows.selectExpr(*(scale.standardized(name) for name, scale in scales.items())).collect()
-    assert [tuple(row) for row in z_scores] == [(pytest.approx(z), 0, None) for z in (filled - filled.mean()) / filled.std()]
+    expected = (filled - filled.mean()) / filled.std()
+    assert [tuple(row) for row in z_scores] == [(pytest.approx(z), 0, None) for z in expected]
 
 
 def test_encoding_fills_nulls_and_ignores_unknown_values(spark):
@@ -102,16 +102,18 @@ def test_saved_models_predict_like_a_fresh_fit_on_the_training_rows_alone(spark,
 
 
 def test_importance_files_start_with_the_most_important_feature(spark, saved_models):
-    ranked = as_dicts(importance.ranked_features(ModelStore(spark, saved_models).importances()).orderBy("importance_rank"))
+    ranking = importance.ranked_features(ModelStore(spark, saved_models).importances())
+    ranked = as_dicts(ranking.orderBy("importance_rank"))
     for name in MODEL_NAMES:
-        parts = sorted(Path(Output(spark, saved_models).current(), name, "importances").glob("*.csv"))
-        written = [record["feature"] for part in parts for record in csv.DictReader(part.open(newline="", encoding="utf-8"))]
+        folder = Path(Output(spark, saved_models).current(), name, "importances")
+        written = [record["feature"] for record in csv_records(folder)]
         assert written == [row["feature"] for row in ranked if row["model"] == name]
 
 
 def test_every_unsalaried_posting_gets_an_estimate(spark, cleaned, processed, saved_models, tmp_path):
     estimates = modelling.score(spark, processed, saved_models, str(tmp_path / "out"))
-    assert_same_rows(estimates.where("prediction > 0").select("posting_id"), cleaned.where("salary_avg IS NULL").select("posting_id"))
+    unsalaried = cleaned.where("salary_avg IS NULL").select("posting_id")
+    assert_same_rows(estimates.where("prediction > 0").select("posting_id"), unsalaried)
     assert modelling.score(spark, processed, str(tmp_path / "no-models"), str(tmp_path / "out")).isEmpty()
 
 
@@ -127,7 +129,8 @@ def test_training_without_salaries_warns_and_saves_no_model(spark, cleaned, tmp_
 
 
 def test_report_uses_the_other_model_when_the_forest_is_absent(spark):
-    top = [("Data Science", f"skill_{s}", s.upper(), f, n) for n, (s, f) in enumerate(zip("abc", (0.5, 0.0625, 0.0)), 1)]
+    frequencies = {"a": 0.5, "b": 0.0625, "c": 0.0}
+    top = [("Data Science", f"skill_{s}", s.upper(), frequencies[s], n) for n, s in enumerate(frequencies, 1)]
     candidates = small_table(spark, top, "field string, feature string, label string, frequency double, freq_rank int")
     importances = small_table(
         spark,
@@ -188,7 +191,8 @@ def test_lasso_reaches_the_optimum_over_all_features(cleaned):
     paid = postings.dropna(subset="salary_avg")
     numbers = paid[list(features.NUMBERS)]
     categories = pd.get_dummies(paid[["standardized_title", "standardized_location"]], dtype=float)
-    design = pd.concat([(numbers - numbers.mean()) / numbers.std(ddof=0), categories, flag_matrix(postings).loc[paid.index]], axis=1)
+    z_scores = (numbers - numbers.mean()) / numbers.std(ddof=0)
+    design = pd.concat([z_scores, categories, flag_matrix(postings).loc[paid.index]], axis=1)
     assert set(prices) == {INTERCEPT, *design.columns}
 
     x, y, weights = design.to_numpy(), paid["salary_avg"].to_numpy(), np.array([prices[name] for name in design])

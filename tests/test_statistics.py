@@ -1,6 +1,5 @@
 """The statistics that SQL cannot state against NumPy, and edge cases of those that it can."""
 
-from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -38,7 +37,8 @@ def test_whiskers_stop_at_the_box_and_a_value_on_the_fence_is_inside(spark):
 
 
 def test_sketched_quartiles_are_close_in_rank(spark):
-    [row] = as_dicts(approximate_quartiles(spark.range(200_000).selectExpr("1 AS k", "double(id) AS salary_avg"), ["k"]))
+    salaries = spark.range(200_000).selectExpr("1 AS k", "double(id) AS salary_avg")
+    [row] = as_dicts(approximate_quartiles(salaries, ["k"]))
     assert all(abs(row[name] / row["postings"] - share) < 0.002 for name, share in QUARTILES.items())
 
 
@@ -53,7 +53,9 @@ def test_sketched_company_counts_are_close(spark):
 
 def test_a_constant_predictor_has_no_line_and_two_points_no_band(spark):
     points = small_table(spark, [(1, 4, 60_000), (3, 4, 80_000), (9, 9, None)], POINTS)
-    assert as_tuples(trends.trend_lines(points)) == [("experience_years", 2, 10_000, 50_000), ("skills_count", 2, None, None)]
+    assert as_tuples(trends.trend_lines(points)) == [
+        ("experience_years", 2, 10_000, 50_000), ("skills_count", 2, None, None)
+    ]
     assert {row[-2:] for row in as_tuples(trends.trend_bands(points))} == {(None, None)}
     assert as_tuples(huber_lines(points))[1] == ("skills_count", 2, None, None, None)
     *fitted, constant = as_tuples(trends.bootstrap_bands(points))
@@ -87,7 +89,8 @@ def test_bootstrap_band_is_repeatable_and_agrees_with_plain_resampling(spark, mo
 )
 def test_huber_lines_leave_no_pull_on_level_or_slope(spark, points):
     values = np.array(points)
-    for column, (_, size, slope, intercept, loss) in enumerate(as_tuples(huber_lines(small_table(spark, points, POINTS)))):
+    lines = as_tuples(huber_lines(small_table(spark, points, POINTS)))
+    for column, (_, size, slope, intercept, loss) in enumerate(lines):
         x = values[:, column]
         residuals = values[:, 2] - intercept - slope * x
         pull = residuals.clip(-THRESHOLD, THRESHOLD)
@@ -98,7 +101,9 @@ def test_huber_lines_leave_no_pull_on_level_or_slope(spark, points):
 
 def test_pay_effects_are_the_least_squares_fit_even_in_unconnected_markets(spark):
     chance = np.random.default_rng(6)
-    rows = [(f"t{t}", f"l{t + chance.integers(3)}", float(chance.integers(200_000))) for t in chance.integers(6, size=200)]
+    rows = [
+        (f"t{t}", f"l{t + chance.integers(3)}", float(chance.integers(200_000))) for t in chance.integers(6, size=200)
+    ]
     rows += [("apart", "island", 5.0), ("apart", "island", 7.0), ("also apart", "island", 1.0)]
     frame = pd.DataFrame(rows, columns=["standardized_title", "standardized_location", "pay"])
     design = pd.get_dummies(frame.iloc[:, :2]).to_numpy(float)
@@ -113,14 +118,18 @@ def test_pay_effects_are_the_least_squares_fit_even_in_unconnected_markets(spark
 def test_long_skill_lists_are_paired_in_full(spark):
     names = [f"s{n:03d}" for n in range(2 * cooccurrence.STRIPE + 2)]
     postings = small_table(spark, [(names,), ([*names, "z-rare"],), ([],)], "skills array<string>")
-    assert as_tuples(cooccurrence.skill_pairs(postings, 2)) == [(*pair, 2, 2, 2, 1.5, 1.0) for pair in combinations(names, 2)]
+    assert as_tuples(cooccurrence.skill_pairs(postings, 2)) == [
+        (*pair, 2, 2, 2, 1.5, 1.0) for pair in combinations(names, 2)
+    ]
 
 
 def test_centrality_weighs_links_by_shared_postings(spark):
     lists = [["a", "b", "c"], ["a", "b"], ["a", "b"], ["c", "d"], ["alone"], []]
     expected = brute_force.pagerank([(0, 1, 3), (0, 2, 1), (1, 2, 1), (2, 3, 1)], 0.85)
     found = cooccurrence.skill_centrality(small_table(spark, zip(lists), "skills array<string>"))
-    assert as_tuples(found) == [(s, row["degree"], pytest.approx(row["rank"], rel=1e-7)) for s, row in zip("abcd", expected)]
+    assert as_tuples(found) == [
+        (s, row["degree"], pytest.approx(row["rank"], rel=1e-7)) for s, row in zip("abcd", expected)
+    ]
 
 
 def test_repost_clusters_are_the_components_of_all_links(spark, awkward_data):

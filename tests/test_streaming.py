@@ -51,8 +51,9 @@ def catch_up_after_a_stop(new_job, *streams):
 )
 def test_a_restart_counts_every_row_once(spark, tmp_path, job_type, expected):
     inbox = str(tmp_path / "inbox")
+    advert = {"collected_at": START, "job_id": "j", "skills": "sql", "summary": None}
     for number in (3, 2, 1):
-        row = {"posting_id": number, "salary": f"${number}", "collected_at": START, "job_id": "j", "skills": "sql", "summary": None}
+        row = {"posting_id": number, "salary": f"${number}", **advert}
         raw_postings(spark, [row]).coalesce(1).write.parquet(f"{inbox}/{number}")
     feed = read_feed(spark, inbox, schemas.RAW_POSTINGS, files_per_batch=1)
     assert as_tuples(catch_up_after_a_stop(lambda: job_type(spark, str(tmp_path / "job")), feed)) == expected
@@ -66,7 +67,9 @@ def test_a_late_sighting_joins_two_spells(spark, tmp_path):
         commands.listing_spells(spark, inbox, output)
         return as_tuples(postings.ListingSpells(spark, output).read().select("first_seen", "last_seen", "sightings"))
 
-    assert spells_after(0, 28, 28, 42.001) == [(day(0), day(0), 1), (day(28), day(28), 2), (day(42.001), day(42.001), 1)]
+    assert spells_after(0, 28, 28, 42.001) == [
+        (day(0), day(0), 1), (day(28), day(28), 2), (day(42.001), day(42.001), 1)
+    ]
     assert spells_after(14) == [(day(0), day(28), 4), (day(42.001), day(42.001), 1)]
 
 

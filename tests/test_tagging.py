@@ -10,7 +10,10 @@ from wagelens.operators.tagging import SkillTagger
 from wagelens.sources.tables import small_table
 
 TERMS = ["c", "c++", "c#", "SQL", "sql", "sql server", "ruby on rails", "node.js", ".net", "++", "ré", "o'q", ""]
-PIECES = [*TERMS, "tools", "Code", "language", " ", " ", "\xa0", ",", "-", ".", "+", "_", "17", "é", "\U0001d400", "\U0001f680"]
+PIECES = [
+    *TERMS, "tools", "Code", "language", " ", " ", "\xa0", ",", "-", ".", "+", "_", "17", "é",
+    "\U0001d400", "\U0001f680",
+]
 WORKED_CASES = {
     "SQL Server, not sql  server": ["sql", "sql server"],
     "C++ or C# required": ["c"],

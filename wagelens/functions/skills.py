@@ -8,6 +8,13 @@ from wagelens.functions.text import WORD_CHARS
 FEATURE_PREFIX = "skill_"
 SEPARATOR = ", "
 
+# The distinct feature names of the column ``skills``; 'a b' and 'a_b' share one. It is SQL text
+# because a saved model carries its feature preparation as SQL.
+SKILL_FEATURES = (
+    "array_distinct(transform(coalesce(skills, array()),"
+    f" skill -> concat('{FEATURE_PREFIX}', replace(skill, ' ', '_'))))"
+)
+
 # The words after which an advert tends to name a technology.
 INDICATORS = (
     "software", "framework", "library", "platform", "tools", "system",
@@ -71,15 +78,6 @@ def context_skills(lower_text: Column) -> Column:
     return F.array_distinct(F.concat(*map(tokens_after, INDICATORS)))
 
 
-def skill_features(skills: Column) -> Column:
-    """The distinct feature names of a skill list; 'a b' and 'a_b' share one."""
-    names = F.transform(
-        skills,
-        lambda skill: F.concat(F.lit(FEATURE_PREFIX), F.replace(skill, F.lit(" "), F.lit("_"))),
-    )
-    return F.array_distinct(names)
-
-
 def feature_label(feature: Column) -> Column:
     """A feature's display name: no prefix, spaces for underscores, each letter run capitalised."""
     words = F.translate(F.regexp_replace(feature, rf"\A{FEATURE_PREFIX}", ""), "_", " ")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wagelens.distributed.joins import lookup
 from wagelens.distributed.lineage import materialize, materialize_as_table
 from wagelens.functions.hashing import SEED, fingerprint
-from wagelens.functions.skills import skill_features
+from wagelens.functions.skills import SKILL_FEATURES
 from wagelens.operators.demand import top_skills_by
 
 CLUSTERS = 8
@@ -25,7 +25,7 @@ def cluster_postings(
     steps over every skill, with the means held in a table, then go on until almost no posting is
     nearer to another cluster. Equal skill sets are clustered once, as one weighted profile.
     """
-    flagged = cleaned.withColumn("flags", F.sort_array(skill_features(F.col("skills"))))
+    flagged = cleaned.withColumn("flags", F.sort_array(F.expr(SKILL_FEATURES)))
     postings = materialize(flagged.withColumn("profile", fingerprint(F.to_json("flags"))))
     postings = postings.where("size(flags) > 0")
     profiles = materialize(postings.groupBy("profile", "flags").agg(F.count("*").alias("weight")))

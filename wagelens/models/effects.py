@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.distributed.lineage import materialize
-from wagelens.functions.json_text import constant
+from wagelens.functions.expressions import constant
 from wagelens.operators.cleaning import salaried
 
 TITLE, LOCATION = "standardized_title", "standardized_location"

@@ -19,7 +19,7 @@ from wagelens.distributed.ordered import with_position
 from wagelens.distributed.quantiles import quantiles
 from wagelens.functions.companies import SIZES
 from wagelens.functions.hashing import SEED, draw
-from wagelens.functions.skills import FEATURE_PREFIX
+from wagelens.functions.skills import SKILL_FEATURES
 from wagelens.operators.cleaning import salaried
 from wagelens.sources.tables import small_table
 
@@ -33,11 +33,7 @@ TEST_PERCENT = 20
 
 # SQL text rather than columns, because a saved pipeline carries its preparation as SQL.
 _CATEGORY_SLOTS = {c: f"concat('{c}_', coalesce({c}, '{MISSING_CATEGORY}'))" for c in CATEGORIES}
-_SKILL_SLOTS = (
-    "array_distinct(transform(coalesce(skills, array()),"
-    f" skill -> concat('{FEATURE_PREFIX}', replace(skill, ' ', '_'))))"
-)
-SET_SLOTS = f"concat(array({', '.join(_CATEGORY_SLOTS.values())}), {_SKILL_SLOTS})"
+SET_SLOTS = f"concat(array({', '.join(_CATEGORY_SLOTS.values())}), {SKILL_FEATURES})"
 
 
 @dataclass(frozen=True)
@@ -110,7 +106,7 @@ def feature_names(training: DataFrame, cleaned: DataFrame) -> DataFrame:
     return (
         small_table(cleaned.sparkSession, fixed, "block int, feature string")
         .union(training.selectExpr(f"stack({len(CATEGORIES)}, {cells})"))
-        .union(cleaned.selectExpr(str(blocks["skills"]), f"explode({_SKILL_SLOTS})"))
+        .union(cleaned.selectExpr(str(blocks["skills"]), f"explode({SKILL_FEATURES})"))
         .distinct()
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wagelens.distributed.joins import lookup
@@ -10,7 +10,6 @@ from wagelens.distributed.ordered import top_ranked, with_rank
 from wagelens.functions.skills import FEATURE_PREFIX, feature_label
 from wagelens.functions.titles import FIELDS
 from wagelens.models.trees import MODEL_NAMES
-from wagelens.operators.demand import TOP_SKILLS
 
 CHART_FEATURES = 15
 REPORT_LINES = 10
@@ -37,9 +36,12 @@ def top_features(importances: DataFrame, count: int = CHART_FEATURES) -> DataFra
 
 def skill_importances(importances: DataFrame) -> DataFrame:
     """The skill features' importances in the forest or, failing that, in the other model."""
-    present = (rows for name in MODEL_NAMES if not (rows := importances.where(f"model = '{name}'")).isEmpty())
-    chosen = next(present, importances)
-    return chosen.where(F.col("feature").startswith(FEATURE_PREFIX)).select("feature", "importance")
+    skills = importances.where(F.col("feature").startswith(FEATURE_PREFIX))
+    for name in MODEL_NAMES:
+        chosen = skills.where(F.col("model") == name)
+        if not chosen.isEmpty():
+            break
+    return chosen.select("feature", "importance")
 
 
 def rank_by_importance(top_skills: DataFrame, importances: DataFrame) -> DataFrame:
@@ -51,7 +53,8 @@ def rank_by_importance(top_skills: DataFrame, importances: DataFrame) -> DataFra
     scored = lookup(top_skills, importances.select(*keys, "importance"), keys).select(
         *top_skills.columns, F.coalesce("importance", F.lit(0.0)).alias("importance")
     )
-    return top_ranked(scored, ["field"], "importance", "freq_rank", "importance_rank", TOP_SKILLS)
+    by_importance = Window.partitionBy("field").orderBy(F.desc("importance"), "freq_rank")
+    return scored.withColumn("importance_rank", F.row_number().over(by_importance))
 
 
 def report_lines(ranking: DataFrame, count: int = REPORT_LINES) -> DataFrame:

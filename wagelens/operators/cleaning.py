@@ -1,7 +1,6 @@
 """From collected rows to one standardised row per posting."""
 
-from collections.abc import Mapping, Sequence
-from functools import cache
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,25 +10,28 @@ from wagelens.distributed.lineage import materialize
 from wagelens.distributed.ordered import Running, with_running
 from wagelens.functions.companies import synthetic_company_size
 from wagelens.functions.experience import experience_years, stated_years
+from wagelens.functions.expressions import built_once
 from wagelens.functions.hashing import fingerprint
 from wagelens.functions.locations import location_key, named_area
 from wagelens.functions.salary import annual_salary
 from wagelens.functions.skills import decode_skills
 from wagelens.functions.text import missing_to_null
 from wagelens.functions.titles import standard_title
-from wagelens.schemas import CLEANING_NAMES, POSTING_TEXT_COLUMNS
+from wagelens.schemas import CLEANING_NAMES, POSTING_TEXT_COLUMNS, SYNTHETIC_NOTE
 
 ADVERT_KEY = ("job_title", "company", "description")
 LIST_ORDER = ("posting_id",)
 IS_COMPLETE = "job_title IS NOT NULL AND company IS NOT NULL"
 MIN_LOCATION_POSTINGS = 5
-SYNTHETIC_NOTE = "synthetic placeholder, unrelated to the company"
 
 
-def conform(collected: DataFrame) -> DataFrame:
-    """Give collected postings the cleaning stage's column names, and nulls for missing values."""
+def conform(collected: DataFrame, as_stored: Collection[str] = ()) -> DataFrame:
+    """Give collected postings the cleaning stage's column names, and nulls for missing values.
+
+    The columns named in ``as_stored`` keep their missing-value tokens.
+    """
     renamed = collected.withColumnsRenamed(CLEANING_NAMES)
-    texts = {name for name, kind in renamed.dtypes if kind == "string"}
+    texts = {name for name, kind in renamed.dtypes if kind == "string" and name not in as_stored}
     return renamed.withColumns({name: c for name, c in _nulled_texts().items() if name in texts})
 
 
@@ -101,13 +103,12 @@ def with_standard_location(postings: DataFrame, frequent: DataFrame) -> DataFram
     )
 
 
-def clean(collected: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Chosen columns of the cleaned postings, straight from the collected rows.
+def select_with_locations(postings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Select columns of deduplicated postings, working out ``standardized_location`` if it is one.
 
     Standard locations need a count over all postings first. Only when they are asked for are the
     postings read twice, from a checkpoint that holds just the chosen columns.
     """
-    postings = with_row_features(deduplicate(conform(collected)))
     if "standardized_location" in columns:
         needed = dict.fromkeys("location" if c == "standardized_location" else c for c in columns)
         postings = materialize(postings.select(*needed))
@@ -115,27 +116,29 @@ def clean(collected: DataFrame, columns: Sequence[str]) -> DataFrame:
     return postings.select(*columns)
 
 
+def clean(collected: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Chosen columns of the cleaned postings, straight from the collected rows."""
+    return select_with_locations(with_row_features(deduplicate(conform(collected))), columns)
+
+
 def salaried(cleaned: DataFrame) -> DataFrame:
     """The postings whose pay could be read."""
     return cleaned.where("salary_avg IS NOT NULL")
 
 
-# The rule sets below take hundreds of calls to the JVM to build, so each is built once.
-
-
-@cache
+@built_once
 def advert_fingerprint() -> Column:
     """The column ``advert``, equal for conformed rows that are copies of each other."""
     return fingerprint(*map(F.col, ADVERT_KEY)).alias("advert")
 
 
-@cache
+@built_once
 def _nulled_texts() -> dict[str, Column]:
     names = (CLEANING_NAMES.get(name, name) for name in POSTING_TEXT_COLUMNS)
     return {name: missing_to_null(F.col(name)) for name in names}
 
 
-@cache
+@built_once
 def _row_features(order: tuple[str, ...]) -> dict[str, Column]:
     pay = annual_salary(F.col("salary"))
     size = synthetic_company_size(*order).alias("company_size", metadata={"comment": SYNTHETIC_NOTE})
@@ -150,6 +153,6 @@ def _row_features(order: tuple[str, ...]) -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _location_label() -> Column:
     return F.coalesce(named_area(F.col("location")), "_town", F.lit("Other"))

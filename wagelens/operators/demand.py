@@ -7,7 +7,7 @@ from wagelens.distributed.joins import lookup
 from wagelens.distributed.lineage import materialize
 from wagelens.distributed.ordered import top_ranked, with_rank
 from wagelens.functions.dates import utc_month
-from wagelens.functions.skills import feature_label, skill_features
+from wagelens.functions.skills import SKILL_FEATURES, feature_label
 from wagelens.functions.titles import FIELDS, field_slug, job_field
 
 TOP_SKILLS = 20
@@ -46,7 +46,7 @@ def top_skills_by(postings: DataFrame, key: str, count: int) -> DataFrame:
 
 def skill_flags(cleaned: DataFrame) -> DataFrame:
     """The posting-by-skill matrix as its cells that are 1."""
-    return cleaned.select("posting_id", F.explode(skill_features(F.col("skills"))).alias("feature"))
+    return cleaned.select("posting_id", F.explode(F.expr(SKILL_FEATURES)).alias("feature"))
 
 
 def companies_per_skill(postings: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ class SkillDemand:
 
     def __init__(self, cleaned: DataFrame) -> None:
         flags = cleaned.select(job_field(F.col("standardized_title")).alias("field"), "skills").select(
-            "field", explode_with_total(skill_features(F.col("skills"))).alias("feature")
+            "field", explode_with_total(F.expr(SKILL_FEATURES)).alias("feature")
         )
         counts = materialize(
             flags.groupBy("feature").agg(

@@ -24,10 +24,8 @@ REPOST_LINKS = (LISTING_KEY, ("url",), ADVERT_KEY)
 
 def sightings(collected: DataFrame) -> DataFrame:
     """The conformed rows that belong to a listing, each as a period of one sighting."""
-    rows = conform(collected.withColumnRenamed("source", "stored_source")).where(IS_SIGHTING)
-    return rows.withColumnRenamed("stored_source", "source").selectExpr(
-        "*", "collected_at AS first_seen", "collected_at AS last_seen", "1L AS sightings"
-    )
+    rows = conform(collected, as_stored=["source"]).where(IS_SIGHTING)
+    return rows.selectExpr("*", "collected_at AS first_seen", "collected_at AS last_seen", "1L AS sightings")
 
 
 def unlisted(collected: DataFrame) -> DataFrame:

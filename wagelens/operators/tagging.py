@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagelens.distributed.joins import lookup
 from wagelens.distributed.lineage import materialize
-from wagelens.functions.json_text import constant
+from wagelens.functions.expressions import constant
 from wagelens.functions.skills import context_skills, decode_skills, skill_set
 from wagelens.functions.text import WORD_CHARS, first_group, literal
 

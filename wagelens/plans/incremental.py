@@ -1,23 +1,24 @@
 """Jobs that keep stored tables current from an inbox with one folder of raw postings per batch.
 
-Batches are taken in name order. Each table records the batches it holds, so a job can be run again
-at any time: it skips what is merged and never reads an earlier batch again.
+A batch's folder must be complete when it appears, and batches are taken in name order. Each table
+records the batches it holds, so a job can be run again at any time: it skips what is merged and
+never reads an earlier batch again.
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagelens import schemas
-from wagelens.distributed.lineage import materialize
 from wagelens.operators import cleaning, listings
 from wagelens.sources import storage
 from wagelens.sources.merged_table import MergedTable
-from wagelens.sources.tables import read_table
+from wagelens.sources.tables import column_names, read_table
 
+_POSTINGS = f"{schemas.PROCESSED_POSTINGS}, sightings bigint"
 _LISTINGS = """
     source string, job_id string, first_seen timestamp, last_seen timestamp, sightings bigint,
     posting_id bigint, job_title string, company string, location string, salary string
@@ -32,17 +33,17 @@ def merge_postings(spark: SparkSession, inbox: str, table: str) -> None:
     """Merge the inbox's new batches into a stored table of cleaned postings."""
     stored = _postings_table(spark, table)
     for name, raw in _new_batches(spark, inbox, stored):
-        stored.merge(name, cleaning.with_row_features(cleaning.deduplicate(cleaning.conform(raw))))
+        postings = cleaning.with_row_features(cleaning.deduplicate(cleaning.conform(raw)))
+        stored.merge(name, postings, combined=True)
 
 
-def read_merged_postings(spark: SparkSession, table: str) -> DataFrame:
+def read_merged_postings(spark: SparkSession, table: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The cleaning of all batches merged so far, with each posting's ``sightings``.
 
     Whether a town is frequent can change with any batch, so locations are labelled here rather
     than by rewriting old rows.
     """
-    postings = materialize(_postings_table(spark, table).read())
-    return cleaning.with_standard_location(postings, cleaning.frequent_locations(postings))
+    return cleaning.select_with_locations(_postings_table(spark, table).read(), columns or column_names(_POSTINGS))
 
 
 def upsert_listings(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -59,8 +60,8 @@ def _postings_table(spark: SparkSession, table: str) -> MergedTable:
     def combine(rows: DataFrame) -> DataFrame:
         return cleaning.first_copies(rows, totals={"sightings": F.sum("sightings")})
 
-    columns = StructType.fromDDL(f"{schemas.PROCESSED_POSTINGS}, sightings bigint")
-    return MergedTable(spark, table, StructType([c for c in columns if c.name != "standardized_location"]), combine)
+    stored = [column for column in StructType.fromDDL(_POSTINGS) if column.name != "standardized_location"]
+    return MergedTable(spark, table, StructType(stored), combine)
 
 
 def _new_batches(spark: SparkSession, inbox: str, table: MergedTable) -> Iterator[tuple[str, DataFrame]]:

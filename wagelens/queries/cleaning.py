@@ -96,7 +96,7 @@ def merge_new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     month = F.coalesce(utc_month(F.col("collected_at")).cast("string"), F.lit("undated"))
     table = scratch_folder(spark, "merged")
     incremental.merge_postings(spark, write_batches(raw(spark, data_dir), month), table)
-    return incremental.read_merged_postings(spark, table).select(
+    columns = (
         "posting_id",
         *cleaning.ADVERT_KEY,
         "standardized_title",
@@ -106,6 +106,7 @@ def merge_new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
         "skills",
         "sightings",
     )
+    return incremental.read_merged_postings(spark, table, columns)
 
 
 def _row_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,7 +142,8 @@ def cleaning_steps(raw: str = "raw_postings", key: str = "posting_id") -> str:
             WHEN contains(l, 'remote') THEN 'Remote'
             WHEN regexp_matches(l, 'new york|nyc|brooklyn|manhattan|queens|bronx') THEN 'New York, NY'
             WHEN regexp_matches(l, 'san francisco|sf|bay area|oakland|berkeley') THEN 'San Francisco Bay Area, CA'
-            WHEN regexp_matches(l, 'los angeles|la($|{NON_WORD})|hollywood|santa monica|pasadena') THEN 'Los Angeles, CA'
+            WHEN regexp_matches(l, 'los angeles|la($|{NON_WORD})|hollywood|santa monica|pasadena')
+                THEN 'Los Angeles, CA'
             WHEN regexp_matches(l, 'seattle|bellevue|redmond|tacoma') THEN 'Seattle, WA'
             WHEN regexp_matches(l, 'boston|cambridge|somerville') THEN 'Boston, MA'
             WHEN contains(l, 'chicago') THEN 'Chicago, IL'

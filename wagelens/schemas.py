@@ -41,12 +41,12 @@ INGESTED_POSTINGS = """
     posted_date string, job_id string, summary string
 """
 
-_PROCESSED = """
+SYNTHETIC_NOTE = "synthetic placeholder, unrelated to the company"
+_PROCESSED = f"""
     source string, job_title string, company string, location string, salary string, url string,
     posted_date string, job_id string, description string, standardized_title string,
     salary_low double, salary_avg double, standardized_location string, experience_years int,
-    skills array<string>, skills_count int,
-    company_size string comment 'synthetic placeholder, unrelated to the company'
+    skills array<string>, skills_count int, company_size string comment '{SYNTHETIC_NOTE}'
 """
 PROCESSED_POSTINGS = f"posting_id bigint, collected_at timestamp, {_PROCESSED}"
 PROCESSED_RECORDS = f"file_id bigint, record_no int, {_PROCESSED}"

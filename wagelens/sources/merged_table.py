@@ -45,8 +45,11 @@ class MergedTable:
         """The names of the merged batches, in the order of their merging."""
         return [unquote(label.partition("-")[2]) for label, _ in self._output.published()]
 
-    def merge(self, batch: str, rows: DataFrame) -> bool:
-        """Merge a named batch in one step. Returns False, changing nothing, for a known name."""
+    def merge(self, batch: str, rows: DataFrame, combined: bool = False) -> bool:
+        """Merge a named batch in one step. Returns False, changing nothing, for a known name.
+
+        ``combined`` says that the batch has one row per key already, which saves a shuffle.
+        """
         merged = self.batches()
         if batch in merged:
             return False
@@ -57,8 +60,10 @@ class MergedTable:
         rows = rows.select(*self._schema.fieldNames())
         if folded:
             rows = self._scan(folded).unionByName(rows)
+        if folded or not combined:
+            rows = self._combined(rows)
         with self._output.publish(f"{sum(folded.values()) + 1}-{quote(batch, safe='')}") as folder:
-            self._combined(rows).write.parquet(folder)
+            rows.write.parquet(folder)
         return True
 
     def read(self) -> DataFrame:

@@ -44,7 +44,7 @@ _RESPONSE = """
 
 def parse_pages(pages: DataFrame, site: str = BOARD_SITE) -> DataFrame:
     """Board pages as payloads: 'ok' or 'no_cards'. Relative links are resolved against ``site``."""
-    parsed = pages.withColumn("cards", F.arrow_udf(_find_all_cards, _CARDS)("html"))
+    parsed = pages.withColumn("cards", F.arrow_udf(_find_all_cards, _CARDS)(F.make_valid_utf8("html")))
     outcome = F.when(F.size("cards") > 0, OK).otherwise("no_cards")
     postings = F.transform("cards", lambda card: _card_posting(card, site))
     return _as_payloads(parsed.withColumn("outcome", outcome), BOARD, "page_id", "html", postings)

@@ -16,12 +16,13 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wagelens.distributed.lineage import materialize
 from wagelens.distributed.ordered import with_position
-from wagelens.functions.json_text import constant
-from wagelens.functions.skills import bracketed_skills, skill_features
+from wagelens.functions.expressions import constant
+from wagelens.functions.skills import SKILL_FEATURES, bracketed_skills
 from wagelens.sources.text_files import read_csv
 
 FLAGS_PER_SHEET = 10_000
 
+# The bits of monotonically_increasing_id that count the rows of a partition, and so of a file.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
@@ -57,8 +58,8 @@ def write_wide_csv(cleaned: DataFrame, folder: str, flags_per_sheet: int = FLAGS
 
     Lines are assembled as text, so Spark never plans or generates code for thousands of columns.
     """
-    skills = F.col("skills")
-    postings = materialize(cleaned.withColumns({"_set": skill_features(skills), "skills": bracketed_skills(skills)}))
+    encoded = {"_set": F.expr(SKILL_FEATURES), "skills": bracketed_skills(F.col("skills"))}
+    postings = materialize(cleaned.withColumns(encoded))
     names = postings.select(F.explode("_set").alias("feature")).distinct()
     features = materialize(with_position(names, [], ["feature"], "position"))
     sheets = []

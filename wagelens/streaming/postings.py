@@ -56,10 +56,9 @@ class DailyCoverage(StreamingJob):
         self._days = self.table("days", self.SCHEMA, self._latest)
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        dated = raw.where("collected_at IS NOT NULL").withColumnRenamed("source", "stored_source")
-        postings = cleaning.with_row_features(cleaning.conform(dated))
-        day, source = utc_date(F.col("collected_at")), F.col("stored_source")
-        return postings.groupBy(day.alias("collected_on"), source.alias("source")).agg(
+        dated = cleaning.conform(raw.where("collected_at IS NOT NULL"), as_stored=["source"])
+        day = utc_date(F.col("collected_at")).alias("collected_on")
+        return cleaning.with_row_features(dated).groupBy(day, "source").agg(
             F.count("*").alias("postings"),
             F.expr(f"count_if(NOT ({cleaning.IS_COMPLETE})) AS incomplete"),
             F.count("salary_avg").alias("salaried"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import as_tuples, assert_same_rows, raw_postings, utc
 from wagelens.operators.cleaning import clean
 from wagelens.plans import incremental
+from wagelens.plans.preprocess import read_processed
 from wagelens.sources.merged_table import MergedTable
 from wagelens.sources.outputs import Output, resolve
 from wagelens.sources.tables import small_table
@@ -69,6 +70,8 @@ def test_merged_postings_equal_the_cleaning_of_all_rows_so_far(spark, tmp_path):
         merged = incremental.read_merged_postings(spark, table)
         assert_same_rows(merged, clean(spark.read.parquet(*map(str, inbox.iterdir())), merged.columns))
         assert {row.standardized_location for row in merged.collect()} == labels
+    incremental.snapshot_postings(spark, table, str(tmp_path / "processed"))
+    assert_same_rows(read_processed(spark, str(tmp_path / "processed")), merged.drop("sightings"))
 
 
 def test_a_late_sighting_never_overwrites_a_newer_one(spark, tmp_path):

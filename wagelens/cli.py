@@ -18,6 +18,7 @@ JOBS: dict[str, Callable] = {
     "preprocess-files": preprocess.preprocess_files,
     "export-wide": preprocess.export_wide,
     "merge-postings": incremental.merge_postings,
+    "snapshot-postings": incremental.snapshot_postings,
     "upsert-listings": incremental.upsert_listings,
     "train": modelling.train,
     "train-per-field": modelling.train_per_field,

@@ -16,7 +16,8 @@ from wagelens import schemas
 from wagelens.operators import cleaning, listings
 from wagelens.sources import storage
 from wagelens.sources.merged_table import MergedTable
-from wagelens.sources.tables import column_names, read_table
+from wagelens.sources.outputs import Output
+from wagelens.sources.tables import column_names, read_table, write_table
 
 _POSTINGS = f"{schemas.PROCESSED_POSTINGS}, sightings bigint"
 _LISTINGS = """
@@ -46,6 +47,12 @@ def read_merged_postings(spark: SparkSession, table: str, columns: Sequence[str]
     return cleaning.select_with_locations(_postings_table(spark, table).read(), columns or column_names(_POSTINGS))
 
 
+def snapshot_postings(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """Publish the merged postings as a processed table, for the modelling and chart jobs."""
+    with Output(spark, output).publish() as run:
+        return write_table(read_merged_postings(spark, table), posixpath.join(run, "postings"))
+
+
 def upsert_listings(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Upsert the inbox's new batches into a table of each listing's latest state."""
     stored = MergedTable(spark, posixpath.join(table, "listings"), _LISTINGS, listings.latest_states)

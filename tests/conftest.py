@@ -12,8 +12,7 @@ from wagelens.plans.modelling import train
 from wagelens.queries.inputs import processed_table
 from wagelens.session import build_session
 
-# The tests run thousands of short jobs, for which the JVM's quick compiler alone is faster.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")

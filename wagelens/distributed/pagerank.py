@@ -1,4 +1,11 @@
-"""Weighted PageRank of an undirected graph, by power iteration."""
+"""Weighted PageRank of an undirected graph.
+
+Plain power iteration gains only a factor of 0.85 a step on stars and on loosely joined parts. An
+undirected graph's eigenvalues are real, so momentum (the limit of Chebyshev acceleration; Golub and
+Varga, 1961) makes that 0.56 whatever the graph's shape.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,36 +14,42 @@ from wagelens.distributed.joins import fits_broadcast, lookup, split_join
 from wagelens.distributed.lineage import materialize, materialize_as_table
 
 DAMPING = 0.85
-TOLERANCE = 1e-8
+TOLERANCE = 1e-7
 STEPS_PER_CHECK = 6
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
-    """The ``degree`` and ``rank`` of each ``node`` of the edges ``(a, b, weight)``, each given once.
+    """The ``degree`` and ``rank`` of each ``node``; edges ``(a, b, weight)`` join two different nodes once.
 
     Iteration ends when no rank has moved by more than ``tolerance`` of its value between two checks.
     """
     arcs = materialize(edges).selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
     nodes = materialize(arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("total")))
     size = max(nodes.count(), 1)
-    moves = materialize_as_table(
-        lookup(arcs, nodes, ["node"], "inner").selectExpr("node", "target", "weight / total AS chance")
-    )
     small = fits_broadcast(nodes)
+    chances = lookup(arcs, nodes, ["node"], "inner").selectExpr("node", "target", "weight / total AS chance")
+    # A move to itself that is never taken brings each node its own earlier ranks without a join.
+    moves = materialize_as_table(chances.union(nodes.selectExpr("node", "node", "0D")))
+
+    boost = 2 / (1 + math.sqrt(1 - damping**2))
+    inflow = f"{(1 - damping) / size}D + {damping}D * sum(rank * chance)"
+    update = (
+        F.expr(f"{boost}D * ({inflow}) + {1 - boost}D * max(previous) FILTER (WHERE node = target)"),
+        F.expr("max(rank) FILTER (WHERE node = target)"),
+    )
 
     def step(ranks: DataFrame) -> DataFrame:
         if small:
             flows = moves.join(F.broadcast(ranks), "node")
         else:
             flows = split_join(moves, materialize_as_table(ranks), ["node"], "inner")
-        inflow = f"{(1 - damping) / size}D + {damping}D * sum(rank * chance) AS rank"
-        return flows.groupBy("target").agg(F.expr(inflow)).toDF("node", "rank")
+        return flows.groupBy("target").agg(*update).toDF(*ranks.columns)
 
-    ranks = nodes.select("node", F.lit(1 / size).alias("rank"))
+    ranks = nodes.selectExpr("node", f"{1 / size}D AS rank", f"{1 / size}D AS previous")
     while True:
-        earlier = ranks.toDF("node", "earlier")
+        checked = ranks.selectExpr("node", "rank AS checked")
         for _ in range(STEPS_PER_CHECK):
             ranks = step(ranks)
         ranks = materialize_as_table(ranks)
-        if ranks.join(earlier, "node").where(f"abs(rank - earlier) > {tolerance}D * rank").isEmpty():
+        if ranks.join(checked, "node").where(f"abs(rank - checked) > {tolerance}D * rank").isEmpty():
             return nodes.join(ranks, "node").select("node", "degree", "rank")

@@ -3,23 +3,18 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_same_rows, raw_postings, utc
 from wagelens.operators.cleaning import clean
 from wagelens.plans import incremental
 from wagelens.plans.preprocess import read_processed
-from wagelens.sources.merged_table import MergedTable
+from wagelens.sources.merged_table import MergedTable, summed_by
 from wagelens.sources.outputs import Output, resolve
 from wagelens.sources.tables import small_table
 
 COUNTS = "key string, n bigint"
 
 
-def summed(rows):
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-
 def test_a_failed_run_leaves_the_previous_output_current(spark, tmp_path):
     location = str(tmp_path)
     assert resolve(spark, location, "part") == location
@@ -33,7 +28,7 @@ def test_a_failed_run_leaves_the_previous_output_current(spark, tmp_path):
 
 def test_batches_count_once_across_folds_and_restarts(spark, tmp_path):
     def reopened() -> MergedTable:
-        return MergedTable(spark, str(tmp_path), COUNTS, summed, fold_width=2)
+        return MergedTable(spark, str(tmp_path), COUNTS, summed_by("key"), fold_width=2)
 
     assert reopened().read().isEmpty()
     names = ["2024-01", "a/b [c]*", "x=1", "4", "5", "6", "last"]
@@ -47,7 +42,7 @@ def test_batches_count_once_across_folds_and_restarts(spark, tmp_path):
 
 
 def test_a_merge_that_fails_changes_nothing_and_can_be_repeated(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), COUNTS, summed)
+    table = MergedTable(spark, str(tmp_path), COUNTS, summed_by("key"))
     table.merge("one", small_table(spark, [("a", 1)], COUNTS))
     with pytest.raises(Exception, match="lost"):
         table.merge("two", spark.range(4).selectExpr("'a' AS key", "if(id = 3, raise_error('lost'), id) AS n"))

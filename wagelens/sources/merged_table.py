@@ -5,6 +5,7 @@ from collections.abc import Callable, Collection
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagelens.sources.outputs import Output
@@ -13,6 +14,11 @@ from wagelens.sources.tables import small_table
 FOLD_WIDTH = 16
 
 
+def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A combining step that adds up every column but the keys."""
+    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
+
+
 class MergedTable:
     """Parquet folders of batches that are read through a combining step.
 

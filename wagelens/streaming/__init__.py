@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
 Rows can be months late and none may be dropped, so no job uses a watermark. Results are kept in
-stored tables; Spark's own state holds only payload keys and daily totals.
+stored tables; Spark's own state holds only the keys of the payloads seen.
 """

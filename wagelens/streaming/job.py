@@ -23,7 +23,7 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The streaming part of the job. Spark computes all its columns, whatever ``store`` uses."""
 
     @abstractmethod
     def store(self, batch: DataFrame, name: str) -> None:

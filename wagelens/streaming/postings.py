@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelens.distributed.lineage import materialize
 from wagelens.functions.dates import utc_date
 from wagelens.models.evaluation import predictions
 from wagelens.models.features import INPUTS
@@ -11,6 +10,8 @@ from wagelens.models.store import ModelStore
 from wagelens.models.trees import BOOSTING
 from wagelens.operators import cleaning, listings
 from wagelens.operators.demand import skill_mentions
+from wagelens.sources.merged_table import summed_by
+from wagelens.sources.tables import column_names
 from wagelens.streaming.job import StreamingJob
 
 PERIOD_DAYS = 7
@@ -31,7 +32,8 @@ class DistinctPostings(StreamingJob):
 
     def transform(self, raw: DataFrame) -> DataFrame:
         complete = cleaning.conform(raw).where(cleaning.IS_COMPLETE)
-        return complete.selectExpr("*", "1L AS sightings", "collected_at AS last_seen")
+        copies = complete.selectExpr("*", "1L AS sightings", "collected_at AS last_seen")
+        return copies.select(*column_names(self.SCHEMA))
 
     def store(self, batch: DataFrame, name: str) -> None:
         self._postings.merge(name, batch)
@@ -41,43 +43,31 @@ class DistinctPostings(StreamingJob):
 
 
 class DailyCoverage(StreamingJob):
-    """Counts postings, incomplete rows and readable salaries per UTC day and source.
+    """Counts postings, incomplete rows and readable salaries per UTC day and source."""
 
-    A row per day and source is little state, so Spark's own streaming aggregate holds it.
-    """
-
-    SCHEMA = """
-        collected_on date, source string, postings bigint, incomplete bigint, salaried bigint,
-        mean_salary double
-    """
+    SCHEMA = "collected_on date, source string, postings bigint, incomplete bigint, salaried bigint, pay double"
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self._days = self.table("days", self.SCHEMA, self._latest)
+        self._days = self.table("days", self.SCHEMA, summed_by("collected_on", "source"))
 
     def transform(self, raw: DataFrame) -> DataFrame:
         dated = cleaning.conform(raw.where("collected_at IS NOT NULL"), as_stored=["source"])
-        day = utc_date(F.col("collected_at")).alias("collected_on")
-        return cleaning.with_row_features(dated).groupBy(day, "source").agg(
-            F.count("*").alias("postings"),
-            F.expr(f"count_if(NOT ({cleaning.IS_COMPLETE})) AS incomplete"),
-            F.count("salary_avg").alias("salaried"),
-            F.avg("salary_avg").alias("mean_salary"),
+        postings = cleaning.with_row_features(dated).withColumn("collected_on", utc_date(F.col("collected_at")))
+        return postings.selectExpr(
+            "collected_on",
+            "source",
+            "1L AS postings",
+            f"bigint(NOT ({cleaning.IS_COMPLETE})) AS incomplete",
+            "bigint(salary_avg IS NOT NULL) AS salaried",
+            "salary_avg AS pay",
         )
 
     def store(self, batch: DataFrame, name: str) -> None:
-        # A replayed batch must still be computed, for that is what advances Spark's state.
-        self._days.merge(name, materialize(batch))
+        self._days.merge(name, batch)
 
     def read(self) -> DataFrame:
-        return self._days.read()
-
-    @staticmethod
-    def _latest(updates: DataFrame) -> DataFrame:
-        """A day's count only grows, so its latest update is the one with most postings."""
-        figures = F.struct("postings", "incomplete", "salaried", "mean_salary")
-        days = updates.groupBy("collected_on", "source").agg(F.max(figures).alias("latest"))
-        return days.select("collected_on", "source", "latest.*")
+        return self._days.read().withColumn("mean_salary", F.try_divide("pay", "salaried")).drop("pay")
 
 
 class WeeklySkillDemand(StreamingJob):
@@ -87,7 +77,7 @@ class WeeklySkillDemand(StreamingJob):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self._periods = self.table("periods", self.SCHEMA, self._summed)
+        self._periods = self.table("periods", self.SCHEMA, summed_by("period_start", "skill"))
 
     def transform(self, raw: DataFrame) -> DataFrame:
         postings = cleaning.with_row_features(cleaning.conform(raw.where("collected_at IS NOT NULL")))
@@ -102,10 +92,6 @@ class WeeklySkillDemand(StreamingJob):
     def read(self) -> DataFrame:
         return self._periods.read()
 
-    @staticmethod
-    def _summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("period_start", "skill").agg(F.sum("postings").alias("postings"))
-
 
 class ListingSpells(StreamingJob):
     """Tracks how long adverts stay open; a late sighting can join two spells into one."""
@@ -120,7 +106,7 @@ class ListingSpells(StreamingJob):
         self._spells = self.table("spells", self.SCHEMA, listings.merge_spells)
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return listings.sightings(raw).selectExpr("*", "0L AS open_seconds")
+        return listings.sightings(raw).selectExpr("*", "0L AS open_seconds").select(*column_names(self.SCHEMA))
 
     def store(self, batch: DataFrame, name: str) -> None:
         self._spells.merge(name, batch)
@@ -145,10 +131,11 @@ class SalaryScoring(StreamingJob):
         self._estimates = self.table("estimates", self.SCHEMA)
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return cleaning.with_row_features(cleaning.conform(raw).where(cleaning.IS_COMPLETE))
+        postings = cleaning.with_row_features(cleaning.conform(raw).where(cleaning.IS_COMPLETE))
+        return postings.select("posting_id", "location", *(name for name in INPUTS if name in postings.columns))
 
     def store(self, batch: DataFrame, name: str) -> None:
-        inputs = cleaning.with_standard_location(batch, self._frequent).select("posting_id", *INPUTS)
+        inputs = cleaning.with_standard_location(batch, self._frequent)
         self._estimates.merge(name, predictions(self._models, inputs))
 
     def read(self) -> DataFrame:

@@ -1,19 +1,21 @@
 """Export folders, and the CSV and JSON that jobs write."""
 
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
 from tests import brute_force
-from tests.support import as_dicts, as_tuples, assert_same_rows, csv_records, raw_postings, utc
-from wagelens.operators.cleaning import clean
+from tests.support import as_dicts, as_tuples, assert_same_rows, csv_records, utc
+from wagelens.operators.demand import skill_flags
 from wagelens.plans.preprocess import preprocess_files, read_processed
 from wagelens.queries import files
+from wagelens.queries.inputs import cleaned
 from wagelens.queries.rules_sql import cleaning_steps
 from wagelens.sources import exports, text_files
 from wagelens.sources.tables import small_table
-from wagelens.sources.wide_csv import write_wide_csv
+from wagelens.sources.wide_csv import sheet_folder, write_wide_csv
 
 # Made-up texts with everything that a CSV writer can get wrong.
 TEXTS = [
@@ -28,6 +30,13 @@ def test_csv_carries_every_text(spark, tmp_path):
     assert [record["text"] for record in csv_records(tmp_path / "out")] == [t or "" for t in TEXTS]
 
 
+def test_times_and_numbers_keep_their_precision(spark, tmp_path):
+    row = (utc("2024-03-01T23:59:59.123456"), 2**63 - 1, 0.1 + 0.2)
+    rows = small_table(spark, [row], "at timestamp, id bigint, amount double")
+    for write in (text_files.write_csv, text_files.write_json):
+        assert as_tuples(write(rows, str(tmp_path / write.__name__))) == [row]
+
+
 def test_nothing_is_written_without_rows(spark, tmp_path):
     for write in (text_files.write_csv, text_files.write_json):
         assert write(small_table(spark, [], "id int"), str(tmp_path / "out")).isEmpty()
@@ -75,20 +84,22 @@ def test_later_jobs_can_read_the_processed_csv(spark, tmp_path):
     assert as_tuples(processed) == [(2, "Data Analyst", ["a", "b"]), (3, "Other", [])]
 
 
-def test_wide_csv_deals_every_feature_into_sheets(spark, tmp_path):
-    rows = [
-        {"skills": "['node.js', 'a b', 'a_b', ',']", "summary": 'x,\r\n"y"', "collected_at": utc("2024-01-02T03:04")},
-        {"skills": "zed, node.js"},
-        {},
-    ]
-    cleaned = clean(raw_postings(spark, rows), ["posting_id", "collected_at", "description", "skills"])
-    first, second = write_wide_csv(cleaned.repartition(2), str(tmp_path), flags_per_sheet=3)
-
-    flags = ["skill_,", "skill_a_b", "skill_node.js"]
-    records = {record["posting_id"]: record for record in csv_records(first.folder)}
-    assert list(records["1"]) == [*cleaned.columns, *flags]
-    assert {key: "".join(r[flag] for flag in flags) for key, r in records.items()} == {
-        "1": "111", "2": "001", "3": "000"
-    }
-    assert_same_rows(first.read(spark).select(cleaned.columns[:3]), cleaned.drop("skills"))
-    assert as_tuples(second.read(spark)) == [(1, 0), (2, 1), (3, 0)]
+def test_wide_csv_holds_every_posting_and_every_flag(spark, awkward_data, tmp_path):
+    columns = ["posting_id", "collected_at", "description", "skills"]
+    postings = cleaned(spark, awkward_data, *columns).repartition(3)
+    index = as_dicts(write_wide_csv(postings, str(tmp_path), flags_per_sheet=100))
+    sheets = {number: csv_records(sheet_folder(str(tmp_path), number)) for number in {row["sheet"] for row in index}}
+    assert len(sheets) > 1
+
+    ones = []
+    for feature, sheet, column_no, _ in as_tuples(index):
+        assert list(sheets[sheet][0])[column_no - 1] == feature
+        assert {record[feature] for record in sheets[sheet]} == {"0", "1"}
+        ones += [(int(record["posting_id"]), feature) for record in sheets[sheet] if record[feature] == "1"]
+    assert sorted(ones) == as_tuples(skill_flags(postings))
+
+    expected = {row["posting_id"]: (row["collected_at"] or "", row["description"] or "") for row in as_dicts(postings)}
+    assert all(len(records) == len(expected) for records in sheets.values())
+    for record in sheets[1]:
+        collected_at = record["collected_at"] and datetime.fromisoformat(record["collected_at"])
+        assert (collected_at, record["description"]) == expected[int(record["posting_id"])]

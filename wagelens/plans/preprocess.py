@@ -15,7 +15,7 @@ from wagelens.sources.exports import RECORD_ORDER, scan_csv_exports
 from wagelens.sources.outputs import Output
 from wagelens.sources.tables import column_names, read_table, write_table
 from wagelens.sources.text_files import read_processed_csv, write_processed_csv
-from wagelens.sources.wide_csv import Sheet, write_wide_csv
+from wagelens.sources.wide_csv import write_wide_csv
 
 
 def preprocess(spark: SparkSession, raw: str, output: str) -> DataFrame:
@@ -57,7 +57,7 @@ def read_processed(spark: SparkSession, location: str) -> DataFrame:
     return undated.select(*column_names(schemas.PROCESSED_POSTINGS))
 
 
-def export_wide(spark: SparkSession, processed: str, output: str) -> list[Sheet]:
+def export_wide(spark: SparkSession, processed: str, output: str) -> DataFrame:
     """Save the processed postings as CSV with a 0/1 column per skill, for outside tools."""
     with Output(spark, output).publish() as run:
         return write_wide_csv(read_processed(spark, processed), run)

@@ -11,14 +11,14 @@ from wagelens.functions.titles import job_field
 from wagelens.operators import cleaning, summaries
 from wagelens.plans import incremental
 from wagelens.plans.preprocess import preprocess
-from wagelens.queries.inputs import cleaned, conformed, raw
-from wagelens.sources.tables import input_path, spread
+from wagelens.queries.inputs import cleaned, conformed, featured, raw
+from wagelens.sources.tables import input_path
 from wagelens.streaming.feeds import write_batches
 
 
 def conform_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every collected posting with the cleaning stage's column names and nulls."""
-    return cleaning.conform(raw(spark, data_dir))
+    return conformed(spark, data_dir)
 
 
 def dedupe_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,23 +30,23 @@ def dedupe_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The free-text columns with their white space collapsed and trimmed."""
     texts = (collapse_space(F.col(name)).alias(name) for name in ("title", "company", "location", "summary"))
-    return spread(raw(spark, data_dir)).select("posting_id", *texts)
+    return raw(spark, data_dir).select("posting_id", *texts)
 
 
 def annual_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collected posting's pay text as a yearly lower bound and midpoint."""
-    return _row_features(spark, data_dir).select("posting_id", "salary_low", "salary_avg")
+    return featured(spark, data_dir).select("posting_id", "salary_low", "salary_avg")
 
 
 def standard_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collected posting's standard title and job field."""
-    titles = _row_features(spark, data_dir).select("posting_id", "standardized_title")
+    titles = featured(spark, data_dir).select("posting_id", "standardized_title")
     return titles.withColumn("field", job_field(F.col("standardized_title")))
 
 
 def experience_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years of experience that each collected posting states or implies."""
-    return _row_features(spark, data_dir).select("posting_id", "stated_years", "experience_years")
+    return featured(spark, data_dir).select("posting_id", "stated_years", "experience_years")
 
 
 def posted_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def standard_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many postings are left after each cleaning stage."""
-    return summaries.cleaning_funnel(cleaning.first_copies(cleaning.conform(raw(spark, data_dir))))
+    return summaries.cleaning_funnel(cleaning.first_copies(conformed(spark, data_dir)))
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,3 @@ def merge_new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
         "sightings",
     )
     return incremental.read_merged_postings(spark, table, columns)
-
-
-def _row_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.with_row_features(conformed(spark, data_dir))

@@ -1,7 +1,7 @@
 """DuckDB SQL for the file queries that read no foreign CSV."""
 
 from wagelens.queries.rules_sql import decoded, present
-from wagelens.queries.skills_sql import SKILL_FLAGS
+from wagelens.queries.skills_sql import DEMAND
 
 JSON_POSTINGS_SCAN = """
 WITH files AS (
@@ -21,4 +21,7 @@ RAW_CSV_EXPORT = f"""
 SELECT posting_id, nullif(COLUMNS(* EXCLUDE (posting_id)), '')
 FROM (SELECT * REPLACE (array_to_string(skills, ', ') AS skills) FROM ({RAW_JSON_EXPORT}))"""
 
-WIDE_PROCESSED_EXPORT = SKILL_FLAGS
+WIDE_PROCESSED_EXPORT = f"""{DEMAND}
+SELECT feature, (earlier // 10000 + 1)::INT AS sheet,
+    (earlier % 10000 + if(earlier < 10000, 20, 2))::INT AS column_no, postings
+FROM (SELECT *, row_number() OVER (ORDER BY feature) - 1 AS earlier FROM vocabulary)"""

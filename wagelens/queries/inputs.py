@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagelens.distributed.lineage import scratch_folder
 from wagelens.operators import cleaning
 from wagelens.schemas import PROCESSED_POSTINGS
-from wagelens.sources.tables import column_names, input_path, read_input, spread
+from wagelens.sources.tables import column_names, input_path, read_input
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,8 +14,13 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every collected posting, conformed and ready for costly work on its text."""
-    return cleaning.conform(spread(raw(spark, data_dir)))
+    """Every collected posting, with the cleaning stage's column names and nulls."""
+    return cleaning.conform(raw(spark, data_dir))
+
+
+def featured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every collected posting, repeats included, with all that follows from its own row."""
+    return cleaning.with_row_features(conformed(spark, data_dir))
 
 
 def cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

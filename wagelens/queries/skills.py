@@ -4,23 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.distributed.lineage import scratch_folder
 from wagelens.operators import cooccurrence, demand
-from wagelens.operators.cleaning import with_row_features
+from wagelens.operators.cleaning import conform
 from wagelens.operators.tagging import SkillTagger, with_advert_text, with_context_skills
 from wagelens.plans.collect import retag
-from wagelens.queries.inputs import cleaned, conformed
-from wagelens.sources.tables import input_path, read_input
+from wagelens.queries.inputs import cleaned, featured, raw
+from wagelens.sources.tables import input_path, read_input, spread
 
 
 def dictionary_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dictionary term that occurs as a whole word in a collected posting's text."""
-    postings = with_advert_text(conformed(spark, data_dir)).drop("skills")
-    tagged = _tagger(spark, data_dir).with_dictionary_skills(postings, ["posting_id"], "skills")
+    tagged = _tagger(spark, data_dir).with_dictionary_skills(_texts(spark, data_dir), ["posting_id"], "skills")
     return demand.skill_mentions(tagged, "posting_id")
 
 
 def context_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token that follows an indicator word in a collected posting's text."""
-    tagged = with_context_skills(with_advert_text(conformed(spark, data_dir)), "skills")
+    tagged = with_context_skills(_texts(spark, data_dir), "skills")
     return demand.skill_mentions(tagged, "posting_id")
 
 
@@ -38,7 +37,7 @@ def approx_new_skill_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collected posting's stored skill text as an array, with its length."""
-    return with_row_features(conformed(spark, data_dir)).select("posting_id", "skills", "skills_count")
+    return featured(spark, data_dir).select("posting_id", "skills", "skills_count")
 
 
 def skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_companies_per_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many different companies ask for each skill."""
-    return demand.companies_per_skill(with_row_features(conformed(spark, data_dir)))
+    return demand.companies_per_skill(featured(spark, data_dir))
 
 
 def skill_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +105,10 @@ def skill_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence.skill_centrality(cleaned(spark, data_dir, "skills"))
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_advert_text(conform(spread(raw(spark, data_dir)))).select("posting_id", "advert_text")
+
+
 def _tagger(spark: SparkSession, data_dir: str) -> SkillTagger:
     return SkillTagger(read_input(spark, data_dir, "skill_terms"))
 

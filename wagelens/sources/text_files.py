@@ -7,6 +7,8 @@ from wagelens.functions.skills import bracketed_skills, decode_skills, joined_sk
 from wagelens.sources import storage
 from wagelens.sources.tables import small_table
 
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # Standard CSV. Spark's defaults escape with backslashes and rewrite line breaks inside cells.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
@@ -19,7 +21,7 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     if not rows.isEmpty():
         rows.write.options(
             **_DIALECT, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-        ).csv(folder)
+        ).csv(folder, timestampFormat=TIMESTAMP_FORMAT)
     return read_csv(rows.sparkSession, folder, rows.schema)
 
 
@@ -33,7 +35,7 @@ def read_csv(spark: SparkSession, folder: str, schema: str | StructType) -> Data
 def write_json(rows: DataFrame, folder: str) -> DataFrame:
     """Write JSON Lines, or nothing if there are no rows, and return them as read back."""
     if not rows.isEmpty():
-        rows.write.json(folder, ignoreNullFields=False)
+        rows.write.json(folder, ignoreNullFields=False, timestampFormat=TIMESTAMP_FORMAT)
     return read_json(rows.sparkSession, folder, rows.schema)
 
 

@@ -8,17 +8,16 @@ all their columns, the others with only ``posting_id`` beside the flags.
 import math
 import posixpath
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructField
 
 from wagelens.distributed.lineage import materialize
 from wagelens.distributed.ordered import with_position
 from wagelens.functions.expressions import constant
 from wagelens.functions.skills import SKILL_FEATURES, bracketed_skills
-from wagelens.sources.text_files import read_csv
+from wagelens.sources.text_files import TIMESTAMP_FORMAT, write_csv
 
 FLAGS_PER_SHEET = 10_000
 
@@ -26,72 +25,68 @@ FLAGS_PER_SHEET = 10_000
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
-@dataclass(frozen=True)
-class Sheet:
-    """One folder of headed CSV files: the leading columns, then a flag per feature."""
+def sheet_folder(folder: str, sheet: int) -> str:
+    """Where an export keeps the headed CSV files of a sheet; sheets count from 1."""
+    return posixpath.join(folder, f"sheet-{sheet:04d}")
 
-    folder: str
-    leading: StructType
-    features: DataFrame
 
-    def feature_names(self) -> list[str]:
-        """The flag columns, in order; at most one sheet's width."""
-        return sorted(name for (name,) in self.features.collect())
+def write_wide_csv(cleaned: DataFrame, folder: str, flags_per_sheet: int = FLAGS_PER_SHEET) -> DataFrame:
+    """Write the sheets, and an index with each flag's sheet, column number and count of ones.
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The sheet as a wide table."""
-        flags = [StructField(name, IntegerType()) for name in self.feature_names()]
-        return read_csv(spark, self.folder, StructType([*self.leading, *flags]))
-
-    def read_set_flags(self, spark: SparkSession) -> DataFrame:
-        """The ``posting_id`` and ``feature`` of every cell of the sheet that holds 1."""
-        names = self.feature_names()
-        cells = [f"flag_{number}" for number in range(len(names))]
-        wide = self.read(spark).toDF(*self.leading.fieldNames(), *cells)
-        long = wide.selectExpr("posting_id", f"posexplode(array({', '.join(cells)})) AS (place, flag)")
-        feature = constant(names, "array<string>")[F.col("place")]
-        return long.where("flag = 1").select("posting_id", feature.alias("feature"))
-
-
-def write_wide_csv(cleaned: DataFrame, folder: str, flags_per_sheet: int = FLAGS_PER_SHEET) -> list[Sheet]:
-    """Write the sheets to ``folder/sheet-<n>``.
-
-    Lines are assembled as text, so Spark never plans or generates code for thousands of columns.
+    Returns the index. Lines are assembled as text, so Spark never plans or generates code for
+    thousands of columns.
     """
     encoded = {"_set": F.expr(SKILL_FEATURES), "skills": bracketed_skills(F.col("skills"))}
     postings = materialize(cleaned.withColumns(encoded))
-    names = postings.select(F.explode("_set").alias("feature")).distinct()
-    features = materialize(with_position(names, [], ["feature"], "position"))
-    sheets = []
-    for number in range(max(1, math.ceil(features.count() / flags_per_sheet))):
-        leading = postings.select(cleaned.columns if number == 0 else ["posting_id"]).schema
-        own = features.where(f"(position - 1) DIV {flags_per_sheet} = {number}").select("feature")
-        sheets.append(Sheet(posixpath.join(folder, f"sheet-{number + 1:04d}"), leading, own))
-        _write_sheet(postings, sheets[-1])
-    return sheets
-
-
-def _write_sheet(postings: DataFrame, sheet: Sheet) -> None:
-    names, columns = sheet.feature_names(), sheet.leading.fieldNames()
-    cells = F.array_join(F.transform(F.array(*map(_as_text, sheet.leading)), _quoted), ",", "")
-    header = F.array_join(F.transform(constant([*columns, *names], "array<string>"), _quoted), ",")
+    counts = postings.select(F.explode("_set").alias("feature")).groupBy("feature").count()
+    index = materialize(
+        with_position(counts, [], ["feature"], "position").selectExpr(
+            "feature",
+            f"int((position - 1) DIV {flags_per_sheet} + 1) AS sheet",
+            f"int((position - 1) % {flags_per_sheet} + 1 + if(sheet = 1, {len(cleaned.columns)}, 1)) AS column_no",
+            "count AS postings",
+        )
+    )
+    for sheet in range(1, max(1, math.ceil(index.count() / flags_per_sheet)) + 1):
+        features = sorted(row.feature for row in index.where(F.col("sheet") == sheet).collect())
+        leading = cleaned.columns if sheet == 1 else ["posting_id"]
+        _write_sheet(postings, leading, features, sheet_folder(folder, sheet))
+    return write_csv(index, posixpath.join(folder, "index"))
+
+
+def _write_sheet(postings: DataFrame, leading: Sequence[str], features: Sequence[str], folder: str) -> None:
+    header = _csv_cells(constant([*leading, *features], "array<string>"))
+    cells = _csv_cells(F.array(*(_as_text(postings.schema[name]) for name in leading)))
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
-    line = F.concat_ws("\n", F.when(opens_file, header), F.concat(cells, _flag_cells(names)))
-    postings.select(line).write.option("maxRecordsPerFile", 0).text(sheet.folder, lineSep="\n")
+    line = F.concat_ws("\n", F.when(opens_file, header), F.concat(cells, _flag_cells(features)))
+    postings.select(line).write.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
 
 
-def _flag_cells(names: Sequence[str]) -> Column:
-    known = constant(names, "array<string>")
-    places = F.array_remove(F.transform("_set", lambda name: F.array_position(known, name).cast("int")), 0)
-    return F.aggregate(places, F.lit(",0" * len(names)), lambda text, n: F.overlay(text, F.lit("1"), 2 * n))
+def _flag_cells(features: Sequence[str]) -> Column:
+    """',0' or ',1' per feature, built from the runs of zeros between a posting's few ones."""
+    known = constant(features, "array<string>")
+    places = F.transform("_set", lambda feature: F.array_position(known, feature).cast("int"))
+
+    def zeros_up_to(cells: Column, count: Column | int) -> Column:
+        return F.concat(cells, F.repeat(F.lit(",0"), count - (F.octet_length(cells) / 2).cast("int")))
+
+    return F.aggregate(
+        F.sort_array(F.array_remove(places, 0)),
+        F.lit(""),
+        lambda cells, place: F.concat(zeros_up_to(cells, place - 1), F.lit(",1")),
+        lambda cells: zeros_up_to(cells, len(features)),
+    )
 
 
 def _as_text(field: StructField) -> Column:
     if field.dataType.typeName() == "timestamp":
-        return F.date_format(field.name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        return F.date_format(field.name, TIMESTAMP_FORMAT)
     return F.col(field.name).cast("string")
 
 
-def _quoted(text: Column) -> Column:
-    doubled = F.replace(text, F.lit('"'), F.lit('""'))
-    return F.when(text.rlike(r'[",\r\n]'), F.concat(F.lit('"'), doubled, F.lit('"'))).otherwise(text)
+def _csv_cells(texts: Column) -> Column:
+    def quoted(text: Column) -> Column:
+        doubled = F.replace(text, F.lit('"'), F.lit('""'))
+        return F.when(text.rlike(r'[",\r\n]'), F.concat(F.lit('"'), doubled, F.lit('"'))).otherwise(text)
+
+    return F.array_join(F.transform(texts, quoted), ",", "")

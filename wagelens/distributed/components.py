@@ -30,8 +30,10 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     edges = materialize_as_table(_simplify(edges))
     steps = []
     while not steps or edges.count() > remainder_edges:
-        steps.append(materialize_as_table(_choose_targets(edges, len(steps))))
-        edges = materialize_as_table(_simplify(_rename(_rename(edges, "a", steps[-1]), "b", steps[-1])))
+        targets = materialize_as_table(_choose_targets(edges, len(steps)))
+        contracted = _rename(_rename(edges, "a", targets), "b", targets)
+        edges = materialize_as_table(_simplify(contracted))
+        steps.append(targets)
     components = edges.coalesce(1).mapInArrow(_join_remainder, "node bigint, component bigint")
     for targets in reversed(steps):
         components = _rename(targets, "component", components)
@@ -43,12 +45,14 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, the neighbour that it merges into in this step, or itself."""
     lower_end = f"least((xxhash64({step}, a) AS hash, a AS id), (xxhash64({step}, b) AS hash, b AS id))"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
 
 
 def _rename(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their ``component`` in ``targets``, where they have one."""
     renamed = lookup(rows, targets.selectExpr(f"node AS {column}", "component AS _target"), [column])
     return renamed.withColumn(column, F.coalesce("_target", column)).drop("_target")
 

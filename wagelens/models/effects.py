@@ -30,6 +30,7 @@ def title_location_effects(cleaned: DataFrame) -> DataFrame:
 
 
 def _title_amounts(cells: DataFrame) -> dict[str, float]:
+    """Sum the title-by-title equations over all locations, and solve those 22 at most."""
     mix = F.collect_list(F.struct(TITLE, "share")).over(Window.partitionBy(LOCATION))
     terms = (
         cells.withColumn("mix", mix)

@@ -69,7 +69,7 @@ def learn_scales(training: DataFrame, columns: Sequence[str] = NUMBERS) -> dict[
     cells = training.select(*(F.col(c).cast("double") for c in columns)).unpivot([], None, "name", "value")
     counts = materialize(cells.groupBy("name", "value").agg(F.count("*").alias("weight")))
     medians = quantiles(counts.where("value IS NOT NULL"), ["name"], median=0.5)
-    # Moments are taken about the median, where the filled cells contribute nothing.
+    # There is one median per column. Moments are taken about the median, where the filled cells contribute nothing.
     moments = counts.join(F.broadcast(medians), "name").groupBy("name", "median").agg(
         F.expr("sum(weight * (value - median)) / sum(weight)"),
         F.expr("sum(weight * pow(value - median, 2)) / sum(weight)"),

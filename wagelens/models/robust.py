@@ -79,6 +79,7 @@ def huber_lines(cleaned: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def _score(
     points: DataFrame, candidates: dict[str, list[np.ndarray]], centres: dict[str, float], threshold: float
 ) -> dict[str, list[_Trial]]:
+    """Evaluate every candidate line, a handful per predictor, in one aggregate over the points."""
     lines = small_table(
         points.sparkSession,
         [(p, i, centres[p], *line.tolist()) for p in candidates for i, line in enumerate(candidates[p])],

@@ -20,7 +20,7 @@ ANY = "*"
 
 
 class SalaryBoxes:
-    """Box-plot statistics of ``salary_avg`` for each group of ``keys``."""
+    """Box-plot statistics of ``salary_avg`` for each group of ``keys``, which must not be null."""
 
     def __init__(self, postings: DataFrame, keys: Sequence[str]) -> None:
         self._postings = salaried(postings)

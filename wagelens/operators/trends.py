@@ -96,6 +96,7 @@ def _by_predictor(cleaned: DataFrame) -> DataFrame:
 
 
 def _fits(cleaned: DataFrame) -> DataFrame:
+    """Exactly one row of regression statistics per predictor, even without postings."""
     statistics = {
         "postings": "count", "slope": "slope", "intercept": "intercept", "mean_x": "avgx",
         "sxx": "sxx", "sxy": "sxy", "syy": "syy",
@@ -109,6 +110,7 @@ def _fits(cleaned: DataFrame) -> DataFrame:
 
 
 def _resample(key: tuple[str, int], block: pd.DataFrame, resamples: int, seed: int) -> pd.DataFrame:
+    """One block's share of each resample: its regression sums and the range of its drawn x."""
     predictor, number = key
     block = block.sort_values(["x", "y"])
     x, y = (block["x"] - block["mean_x"]).to_numpy(), block["y"].to_numpy()

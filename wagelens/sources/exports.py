@@ -19,6 +19,8 @@ from wagelens.schemas import CLEANING_NAMES, POSTING_TEXT_COLUMNS
 
 RECORD_ORDER = ("file_id", "record_no")
 
+# A cell is an optional quoted part, which may hold anything, and then plain text up to a comma or
+# a line end. Every text matches, so broken quoting never costs the rest of a file.
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _CELL = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"

@@ -19,6 +19,7 @@ ship_with_tasks(__name__)
 BOARD, API = "board", "api"
 OK = "ok"
 BOARD_SITE = "https://board.example"
+# How an API item is shown as a posting: what follows its employer, and the length of its snippet.
 API_EMPLOYER_SUFFIX = " (U.S. Federal Government)"
 SUMMARY_LENGTH = 200
 

@@ -5,22 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.distributed.lineage import materialize
+from wagelens.distributed.lineage import materialize, materialize_as_table
 
 BROADCAST_SETTING = "spark.wagelens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 10_000
 _CELL_BYTES = 16
+# A digit and its comma, the shortest element in JSON, take eight bytes in a row.
+_BYTES_PER_JSON_BYTE = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalar columns against the session's broadcast limit."""
+    """Measure a table against the session's broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     terms = [str(_CELL_BYTES * len(table.columns))]
     for name, kind in table.dtypes:
         if "<" in kind:
-            raise TypeError(f"cannot measure the nested column {name}")
-        if kind in ("string", "binary"):
+            terms.append(f"{_BYTES_PER_JSON_BYTE}L * coalesce(octet_length(to_json(`{name}`)), 0)")
+        elif kind in ("string", "binary"):
             terms.append(f"bigint(coalesce(octet_length(`{name}`), 0))")
     [(size,)] = table.selectExpr(f"coalesce(sum({' + '.join(terms)}), 0)").collect()
     return size <= limit
@@ -35,7 +37,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return split_join(materialize(rows), table, keys, how)
+    return split_join(materialize_as_table(rows), table, keys, how)
+
+
+def join_by_id(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Like ``lookup``, for a key that cannot be hot; ``rows`` is read once and never copied."""
+    table = materialize_as_table(table)
+    return rows.join(F.broadcast(table) if fits_broadcast(table) else table.hint("merge"), key, how)
 
 
 def split_join(

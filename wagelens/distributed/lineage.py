@@ -8,8 +8,10 @@ import weakref
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_checkpoints: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_tables: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,22 +35,38 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as a reliable checkpoint, for a result that is read repeatedly."""
-    if rows not in _materialized:
+    if rows not in _checkpoints and rows not in _tables:
         shared_folder(rows.sparkSession)
         rows = rows.checkpoint()
-        _materialized.add(rows)
+        _checkpoints.add(rows)
     return rows
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for the state of a loop with joins.
+    """Like ``materialize``, for wide rows and for the state of a loop with joins.
 
-    A checkpoint inherits its plan's size estimate, which every join multiplies until planning
-    stalls. A written table has its true size.
+    A written table is compressed, can be read by column and has its true size. A checkpoint
+    inherits its plan's size estimate, which every join multiplies until planning stalls.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "state")
-    rows.write.parquet(path)
-    saved = spark.read.schema(rows.schema).parquet(path)
-    _materialized.add(saved)
-    return saved
+    if rows not in _tables:
+        spark = rows.sparkSession
+        path = scratch_folder(spark, "state")
+        rows.write.parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
+        _tables.add(rows)
+    return rows
+
+
+def finish_phase(rows: DataFrame) -> DataFrame:
+    """Like ``materialize_as_table``, and let Spark release the shuffles behind the rows at once.
+
+    Otherwise they fill the executors' disks until the next garbage collection, and a job of
+    several phases needs room for all of them together.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize_as_table(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)

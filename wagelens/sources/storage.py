@@ -31,3 +31,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, for tasks that open it without Spark's default file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()

@@ -158,9 +158,21 @@ class PieceModel:
         tokens = np.where((tokens >= 0) & (tokens < len(self._types)), tokens, self.unknown_id)
         offsets = arrays.offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         joined = pc.binary_join(arrays.as_lists(self._surfaces.take(tokens), offsets), b"")
-        texts = (data.decode(errors="replace") for data in joined.to_pylist())
-        trimmed = [text.lstrip(" ") if self._squeezes else text.removeprefix(self._prefix) for text in texts]
-        return pc.if_else(ids.is_valid(), pa.array(trimmed, pa.string()), None)
+        texts = [
+            data[self._added_spaces(tokens[start:end]) :].decode(errors="replace")
+            for data, (start, end) in zip(joined.to_pylist(), pairwise(offsets))
+        ]
+        return pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
+
+    def _added_spaces(self, tokens: np.ndarray) -> int:
+        """How many spaces at the start of these tokens' text came from normalisation."""
+        spaces = 0
+        for token in (token for token in tokens if self._types[token] != _CONTROL):
+            piece = self._surfaces[token].as_py() if self._types[token] == _NORMAL else b""
+            spaces += piece.startswith(b" ")
+            if not (self._squeezes and piece == b" "):
+                break
+        return spaces if self._prefix or self._squeezes else 0
 
 
 def _merge_history(piece: str, ranks: dict[str, int]) -> tuple[int | None, list[int], list[int]] | None:

@@ -15,7 +15,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.distributed.joins import join_by_id
 from wagelens.distributed.lineage import finish_phase
 from wagelens.llm import arrays
 from wagelens.llm.frames import document_texts
@@ -47,8 +46,8 @@ def encode(documents: DataFrame, model: PieceModel, common_words: int = COMMON_W
     asked = texts.mapInArrow(partial(_list_rare_words, shared_model, common), "doc_id bigint, word string")
     answers = asked.join(lexicon.hint("merge"), "word").groupBy("doc_id")
     rare = finish_phase(answers.agg(F.sort_array(F.collect_list(F.struct("word", "ids")))["ids"].alias("rare_ids")))
-    assemble = partial(_assemble, shared_model, common)
-    return join_by_id(texts, rare, "doc_id").mapInArrow(assemble, "doc_id bigint, text string, token_ids array<int>")
+    encoded = "doc_id bigint, text string, token_ids array<int>"
+    return texts.join(rare.hint("merge"), "doc_id", "left").mapInArrow(partial(_assemble, shared_model, common), encoded)
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:

@@ -12,9 +12,10 @@ from tests.support import FEW_TREES, as_dicts, as_tuples, assert_same_rows, csv_
 from wagelens.models import clusters, evaluation, features, importance
 from wagelens.models.lasso import INTERCEPT, PENALTY, lasso_coefficients
 from wagelens.models.store import ModelStore
-from wagelens.models.trees import BOOSTING, FOREST, MODEL_NAMES, fit_models
+from wagelens.models.trees import BOOSTING, FOREST, MODEL_NAMES, TreeSettings, fit_models
 from wagelens.plans import modelling
 from wagelens.plans.preprocess import read_processed
+from wagelens.queries import modelling as queries
 from wagelens.queries.inputs import processed_table
 from wagelens.sources.outputs import Output
 from wagelens.sources.tables import small_table
@@ -26,9 +27,15 @@ def cleaned(spark, processed):
 
 
 @pytest.fixture(scope="module")
-def fully_trained(spark, medium_data, tmp_path_factory):
+def medium_locations(spark, medium_data, tmp_path_factory):
+    """Where the medium data's cleaned postings are, and where ``fully_trained`` saves its models."""
+    return processed_table(spark, medium_data), str(tmp_path_factory.mktemp("full"))
+
+
+@pytest.fixture(scope="module")
+def fully_trained(spark, medium_locations):
     """The inputs, the store and the metrics of the training job with its default settings."""
-    table, models = processed_table(spark, medium_data), str(tmp_path_factory.mktemp("full"))
+    table, models = medium_locations
     metrics = as_dicts(modelling.train(spark, table, models))
     return features.model_inputs(read_processed(spark, table)), ModelStore(spark, models), metrics
 
@@ -55,6 +62,61 @@ def test_importances_sum_to_one_and_favour_titles_over_noise(fully_trained):
         assert shares.filter(like="standardized_title_").sum() > 10 * shares.filter(like="company_size_").sum()
 
 
+def test_both_models_are_fitted_on_every_slot(spark, medium_locations, fully_trained):
+    inputs, store, _ = fully_trained
+    slots = features.slot_table(inputs.where("subset = 'train'"), read_processed(spark, medium_locations[0]))
+    for model in store.models():
+        assert_same_rows(model.encoder.slots, slots)
+        assert model.ensemble.stages[0].numFeatures == slots.count() == model.importances().count()
+
+
+def test_a_rare_well_paid_skill_is_important(spark):
+    postings = spark.range(5_000).selectExpr(
+        "id AS posting_id",
+        "if(id < 3, 400000D, 90000 + id % 7 * 1000) AS salary_avg",
+        *(f"'any' AS {name}" for name in features.CATEGORIES),
+        "int(id % 7) AS experience_years",
+        "1 AS skills_count",
+        "array(if(id < 3, 'rare', concat('usual', id % 11))) AS skills",
+    )
+    for model in fit_models(postings, settings=TreeSettings(trees=3, forest_depth=3)):
+        assert dict(model.importances().collect())["skill_rare"] > 0.1
+
+
+@pytest.mark.parametrize("name", MODEL_NAMES)
+def test_every_salaried_posting_is_predicted_from_the_training_rows(spark, medium_data, fully_trained, name):
+    predicted = getattr(queries, f"{name}_salaries")(spark, medium_data).toPandas()
+    rows = fully_trained[0].toPandas().merge(predicted, "outer", ["posting_id", "subset", "salary_avg"])
+    train, test = (rows[rows["subset"] == subset] for subset in ("train", "test"))
+    assert len(rows) == len(predicted) and np.isfinite(rows["prediction"]).all()
+    assert name == BOOSTING or rows["prediction"].between(train["salary_avg"].min(), train["salary_avg"].max()).all()
+    assert rows.assign(skills=rows["skills"].map(tuple)).groupby(list(features.INPUTS))["prediction"].nunique().max() == 1
+    assert 1 - ((test["prediction"] - test["salary_avg"]) ** 2).mean() / test["salary_avg"].var(ddof=0) >= 0.25
+
+
+def test_the_comparison_agrees_with_the_pairs_that_it_writes(spark, medium_locations, fully_trained, tmp_path):
+    metrics = as_dicts(modelling.compare(spark, *medium_locations, str(tmp_path)))
+    pairs = pd.read_parquet(Path(Output(spark, str(tmp_path)).current(), "predictions")).groupby("model")
+    assert len(metrics) == len(MODEL_NAMES)
+    for row in metrics:
+        actual, predicted = (pairs.get_group(row["model"])[name] for name in ("salary_avg", "prediction"))
+        squared = ((predicted - actual) ** 2).mean()
+        errors = ((predicted - actual).abs().mean(), squared**0.5, 1 - squared / actual.var(ddof=0))
+        assert tuple(row.values())[1:] == pytest.approx(("all", fully_trained[0].count(), actual.min(), actual.max(), *errors))
+        assert row["r2"] >= 0.25
+
+
+def test_five_folds_meet_the_quality_floor(spark, medium_data):
+    folds = queries.cross_validate_salary_models(spark, medium_data).toPandas()
+    assert len(folds) == 10 and (folds.groupby("model")["r2"].mean() >= 0.25).all()
+    assert ((folds["n_test"] - folds["n_salaried"] / 5).abs() <= 2 * folds["n_salaried"] ** 0.5).all()
+
+
+def test_the_models_of_large_fields_meet_the_quality_floor(spark, medium_data):
+    large = queries.field_salary_models(spark, medium_data).where("n_salaried >= 1500").toPandas()
+    assert len(large) and (large["r2"] >= 0.15).all()
+
+
 def test_shuffling_titles_hurts_and_shuffling_noise_does_not(fully_trained):
     inputs, store, metrics = fully_trained
     rows = as_dicts(evaluation.permutation_importance(store.models([BOOSTING]), inputs.where("subset = 'test'")))
@@ -76,14 +138,15 @@ def test_scales_use_the_exact_median_and_the_population_deviation(spark):
 
 def test_encoding_fills_nulls_and_ignores_unknown_values(spark):
     scales = dict.fromkeys(features.NUMBERS, features.Scale(median=5.0, mean=3.0, deviation=2.0))
-    encoder = features.encoder(scales, ["company_size_missing", "skill_a_b", "standardized_title_T"])
+    names = [*features.NUMBERS, "company_size_missing", "skill_a_b", "standardized_title_T"]
+    encoder = features.Encoder.of(scales, small_table(spark, enumerate(names), "slot int, feature string"))
     postings = small_table(
         spark,
-        [("T", "L", "Small", 1, 3, ["a b", "a_b", "new"]), ("New", None, None, None, None, None)],
-        "standardized_title string, standardized_location string, company_size string,"
+        [(1, "T", "L", "Small", 1, 3, ["a b", "a_b", "new"]), (2, "New", None, None, None, None, None)],
+        "posting_id bigint, standardized_title string, standardized_location string, company_size string,"
         " experience_years int, skills_count int, skills array<string>",
     )
-    vectors = [row.features.toArray().tolist() for row in encoder.transform(postings).collect()]
+    vectors = [row.features.toArray().tolist() for row in encoder.encode(postings).orderBy("posting_id").collect()]
     assert vectors == [[-1, 0, 0, 1, 1], [1, 1, 1, 0, 0]]
 
 
@@ -204,9 +267,9 @@ def test_lasso_reaches_the_optimum_over_all_features(cleaned):
     assert objective <= 1.001 * (dual * y - dual**2 / 2).mean()
 
 
-@pytest.mark.parametrize("seeding_features", [clusters.SEEDING_FEATURES, 12])
-def test_clusters_are_settled_over_all_skills(cleaned, seeding_features):
-    clustered = clusters.cluster_postings(cleaned.select("posting_id", "skills"), seeding_features=seeding_features)
+@pytest.mark.parametrize("seeding_dimensions", [clusters.SEEDING_DIMENSIONS, 12])
+def test_clusters_are_settled_over_all_skills(cleaned, seeding_dimensions):
+    clustered = clusters.cluster_postings(cleaned.select("posting_id", "skills"), seeding_dimensions=seeding_dimensions)
     rows = clustered.toPandas()
     assert len(rows) == cleaned.where("skills_count > 0").count()
     flags = flag_matrix(rows)

@@ -8,8 +8,7 @@ from wagelens.functions.text import WORD_CHARS
 FEATURE_PREFIX = "skill_"
 SEPARATOR = ", "
 
-# The distinct feature names of the column ``skills``; 'a b' and 'a_b' share one. It is SQL text
-# because a saved model carries its feature preparation as SQL.
+# The distinct feature names of the column ``skills``; 'a b' and 'a_b' share one.
 SKILL_FEATURES = (
     "array_distinct(transform(coalesce(skills, array()),"
     f" skill -> concat('{FEATURE_PREFIX}', replace(skill, ' ', '_'))))"

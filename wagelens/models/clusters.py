@@ -1,7 +1,7 @@
 """Kinds of jobs, found by k-means on the skills that postings ask for."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,24 +12,24 @@ from wagelens.functions.skills import SKILL_FEATURES
 from wagelens.operators.demand import top_skills_by
 
 CLUSTERS = 8
-SEEDING_FEATURES = 20_000
+SEEDING_DIMENSIONS = 1 << 14
 UNSETTLED_SHARE = 0.005
 
 
 def cluster_postings(
-    cleaned: DataFrame, clusters: int = CLUSTERS, seeding_features: int = SEEDING_FEATURES, seed: int = SEED
+    cleaned: DataFrame, clusters: int = CLUSTERS, seeding_dimensions: int = SEEDING_DIMENSIONS, seed: int = SEED
 ) -> DataFrame:
     """Add ``cluster_no`` and the ``distance`` to the cluster's mean to the postings with skills.
 
-    MLlib keeps dense centres, so it sees only the commonest skills and provides the start. Lloyd
-    steps over every skill, with the means held in a table, then go on until almost no posting is
-    nearer to another cluster. Equal skill sets are clustered once, as one weighted profile.
+    MLlib keeps dense centres, so it provides the start from whole profiles hashed to a fixed
+    width. Lloyd steps over the true skills, with the means held in a table, then go on until almost
+    no posting is nearer to another cluster. Equal skill sets are clustered once, with a weight.
     """
     flagged = cleaned.withColumn("flags", F.sort_array(F.expr(SKILL_FEATURES)))
     postings = materialize(flagged.withColumn("profile", fingerprint(F.to_json("flags"))))
     postings = postings.where("size(flags) > 0")
     profiles = materialize(postings.groupBy("profile", "flags").agg(F.count("*").alias("weight")))
-    assigned = _seed(profiles, clusters, seeding_features, seed)
+    assigned = _seed(profiles, clusters, seeding_dimensions, seed)
     while True:
         measured = materialize_as_table(_measure(assigned, clusters))
         [(unsettled,)] = measured.selectExpr("sum(if(nearest != cluster_no, weight, 0)) / sum(weight)").collect()
@@ -46,12 +46,10 @@ def describe_clusters(clustered: DataFrame, count: int = 5) -> DataFrame:
     return sizes.join(top_skills_by(clustered, "cluster_no", count), "cluster_no")
 
 
-def _seed(profiles: DataFrame, clusters: int, features: int, seed: int) -> DataFrame:
-    counts = profiles.select(F.explode("flags").alias("flag"), "weight").groupBy("flag").agg(F.sum("weight").alias("n"))
-    common = [flag for flag, _ in counts.orderBy(F.desc("n"), "flag").take(features)]
-    if not common:
+def _seed(profiles: DataFrame, clusters: int, dimensions: int, seed: int) -> DataFrame:
+    if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(0))
-    vectors = CountVectorizerModel.from_vocabulary(common, "flags", "features").transform(profiles)
+    vectors = HashingTF(numFeatures=dimensions, inputCol="flags", outputCol="features").transform(profiles)
     # The block solver fails when there are fewer distinct profiles than clusters.
     k_means = KMeans(
         k=clusters, weightCol="weight", predictionCol="cluster_no", maxIter=40, seed=seed, solver="row"

@@ -5,16 +5,16 @@ names of the slots it sets. The table of all slots grows with the data and stays
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wagelens.distributed.joins import lookup
-from wagelens.distributed.lineage import materialize
+from wagelens.distributed.lineage import materialize, materialize_as_table
 from wagelens.distributed.ordered import with_position
 from wagelens.distributed.quantiles import quantiles
 from wagelens.functions.companies import SIZES
@@ -27,11 +27,11 @@ LABEL = "salary_avg"
 NUMBERS = ("experience_years", "skills_count")
 CATEGORIES = ("standardized_title", "standardized_location", "company_size")
 INPUTS = (*CATEGORIES, *NUMBERS, "skills")
-MODEL_COLUMNS = ("posting_id", LABEL, *INPUTS)
+POSTING_KEY = ("posting_id",)
+MODEL_COLUMNS = (*POSTING_KEY, LABEL, *INPUTS)
 MISSING_CATEGORY = "missing"
 TEST_PERCENT = 20
 
-# SQL text rather than columns, because a saved pipeline carries its preparation as SQL.
 _CATEGORY_SLOTS = {c: f"concat('{c}_', coalesce({c}, '{MISSING_CATEGORY}'))" for c in CATEGORIES}
 SET_SLOTS = f"concat(array({', '.join(_CATEGORY_SLOTS.values())}), {SKILL_FEATURES})"
 
@@ -112,8 +112,13 @@ def feature_names(training: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def slot_table(training: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The slots of all ``feature_names``."""
+    return number_slots(feature_names(training, cleaned))
+
+
+def number_slots(names: DataFrame) -> DataFrame:
     """Every feature's ``slot``, from 0: block by block, and in code point order within a block."""
-    placed = with_position(feature_names(training, cleaned), [], ["block", "feature"], "position")
+    placed = with_position(names, [], ["block", "feature"], "position")
     return placed.selectExpr("int(position - 1) AS slot", "feature")
 
 
@@ -140,20 +145,43 @@ def slot_vectors(postings: DataFrame, slots: DataFrame, scales: Mapping[str, Sca
     )
 
 
-def slot_counts(postings: DataFrame) -> DataFrame:
-    """How many postings set each 0/1 ``feature``."""
-    return postings.selectExpr(f"explode({SET_SLOTS}) AS feature").groupBy("feature").count()
-
-
-def encoder(scales: Mapping[str, Scale], flags: Sequence[str]) -> PipelineModel:
-    """Built-in stages that add ``features``: the numbers, then ``flags``; other names set nothing."""
-    numbers = {f"_{name}_z": f"coalesce({s.standardized(name)}, 0D)" for name, s in scales.items()}
-    selected = ", ".join(f"{sql} AS {name}" for name, sql in {**numbers, "_set": SET_SLOTS}.items())
-    stages = [SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")]
-    if flags:
-        stages.append(CountVectorizerModel.from_vocabulary(list(flags), "_set", "_flags", binary=True))
-    inputs = [*numbers, *(["_flags"] if flags else [])]
-    return PipelineModel([*stages, VectorAssembler(inputCols=inputs, outputCol="features")])
+@dataclass(frozen=True)
+class Encoder:
+    """A learned feature preparation: the scales of the numbers, and a stored table of ``size`` slots."""
+
+    scales: Mapping[str, Scale]
+    slots: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, scales: Mapping[str, Scale], slots: DataFrame) -> "Encoder":
+        """The encoder for a slot table that starts with the numbers."""
+        slots = materialize_as_table(slots)
+        return cls(scales, slots, slots.count())
+
+    def encode(self, postings: DataFrame, key: Sequence[str] = POSTING_KEY) -> DataFrame:
+        """Add the sparse vector ``features`` to rows with a unique ``key``; unknown names set nothing."""
+        cells = postings.select(*key, F.struct("*").alias("row"), F.expr(f"posexplode({SET_SLOTS}) AS (index, feature)"))
+        placed = lookup(cells.selectExpr(*key, "if(index = 0, row, NULL) AS row", "feature"), self.slots, ["feature"])
+        rows = placed.groupBy(*key).agg(
+            F.any_value("row", True).alias("row"), F.sort_array(F.collect_list("slot")).alias("_set")
+        )
+        numbers = (F.expr(f"coalesce({self.scales[name].standardized(name)}, 0D)") for name in NUMBERS)
+        indices = F.concat(F.lit(list(range(len(NUMBERS)))), "_set")
+        values = F.concat(F.array(*numbers), F.array_repeat(F.lit(1.0), F.size("_set")))
+        return rows.select("row.*", "_set").withColumn("features", _sparse(self.size, indices, values)).drop("_set")
+
+    def by_feature(self, slots: Iterable[int], values: Iterable[float], name: str) -> DataFrame:
+        """Every ``feature`` with what a fitted model holds for its slot, or 0, in the column ``name``."""
+        given = small_table(self.slots.sparkSession, zip(slots, values, strict=True), f"slot int, {name} double")
+        return lookup(self.slots, given, ["slot"]).select("feature", name).fillna(0.0)
+
+
+def _sparse(size: int, indices: Column, values: Column) -> Column:
+    """MLlib has no column function that makes a sparse vector, but Spark reads one from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]
 
 
 def _double(value: float | None) -> str:

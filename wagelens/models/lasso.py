@@ -4,8 +4,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.distributed.lineage import materialize
-from wagelens.models.features import LABEL, NUMBERS, SET_SLOTS, encoder, feature_names, learn_scales
+from wagelens.distributed.lineage import materialize, materialize_as_table
+from wagelens.models.features import LABEL, NUMBERS, SET_SLOTS, Encoder, feature_names, learn_scales, number_slots
 from wagelens.operators.cleaning import salaried
 from wagelens.sources.tables import small_table
 
@@ -23,7 +23,7 @@ def lasso_coefficients(cleaned: DataFrame, penalty: float = PENALTY) -> DataFram
     A flag's coefficient is 0 at the optimum unless the residuals of its postings sum to more than
     ``penalty`` per posting in the table. So only flags near that mark are fitted, and the fit is
     repeated until no other flag exceeds it. The answer is that of fitting all flags, but the
-    fitted set does not grow with the data. The synthetic company size is left out.
+    fitted set, which stays a table, is far smaller. The synthetic company size is left out.
     """
     spark = cleaned.sparkSession
     postings = materialize(cleaned)
@@ -35,21 +35,24 @@ def lasso_coefficients(cleaned: DataFrame, penalty: float = PENALTY) -> DataFram
     regression = LinearRegression(
         labelCol=LABEL, regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=2_000, tol=1e-10
     )
+    names = materialize_as_table(feature_names(training, postings).where(_IS_PRICED))
 
-    def pulls(scored: DataFrame) -> dict[str, float]:
+    def pulling(scored: DataFrame) -> DataFrame:
         residuals = scored.selectExpr(f"explode({SET_SLOTS}) AS feature", f"{LABEL} - prediction AS residual")
-        pull = residuals.where(_IS_PRICED).groupBy("feature").agg((F.abs(F.sum("residual")) / size).alias("pull"))
-        return dict(pull.where(F.col("pull") > penalty * _ADMISSION_SHARE).collect())
+        pull = residuals.groupBy("feature").agg((F.abs(F.sum("residual")) / size).alias("pull"))
+        return names.join(pull.where(F.col("pull") > penalty * _ADMISSION_SHARE), "feature")
 
-    flags = sorted(pulls(training.withColumn("prediction", F.lit(mean))))
+    fitted = names.where(F.col("feature").isin(*NUMBERS))
+    outside = pulling(training.withColumn("prediction", F.lit(mean)))
     while True:
-        matrix = encoder(scales, flags).transform(training)
+        fitted = materialize_as_table(fitted.unionByName(outside.drop("pull")))
+        encoder = Encoder.of(scales, number_slots(fitted))
+        matrix = materialize(encoder.encode(training))
         model = regression.fit(matrix)
-        outside = pulls(model.transform(matrix))
-        if all(outside[flag] <= penalty for flag in outside.keys() - flags):
+        outside = materialize_as_table(pulling(model.transform(matrix)).join(fitted, "feature", "left_anti"))
+        if outside.where(F.col("pull") > penalty).isEmpty():
             break
-        flags = sorted({*flags, *outside})
 
-    prices = [*zip([*NUMBERS, *flags], model.coefficients.toArray().tolist()), (INTERCEPT, model.intercept)]
-    names = feature_names(training, postings).where(_IS_PRICED).select("feature")
-    return names.join(small_table(spark, prices, _COEFFICIENTS), "feature", "full").fillna(0.0)
+    prices = encoder.by_feature(range(encoder.size), model.coefficients.toArray().tolist(), "coefficient")
+    intercept = small_table(spark, [(INTERCEPT, model.intercept)], _COEFFICIENTS)
+    return names.select("feature").join(prices, "feature", "left").fillna(0.0).union(intercept)

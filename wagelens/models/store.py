@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Sequence
+from dataclasses import astuple
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -9,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.distributed.workers import map_concurrently
+from wagelens.models.features import Encoder, Scale
 from wagelens.models.trees import MODEL_NAMES, SalaryModel
 from wagelens.sources import storage
 from wagelens.sources.outputs import resolve
+from wagelens.sources.tables import small_table
 from wagelens.sources.text_files import read_csv, write_csv
 
 _IMPORTANCES = "feature string, importance double"
+_SCALES = "number string, median double, mean double, deviation double"
+_SLOTS = "slot int, feature string"
 _LOCATIONS = "location_key string, postings bigint"
 
 
@@ -25,10 +30,13 @@ class ModelStore:
         self._spark = spark
         self._folder = resolve(spark, location)
 
-    def save(self, model: SalaryModel, features: DataFrame) -> None:
+    def save(self, model: SalaryModel) -> None:
         """Save a model with its preparation, and its importances as CSV, most important first."""
-        model.pipeline.save(self._path(model.name, "pipeline"))
-        importances = model.importances(features).drop("model").orderBy(F.desc("importance"), "feature")
+        scales = ((number, *astuple(scale)) for number, scale in model.encoder.scales.items())
+        small_table(self._spark, scales, _SCALES).write.parquet(self._path(model.name, "scales"))
+        model.encoder.slots.write.parquet(self._path(model.name, "slots"))
+        model.ensemble.save(self._path(model.name, "ensemble"))
+        importances = model.importances().orderBy(F.desc("importance"), "feature")
         write_csv(importances, self._path(model.name, "importances"))
 
     def save_frequent_locations(self, frequent: DataFrame) -> None:
@@ -39,9 +47,12 @@ class ModelStore:
         """Load those of the named models that are there."""
 
         def load(name: str) -> SalaryModel:
-            return SalaryModel(name, PipelineModel.load(self._path(name, "pipeline")))
+            scales = self._spark.read.schema(_SCALES).parquet(self._path(name, "scales")).collect()
+            slots = self._spark.read.schema(_SLOTS).parquet(self._path(name, "slots"))
+            encoder = Encoder.of({number: Scale(*statistics) for number, *statistics in scales}, slots)
+            return SalaryModel(name, encoder, PipelineModel.load(self._path(name, "ensemble")))
 
-        saved = [name for name in names if storage.exists(self._spark, self._path(name, "pipeline"))]
+        saved = [name for name in names if storage.exists(self._spark, self._path(name, "ensemble"))]
         return map_concurrently(self._spark, load, saved)
 
     def importances(self) -> DataFrame:

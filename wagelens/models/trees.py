@@ -5,51 +5,38 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.distributed.lineage import materialize
 from wagelens.distributed.workers import map_concurrently
 from wagelens.functions.hashing import SEED
-from wagelens.models.features import LABEL, NUMBERS, encoder, learn_scales, slot_counts
-from wagelens.sources.tables import small_table
+from wagelens.models.features import LABEL, MODEL_COLUMNS, POSTING_KEY, Encoder, learn_scales, slot_table
 
 FOREST, BOOSTING = "random_forest", "gradient_boosting"
 MODEL_NAMES = (FOREST, BOOSTING)
 
 # MLlib holds a partition as a dense matrix of rows by features while it grows trees.
-_MIN_PARTITION_CELLS = 1 << 18
+_MIN_PARTITION_CELLS = 1 << 20
 _MAX_PARTITION_CELLS = 1 << 25
+_SMALL_PARTITIONS = 8
+_DEFAULT_HISTOGRAM_MB = 256
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Hyperparameters of both models.
-
-    A leaf must hold at least ``min_leaf_share`` of the training postings. A 0/1 feature that
-    fewer postings set can then never be split on, and is left out of the training matrix. The
-    matrix therefore has at most (features set per posting) / ``min_leaf_share`` columns, however
-    many towns and skills the data holds.
-    """
+    """Hyperparameters of both models. Every feature is eligible at every split, however rare."""
 
     trees: int = 100
     forest_depth: int = 10
     boosting_depth: int = 3
     learning_rate: float = 0.1
-    min_leaf_share: float = 0.001
     seed: int = SEED
 
-    def estimator(self, name: str, min_leaf: int) -> Estimator:
+    def estimator(self, name: str, histogram_mb: int = _DEFAULT_HISTOGRAM_MB) -> Estimator:
         """The unfitted regressor of a named model."""
-        shared = {
-            "labelCol": LABEL,
-            "minInstancesPerNode": min_leaf,
-            "maxBins": 64,
-            "maxMemoryInMB": 16,
-            "seed": self.seed,
-        }
+        shared = {"labelCol": LABEL, "maxBins": 64, "maxMemoryInMB": histogram_mb, "seed": self.seed}
         if name == FOREST:
             return RandomForestRegressor(
                 numTrees=self.trees, maxDepth=self.forest_depth, featureSubsetStrategy="all", **shared
@@ -66,52 +53,55 @@ class SalaryModel:
     """A fitted ensemble together with its feature preparation."""
 
     name: str
-    pipeline: PipelineModel
+    encoder: Encoder
+    ensemble: PipelineModel
 
-    def predict(self, postings: DataFrame) -> DataFrame:
-        """Add a ``prediction``. Unknown categories and skills set no feature."""
-        return self.pipeline.transform(postings).select(*postings.columns, "prediction")
+    def predict(self, postings: DataFrame, key: Sequence[str] = POSTING_KEY) -> DataFrame:
+        """Add a ``prediction`` to rows with a unique ``key``. Unknown categories and skills set no feature."""
+        return self.ensemble.transform(self.encoder.encode(postings, key)).select(*postings.columns, "prediction")
 
-    def importances(self, features: DataFrame) -> DataFrame:
-        """Each named ``feature``'s share of the error reduction from all splits; 0 if unused."""
-        names = list(NUMBERS)
-        for stage in self.pipeline.stages:
-            if isinstance(stage, CountVectorizerModel):
-                names += stage.vocabulary
-        shares = zip(names, self.pipeline.stages[-1].featureImportances.toArray().tolist(), strict=True)
-        used = small_table(features.sparkSession, shares, "feature string, importance double")
-        return features.join(F.broadcast(used), "feature", "left").selectExpr(
-            f"'{self.name}' AS model", "feature", "coalesce(importance, 0D) AS importance"
-        )
+    def importances(self) -> DataFrame:
+        """Each ``feature``'s share of the error reduction from all splits; 0 if no split chose it."""
+        shares = self.ensemble.stages[0].featureImportances
+        return self.encoder.by_feature(shares.indices.tolist(), shares.values.tolist(), "importance")
 
 
 def fit_models(
-    training: DataFrame, names: Sequence[str] = MODEL_NAMES, settings: TreeSettings = TreeSettings()
+    training: DataFrame,
+    names: Sequence[str] = MODEL_NAMES,
+    settings: TreeSettings = TreeSettings(),
+    cleaned: DataFrame | None = None,
 ) -> list[SalaryModel]:
     """Fit the named models side by side on one prepared matrix; none without training rows.
 
-    ``training`` is read several times, so pass rows of a stored or materialised table.
+    There is a slot for each category of ``training`` and each skill of ``cleaned``, which defaults
+    to ``training``. Both are read several times, so pass rows of a stored or materialised table.
     """
-    size = training.count()
+    spark, size = training.sparkSession, training.count()
     if not size:
         return []
-    min_leaf = max(1, math.ceil(size * settings.min_leaf_share))
-    splittable = slot_counts(training).where(F.col("count") >= min_leaf)
-    flags = sorted(feature for feature, _ in splittable.collect())
-    preparation = encoder(learn_scales(training), flags)
-    # A fixed layout makes the bootstrap samples independent of how the input was partitioned.
-    partitions = _partition_count(training, size * (len(NUMBERS) + len(flags)))
-    laid_out = training.repartition(partitions, "posting_id").sortWithinPartitions("posting_id")
-    matrix = materialize(preparation.transform(laid_out).select(LABEL, "features"))
+    encoder = Encoder.of(learn_scales(training), slot_table(training, training if cleaned is None else cleaned))
+    vectors = encoder.encode(training.select(*MODEL_COLUMNS))
+    # MLlib draws bootstrap samples per partition, so the layout must follow from the data alone.
+    laid_out = vectors.repartition(_partition_count(size * encoder.size), F.xxhash64(*POSTING_KEY))
+    matrix = materialize(laid_out.sortWithinPartitions(*POSTING_KEY).select(LABEL, "features"))
 
     def fit(name: str) -> SalaryModel:
-        regressor = settings.estimator(name, min_leaf).fit(matrix)
-        return SalaryModel(name, PipelineModel([*preparation.stages, regressor]))
+        regressor = settings.estimator(name, _histogram_mb(spark)).fit(matrix)
+        return SalaryModel(name, encoder, PipelineModel([regressor]))
+
+    return map_concurrently(spark, fit, names)
+
 
-    return map_concurrently(training.sparkSession, fit, names)
+def _partition_count(cells: int) -> int:
+    small = min(_SMALL_PARTITIONS, math.ceil(cells / _MIN_PARTITION_CELLS))
+    return max(small, math.ceil(cells / _MAX_PARTITION_CELLS))
 
 
-def _partition_count(rows: DataFrame, cells: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, math.ceil(cells / _MIN_PARTITION_CELLS))
-    return max(busy, math.ceil(cells / _MAX_PARTITION_CELLS))
+def _histogram_mb(spark: SparkSession) -> int:
+    """MLlib's default, unless all tasks share a small local heap. It sets the passes, not the trees."""
+    context = spark.sparkContext
+    if context.master.partition("[")[0] != "local":
+        return _DEFAULT_HISTOGRAM_MB
+    heap_mb = spark._jvm.Runtime.getRuntime().maxMemory() >> 20
+    return min(_DEFAULT_HISTOGRAM_MB, max(heap_mb - 512, 128) // (3 * context.defaultParallelism))

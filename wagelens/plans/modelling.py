@@ -8,11 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelens.distributed.lineage import materialize
 from wagelens.distributed.workers import map_concurrently
 from wagelens.functions.titles import FIELDS, field_slug, job_field
 from wagelens.models import evaluation, importance
-from wagelens.models.features import MODEL_COLUMNS, feature_names, model_inputs
+from wagelens.models.features import MODEL_COLUMNS, model_inputs
 from wagelens.models.store import ModelStore
 from wagelens.models.trees import BOOSTING, FOREST, MODEL_NAMES, TreeSettings, fit_models
 from wagelens.operators.cleaning import frequent_locations
@@ -123,8 +122,6 @@ def compare(spark: SparkSession, processed: str, models: str, output: str) -> Da
 def _fit_and_save(
     inputs: DataFrame, cleaned: DataFrame, store: ModelStore, names: Sequence[str], settings: TreeSettings
 ) -> DataFrame:
-    training = inputs.where("subset = 'train'")
-    models = fit_models(training, names, settings)
-    features = materialize(feature_names(training, cleaned))
-    map_concurrently(inputs.sparkSession, lambda model: store.save(model, features), models)
+    models = fit_models(inputs.where("subset = 'train'"), names, settings, cleaned)
+    map_concurrently(inputs.sparkSession, store.save, models)
     return evaluation.holdout_metrics(models, inputs)

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import as_tuples, assert_same_rows, raw_postings, utc
@@ -38,7 +39,59 @@ def test_batches_count_once_across_folds_and_restarts(spark, tmp_path):
     assert not reopened().merge(names[0], small_table(spark, [("all", 100)], COUNTS))
     assert reopened().batches() == names
     assert dict(reopened().read().collect()) == {"all": 14, **dict.fromkeys(names, 1)}
-    assert len(reopened().superseded_folders()) == 4
+    assert len(reopened().superseded_folders()) == 3
+
+
+def test_a_small_batch_neither_reads_nor_shuffles_the_history(spark, tmp_path):
+    seen = []
+
+    def combine(rows):
+        seen.append(rows.count())
+        return summed_by("key")(rows)
+
+    table = MergedTable(spark, str(tmp_path), COUNTS, combine, ["key"], fold_width=2)
+    table.merge("history", spark.range(1_000).selectExpr("string(id) AS key", "1L AS n"))
+    table.compact()
+    seen.clear()
+    for name in "abcd":
+        table.merge(name, small_table(spark, [("7", 1)], COUNTS))
+    counts = dict(table.read().collect())
+    assert (len(counts), counts["7"], max(seen)) == (1_000, 5, 3)
+
+
+def test_compaction_gives_plain_files_and_never_changes_the_content(spark, tmp_path, monkeypatch):
+    inbox, table = tmp_path / "inbox", str(tmp_path / "table")
+
+    def merge(name, rows):
+        raw_postings(spark, rows).write.parquet(str(inbox / name))
+        incremental.merge_postings(spark, str(inbox), table)
+        return as_tuples(incremental.read_merged_postings(spark, table))
+
+    merge("a", [{"posting_id": 10 + n, "summary": str(n), "location": "Ely"} for n in range(5)])
+    content = merge("b", [{"posting_id": 20, "summary": "0", "location": "Rye"}])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("wagelens.sources.storage.write_text", lambda *_: 1 / 0)
+        incremental.compact_postings(spark, table)
+    files = incremental.compact_postings(spark, table)
+    assert as_tuples(pq.read_table(Output(spark, table).current()).drop_columns("collected_at")) == [
+        row[:1] + row[2:] for row in content
+    ]
+    sizes = spark.read.parquet(resolve(spark, f"{table}/_compactions", "reports/stored"))
+    assert as_tuples(sizes.select("moment", "rows")) == [("after", 5), ("before", 6)]
+    assert incremental.compact_postings(spark, table).inputFiles() == files.inputFiles()
+
+    merge("c", [{"posting_id": 1, "summary": "0", "location": "Rye"}])
+    final = incremental.compact_postings(spark, table).select("posting_id", "standardized_location", "sightings")
+    assert as_tuples(final) == [(1, "Other", 3), *((number, "Other", 1) for number in range(11, 15))]
+
+
+def test_a_batch_that_grows_after_its_merge_is_not_passed_over(spark, tmp_path):
+    inbox, table = tmp_path / "inbox", str(tmp_path / "table")
+    raw_postings(spark, [{"posting_id": 1}]).write.parquet(str(inbox / "a"))
+    incremental.merge_postings(spark, str(inbox), table)
+    raw_postings(spark, [{"posting_id": 2}]).write.parquet(str(inbox / "a"), "append")
+    with pytest.raises(ValueError, match="when it was merged"):
+        incremental.merge_postings(spark, str(inbox), table)
 
 
 def test_a_merge_that_fails_changes_nothing_and_can_be_repeated(spark, tmp_path):

@@ -1,8 +1,8 @@
 """Jobs that keep stored tables current from an inbox with one folder of raw postings per batch.
 
 A batch's folder must be complete when it appears, and batches are taken in name order. Each table
-records the batches it holds, so a job can be run again at any time: it skips what is merged and
-never reads an earlier batch again.
+records the name and size of the batches it holds, so a job can be run again at any time: it skips
+what is merged without reading it again, and fails if a merged folder has changed since.
 """
 
 import posixpath
@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from wagelens import schemas
 from wagelens.operators import cleaning, listings
+from wagelens.plans.reports import report
 from wagelens.sources import storage
 from wagelens.sources.merged_table import MergedTable
 from wagelens.sources.outputs import Output
-from wagelens.sources.tables import column_names, read_table, write_table
+from wagelens.sources.tables import column_names, read_table, small_table, write_table
 
 _POSTINGS = f"{schemas.PROCESSED_POSTINGS}, sightings bigint"
 _LISTINGS = """
@@ -47,6 +48,26 @@ def read_merged_postings(spark: SparkSession, table: str, columns: Sequence[str]
     return cleaning.select_with_locations(_postings_table(spark, table).read(), columns or column_names(_POSTINGS))
 
 
+def compact_postings(spark: SparkSession, table: str) -> DataFrame:
+    """Rewrite the merged postings as one folder of plain Parquet with one finished row per posting.
+
+    Returns those files as any tool reads them. The replaced folders leave the table only once the
+    new one is complete; they are reported, with the rows and files before and after.
+    """
+    stored = _postings_table(spark, table)
+    before = stored.read_uncombined()
+    after = spark.read.parquet(stored.compact(lambda rows: cleaning.select_with_locations(rows, column_names(_POSTINGS))))
+    sizes = [(moment, rows.count(), len(rows.inputFiles())) for moment, rows in (("before", before), ("after", after))]
+    with Output(spark, posixpath.join(table, "_compactions")).publish() as run:
+        report(
+            spark,
+            run,
+            stored=lambda: small_table(spark, sizes, "moment string, rows bigint, files bigint"),
+            retired=lambda: small_table(spark, zip(stored.superseded_folders()), "folder string"),
+        )
+    return after
+
+
 def snapshot_postings(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Publish the merged postings as a processed table, for the modelling and chart jobs."""
     with Output(spark, output).publish() as run:
@@ -55,7 +76,7 @@ def snapshot_postings(spark: SparkSession, table: str, output: str) -> DataFrame
 
 def upsert_listings(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Upsert the inbox's new batches into a table of each listing's latest state."""
-    stored = MergedTable(spark, posixpath.join(table, "listings"), _LISTINGS, listings.latest_states)
+    stored = _listings_table(spark, table)
     set_aside = MergedTable(spark, posixpath.join(table, "unlisted"), _UNLISTED)
     for name, raw in _new_batches(spark, inbox, stored):
         set_aside.merge(name, listings.unlisted(raw))
@@ -63,16 +84,34 @@ def upsert_listings(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return stored.read()
 
 
+def compact_listings(spark: SparkSession, table: str) -> DataFrame:
+    """Rewrite the upserted listings as one folder of plain Parquet with one row per listing."""
+    return spark.read.parquet(_listings_table(spark, table).compact())
+
+
+def _listings_table(spark: SparkSession, table: str) -> MergedTable:
+    location = posixpath.join(table, "listings")
+    return MergedTable(spark, location, _LISTINGS, listings.latest_states, listings.LISTING_KEY)
+
+
 def _postings_table(spark: SparkSession, table: str) -> MergedTable:
     def combine(rows: DataFrame) -> DataFrame:
         return cleaning.first_copies(rows, totals={"sightings": F.sum("sightings")})
 
     stored = [column for column in StructType.fromDDL(_POSTINGS) if column.name != "standardized_location"]
-    return MergedTable(spark, table, StructType(stored), combine)
+    return MergedTable(spark, table, StructType(stored), combine, cleaning.ADVERT_KEY)
 
 
 def _new_batches(spark: SparkSession, inbox: str, table: MergedTable) -> Iterator[tuple[str, DataFrame]]:
-    merged = set(table.batches())
+    """The inbox's unmerged batches, each named '<folder>@<bytes>'."""
+    merged = dict(batch.rsplit("@", 1) for batch in table.batches())
     for name in storage.list_names(spark, inbox):
+        folder = posixpath.join(inbox, name)
+        size = storage.total_bytes(spark, folder)
         if name not in merged:
-            yield name, read_table(spark, posixpath.join(inbox, name), schemas.RAW_POSTINGS)
+            yield f"{name}@{size}", read_table(spark, folder, schemas.RAW_POSTINGS)
+        elif size != int(merged[name]):
+            raise ValueError(
+                f"{folder} had {merged[name]} bytes when it was merged and now has {size};"
+                " move the files that came late to a new batch folder"
+            )

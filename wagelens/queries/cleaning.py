@@ -1,6 +1,6 @@
 """Queries for each cleaning rule, and for the cleaning job as a whole."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.distributed.lineage import scratch_folder
@@ -15,6 +15,17 @@ from wagelens.queries.inputs import cleaned, conformed, featured, raw
 from wagelens.sources.tables import input_path
 from wagelens.streaming.feeds import write_batches
 
+_MERGED_COLUMNS = (
+    "posting_id",
+    *cleaning.ADVERT_KEY,
+    "standardized_title",
+    "salary_avg",
+    "standardized_location",
+    "experience_years",
+    "skills",
+    "sightings",
+)
+
 
 def conform_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every collected posting with the cleaning stage's column names and nulls."""
@@ -93,17 +104,20 @@ def preprocess_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table built a month at a time, oldest first and the undated rows last."""
-    month = F.coalesce(utc_month(F.col("collected_at")).cast("string"), F.lit("undated"))
     table = scratch_folder(spark, "merged")
-    incremental.merge_postings(spark, write_batches(raw(spark, data_dir), month), table)
-    columns = (
-        "posting_id",
-        *cleaning.ADVERT_KEY,
-        "standardized_title",
-        "salary_avg",
-        "standardized_location",
-        "experience_years",
-        "skills",
-        "sightings",
-    )
-    return incremental.read_merged_postings(spark, table, columns)
+    incremental.merge_postings(spark, write_batches(raw(spark, data_dir), _month()), table)
+    return incremental.read_merged_postings(spark, table, _MERGED_COLUMNS)
+
+
+def compact_posting_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain files of that table, compacted once before its last batch and once after."""
+    rows, table = raw(spark, data_dir), scratch_folder(spark, "merged")
+    [last] = rows.agg(F.max(_month())).first()
+    for batches in (rows.where(_month() != F.lit(last)), rows.where(_month() == F.lit(last))):
+        incremental.merge_postings(spark, write_batches(batches, _month()), table)
+        files = incremental.compact_postings(spark, table)
+    return files.select(*_MERGED_COLUMNS)
+
+
+def _month() -> Column:
+    return F.coalesce(utc_month(F.col("collected_at")).cast("string"), F.lit("undated"))

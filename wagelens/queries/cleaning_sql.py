@@ -63,3 +63,5 @@ MERGE_NEW_POSTINGS = f"""{CLEANING}
 SELECT posting_id, job_title, company, description, standardized_title, salary_avg,
     standardized_location, experience_years, skills, sightings
 FROM cleaned"""
+
+COMPACT_POSTING_STORE = MERGE_NEW_POSTINGS

@@ -1,20 +1,23 @@
 """A stored table that takes each batch exactly once, at a cost that follows the batch's size."""
 
-import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from itertools import takewhile
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wagelens.distributed.joins import fits_broadcast
 from wagelens.sources.outputs import Output
 from wagelens.sources.tables import small_table
 
 FOLD_WIDTH = 16
 
+Step = Callable[[DataFrame], DataFrame]
 
-def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+
+def summed_by(*keys: str) -> Step:
     """A combining step that adds up every column but the keys."""
     return lambda rows: rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
 
@@ -22,13 +25,11 @@ def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
 class MergedTable:
     """Parquet folders of batches that are read through a combining step.
 
-    ``combine`` reduces rows with the same key to one. It must give the same result however the
-    rows are grouped into batches, as sums, minima and latest values do. Without it the table only
-    appends.
+    ``combine`` reduces rows with the same ``key``. It must give the same result however the rows
+    are grouped into batches, as sums, minima and latest values do. Without it the table only appends.
 
-    Rewriting a large table for every batch would be ruinous, so a batch is stored on its own, and
-    ``fold_width`` folders that hold equally many batches are folded into one. Both the number of
-    folders to read and the number of times a row is rewritten grow only logarithmically.
+    A batch is stored on its own, and every ``fold_width`` batches are folded into one folder, so a
+    merge never touches older rows. Only ``compact``, a job of its own, rewrites the whole table.
     """
 
     def __init__(
@@ -36,7 +37,8 @@ class MergedTable:
         spark: SparkSession,
         location: str,
         schema: str | StructType,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        combine: Step | None = None,
+        key: Sequence[str] = (),
         fold_width: int = FOLD_WIDTH,
     ) -> None:
         if fold_width < 2:
@@ -45,54 +47,82 @@ class MergedTable:
         self._output = Output(spark, location)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._combine = combine
+        self._key = key
         self._fold_width = fold_width
 
     def batches(self) -> list[str]:
         """The names of the merged batches, in the order of their merging."""
-        return [unquote(label.partition("-")[2]) for label, _ in self._output.published()]
+        return [unquote(name) for label, _ in self._output.published() if (name := label.partition("-")[2])]
 
     def merge(self, batch: str, rows: DataFrame, combined: bool = False) -> bool:
         """Merge a named batch in one step. Returns False, changing nothing, for a known name.
 
         ``combined`` says that the batch has one row per key already, which saves a shuffle.
         """
-        merged = self.batches()
-        if batch in merged:
+        if batch in self.batches():
             return False
-        held = 1
-        while (len(merged) + 1) % (held * self._fold_width) == 0:
-            held *= self._fold_width
-        folded = self._latest_folders(held - 1)
+        live = self._live_folders()
+        single = list(takewhile(lambda folder: live[folder] == 1, live))
+        folded = single if len(single) + 1 >= self._fold_width else []
         rows = rows.select(*self._schema.fieldNames())
         if folded:
             rows = self._scan(folded).unionByName(rows)
-        if folded or not combined:
-            rows = self._combined(rows)
-        with self._output.publish(f"{sum(folded.values()) + 1}-{quote(batch, safe='')}") as folder:
-            rows.write.parquet(folder)
+        self._publish(self._combined(rows) if folded or not combined else rows, len(folded), batch)
         return True
 
+    def compact(self, finish: Step = lambda rows: rows) -> str:
+        """Replace all folders by one that any tool can read as it is, and return that.
+
+        ``finish`` may add columns for such readers. A table that is compact already is left alone.
+        """
+        published = self._output.published()
+        if not published or published[-1][0] != f"{len(published)}-":
+            self._publish(finish(self.read()), len(published), "")
+        return self._output.current()
+
     def read(self) -> DataFrame:
-        """The table as of the last complete merge."""
-        folders = self._latest_folders()
-        return self._combined(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
+        """The table as of the last complete merge.
+
+        Once the oldest folder holds many batches, only those of its rows are combined whose key the
+        newer folders touch, as long as these keys can be broadcast.
+        """
+        live = self._live_folders()
+        if len(live) <= 1:
+            return self._scan(live)
+        *newer, oldest = live
+        if self._key and live[oldest] > 1:
+            key_hash = F.xxhash64(*self._key)
+            touched = self._scan(newer).select(key_hash.alias("_touched"))
+            if fits_broadcast(touched):
+                changed, unchanged = (
+                    self._scan([oldest]).join(F.broadcast(touched), key_hash == F.col("_touched"), how)
+                    for how in ("left_semi", "left_anti")
+                )
+                return unchanged.union(self._combined(changed.union(self._scan(newer))))
+        return self._combined(self._scan(live))
 
     def read_uncombined(self) -> DataFrame:
         """The stored rows without the combining shuffle; a key may occur once per folder."""
-        return self._scan(self._latest_folders())
+        return self._scan(self._live_folders())
 
     def superseded_folders(self) -> list[str]:
-        """The folders that a fold has replaced, for the owner's retention policy to remove."""
-        live = self._latest_folders()
+        """The folders that have been replaced, for the owner's retention policy to remove."""
+        live = self._live_folders()
         return [folder for _, folder in self._output.published() if folder not in live]
 
-    def _latest_folders(self, batches: float = math.inf) -> dict[str, int]:
-        """The folders that hold the last so many batches, each with the number that it holds."""
+    def _publish(self, rows: DataFrame, replaced: int, batch: str) -> None:
+        """Store a folder that stands for itself and for the ``replaced`` ones published just before."""
+        with self._output.publish(f"{replaced + 1}-{quote(batch, safe='')}") as folder:
+            rows.write.parquet(folder)
+
+    def _live_folders(self) -> dict[str, int]:
+        """The folders that make up the table, newest first, each with the number that it stands for."""
         published = self._output.published()
-        folders: dict[str, int] = {}
-        while (covered := sum(folders.values())) < min(batches, len(published)):
-            label, folder = published[-1 - covered]
+        folders, remaining = {}, len(published)
+        while remaining > 0:
+            label, folder = published[remaining - 1]
             folders[folder] = int(label.partition("-")[0])
+            remaining -= folders[folder]
         return folders
 
     def _scan(self, folders: Collection[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import posixpath
+
 from pyspark.sql import SparkSession
 
 
@@ -19,8 +21,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # Joined in the JVM, since a call per entry takes seconds for a long list.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    names = map(posixpath.basename, spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -2,12 +2,12 @@
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wagelens.sources.merged_table import MergedTable
+from wagelens.sources.merged_table import MergedTable, Step
 
 
 class StreamingJob(ABC):
@@ -20,6 +20,7 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
+        self._tables: list[MergedTable] = []
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -50,8 +51,11 @@ class StreamingJob(ABC):
         self.start(*streams).awaitTermination()
         return self.read()
 
-    def table(
-        self, name: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None
-    ) -> MergedTable:
-        """One of the job's stored tables."""
-        return MergedTable(self.spark, posixpath.join(self.location, name), schema, combine)
+    def compact(self) -> list[str]:
+        """Between two runs, rewrite each of the job's tables as one plain folder; return these."""
+        return [table.compact() for table in self._tables]
+
+    def table(self, name: str, schema: str, combine: Step | None = None, key: Sequence[str] = ()) -> MergedTable:
+        """Declare one of the job's stored tables."""
+        self._tables.append(MergedTable(self.spark, posixpath.join(self.location, name), schema, combine, key))
+        return self._tables[-1]

@@ -1,5 +1,7 @@
 """Streaming jobs over collected postings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ class DistinctPostings(StreamingJob):
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         totals = {"sightings": F.sum("sightings"), "last_seen": F.max("last_seen")}
-        self._postings = self.table("postings", self.SCHEMA, lambda rows: cleaning.first_copies(rows, totals=totals))
+        combine = partial(cleaning.first_copies, totals=totals)
+        self._postings = self.table("postings", self.SCHEMA, combine, cleaning.ADVERT_KEY)
 
     def transform(self, raw: DataFrame) -> DataFrame:
         complete = cleaning.conform(raw).where(cleaning.IS_COMPLETE)
@@ -103,7 +106,7 @@ class ListingSpells(StreamingJob):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self._spells = self.table("spells", self.SCHEMA, listings.merge_spells)
+        self._spells = self.table("spells", self.SCHEMA, listings.merge_spells, listings.LISTING_KEY)
 
     def transform(self, raw: DataFrame) -> DataFrame:
         return listings.sightings(raw).selectExpr("*", "0L AS open_seconds").select(*column_names(self.SCHEMA))

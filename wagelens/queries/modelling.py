@@ -12,6 +12,7 @@ from wagelens.models.store import ModelStore
 from wagelens.models.trees import BOOSTING, FOREST, MODEL_NAMES, fit_models
 from wagelens.operators.cleaning import salaried
 from wagelens.plans import charts, modelling
+from wagelens.plans.refresh import refresh
 from wagelens.plans.reports import report
 from wagelens.queries.inputs import cleaned, processed_table
 from wagelens.sources.tables import write_table
@@ -125,6 +126,11 @@ def field_salary_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.select("field", "feature", "n_salaried", "importance", "importance_rank", "r2")
 
 
+def refresh_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month: a newly trained model's error, the served model's, and which one serves next."""
+    return refresh(spark, processed_table(spark, data_dir), scratch_folder(spark, "model-versions"))
+
+
 def lasso_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dollar value of each title, location and skill in a sparse linear model."""
     return lasso_coefficients(cleaned(spark, data_dir, *features.MODEL_COLUMNS))

@@ -1,13 +1,17 @@
 """Export folders, and the CSV and JSON that jobs write."""
 
+import csv
+import random
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from tests import brute_force
 from tests.support import as_dicts, as_tuples, assert_same_rows, csv_records, utc
+from wagelens.functions.text import MISSING_TOKENS
 from wagelens.operators.demand import skill_flags
 from wagelens.plans.preprocess import preprocess_files, read_processed
 from wagelens.queries import files
@@ -15,7 +19,7 @@ from wagelens.queries.inputs import cleaned
 from wagelens.queries.rules_sql import cleaning_steps
 from wagelens.sources import exports, text_files
 from wagelens.sources.tables import small_table
-from wagelens.sources.wide_csv import sheet_folder, write_wide_csv
+from wagelens.sources.wide_csv import write_wide_csv
 
 # Made-up texts with everything that a CSV writer can get wrong.
 TEXTS = [
@@ -65,6 +69,26 @@ def test_a_plain_folder_is_numbered_by_path_and_bad_input_is_set_aside(spark, tm
     assert [Path(row.path).name for row in rejected.collect()] == ["d.json"]
 
 
+def test_csv_records_are_those_of_the_standard_librarys_reader(spark, tmp_path):
+    chance, expected, too_long = random.Random(3), [], []
+    for file_id in range(16):
+        header = ["title", *(f"unknown{n}" for n in range(chance.choice([0, 1, 40]))), "company"]
+        sizes = [chance.choice([0, 1, len(header) - 1, len(header), len(header), len(header) + 2]) for _ in range(200)]
+        records = [chance.choices([*TEXTS, "", "", "x\r", "a,"], k=size) for size in sizes]
+        style = {"lineterminator": ["\n", "\r\n"][file_id % 2], "quoting": [csv.QUOTE_ALL, csv.QUOTE_MINIMAL][file_id % 4 > 1]}
+        with open(tmp_path / f"export-{file_id}.csv", "w", newline="", encoding=["utf-8", "utf-8-sig"][file_id > 7]) as file:
+            csv.writer(file, **style).writerows([header, *records])
+        for number, cells in enumerate(filter(None, records), 1):
+            values = {name: None if cell in MISSING_TOKENS else cell for name, cell in zip(header, cells)}
+            if len(cells) > len(header):
+                too_long.append((file_id, number))
+            else:
+                expected.append((file_id, number, values["title"], values.get("company")))
+    postings, rejected = exports.scan_csv_exports(spark, str(tmp_path))
+    assert as_tuples(rejected.select(*exports.RECORD_ORDER)) == too_long
+    assert as_tuples(postings.select(*exports.RECORD_ORDER, "job_title", "company")) == expected
+
+
 def test_exports_are_cleaned_as_one_list(spark, medium_data):
     processed = files.preprocess_export_files(spark, medium_data)
     connection = duckdb.connect()
@@ -87,19 +111,32 @@ def test_later_jobs_can_read_the_processed_csv(spark, tmp_path):
 def test_wide_csv_holds_every_posting_and_every_flag(spark, awkward_data, tmp_path):
     columns = ["posting_id", "collected_at", "description", "skills"]
     postings = cleaned(spark, awkward_data, *columns).repartition(3)
-    index = as_dicts(write_wide_csv(postings, str(tmp_path), flags_per_sheet=100))
-    sheets = {number: csv_records(sheet_folder(str(tmp_path), number)) for number in {row["sheet"] for row in index}}
-    assert len(sheets) > 1
+    index = write_wide_csv(postings, str(tmp_path))
+    records = csv_records(tmp_path / "postings")
 
     ones = []
-    for feature, sheet, column_no, _ in as_tuples(index):
-        assert list(sheets[sheet][0])[column_no - 1] == feature
-        assert {record[feature] for record in sheets[sheet]} == {"0", "1"}
-        ones += [(int(record["posting_id"]), feature) for record in sheets[sheet] if record[feature] == "1"]
+    for feature, column_no, _ in as_tuples(index):
+        assert list(records[0])[column_no - 1] == feature
+        assert {record[feature] for record in records} == {"0", "1"}
+        ones += [(int(record["posting_id"]), feature) for record in records if record[feature] == "1"]
     assert sorted(ones) == as_tuples(skill_flags(postings))
 
     expected = {row["posting_id"]: (row["collected_at"] or "", row["description"] or "") for row in as_dicts(postings)}
-    assert all(len(records) == len(expected) for records in sheets.values())
-    for record in sheets[1]:
+    assert len(records) == len(expected)
+    for record in records:
         collected_at = record["collected_at"] and datetime.fromisoformat(record["collected_at"])
         assert (collected_at, record["description"]) == expected[int(record["posting_id"])]
+
+
+def test_twelve_thousand_flags_are_columns_of_one_file(spark, tmp_path):
+    skills = "transform(sequence(0, 3999), n -> format_string('s%05d', 3 * n + id)) AS skills"
+    postings = spark.range(3, numPartitions=1).selectExpr("id AS posting_id", skills)
+    write_wide_csv(postings, str(tmp_path))
+    assert len(list(tmp_path.glob("postings/part-*"))) == 1
+    assert csv_records(tmp_path / "postings") == [
+        {"posting_id": str(row), "skills": str([f"s{n:05d}" for n in range(row, 12_000, 3)])}
+        | {f"skill_s{n:05d}": str(int(n % 3 == row)) for n in range(12_000)}
+        for row in range(3)
+    ]
+    with pytest.raises(ValueError, match="cannot be columns"):
+        write_wide_csv(postings, str(tmp_path / "refused"), max_columns=11_999)

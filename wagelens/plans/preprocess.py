@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens import schemas
-from wagelens.distributed.lineage import materialize
+from wagelens.distributed.lineage import materialize_as_table
 from wagelens.operators import cleaning, summaries
 from wagelens.plans.reports import report
 from wagelens.sources import storage
@@ -25,7 +25,7 @@ def preprocess(spark: SparkSession, raw: str, output: str) -> DataFrame:
 
 def preprocess_rows(collected: DataFrame, output: str) -> DataFrame:
     """``preprocess`` for rows at hand, which must have the columns of the raw postings."""
-    firsts = materialize(cleaning.first_copies(cleaning.conform(collected)))
+    firsts = materialize_as_table(cleaning.first_copies(cleaning.conform(collected)))
     processed = _standardize(firsts, cleaning.LIST_ORDER, schemas.PROCESSED_POSTINGS)
     with Output(collected.sparkSession, output).publish() as run:
         saved = write_table(processed, posixpath.join(run, "postings"))
@@ -36,7 +36,7 @@ def preprocess_rows(collected: DataFrame, output: str) -> DataFrame:
 def preprocess_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Clean the postings of a folder of CSV exports together, and save them as CSV."""
     postings, rejected = scan_csv_exports(spark, folder)
-    firsts = materialize(cleaning.first_copies(postings, RECORD_ORDER))
+    firsts = materialize_as_table(cleaning.first_copies(postings, RECORD_ORDER))
     processed = _standardize(firsts, RECORD_ORDER, schemas.PROCESSED_RECORDS)
     with Output(spark, output).publish() as run:
         rejected.write.parquet(posixpath.join(run, "rejected_records"))
@@ -51,7 +51,7 @@ def read_processed(spark: SparkSession, location: str) -> DataFrame:
     table = posixpath.join(run, "postings") if run else location
     if run is None or storage.exists(spark, table):
         return read_table(spark, table, schemas.PROCESSED_POSTINGS)
-    records = materialize(read_processed_csv(spark, posixpath.join(run, "csv"), schemas.PROCESSED_RECORDS))
+    records = materialize_as_table(read_processed_csv(spark, posixpath.join(run, "csv"), schemas.PROCESSED_RECORDS))
     numbered = cleaning.with_posting_id(records, RECORD_ORDER)
     undated = numbered.withColumn("collected_at", F.lit(None).cast("timestamp"))
     return undated.select(*column_names(schemas.PROCESSED_POSTINGS))

@@ -22,6 +22,4 @@ SELECT posting_id, nullif(COLUMNS(* EXCLUDE (posting_id)), '')
 FROM (SELECT * REPLACE (array_to_string(skills, ', ') AS skills) FROM ({RAW_JSON_EXPORT}))"""
 
 WIDE_PROCESSED_EXPORT = f"""{DEMAND}
-SELECT feature, (earlier // 10000 + 1)::INT AS sheet,
-    (earlier % 10000 + if(earlier < 10000, 20, 2))::INT AS column_no, postings
-FROM (SELECT *, row_number() OVER (ORDER BY feature) - 1 AS earlier FROM vocabulary)"""
+SELECT feature, (row_number() OVER (ORDER BY feature) + 19)::INT AS column_no, postings FROM vocabulary"""

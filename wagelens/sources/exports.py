@@ -1,32 +1,36 @@
 """Folders of posting files saved by earlier collection runs.
 
-The files are many and small, each has its own header, and the order of their records matters.
-Spark's CSV and JSON readers give neither per-file headers nor record numbers, so each file is
-read as one row and taken apart with built-in expressions.
+Each file has its own header, and the order of its records matters. A file called
+``export-<id>.<type>`` has that ``file_id``; in any other folder the files are numbered by path.
 """
 
+import posixpath
+import uuid
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.distributed.joins import lookup
-from wagelens.distributed.lineage import materialize
+from wagelens.distributed.lineage import materialize_as_table
 from wagelens.distributed.ordered import with_position
-from wagelens.functions.json_text import is_complete_json, parse_json
+from wagelens.distributed.workers import ship_with_tasks
+from wagelens.functions.json_text import parse_complete_array
 from wagelens.functions.text import missing_to_null
 from wagelens.schemas import CLEANING_NAMES, POSTING_TEXT_COLUMNS
+from wagelens.sources import storage
+
+ship_with_tasks(__name__)
 
 RECORD_ORDER = ("file_id", "record_no")
 
-# A cell is an optional quoted part, which may hold anything, and then plain text up to a comma or
-# a line end. Every text matches, so broken quoting never costs the rest of a file.
-_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
-_CELL = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
-_JSON_RECORDS = "array<struct<{}>>".format(
-    ", ".join(f"{n}: {'array<string>' if n == 'skills' else 'string'}" for n in POSTING_TEXT_COLUMNS)
-)
+_NAMED_ID = r"try_cast(regexp_extract(path, r'/export-(-?\d+)\.\w+\z') AS bigint)"
+_FIRST_CSV_WIDTH = 32
+_JSON_FIELDS = ", ".join(f"{n}: {'array<string>' if n == 'skills' else 'string'}" for n in POSTING_TEXT_COLUMNS)
 
 
 class Scan(NamedTuple):
@@ -37,45 +41,56 @@ class Scan(NamedTuple):
 
 
 def unpack_exports(archive: DataFrame, extension: str, folder: str) -> None:
-    """Write the archived files of one type to ``folder``, each under ``file_id=<id>/``."""
+    """Write the archived files of one type to a new shared ``folder``, named by their ids."""
+    spark = archive.sparkSession
+    storage.write_text(spark, posixpath.join(folder, "_UNPACKED"), "")
     files = archive.where(F.col("file_name").endswith(f".{extension}"))
-    files.select("file_id", "content").write.partitionBy("file_id").text(folder)
+    named = files.select(F.format_string(f"export-%d.{extension}", "file_id").alias("name"), "content")
+    named.mapInArrow(partial(_write_files, storage.qualified_uri(spark, folder)), "name string").count()
 
 
 def scan_csv_exports(spark: SparkSession, folder: str) -> Scan:
-    """Read each CSV file by its own header, with missing values as null.
+    """Stream each CSV file, of any size, and read it by its own header with missing values as null.
 
     A record with more cells than its header is rejected; a shorter one is filled with nulls.
     """
-    content = F.regexp_replace("content", r"\A\x{FEFF}", "")
-    records = F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 1), "")
-    files = _read_files(spark, folder, "csv").withColumn("records", records)
-    files = files.withColumn("header", _cells(F.get("records", 0)))
-    positions = F.array(*(_position(name) for name in POSTING_TEXT_COLUMNS))
-    lines = files.select(
-        "file_id", "records", F.size("header").alias("header_cells"), positions.alias("positions")
-    ).select("*", F.posexplode_outer("records").alias("record_no", "record"))
-    parsed = materialize(
-        lines.where("record_no > 0").select(
-            *RECORD_ORDER, "header_cells", "positions", _cells(F.col("record")).alias("cells")
-        )
+    width = _FIRST_CSV_WIDTH
+    while True:
+        records = materialize_as_table(_read_records(spark, folder, width))
+        firsts = records.groupBy("path").agg(F.min("place").alias("first"), F.min_by("cells", "place").alias("header"))
+        headers = materialize_as_table(firsts)
+        if headers.where(F.size("header") >= width).isEmpty():
+            break
+        width *= 4
+    # A byte-order mark hides the opening quote of the first name from the reader.
+    names = F.transform("header", lambda name: F.regexp_replace(name, r'(?s)\A\x{FEFF}(?:"(.*)"\z)?', "$1"))
+    layouts = _with_file_id(headers).withColumn("header", names).select(
+        "path",
+        "file_id",
+        "first",
+        F.size("header").alias("header_cells"),
+        F.array(*map(_position, POSTING_TEXT_COLUMNS)).alias("positions"),
     )
+    parsed = lookup(records, layouts, ["path"], "inner").withColumn("record_no", F.expr("int(place - first)"))
     fields = (
         missing_to_null(F.expr(f"get(cells, positions[{i}] - 1)")).alias(CLEANING_NAMES.get(n, n))
         for i, n in enumerate(POSTING_TEXT_COLUMNS)
     )
     return Scan(
-        postings=parsed.where("size(cells) <= header_cells").select(*RECORD_ORDER, *fields),
-        rejected=parsed.where("size(cells) > header_cells").drop("positions"),
+        postings=parsed.where("record_no > 0 AND size(cells) <= header_cells").select(*RECORD_ORDER, *fields),
+        rejected=parsed.where("size(cells) > header_cells").select(*RECORD_ORDER, "header_cells", "cells"),
     )
 
 
 def scan_json_exports(spark: SparkSession, folder: str) -> Scan:
-    """Read files that each hold one JSON array of postings; any other file is rejected whole."""
-    content = F.col("content")
-    is_array = content.rlike(r"\A\s*\[") & is_complete_json(content)
-    records = F.when(is_array, parse_json(content, _JSON_RECORDS)).alias("records")
-    parsed = materialize(_read_files(spark, folder, "json").select("file_id", "path", records))
+    """Read files that each hold one JSON array of postings; any other file is rejected whole.
+
+    Such a file is a single value, so one task holds it. Use JSON Lines for large lists.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
+    records = parse_complete_array(F.col("content").cast("string"), _JSON_FIELDS)
+    parsed = materialize_as_table(files.select("path", records.alias("records")))
+    parsed = lookup(parsed, _with_file_id(parsed.select("path")), ["path"], "inner")
     items = parsed.select("file_id", F.posexplode("records").alias("position", "record"))
     return Scan(
         postings=items.selectExpr("file_id", "position + 1 AS record_no", "record.*"),
@@ -83,26 +98,52 @@ def scan_json_exports(spark: SparkSession, folder: str) -> Scan:
     )
 
 
-def _read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """One row per file. Files outside ``file_id=<id>/`` folders are numbered in path order."""
-    names = f"{{*.{extension},part-*.txt}}"
-    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
-    if "file_id" not in files.columns:
-        numbers = with_position(files.select("path"), [], ["path"], "file_id")
-        files = lookup(files, numbers, ["path"])
-    return files.selectExpr("bigint(file_id) AS file_id", "path", "string(content) AS content")
+def _read_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
+    """Each record's ``path``, its first ``width`` ``cells`` and a ``place`` that counts up within a file.
 
+    The reader gives null for an empty cell and for an absent one alike, so empty cells at the end
+    are counted in the ``raw`` text. It splits at LF alone, since it would otherwise rewrite the line
+    breaks inside cells; the CR of a CRLF is then left on an unquoted last cell.
+    """
+    columns = [f"cell{number}" for number in range(width)]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in (*columns, "raw"))).options(
+        pathGlobFilter="*.csv", multiLine=True, escape='"', lineSep="\n", nullValue="\0\0", columnNameOfCorruptRecord="raw"
+    )
+    last_filled = f"greatest(1, {', '.join(f'nvl2({name}, {n}, 0)' for n, name in enumerate(columns, 1))})"
+    trailing_commas = "length(raw) - length(trim(TRAILING ',' FROM raw))"
+    count = rf"nvl2(raw, {last_filled} + if(coalesce({', '.join(columns[::-1])}) = '\r', 0, {trailing_commas}), {width})"
+    unquoted_end = """i = size(cells) - 1 AND NOT endswith(coalesce(raw, ''), '\\r"')"""
+    return (
+        reader.csv(folder)
+        .selectExpr("_metadata.file_path AS path", "raw", f"slice(array({', '.join(columns)}), 1, {count}) AS cells")
+        .where(r"size(cells) > 1 OR NOT raw RLIKE r'\A\x{FEFF}?[\r\n]*\z'")
+        .selectExpr(
+            "path",
+            "monotonically_increasing_id() AS place",
+            rf"transform(cells, (cell, i) -> if({unquoted_end}, regexp_replace(cell, r'\r\z', ''), cell)) AS cells",
+        )
+    )
 
-def _cells(record: Column) -> Column:
-    def unquoted(cell: Column) -> Column:
-        inside = F.regexp_replace(cell, r'\A"|"(")|"\z', "$1")
-        return F.when(cell.startswith('"'), inside).otherwise(cell)
 
-    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
-    return F.transform(cells, unquoted)
+def _with_file_id(files: DataFrame) -> DataFrame:
+    """Add ``file_id`` to a stored table with one row per ``path``."""
+    named = files.withColumn("file_id", F.expr(_NAMED_ID))
+    return named if named.where("file_id IS NULL").isEmpty() else with_position(files, [], ["path"], "file_id")
 
 
 def _position(name: str) -> Column:
     """Where the header has a column under either of its names, from 1; null if nowhere."""
     names = dict.fromkeys((CLEANING_NAMES.get(name, name), name))
     return F.coalesce(*(F.expr(f"nullif(int(array_position(header, '{n}')), 0)") for n in names))
+
+
+def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file gets its name only when it is complete, so a task can safely be run again."""
+    file_system, folder = FileSystem.from_uri(uri)
+    for batch in batches:
+        for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+            hidden = posixpath.join(folder, f".{uuid.uuid4().hex}")
+            with file_system.open_output_stream(hidden) as stream:
+                stream.write(content.as_buffer() or b"")
+            file_system.move(hidden, posixpath.join(folder, name))
+        yield batch.select(["name"])

@@ -1,6 +1,6 @@
 """CSV and JSON folders that carry every text there and back without damage."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from wagelens.functions.skills import bracketed_skills, decode_skills, joined_skills
@@ -13,15 +13,19 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of headed standard CSV that trims nothing."""
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return rows.write.format("csv").options(**_DIALECT, **untrimmed, emptyValue="", timestampFormat=TIMESTAMP_FORMAT)
+
+
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Write headed CSV files, or nothing if there are no rows, and return them as read back.
 
     Empty text comes back as null; every other value comes back exactly.
     """
     if not rows.isEmpty():
-        rows.write.options(
-            **_DIALECT, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-        ).csv(folder, timestampFormat=TIMESTAMP_FORMAT)
+        csv_writer(rows).save(folder)
     return read_csv(rows.sparkSession, folder, rows.schema)
 
 

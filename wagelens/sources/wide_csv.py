@@ -1,92 +1,48 @@
-"""The processed table as wide CSV, with a 0/1 column for every skill feature.
+"""The processed table as one wide CSV table, with a 0/1 column for every skill feature."""
 
-The number of features has no limit, but that of a usable file's columns has. So the features are
-dealt, in name order, into sheets of a fixed width. Every sheet has all postings: the first with
-all their columns, the others with only ``posting_id`` beside the flags.
-"""
-
-import math
 import posixpath
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import ArrayType, ByteType, StructField, StructType
 
-from wagelens.distributed.lineage import materialize
-from wagelens.distributed.ordered import with_position
-from wagelens.functions.expressions import constant
 from wagelens.functions.skills import SKILL_FEATURES, bracketed_skills
-from wagelens.sources.text_files import TIMESTAMP_FORMAT, write_csv
-
-FLAGS_PER_SHEET = 10_000
-
-# The bits of monotonically_increasing_id that count the rows of a partition, and so of a file.
-_ROW_IN_PARTITION = (1 << 33) - 1
+from wagelens.sources.tables import small_table
+from wagelens.sources.text_files import TIMESTAMP_FORMAT, csv_writer, write_csv
 
+MAX_COLUMNS = 1_000_000
 
-def sheet_folder(folder: str, sheet: int) -> str:
-    """Where an export keeps the headed CSV files of a sheet; sheets count from 1."""
-    return posixpath.join(folder, f"sheet-{sheet:04d}")
 
+def write_wide_csv(cleaned: DataFrame, folder: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """Write stored postings to ``postings``, and each flag's column number and count to ``index``.
 
-def write_wide_csv(cleaned: DataFrame, folder: str, flags_per_sheet: int = FLAGS_PER_SHEET) -> DataFrame:
-    """Write the sheets, and an index with each flag's sheet, column number and count of ones.
-
-    Returns the index. Lines are assembled as text, so Spark never plans or generates code for
-    thousands of columns.
+    Returns the index. Every file has the same header with all columns. Their names make up the
+    table's schema, so more than ``max_columns`` flags are refused and nothing is written.
     """
-    encoded = {"_set": F.expr(SKILL_FEATURES), "skills": bracketed_skills(F.col("skills"))}
-    postings = materialize(cleaned.withColumns(encoded))
-    counts = postings.select(F.explode("_set").alias("feature")).groupBy("feature").count()
-    index = materialize(
-        with_position(counts, [], ["feature"], "position").selectExpr(
-            "feature",
-            f"int((position - 1) DIV {flags_per_sheet} + 1) AS sheet",
-            f"int((position - 1) % {flags_per_sheet} + 1 + if(sheet = 1, {len(cleaned.columns)}, 1)) AS column_no",
-            "count AS postings",
-        )
-    )
-    for sheet in range(1, max(1, math.ceil(index.count() / flags_per_sheet)) + 1):
-        features = sorted(row.feature for row in index.where(F.col("sheet") == sheet).collect())
-        leading = cleaned.columns if sheet == 1 else ["posting_id"]
-        _write_sheet(postings, leading, features, sheet_folder(folder, sheet))
-    return write_csv(index, posixpath.join(folder, "index"))
-
-
-def _write_sheet(postings: DataFrame, leading: Sequence[str], features: Sequence[str], folder: str) -> None:
-    header = _csv_cells(constant([*leading, *features], "array<string>"))
-    cells = _csv_cells(F.array(*(_as_text(postings.schema[name]) for name in leading)))
-    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
-    line = F.concat_ws("\n", F.when(opens_file, header), F.concat(cells, _flag_cells(features)))
-    postings.select(line).write.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
+    counts = cleaned.selectExpr(f"explode({SKILL_FEATURES}) AS feature").groupBy("feature").count()
+    features = dict(sorted(counts.take(max_columns + 1)))
+    if len(features) > max_columns:
+        raise ValueError(f"more than {max_columns} skills cannot be columns; export the skill flags as rows")
 
+    leading = [_as_text(field).alias(field.name) for field in cleaned.schema]
+    # A posting's few ones are read into the wide schema by name, and the writer prints the nulls that
+    # are left as 0. So the plan has one expression for the flags, however many there are.
+    ones = F.expr(f"array(map_from_entries(transform({SKILL_FEATURES}, feature -> (feature, 1))))")
+    wide = ArrayType(StructType([StructField(feature, ByteType()) for feature in features]))
+    flags = [F.inline_outer(F.from_json(F.to_json(ones), wide))] if features else []
+    csv_writer(cleaned.select(*leading, *flags)).option("nullValue", "0").save(posixpath.join(folder, "postings"))
 
-def _flag_cells(features: Sequence[str]) -> Column:
-    """',0' or ',1' per feature, built from the runs of zeros between a posting's few ones."""
-    known = constant(features, "array<string>")
-    places = F.transform("_set", lambda feature: F.array_position(known, feature).cast("int"))
-
-    def zeros_up_to(cells: Column, count: Column | int) -> Column:
-        return F.concat(cells, F.repeat(F.lit(",0"), count - (F.octet_length(cells) / 2).cast("int")))
-
-    return F.aggregate(
-        F.sort_array(F.array_remove(places, 0)),
-        F.lit(""),
-        lambda cells, place: F.concat(zeros_up_to(cells, place - 1), F.lit(",1")),
-        lambda cells: zeros_up_to(cells, len(features)),
-    )
+    index = ((feature, number, features[feature]) for number, feature in enumerate(features, len(leading) + 1))
+    listed = small_table(cleaned.sparkSession, index, "feature string, column_no int, postings bigint")
+    return write_csv(listed, posixpath.join(folder, "index"))
 
 
 def _as_text(field: StructField) -> Column:
-    if field.dataType.typeName() == "timestamp":
-        return F.date_format(field.name, TIMESTAMP_FORMAT)
-    return F.col(field.name).cast("string")
-
-
-def _csv_cells(texts: Column) -> Column:
-    def quoted(text: Column) -> Column:
-        doubled = F.replace(text, F.lit('"'), F.lit('""'))
-        return F.when(text.rlike(r'[",\r\n]'), F.concat(F.lit('"'), doubled, F.lit('"'))).otherwise(text)
-
-    return F.array_join(F.transform(texts, quoted), ",", "")
+    """A column's cell, empty for null."""
+    if field.name == "skills":
+        text = bracketed_skills(F.col("skills"))
+    elif field.dataType.typeName() == "timestamp":
+        text = F.date_format(field.name, TIMESTAMP_FORMAT)
+    else:
+        text = F.col(field.name).cast("string")
+    return F.coalesce(text, F.lit(""))

@@ -1,21 +1,25 @@
 """Payload parsing and the collection jobs against the standard library's parsers."""
 
+import json
 from collections import Counter
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import as_dicts, assert_rows_match, assert_same_rows, csv_records, stored_rows, table
+from tests.support import as_dicts, as_tuples, assert_rows_match, assert_same_rows, csv_records, stored_rows, table
 from wagelens import schemas
 from wagelens.functions.text import MISSING_TOKENS
+from wagelens.operators.collection import number_postings
 from wagelens.plans import collect
 from wagelens.queries import collection
 from wagelens.queries.inputs import payload_paths
 from wagelens.sources.html_cards import find_cards
 from wagelens.sources.outputs import Output
+from wagelens.sources.payloads import flatten_payloads, parse_responses, payload_postings, rejected_items
 from wagelens.sources.tables import input_path
 
 # Made-up fragments that combine into badly nested pages.
@@ -89,6 +93,67 @@ def test_ingest_saves_postings_and_reports(spark, awkward_data, payloads, postin
     assert {name: spark.read.parquet(str(run / "reports" / name)).count() for name in sizes} == sizes
 
 
+def test_ingest_numbers_each_posting_once(spark_at_scale, small_data, tmp_path, monkeypatch):
+    numbered = spark_at_scale.sparkContext.accumulator(0)
+    counted = F.udf(lambda posting_id: numbered.add(1) or posting_id, "bigint")("posting_id")
+    monkeypatch.setattr(collect, "number_postings", lambda rows: number_postings(rows).withColumn("posting_id", counted))
+    saved = collect.ingest(spark_at_scale, *payload_paths(small_data), input_path(small_data, "skill_terms"), str(tmp_path))
+    assert numbered.value == saved.count() > 0
+
+
+def test_a_malformed_item_costs_no_other(spark, tmp_path):
+    def item(**fields) -> str:
+        return json.dumps({"MatchedObjectDescriptor": {"PositionTitle": "Clerk", **fields}})
+
+    # Made-up items, most of them broken on purpose.
+    place = {"LocationCity": "Ely", "LocationState": "NV"}
+    outcomes = {
+        "not_object": ["1", "[]", json.dumps(item())],
+        "wrong_type": [
+            '{"MatchedObjectDescriptor": "{}"}', item(UserArea=[]), item(UserArea={"Details": 1}), item(ApplyURI="[]"),
+            item(PositionLocation=place), item(PositionRemuneration=[7]), item(QualificationSummary=5),
+        ],
+        "no_descriptor": ["{}", '{"MatchedObjectDescriptor": null}'],
+        "ok": [item(UserArea=None, PositionLocation=[None], ApplyURI=[]), item(PositionLocation=[place, 2])],
+    }
+    items = [(outcome, text) for outcome, texts in outcomes.items() for text in texts] + [("not_object", "null")]
+    lists = [f"[{', '.join(text for _, text in items)}]", '{"a": 1}', "null", f'[2, {{"a": 1, "a": 2, {item()[1:]}]']
+    bodies = (f'{{"SearchResult": {{"SearchResultItems": {listed}}}}}' for listed in lists)
+    rows = [{"response_id": number, "status_code": 200, "body": body} for number, body in enumerate(bodies)]
+    responses = table(spark, schemas.API_RESPONSES, rows * 2)
+    responses.write.parquet(str(tmp_path / "responses"))
+
+    checked = collect.validate_items(spark, str(tmp_path / "responses"), str(tmp_path / "out"))
+    expected = [(0, n, outcome) for n, (outcome, _) in enumerate(items, 1)] + [(3, 1, "not_object"), (3, 2, "ok")]
+    assert as_tuples(checked.select("response_id", "item_no", "outcome")) == expected
+    titled = [(13, "Clerk", None), (14, "Clerk", "Ely, NV"), (2, "Clerk", None)]
+    for result in (checked, payload_postings(parse_responses(responses))):
+        assert as_tuples(result.select("item_no", "title", "location").dropna(subset="title")) == sorted(titled)
+    run = Output(spark, str(tmp_path / "out")).current()
+    quarantined = as_tuples(spark.read.parquet(f"{run}/quarantine").where("response_id = 0"))
+    assert [json.loads(row[-1]) for row in quarantined] == [json.loads(text) for _, text in items[:10] + items[-1:]]
+    assert as_tuples(spark.read.parquet(f"{run}/reports/items_not_an_array")) == [(1, '{"a":1}')]
+    assert rejected_items(flatten_payloads(parse_responses(responses))).distinct().count() == 11
+
+
+def test_a_dictionary_is_imported_from_either_form(spark, tmp_path):
+    raw = str(tmp_path / "raw")
+    adverts = [{"posting_id": n, "summary": text} for n, text in enumerate(["Q++ wanted", "q++17, q++", "a, b null"])]
+    table(spark, schemas.RAW_POSTINGS, adverts).write.parquet(raw)
+    (tmp_path / "terms.csv").write_bytes('\ufeff"term",note\r\nQ++,x\r\n\r\nnull,\r\n"a, b",y\r\n,z\r\n idle,\r\nq++,'.encode())
+    (tmp_path / "terms.txt").write_bytes("\ufeffQ++\r\n\r\nnull\na, b\n idle\nq++".encode())
+    for name in ("terms.csv", "terms.txt"):
+        output = str(tmp_path / f"{name}-imported")
+        counts = collect.import_dictionary(spark, str(tmp_path / name), raw, output)
+        assert as_tuples(counts) == [(" idle", 0, 0), ("a, b", 1, 0), ("null", 1, 0), ("q++", 1, 1)]
+    for terms in (output, str(tmp_path / "terms.csv")):
+        retagged = collect.retag(spark, raw, terms, str(tmp_path / "retagged")).select("posting_id", "tagged")
+        assert as_tuples(retagged) == [(0, []), (1, ["q++"]), (2, ["a, b", "null"])]
+    (tmp_path / "skills.csv").write_text("skill\nsql\n")
+    with pytest.raises(ValueError, match="no column 'term'"):
+        collect.import_dictionary(spark, str(tmp_path / "skills.csv"), raw, output)
+
+
 def test_ingest_writes_no_posting_files_without_postings(spark, small_data, tmp_path):
     pages, responses, output = (str(tmp_path / name) for name in ("pages", "responses", "output"))
     table(spark, schemas.HTML_PAGES, [{"page_id": 1, "html": "<p>No results"}]).write.parquet(pages)

@@ -1,15 +1,17 @@
 """Finding skills in advert text, by dictionary and by context."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.distributed.joins import lookup
 from wagelens.distributed.lineage import materialize
+from wagelens.distributed.ordered import with_position
 from wagelens.functions.expressions import constant
 from wagelens.functions.skills import context_skills, decode_skills, skill_set
-from wagelens.functions.text import WORD_CHARS, first_group, literal
+from wagelens.functions.text import WORD_CHARS, first_group, literal, whole_word
 
 INLINE_TERMS = 2_000
 CANDIDATE_RARITY = 2_000
@@ -41,14 +43,15 @@ class SkillTagger:
 
     def __init__(self, dictionary: DataFrame, inline_terms: int = INLINE_TERMS) -> None:
         self._terms = dictionary.selectExpr("lower(term) AS skill").where("skill != ''").distinct()
-        head = self._terms.select("skill", first_group(F.col("skill"), f"({_WORD})")).take(inline_terms + 1)
+        self._inline_terms = inline_terms
+        head = _with_first_word(self._terms).take(inline_terms + 1)
         self._first_words = dict(head) if len(head) <= inline_terms else None
 
     def with_dictionary_skills(self, postings: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """Add an array of the distinct terms found. ``keys`` identify a posting."""
         if self._first_words is None:
             return self._with_joined_terms(_lowered(postings), keys, name)
-        return self._with_inline_terms(_lowered(postings), name)
+        return _with_inline_terms(_lowered(postings), self._first_words, name, _between_boundaries)
 
     def tag(
         self, postings: DataFrame, keys: Sequence[str], name: str = "skills", context: bool = True
@@ -78,23 +81,24 @@ class SkillTagger:
         [(total,)] = unknown.agg(F.sum("postings")).collect()
         return unknown.where(F.col("postings") * one_in >= F.lit(total))
 
-    def _with_inline_terms(self, postings: DataFrame, name: str) -> DataFrame:
-        """Look the text's words up in a set, and search for a phrase only if its first word is there."""
-        phrases = [_phrase(term, word) for term, word in self._first_words.items() if term != word]
-        words = set(self._first_words.values()) - {None}
-        listed = ", ".join(f"'{word}'" for word in sorted(words)) or "NULL"
-        known_words = F.expr(f"filter(split(advert_text, r'[^{WORD_CHARS}]'), word -> word IN ({listed}))")
-        text, present = F.col("advert_text"), F.col("_words")
-
-        def occurs(phrase: Column) -> Column:
-            possible = phrase["first_word"].isNull() | F.array_contains(present, phrase["first_word"])
-            return possible & text.contains(phrase["term"]) & F.rlike(text, phrase["pattern"])
-
-        found = F.concat(
-            F.array_except(present, constant(sorted(words - self._first_words.keys()), "array<string>")),
-            F.filter(constant(phrases, _PHRASES), occurs)["term"],
-        )
-        return postings.withColumn("_words", known_words).withColumn(name, found).drop("_words")
+    def coverage(self, postings: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Per ``skill`` of the dictionary: the ``postings`` it tags, and how many more it ``missed``.
+
+        A term is missed where no word character touches it and yet it has no word boundary, as
+        'c++' before a space. That can only happen to a term with punctuation at an end.
+        """
+        tagged = self.with_dictionary_skills(postings, keys, "_found")
+        counts = tagged.selectExpr("explode(_found) AS skill", "1L AS postings", "0L AS missed")
+        edged = self._terms.where(F.col("skill").rlike(rf"\A{_GAP}|[^{WORD_CHARS}]\z"))
+        numbered, block_terms = materialize(with_position(edged, [], ["skill"], "n")), max(self._inline_terms, 1)
+        for block in range(math.ceil(numbered.count() / block_terms)):
+            terms = dict(_with_first_word(numbered.where(f"(n - 1) DIV {block_terms} = {block}")).collect())
+            found = _with_inline_terms(_lowered(postings), terms, "_found", _between_boundaries)
+            seen = _with_inline_terms(found, terms, "_seen", whole_word)
+            missed = seen.withColumn("skill", F.explode_outer(F.array_except("_seen", "_found")))
+            counts = counts.union(missed.where("skill IS NOT NULL").selectExpr("skill", "0L", "1L"))
+        every_term = counts.union(self._terms.selectExpr("skill", "0L", "0L"))
+        return every_term.groupBy("skill").agg(F.sum("postings").alias("postings"), F.sum("missed").alias("missed"))
 
     def _with_joined_terms(self, postings: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """A text is a sequence of words and gaps, and a term is found if it is a stretch of them."""
@@ -116,6 +120,33 @@ def _lowered(postings: DataFrame) -> DataFrame:
     return postings.withColumn("advert_text", F.lower("advert_text"))
 
 
-def _phrase(term: str, first_word: str | None) -> dict[str, str | None]:
+def _with_first_word(terms: DataFrame) -> DataFrame:
+    return terms.select("skill", first_group(F.col("skill"), f"({_WORD})"))
+
+
+def _with_inline_terms(
+    postings: DataFrame, first_words: Mapping[str, str | None], name: str, pattern: Callable[[str], str]
+) -> DataFrame:
+    """Look the text's words up in a set, and search for a phrase only if its first word is there."""
+    phrases = [
+        {"term": term, "first_word": word, "pattern": pattern(term)} for term, word in first_words.items() if term != word
+    ]
+    words = set(first_words.values()) - {None}
+    listed = ", ".join(f"'{word}'" for word in sorted(words)) or "NULL"
+    known_words = F.expr(f"filter(split(advert_text, r'[^{WORD_CHARS}]'), word -> word IN ({listed}))")
+    text, present = F.col("advert_text"), F.col("_words")
+
+    def occurs(phrase: Column) -> Column:
+        possible = phrase["first_word"].isNull() | F.array_contains(present, phrase["first_word"])
+        return possible & text.contains(phrase["term"]) & F.rlike(text, phrase["pattern"])
+
+    found = F.concat(
+        F.array_except(present, constant(sorted(words - first_words.keys()), "array<string>")),
+        F.filter(constant(phrases, _PHRASES), occurs)["term"],
+    )
+    return postings.withColumn("_words", known_words).withColumn(name, found).drop("_words")
+
+
+def _between_boundaries(term: str) -> str:
     text = literal(term)
-    return {"term": term, "first_word": first_word, "pattern": f"{text}(?<={_BOUNDARY}{text}){_BOUNDARY}"}
+    return f"{text}(?<={_BOUNDARY}{text}){_BOUNDARY}"

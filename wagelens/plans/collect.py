@@ -3,15 +3,17 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagelens import schemas
-from wagelens.distributed.lineage import materialize
+from wagelens.distributed.lineage import materialize_as_table
 from wagelens.operators import demand, summaries
 from wagelens.operators.cleaning import conform
 from wagelens.operators.collection import number_postings, open_requests, plan_requests
-from wagelens.operators.tagging import SkillTagger
+from wagelens.operators.tagging import SkillTagger, with_advert_text
 from wagelens.plans.reports import report
-from wagelens.sources import payloads
+from wagelens.sources import api_items, payloads
+from wagelens.sources.dictionaries import read_dictionary, read_dictionary_file
 from wagelens.sources.outputs import Output, resolve
 from wagelens.sources.tables import column_names, read_table, spread, write_table
 from wagelens.sources.text_files import read_json, write_collected_csv, write_json
@@ -28,14 +30,14 @@ def read_payloads(spark: SparkSession, pages: str, responses: str) -> DataFrame:
 def ingest(spark: SparkSession, pages: str, responses: str, terms: str, output: str) -> DataFrame:
     """Turn stored pages and API responses into skill-tagged postings, saved as CSV and JSON.
 
-    Rejected payloads and first summaries are reported. Without postings no posting files are
-    written.
+    ``terms`` is a table, a '.csv' file or a '.txt' list. Rejected payloads and items and first
+    summaries are reported. Without postings no posting files are written.
     """
-    tagger = SkillTagger(read_table(spark, terms, schemas.SKILL_TERMS))
+    tagger = SkillTagger(read_dictionary(spark, terms))
     items = payloads.flatten_payloads(payloads.distinct_payloads(read_payloads(spark, pages, responses)))
-    tagged = materialize(tagger.tag(items, payloads.POSTING_KEY))
-    found = tagged.where("item_no IS NOT NULL").withColumnRenamed("fetched_at", "collected_at")
-    postings = number_postings(found).select(*column_names(schemas.INGESTED_POSTINGS))
+    tagged = materialize_as_table(tagger.tag(items, payloads.POSTING_KEY))
+    found = tagged.where(payloads.IS_POSTING).withColumnRenamed("fetched_at", "collected_at")
+    postings = materialize_as_table(number_postings(found.select(*column_names(schemas.INGESTED_POSTINGS)[1:])))
     with Output(spark, output).publish() as run:
         write_collected_csv(postings, posixpath.join(run, "csv"))
         saved = write_json(postings, posixpath.join(run, "json"))
@@ -43,8 +45,9 @@ def ingest(spark: SparkSession, pages: str, responses: str, terms: str, output:
             spark,
             run,
             rejected_payloads=lambda: payloads.rejected_payloads(tagged),
-            top_skills=lambda: demand.top_skills(found),
-            source_coverage=lambda: summaries.source_coverage(found),
+            rejected_items=lambda: payloads.rejected_items(tagged),
+            top_skills=lambda: demand.top_skills(postings),
+            source_coverage=lambda: summaries.source_coverage(postings),
             first_salaries=lambda: summaries.first_salaries(postings),
         )
     return saved
@@ -64,6 +67,44 @@ def validate(spark: SparkSession, pages: str, responses: str, output: str) -> Da
     return saved
 
 
+def validate_items(spark: SparkSession, responses: str, output: str) -> DataFrame:
+    """Give every item of the usable API responses an outcome, and quarantine the malformed ones.
+
+    Also reports the items per outcome, and the responses whose items are not an array.
+    """
+    split = payloads.split_responses(spread(read_table(spark, responses, schemas.API_RESPONSES)))
+    unlisted = (F.col("outcome") == payloads.OK) & F.isnull("items")
+    instead = F.when(unlisted, api_items.search_result(F.col("body"))["SearchResultItems"])
+    split = materialize_as_table(split.select("response_id", "items", instead.alias("content")))
+    with Output(spark, output).publish() as run:
+        checked = payloads.check_items(split).dropDuplicates(["response_id", "item_no"])
+        saved = write_table(checked, posixpath.join(run, "items"))
+        rejected = saved.where("NOT kept").select("response_id", "item_no", "outcome", "rejected_content")
+        rejected.write.parquet(posixpath.join(run, "quarantine"))
+        report(
+            spark,
+            run,
+            items_per_outcome=lambda: saved.groupBy("outcome").agg(F.count("*").alias("items")),
+            items_not_an_array=lambda: split.select("response_id", "content").dropna().distinct(),
+        )
+    return saved
+
+
+def import_dictionary(spark: SparkSession, dictionary: str, raw: str, output: str) -> DataFrame:
+    """Save a dictionary file as a table of terms, and count what each term tags and misses.
+
+    The other jobs take ``output`` as their terms. Terms that tag no stored posting are reported.
+    """
+    loaded = read_dictionary_file(spark, dictionary)
+    postings = with_advert_text(conform(spread(read_table(spark, raw, schemas.RAW_POSTINGS))))
+    with Output(spark, output).publish() as run:
+        tagger = SkillTagger(write_table(loaded, posixpath.join(run, "terms")))
+        counted = tagger.coverage(postings, ["posting_id"]).withColumnRenamed("skill", "term")
+        saved = write_table(counted, posixpath.join(run, "coverage"))
+        report(spark, run, unused_terms=lambda: saved.where("postings = 0"))
+    return saved
+
+
 def resume(spark: SparkSession, searches: str, pages: str, responses: str, output: str) -> DataFrame:
     """Write the work list of planned requests that have no usable payload yet."""
     planned = plan_requests(read_table(spark, searches, schemas.SEARCHES))
@@ -74,7 +115,7 @@ def resume(spark: SparkSession, searches: str, pages: str, responses: str, outpu
 
 def retag(spark: SparkSession, raw: str, terms: str, output: str) -> DataFrame:
     """Tag stored postings again with the current dictionary and save them as a new table."""
-    tagger = SkillTagger(read_table(spark, terms, schemas.SKILL_TERMS))
+    tagger = SkillTagger(read_dictionary(spark, terms))
     postings = conform(spread(read_table(spark, raw, schemas.RAW_POSTINGS)))
     with Output(spark, output).publish() as run:
         return write_table(tagger.retag(postings), posixpath.join(run, "postings"))

@@ -34,6 +34,12 @@ def api_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.selectExpr("payload_id AS response_id", "item_no", *payloads.POSTING_FIELDS)
 
 
+def api_item_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each item of the usable API responses; malformed ones are quarantined."""
+    checked = collect.validate_items(spark, input_path(data_dir, "api_responses"), scratch_folder(spark, "items"))
+    return checked.select("response_id", "item_no", "outcome", "kept", "title", "company", "location", "salary", "job_id")
+
+
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of both sources as one numbered list, the board's before the API's."""
     postings = payloads.payload_postings(collect.read_payloads(spark, *payload_paths(data_dir)))

@@ -1,13 +1,15 @@
 """Queries that find skills, count them and relate them to each other."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagelens.distributed.lineage import scratch_folder
 from wagelens.operators import cooccurrence, demand
 from wagelens.operators.cleaning import conform
 from wagelens.operators.tagging import SkillTagger, with_advert_text, with_context_skills
-from wagelens.plans.collect import retag
+from wagelens.plans.collect import import_dictionary, retag
 from wagelens.queries.inputs import cleaned, featured, raw
+from wagelens.sources.dictionaries import read_dictionary_file, write_dictionary_files
 from wagelens.sources.tables import input_path, read_input, spread
 
 
@@ -30,6 +32,14 @@ def retag_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return retagged.select("posting_id", "tagged", "added", "skills")
 
 
+def import_skill_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionary, loaded from its CSV and list forms, with the postings that each term tags and misses."""
+    table, listing = write_dictionary_files(read_input(spark, data_dir, "skill_terms"), scratch_folder(spark, "terms"))
+    counts = import_dictionary(spark, listing, input_path(data_dir, "raw_postings"), scratch_folder(spark, "dictionary"))
+    named = F.sort_array(F.collect_set(F.nullif("term_group", F.lit(""))))
+    return read_dictionary_file(spark, table).groupBy("term").agg(named.alias("term_groups")).join(counts, "term")
+
+
 def approx_new_skill_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent context skills that the dictionary lacks, as candidates to add or block."""
     return _tagger(spark, data_dir).missing_terms(context_skills(spark, data_dir))

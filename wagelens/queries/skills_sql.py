@@ -1,6 +1,6 @@
 """DuckDB SQL for the skill queries."""
 
-from wagelens.queries.rules_sql import CLEANING, context_hits, dictionary_hits, labelled
+from wagelens.queries.rules_sql import CLEANING, NON_WORD, context_hits, dictionary_hits, labelled
 
 TAGGING = f"""{CLEANING},
     texts AS (SELECT posting_id AS id, concat_ws(' ', job_title, description) AS text FROM conformed),
@@ -107,3 +107,18 @@ SKILL_BUNDLES = f"""{CLEANING},
 SELECT bundle AS skills, len(bundle)::INT AS bundle_size, count(*) AS postings, count(*) / total AS share,
     avg(salary_avg) AS mean_salary
 FROM held WHERE len(bundle) > 1 GROUP BY bundle, total"""
+
+IMPORT_SKILL_DICTIONARY = rf"""{TAGGING},
+    imported AS (
+        SELECT lower(term) AS term, list_sort(list_distinct(list(nullif(term_group, '')))) AS term_groups
+        FROM skill_terms WHERE regexp_full_match(term, '[^\r\n]+') GROUP BY 1),
+    holding AS MATERIALIZED (
+        SELECT id, term, lower(text) AS text FROM texts JOIN imported ON contains(lower(text), term)
+        WHERE regexp_matches(term, '^{NON_WORD}|{NON_WORD}$')),
+    unfound AS (
+        SELECT id, term FROM holding
+        WHERE regexp_matches(text, '(^|{NON_WORD})' || regexp_escape(term) || '({NON_WORD}|$)')
+        EXCEPT SELECT * FROM by_dictionary)
+SELECT *, (SELECT count(*) FROM by_dictionary WHERE skill = i.term) AS postings,
+    (SELECT count(*) FROM unfound WHERE term = i.term) AS missed
+FROM imported i"""

@@ -1,7 +1,8 @@
 """Stored result pages and API responses as validated payloads, and the postings inside them.
 
 Both parsers give one row per delivery, with an ``outcome`` and an array of ``postings``. They
-work on batches and on streams, and no payload can make them fail.
+work on batches and on streams, and no payload can make them fail. A malformed API item keeps its
+place in the array, marked by its ``fault``.
 """
 
 import pyarrow as pa
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from wagelens.distributed.workers import ship_with_tasks
-from wagelens.functions.json_text import is_complete_json, parse_json
+from wagelens.functions.expressions import built_once
+from wagelens.functions.json_text import is_complete_json
 from wagelens.functions.text import NOT_AVAILABLE
+from wagelens.sources import api_items
 from wagelens.sources.html_cards import find_cards
 
 ship_with_tasks(__name__)
@@ -26,21 +29,10 @@ SUMMARY_LENGTH = 200
 PAYLOAD_KEY = ("source", "payload_id")
 POSTING_KEY = (*PAYLOAD_KEY, "item_no")
 POSTING_FIELDS = ("title", "company", "location", "salary", "url", "posted_date", "job_id", "summary")
+IS_POSTING = "item_no IS NOT NULL AND fault IS NULL"
 
+_FAULT = "struct<outcome: string, rejected_content: string>"
 _CARDS = ArrayType(StructType([StructField(name, StringType()) for name in POSTING_FIELDS]))
-_RESPONSE = """
-    SearchResult struct<SearchResultItems: array<struct<MatchedObjectDescriptor: struct<
-        PositionID: string,
-        PositionTitle: string,
-        OrganizationName: string,
-        QualificationSummary: string,
-        PublicationStartDate: string,
-        ApplyURI: array<string>,
-        UserArea: struct<Details: struct<JobSummary: string>>,
-        PositionLocation: array<struct<LocationCity: string, LocationState: string>>,
-        PositionRemuneration: array<struct<
-            MinimumRange: string, MaximumRange: string, RateIntervalCode: string>>>>>>
-"""
 
 
 def parse_pages(pages: DataFrame, site: str = BOARD_SITE) -> DataFrame:
@@ -53,16 +45,39 @@ def parse_pages(pages: DataFrame, site: str = BOARD_SITE) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """API responses as payloads: 'ok', 'bad_status', 'bad_json' or 'no_result'."""
-    parsed = responses.withColumn("document", parse_json(F.col("body"), _RESPONSE)).withColumn(
+    return _as_payloads(split_responses(responses), API, "response_id", "body", _item_postings())
+
+
+def split_responses(responses: DataFrame) -> DataFrame:
+    """Add each response's ``outcome`` and, if that is 'ok' and it has an array of them, its ``items``."""
+    body = F.col("body")
+    judged = responses.withColumn(
         "outcome",
         F.when(~F.col("status_code").eqNullSafe(200), "bad_status")
-        .when(~is_complete_json(F.col("body")), "bad_json")
-        .when(F.isnull("document.SearchResult"), "no_result")
+        .when(~is_complete_json(body), "bad_json")
+        .when(api_items.search_result(body).isNull(), "no_result")
         .otherwise(OK),
     )
-    items = F.col("document.SearchResult.SearchResultItems.MatchedObjectDescriptor")
-    postings = F.when(F.col("outcome") == OK, F.transform(items, _item_posting))
-    return _as_payloads(parsed, API, "response_id", "body", postings)
+    return judged.withColumn("items", F.when(F.col("outcome") == OK, api_items.split_items(body)))
+
+
+def check_items(split: DataFrame) -> DataFrame:
+    """One row per item of ``split_responses``: the posting's fields if it is ``kept``, else its JSON."""
+    items = split.select("response_id", F.posexplode("items").alias("position", "item"))
+    kept = F.col("outcome").isin(*api_items.KEPT_OUTCOMES)
+    return (
+        items.withColumn("outcome", api_items.item_outcome(F.col("item")))
+        .withColumn("descriptor", api_items.descriptor(F.col("item")))
+        .withColumn("posting", F.when(kept, _item_posting(F.col("descriptor"))))
+        .select(
+            "response_id",
+            F.expr("position + 1 AS item_no"),
+            "outcome",
+            kept.alias("kept"),
+            *(f"posting.{name}" for name in POSTING_FIELDS),
+            F.when(~kept, F.to_json("item")).alias("rejected_content"),
+        )
+    )
 
 
 def parse_payloads(pages: DataFrame, responses: DataFrame, site: str = BOARD_SITE) -> DataFrame:
@@ -77,27 +92,28 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 def payload_outcomes(payloads: DataFrame) -> DataFrame:
     """One row per payload, with the number of its postings in place of the postings."""
-    return distinct_payloads(payloads.withColumn("postings", F.size("postings")))
+    return distinct_payloads(payloads.withColumn("postings", F.expr("size(filter(postings, p -> p.fault IS NULL))")))
 
 
 def flatten_payloads(payloads: DataFrame) -> DataFrame:
     """One row per posting, numbered by ``item_no``, with the ``advert_text`` to tag it by.
 
-    A payload without postings keeps one row, whose ``item_no`` is null.
+    A payload without postings keeps one row, whose ``item_no`` is null, and so does a malformed
+    item, with its ``fault``. ``IS_POSTING`` selects the others.
     """
     header = [name for name in payloads.columns if name != "postings"]
     items = payloads.select(*header, F.posexplode_outer("postings").alias("position", "posting"))
     return items.selectExpr(
         *header,
         "position + 1 AS item_no",
-        *(f"posting.{name}" for name in POSTING_FIELDS),
+        *(f"posting.{name}" for name in (*POSTING_FIELDS, "fault")),
         "coalesce(posting.full_text, concat_ws(' ', posting.title, posting.summary)) AS advert_text",
     )
 
 
 def payload_postings(payloads: DataFrame) -> DataFrame:
     """The postings of each distinct payload."""
-    return flatten_payloads(distinct_payloads(payloads)).where("item_no IS NOT NULL")
+    return flatten_payloads(distinct_payloads(payloads)).where(IS_POSTING)
 
 
 def rejected_payloads(rows: DataFrame) -> DataFrame:
@@ -106,6 +122,26 @@ def rejected_payloads(rows: DataFrame) -> DataFrame:
     return rejected.select(*PAYLOAD_KEY, "search_id", "page_no", "fetched_at", "outcome", "rejected_content")
 
 
+def rejected_items(flattened: DataFrame) -> DataFrame:
+    """The malformed items of usable payloads, with their outcome and JSON."""
+    return flattened.where("fault IS NOT NULL").select(*POSTING_KEY, "fault.*")
+
+
+@built_once
+def _item_postings() -> Column:
+    """The column ``items`` as postings. A null item is an empty posting, like an empty job card."""
+
+    def read(item: Column) -> Column:
+        outcome = F.when(~F.is_variant_null(item), api_items.item_outcome(item))
+        return F.struct(item.alias("item"), outcome.alias("outcome"), api_items.descriptor(item).alias("descriptor"))
+
+    def as_posting(read: Column) -> Column:
+        fault = F.struct(read["outcome"], F.to_json(read["item"])).cast(_FAULT)
+        return _item_posting(read["descriptor"], F.when(~read["outcome"].isin(*api_items.KEPT_OUTCOMES), fault))
+
+    return F.transform(F.transform("items", read), as_posting)
+
+
 def _as_payloads(
     rows: DataFrame, source: str, id_column: str, content: str, postings: Column
 ) -> DataFrame:
@@ -126,8 +162,9 @@ def _find_all_cards(pages: pa.Array) -> pa.Array:
     return pa.array([find_cards(page.as_py()) for page in pages], pa.list_(card))
 
 
-def _posting(full_text: Column, **fields: Column) -> Column:
-    return F.struct(*(fields[n].alias(n) for n in POSTING_FIELDS), full_text.alias("full_text"))
+def _posting(full_text: Column, fault: Column | None = None, **fields: Column) -> Column:
+    shown = (fields[name].alias(name) for name in POSTING_FIELDS)
+    return F.struct(*shown, full_text.alias("full_text"), F.lit(fault).cast(_FAULT).alias("fault"))
 
 
 def _or(value: Column, default: str) -> Column:
@@ -142,7 +179,7 @@ def _card_posting(card: Column, site: str) -> Column:
     return _posting(F.lit(None).cast("string"), **shown)
 
 
-def _item_posting(item: Column) -> Column:
+def _item_posting(item: Column, fault: Column | None = None) -> Column:
     place, pay = F.get(item["PositionLocation"], 0), F.get(item["PositionRemuneration"], 0)
     city, state = place["LocationCity"], place["LocationState"]
     low, high, rate = pay["MinimumRange"], pay["MaximumRange"], _or(pay["RateIntervalCode"], "None")
@@ -152,6 +189,7 @@ def _item_posting(item: Column) -> Column:
     pay_range = F.concat(F.lit("$"), low, F.lit(" - $"), high, F.lit(" "), rate)
     return _posting(
         F.concat_ws(" ", _or(title, ""), _or(qualifications, ""), _or(duties, "")),
+        fault,
         title=title,
         company=F.concat(_or(item["OrganizationName"], "None"), F.lit(API_EMPLOYER_SUFFIX)),
         location=F.when((city != "") & (state != ""), F.concat_ws(", ", city, state)),

@@ -7,7 +7,7 @@ has arrived and ends, which suits a scheduler.
 from pyspark.sql import SparkSession
 
 from wagelens import schemas
-from wagelens.sources.tables import read_table
+from wagelens.sources.dictionaries import read_dictionary
 from wagelens.streaming import payloads, postings
 from wagelens.streaming.feeds import read_feed
 from wagelens.streaming.job import StreamingJob
@@ -17,7 +17,7 @@ def ingest(
     spark: SparkSession, pages: str, responses: str, terms: str, output: str, interval: str | None = None
 ) -> None:
     """Extract and tag postings as pages and API responses arrive."""
-    job = payloads.PayloadIngestion(spark, output, read_table(spark, terms, schemas.SKILL_TERMS))
+    job = payloads.PayloadIngestion(spark, output, read_dictionary(spark, terms))
     _run(job, interval, (pages, schemas.HTML_PAGES), (responses, schemas.API_RESPONSES))
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import as_tuples, assert_rows_match, assert_same_rows, raw_postings, stored_rows, utc
+from tests.support import as_tuples, assert_rows_match, assert_same_rows, raw_postings, stored_rows, table, utc
 from wagelens import schemas
 from wagelens.models.store import ModelStore
 from wagelens.models.trees import BOOSTING
@@ -102,6 +102,28 @@ def test_searches_are_matched_with_payloads_that_arrive_in_any_order(spark, awkw
     assert as_tuples(catch_up_after_a_stop(lambda: SearchCompletion(spark, str(tmp_path)), *feeds)) == sorted(expected)
 
 
+def test_a_late_payload_touches_only_its_own_search(spark, tmp_path):
+    feeds = {"searches": schemas.SEARCHES, "pages": schemas.HTML_PAGES, "responses": schemas.API_RESPONSES}
+
+    def arrive(**tables):
+        for name, schema in feeds.items():
+            table(spark, schema, tables.get(name, [])).write.parquet(str(tmp_path / name), "append")
+        job = SearchCompletion(spark, str(tmp_path / "job"))
+        query = job.start(*(read_feed(spark, str(tmp_path / name), schema) for name, schema in feeds.items()))
+        query.awaitTermination()
+        return job, query.lastProgress.stateOperators[0].numRowsUpdated
+
+    job, _ = arrive(searches=[{"search_id": n, "requested_at": START + timedelta(minutes=30)} for n in range(50)])
+    job.compact()
+    answer = {"search_id": 7, "status_code": 200, "body": '{"SearchResult": {}}'}
+    fetches = [(1, 29), (1, 31), (2, 29), (2, 91), (3, 90), (3, 91)]
+    job, updated = arrive(
+        responses=[{**answer, "page_no": page, "fetched_at": START + timedelta(minutes=at)} for page, at in fetches]
+    )
+    assert updated == 4
+    assert as_tuples(job.read()) == [(n, 3, 0, 2 * (n == 7), False) for n in range(50)]
+
+
 def test_streamed_estimates_equal_the_batch_predictions(spark, small_data, processed, saved_models, tmp_path):
     raw = read_input(spark, small_data, "raw_postings")
     estimates = catch_up_after_a_stop(lambda: postings.SalaryScoring(spark, str(tmp_path), saved_models), replay(raw))

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelens.distributed.joins import lookup
 from wagelens.distributed.lineage import materialize
+from wagelens.functions.dates import HOUR_MICROS, period_number
 from wagelens.operators.collection import planned_pages
 from wagelens.operators.tagging import SkillTagger
 from wagelens.sources import payloads
 from wagelens.streaming.job import StreamingJob
 
-ANSWER_DEADLINE = "INTERVAL 1 HOUR"
+ANSWER_MICROS = HOUR_MICROS
+SOURCES = (payloads.BOARD, payloads.API)
 
 
 class PayloadIngestion(StreamingJob):
-    """Extracts and tags the postings of each payload once, and quarantines unusable payloads."""
+    """Extracts and tags the postings of each payload once, and sets aside what is unusable."""
 
     POSTINGS = """
         source string, payload_id bigint, item_no int, fetched_at timestamp, title string,
@@ -25,12 +26,14 @@ class PayloadIngestion(StreamingJob):
         source string, payload_id bigint, search_id bigint, page_no int, fetched_at timestamp,
         outcome string, rejected_content string
     """
+    REJECTED_ITEMS = "source string, payload_id bigint, item_no int, outcome string, rejected_content string"
 
     def __init__(self, spark: SparkSession, location: str, dictionary: DataFrame) -> None:
         super().__init__(spark, location)
         self._tagger = SkillTagger(dictionary)
         self._postings = self.table("postings", self.POSTINGS)
         self.quarantine = self.table("quarantine", self.QUARANTINE)
+        self.rejected_items = self.table("rejected_items", self.REJECTED_ITEMS)
 
     def transform(self, pages: DataFrame, responses: DataFrame) -> DataFrame:
         # Spark's state holds just the key of each payload seen.
@@ -39,8 +42,9 @@ class PayloadIngestion(StreamingJob):
     def store(self, batch: DataFrame, name: str) -> None:
         arrived = materialize(batch)
         self.quarantine.merge(name, payloads.rejected_payloads(arrived))
-        postings = payloads.flatten_payloads(arrived).where("item_no IS NOT NULL")
-        self._postings.merge(name, self._tagger.tag(postings, payloads.POSTING_KEY))
+        items = payloads.flatten_payloads(arrived)
+        self.rejected_items.merge(name, payloads.rejected_items(items))
+        self._postings.merge(name, self._tagger.tag(items.where(payloads.IS_POSTING), payloads.POSTING_KEY))
 
     def read(self) -> DataFrame:
         return self._postings.read()
@@ -49,44 +53,47 @@ class PayloadIngestion(StreamingJob):
 class SearchCompletion(StreamingJob):
     """Tracks which searches had every page answered by both sources within an hour.
 
-    A payload may come before its search or long after it, so both are kept as events, and each
-    batch recomputes the state of just the searches that it touches.
+    A payload may come before its search or long after it, so they meet in Spark's state, keyed by
+    page and clock hour. A search's deadline lies in the hour after its own. The latest fetch of the
+    first hour and the earliest of the second then tell whether any was on time, so a key's state
+    has a fixed size however often a page is fetched, and a batch touches only its own keys.
     """
 
-    EVENTS = "search_id bigint, source string, page_no int, at timestamp, planned int"
-    STATES = "search_id bigint, planned int, board_pages int, api_pages int, complete boolean"
+    STATES = "search_id bigint, planned int, board array<int>, api array<int>"
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self._events = self.table("events", self.EVENTS, lambda rows: rows.distinct())
-        self._states = self.table("searches", self.STATES, self._furthest)
+        self._states = self.table("searches", self.STATES, self._all_pages, ["search_id"])
 
     def transform(self, searches: DataFrame, pages: DataFrame, responses: DataFrame) -> DataFrame:
-        planned = planned_pages(F.col("page_count")).alias("planned")
-        asked = searches.select("search_id", F.col("requested_at").alias("at"), planned)
+        hour = period_number(F.col("requested_at"), ANSWER_MICROS)
+        asked = (
+            searches.select("search_id", "requested_at", planned_pages(F.col("page_count")).alias("planned"))
+            .withColumn("page_no", F.expr("explode(sequence(least(planned, 1), planned))"))
+            .withColumn("source", F.explode(F.lit(list(SOURCES))))
+            .withColumn("hour", F.explode(F.array(hour, hour + 1)))
+        )
         usable = payloads.parse_payloads(pages, responses).where(F.col("outcome") == payloads.OK)
-        answered = usable.selectExpr("search_id", "source", "page_no", "fetched_at AS at")
-        return answered.unionByName(asked, allowMissingColumns=True)
+        answered = usable.select("search_id", "source", "page_no", "fetched_at").withColumn(
+            "hour", period_number(F.col("fetched_at"), ANSWER_MICROS)
+        )
+        events = answered.unionByName(asked, allowMissingColumns=True)
+        return events.groupBy("search_id", "source", "page_no", "hour").agg(
+            F.max("planned").alias("planned"),
+            F.max(F.unix_micros("requested_at")).alias("requested"),
+            F.array(F.min(F.unix_micros("fetched_at")), F.max(F.unix_micros("fetched_at"))).alias("fetched"),
+        )
 
     def store(self, batch: DataFrame, name: str) -> None:
-        arrived = materialize(batch)
-        self._events.merge(name, arrived)
-        touched = arrived.select("search_id").distinct()
-        events = lookup(self._events.read_uncombined(), touched, ["search_id"], "left_semi")
-        searches = events.where("source IS NULL").selectExpr("search_id", "at AS requested_at", "planned").distinct()
-        on_time = f"page_no BETWEEN 1 AND planned AND at BETWEEN requested_at AND requested_at + {ANSWER_DEADLINE}"
-        pages = (
-            F.expr(f"int(count(DISTINCT if(source = '{source}' AND {on_time}, page_no, NULL))) AS {source}_pages")
-            for source in (payloads.BOARD, payloads.API)
-        )
-        known = lookup(events.drop("planned"), searches, ["search_id"], "inner")
-        states = known.groupBy("search_id", "planned").agg(*pages)
-        self._states.merge(name, states.selectExpr("*", "least(board_pages, api_pages) = planned AS complete"))
+        on_time = f"page_no > 0 AND exists(fetched, at -> at - requested BETWEEN 0 AND {ANSWER_MICROS})"
+        pages = (f"if(source = '{source}' AND {on_time}, array(page_no), array()) AS {source}" for source in SOURCES)
+        self._states.merge(name, materialize(batch).where("planned IS NOT NULL").selectExpr("search_id", "planned", *pages))
 
     def read(self) -> DataFrame:
-        return self._states.read()
+        counts = self._states.read().selectExpr("search_id", "planned", *(f"size({s}) AS {s}_pages" for s in SOURCES))
+        return counts.selectExpr("*", "least(board_pages, api_pages) = planned AS complete")
 
     @staticmethod
-    def _furthest(states: DataFrame) -> DataFrame:
-        """A search only ever gains pages, so its latest state has the greatest values."""
-        return states.groupBy("search_id").agg(*(F.max(c).alias(c) for c in states.columns[1:]))
+    def _all_pages(states: DataFrame) -> DataFrame:
+        pages = (F.array_distinct(F.flatten(F.collect_set(source))).alias(source) for source in SOURCES)
+        return states.groupBy("search_id", "planned").agg(*pages)

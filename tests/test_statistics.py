@@ -53,12 +53,12 @@ def test_sketched_company_counts_are_close(spark):
 
 def test_a_constant_predictor_has_no_line_and_two_points_no_band(spark):
     points = small_table(spark, [(1, 4, 60_000), (3, 4, 80_000), (9, 9, None)], POINTS)
-    assert as_tuples(trends.trend_lines(points)) == [
+    assert as_tuples(trends.trend_lines(trends.scatter_points(points))) == [
         ("experience_years", 2, 10_000, 50_000), ("skills_count", 2, None, None)
     ]
-    assert {row[-2:] for row in as_tuples(trends.trend_bands(points))} == {(None, None)}
+    assert {row[-2:] for row in as_tuples(trends.trend_bands(trends.scatter_points(points)))} == {(None, None)}
     assert as_tuples(huber_lines(points))[1] == ("skills_count", 2, None, None, None)
-    *fitted, constant = as_tuples(trends.bootstrap_bands(points))
+    *fitted, constant = as_tuples(trends.bootstrap_bands(trends.scatter_points(points)))
     assert constant == ("skills_count", 4, None, None, None)
     assert [row[2:] for row in fitted] == [pytest.approx([60_000] * 3), pytest.approx([80_000] * 3)]
 
@@ -66,8 +66,9 @@ def test_a_constant_predictor_has_no_line_and_two_points_no_band(spark):
 def test_bootstrap_band_is_repeatable_and_agrees_with_plain_resampling(spark, monkeypatch):
     monkeypatch.setattr(trends, "POINTS_PER_BLOCK", 50)
     points = misread_pay(500)
-    bands = as_dicts(trends.bootstrap_bands(small_table(spark, points, POINTS)))
-    assert_same_rows(trends.bootstrap_bands(small_table(spark, points[::-1], POINTS).repartition(3)), bands)
+    bands = as_dicts(trends.bootstrap_bands(trends.scatter_points(small_table(spark, points, POINTS))))
+    reordered = trends.scatter_points(small_table(spark, points[::-1], POINTS).repartition(3))
+    assert_same_rows(trends.bootstrap_bands(reordered), bands)
 
     samples = np.array(points)[np.random.default_rng(5).integers(0, 500, (10_000, 500))]
     for column, predictor in enumerate(trends.PREDICTORS):

@@ -1,4 +1,4 @@
-"""Many-to-one joins that neither broadcast blindly nor send a hot key to one task."""
+"""Joins that neither broadcast blindly nor send a hot key to one task."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,7 @@ from wagelens.distributed.lineage import materialize, materialize_as_table
 BROADCAST_SETTING = "spark.wagelens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 10_000
+TILE_ROWS = 2_000
 _CELL_BYTES = 16
 # A digit and its comma, the shortest element in JSON, take eight bytes in a row.
 _BYTES_PER_JSON_BYTE = 4
@@ -61,3 +62,27 @@ def split_join(
     in_place = rows.join(hot, is_hot, "left_semi").join(hot_table, list(keys), how)
     shuffled = rows.join(hot, is_hot, "left_anti").join(table.hint("merge"), list(keys), how)
     return in_place.unionByName(shuffled)
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner many-to-many join in which a task compares about ``tile_rows`` of a key's rows per side.
+
+    A key with more rows is cut into stripes by the hash of each side's id, and every pair of
+    stripes is a join key of its own. Both sides are read twice.
+    """
+    sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
+    stripes = sides.groupBy(*keys).agg(
+        F.expr(f"count_if(_left) DIV {tile_rows} + 1 AS _rows"),
+        F.expr(f"count_if(NOT _left) DIV {tile_rows} + 1 AS _columns"),
+    )
+    large = materialize(stripes.where("_rows * _columns > 1"))
+
+    def dealt(side: DataFrame, row_id: str, own: str, every: str) -> DataFrame:
+        sized = lookup(side, large, keys).fillna(1, [own, every])
+        stripe = f"pmod(xxhash64({row_id}), {own}) AS {own}"
+        return sized.selectExpr(*side.columns, stripe, f"explode(sequence(0, {every} - 1)) AS {every}")
+
+    across, down = dealt(left, left_id, "_rows", "_columns"), dealt(right, right_id, "_columns", "_rows")
+    return across.join(down, [*keys, "_rows", "_columns"]).drop("_rows", "_columns")

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wagelens.functions.text import collapse_space
+
 from wagelens.functions.text import NOT_AVAILABLE
 
 HOURS_PER_WEEK = 40
@@ -36,3 +38,8 @@ def annual_salary(salary: Column) -> Column:
     figures = F.slice(F.regexp_extract_all(salary, F.lit(FIGURE_PATTERN), 0), 1, 2)
     # Passing the amounts through a lambda parses the text once, also where a filter inlines this.
     return F.transform(F.array(F.transform(figures, yearly)), bounds)[0]
+
+
+def salary_wording(text: Column) -> Column:
+    """The form of a pay text: lower case, tidy white space, and '#' for every number."""
+    return F.regexp_replace(collapse_space(F.lower(text)), "[0-9]++(?:[.,][0-9]++)*+", "#")

@@ -9,6 +9,7 @@ from wagelens.distributed.joins import lookup
 from wagelens.distributed.lineage import materialize
 from wagelens.distributed.ordered import Running, with_running
 from wagelens.distributed.quantiles import histogram, quantiles
+from wagelens.functions.salary import salary_wording
 from wagelens.operators.cleaning import salaried
 from wagelens.operators.demand import explode_with_total
 
@@ -17,6 +18,7 @@ FENCE_RANGES = 1.5
 SKETCH_ACCURACY = 1_000
 COMPARED_DECIMALS = 4
 ANY = "*"
+AUDIT_COLUMNS = ("posting_id", "source", "standardized_title", "salary", "salary_avg")
 
 
 class SalaryBoxes:
@@ -153,3 +155,27 @@ def skill_premiums(cleaned: DataFrame) -> DataFrame:
         F.expr("sum(usual * n) / sum(n) AS mean_usual"),
     )
     return means.withColumn("premium_ratio", F.try_divide("mean_with", "mean_usual"))
+
+
+def wording_audit(cleaned: DataFrame) -> DataFrame:
+    """Per source and wording of the pay text: how often it goes unread, or is read as an outlier.
+
+    Outliers are judged within their standard title. ``example`` is the wording's first text.
+    """
+    keys = ["source", "wording"]
+    worded = cleaned.select(*AUDIT_COLUMNS, salary_wording(F.col("salary")).alias("wording"))
+    postings = materialize(worded).where("salary IS NOT NULL")
+    totals = postings.groupBy(*keys).agg(
+        F.count("*").alias("postings"),
+        F.count_if(F.isnull("salary_avg")).alias("unparsed"),
+        F.min_by("salary", "posting_id").alias("example"),
+    )
+    outliers = SalaryBoxes(postings, ["standardized_title"]).outliers().groupBy(*keys).agg(
+        *(F.count_if(F.col("side") == side).alias(f"{side}_outliers") for side in ("low", "high"))
+    )
+    medians = quantiles(histogram(postings, keys, "salary_avg"), keys, median_salary=0.5)
+    # A union rather than joins, because the source may be null.
+    parts = totals.unionByName(outliers, allowMissingColumns=True).unionByName(medians, allowMissingColumns=True)
+    figures = ("postings", "unparsed", "low_outliers", "high_outliers", "median_salary", "example")
+    merged = parts.groupBy(*keys).agg(*(F.max(name).alias(name) for name in figures))
+    return merged.fillna(0, ["low_outliers", "high_outliers"])

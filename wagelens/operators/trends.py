@@ -11,6 +11,7 @@ from wagelens.distributed.lineage import materialize
 from wagelens.distributed.workers import ship_with_tasks
 from wagelens.functions.hashing import SEED
 from wagelens.operators.cleaning import salaried
+from wagelens.sources.tables import small_table
 
 ship_with_tasks(__name__)
 
@@ -29,19 +30,18 @@ def scatter_points(cleaned: DataFrame) -> DataFrame:
     return _by_predictor(cleaned).groupBy("predictor", "x", "y").agg(F.count("*").alias("weight"))
 
 
-def trend_lines(cleaned: DataFrame) -> DataFrame:
-    """One line per predictor; slope and intercept are null if the predictor is constant."""
-    return _fits(cleaned).select("predictor", "postings", "slope", "intercept")
+def trend_lines(points: DataFrame) -> DataFrame:
+    """One line per predictor through ``scatter_points``; slope and intercept are null if x is constant."""
+    lines = _fitted_levels(points).selectExpr("predictor", "n AS postings", "slope", "intercept").distinct()
+    predictors = small_table(points.sparkSession, zip(PREDICTORS), "predictor string")
+    return predictors.join(F.broadcast(lines), "predictor", "left").fillna({"postings": 0})
 
 
-def trend_bands(cleaned: DataFrame) -> DataFrame:
-    """The fitted pay at each value of each predictor, with the normal-theory band of the mean."""
-    postings = materialize(cleaned.select(*TREND_COLUMNS))
-    levels = _by_predictor(postings).groupBy("predictor", "x").agg(F.count("*").alias("postings"))
-    two_fits = F.broadcast(_fits(postings).withColumnRenamed("postings", "n"))
+def trend_bands(points: DataFrame) -> DataFrame:
+    """The fitted pay at each x of ``scatter_points``, with the normal-theory band of the mean."""
     variance = "greatest(syy - slope * sxy, 0) / (n - 2) * (1 / n + pow(x - mean_x, 2) / sxx)"
     margin = f"if(n > 2 AND slope IS NOT NULL, {NORMAL_95}D * sqrt({variance}), NULL)"
-    return levels.join(two_fits, "predictor").selectExpr(
+    return _fitted_levels(points).selectExpr(
         "predictor",
         "x",
         "postings",
@@ -51,16 +51,16 @@ def trend_bands(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def bootstrap_bands(cleaned: DataFrame, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
+def bootstrap_bands(points: DataFrame, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
     """The fitted pay with a percentile band from lines through resampled postings.
 
     In a resample each posting counts a Poisson(1) number of times, so a point that ``w`` postings
     share counts Poisson(``w``) times. Points are hashed into small blocks that draw their own
     counts from the block's number, which makes the band repeatable, and return only sums.
     """
-    postings = materialize(cleaned.select(*TREND_COLUMNS))
-    fits = materialize(_fits(postings).select("predictor", "slope", "intercept", "mean_x"))
-    points = materialize(scatter_points(postings).join(F.broadcast(fits), "predictor"))
+    points = materialize(points)
+    fits = _fitted_levels(points).select("predictor", "slope", "intercept", "mean_x").distinct()
+    points = materialize(points.join(F.broadcast(fits), "predictor"))
     blocks = max(1, math.ceil(points.count() / POINTS_PER_BLOCK))
     tasks = min(2 * blocks, points.sparkSession.sparkContext.defaultParallelism)
     sums = (
@@ -95,18 +95,31 @@ def _by_predictor(cleaned: DataFrame) -> DataFrame:
     return salaried(cleaned).unpivot([F.col("salary_avg").alias("y")], list(PREDICTORS), "predictor", "x")
 
 
-def _fits(cleaned: DataFrame) -> DataFrame:
-    """Exactly one row of regression statistics per predictor, even without postings."""
-    statistics = {
-        "postings": "count", "slope": "slope", "intercept": "intercept", "mean_x": "avgx",
-        "sxx": "sxx", "sxy": "sxy", "syy": "syy",
-    }
+def _fitted_levels(points: DataFrame) -> DataFrame:
+    """Each value ``x`` of a predictor with its ``postings`` and the predictor's regression statistics.
 
-    def fit(predictor: str) -> str:
-        fields = (f"regr_{kind}(salary_avg, {predictor}) AS {name}" for name, kind in statistics.items())
-        return f"struct('{predictor}' AS predictor, {', '.join(fields)})"
+    Predictors are small whole numbers, so the windows see only a few rows.
+    """
+    levels = points.groupBy("predictor", "x").agg(
+        F.sum("weight").alias("postings"),
+        F.expr("sum(weight * y) / sum(weight) AS y"),
+        F.expr("if(min(y) < max(y), sum(weight * y * y) - pow(sum(weight * y), 2) / sum(weight), 0) AS scatter"),
+    )
 
-    return cleaned.selectExpr(f"array({', '.join(map(fit, PREDICTORS))}) AS fits").select(F.inline("fits"))
+    def total(term: str) -> str:
+        return f"sum({term}) OVER (PARTITION BY predictor)"
+
+    means = (f"{total(f'postings * double({v})')} / {total('postings')} AS mean_{v}" for v in "xy")
+    return (
+        levels.selectExpr("*", f"{total('postings')} AS n", f"{total('1')} AS levels", *means)
+        .selectExpr(
+            "*",
+            f"{total('postings * pow(x - mean_x, 2)')} AS sxx",
+            f"{total('postings * (x - mean_x) * (y - mean_y)')} AS sxy",
+            f"{total('scatter + postings * pow(y - mean_y, 2)')} AS syy",
+        )
+        .selectExpr("*", "if(levels > 1, sxy / sxx, NULL) AS slope", "mean_y - slope * mean_x AS intercept")
+    )
 
 
 def _resample(key: tuple[str, int], block: pd.DataFrame, resamples: int, seed: int) -> pd.DataFrame:

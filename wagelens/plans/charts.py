@@ -70,10 +70,11 @@ def _box_tables(cleaned: DataFrame) -> Builders:
 
 
 def _trend_tables(cleaned: DataFrame) -> Builders:
+    points = materialize(trends.scatter_points(cleaned))
     return {
-        "trend_points": lambda: trends.scatter_points(cleaned),
-        "trend_lines": lambda: trends.trend_lines(cleaned),
-        "trend_bands": lambda: trends.trend_bands(cleaned),
+        "trend_points": lambda: points,
+        "trend_lines": lambda: trends.trend_lines(points),
+        "trend_bands": lambda: trends.trend_bands(points),
     }
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.models.effects import title_location_effects
 from wagelens.models.robust import huber_lines
-from wagelens.operators import pay, trends
+from wagelens.operators import comparables, pay, trends
 from wagelens.operators.summaries import DIMENSIONS, GROUP_KEY, by_dimension
 from wagelens.queries.inputs import cleaned
 
@@ -46,6 +46,16 @@ def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.skill_premiums(cleaned(spark, data_dir, "standardized_title", "salary_avg", "skills"))
 
 
+def salary_wording_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay texts grouped by their wording, to show which forms the parser loses or misreads."""
+    return pay.wording_audit(cleaned(spark, data_dir, *pay.AUDIT_COLUMNS))
+
+
+def comparable_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each posting without pay, the five salaried ones of its role and place with the closest skills."""
+    return comparables.find_comparables(cleaned(spark, data_dir, *comparables.COMPARED_COLUMNS))
+
+
 def title_location_pay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay per title and location, fitted as what the role pays plus what the place pays."""
     return title_location_effects(cleaned(spark, data_dir, *DIMENSIONS.values(), "salary_avg"))
@@ -53,17 +63,17 @@ def title_location_pay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares lines of pay on experience and on the number of skills."""
-    return trends.trend_lines(cleaned(spark, data_dir, *trends.TREND_COLUMNS))
+    return trends.trend_lines(_points(spark, data_dir))
 
 
 def salary_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those lines' fitted pay and 95% confidence band at every value of their predictor."""
-    return trends.trend_bands(cleaned(spark, data_dir, *trends.TREND_COLUMNS))
+    return trends.trend_bands(_points(spark, data_dir))
 
 
 def salary_trend_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those lines' 95% band from 1,000 resamples of the postings."""
-    return trends.bootstrap_bands(cleaned(spark, data_dir, *trends.TREND_COLUMNS))
+    return trends.bootstrap_bands(_points(spark, data_dir))
 
 
 def robust_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +81,9 @@ def robust_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return huber_lines(cleaned(spark, data_dir, *trends.TREND_COLUMNS))
 
 
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.scatter_points(cleaned(spark, data_dir, *trends.TREND_COLUMNS))
+
+
 def _grouped(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return by_dimension(cleaned(spark, data_dir, *DIMENSIONS.values(), *columns), *columns)

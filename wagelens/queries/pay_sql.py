@@ -1,6 +1,6 @@
 """DuckDB SQL for the pay queries."""
 
-from wagelens.queries.rules_sql import CLEANING, box_steps
+from wagelens.queries.rules_sql import CLEANING, box_steps, collapsed
 
 BOX_STEPS = f"""
     grouped AS (
@@ -51,6 +51,23 @@ SELECT skill, count(*) AS postings, avg(salary_avg) AS mean_with,
     avg(usual) AS mean_usual, mean_with / nullif(mean_usual, 0) AS premium_ratio
 FROM (SELECT *, unnest(skills) AS skill FROM compared) GROUP BY 1"""
 
+SALARY_WORDING_AUDIT = f"""{CLEANING}, {box_steps("salaried", "standardized_title")}
+SELECT c.source, regexp_replace({collapsed("lower(c.salary)")}, '[0-9]+([.,][0-9]+)*', '#', 'g') AS wording,
+    count(*) AS postings, count(*) - count(c.salary_avg) AS unparsed,
+    count(*) FILTER (c.salary_avg < low) AS low_outliers, count(*) FILTER (c.salary_avg > high) AS high_outliers,
+    median(c.salary_avg) AS median_salary, min_by(c.salary, posting_id) AS example
+FROM cleaned c LEFT JOIN fenced USING (posting_id) WHERE c.salary IS NOT NULL GROUP BY 1, 2"""
+
+COMPARABLE_POSTINGS = f"""{CLEANING},
+    compared AS (
+        SELECT c.posting_id, s.posting_id AS comparable_id, s.salary_avg AS comparable_salary,
+            len(list_intersect(c.skills, s.skills)) / len(list_distinct(c.skills || s.skills)) AS similarity
+        FROM cleaned c JOIN salaried s USING (standardized_title, standardized_location)
+        WHERE c.salary_avg IS NULL AND len(c.skills) > 0)
+SELECT posting_id, row_number() OVER (PARTITION BY posting_id ORDER BY similarity DESC, comparable_id)::INT AS match_rank,
+    comparable_id, similarity, comparable_salary
+FROM compared WHERE similarity >= 0.5 QUALIFY match_rank <= 5"""
+
 SALARY_TREND = f"{CLEANING}, {TREND_STEPS} SELECT * FROM lines"
 
 SALARY_TREND_BAND = f"""{CLEANING}, {TREND_STEPS},

@@ -5,12 +5,14 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from wagelens.plans import charts, collect, end_to_end, incremental, modelling, preprocess
+from wagelens.plans import charts, collect, end_to_end, incremental, modelling, preprocess, refresh
 from wagelens.session import build_session
 from wagelens.streaming import commands
 
 JOBS: dict[str, Callable] = {
     "validate": collect.validate,
+    "validate-items": collect.validate_items,
+    "import-dictionary": collect.import_dictionary,
     "resume": collect.resume,
     "ingest": collect.ingest,
     "retag": collect.retag,
@@ -18,10 +20,13 @@ JOBS: dict[str, Callable] = {
     "preprocess-files": preprocess.preprocess_files,
     "export-wide": preprocess.export_wide,
     "merge-postings": incremental.merge_postings,
+    "compact-postings": incremental.compact_postings,
     "snapshot-postings": incremental.snapshot_postings,
     "upsert-listings": incremental.upsert_listings,
+    "compact-listings": incremental.compact_listings,
     "train": modelling.train,
     "train-per-field": modelling.train_per_field,
+    "refresh": refresh.refresh,
     "compare": modelling.compare,
     "score": modelling.score,
     "explain": modelling.explain,

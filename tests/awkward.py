@@ -122,5 +122,5 @@ def write_awkward_tables(source: Path, target: Path) -> None:
     }
     for name in INPUT_TABLES:
         stored = pq.read_table(source / f"{name}.parquet")
-        extra = pa.Table.from_pylist(added[name], stored.schema)
+        extra = pa.Table.from_pylist(added.get(name, []), stored.schema)
         pq.write_table(pa.concat_tables([stored, extra]), target / f"{name}.parquet")

@@ -33,6 +33,10 @@ COMPANY_PROFILES = """
     profile_id bigint, company string, reported_at timestamp, headcount int, industry string
 """
 
+COMPANY_MENTIONS = "mention_id bigint, company string"
+
+NAME_ABBREVIATIONS = "short_form string, long_form string"
+
 SKILL_TERMS = "term string, term_group string"
 
 INGESTED_POSTINGS = """
@@ -58,5 +62,7 @@ INPUT_TABLES = {
     "api_responses": API_RESPONSES,
     "export_files": EXPORT_FILES,
     "company_profiles": COMPANY_PROFILES,
+    "company_mentions": COMPANY_MENTIONS,
+    "name_abbreviations": NAME_ABBREVIATIONS,
     "skill_terms": SKILL_TERMS,
 }

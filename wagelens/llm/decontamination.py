@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wagelens.distributed.joins import join_by_id
 from wagelens.distributed.lineage import materialize_as_table
 from wagelens.distributed.ordered import Running, with_running
+from wagelens.distributed.workers import broadcast_with_code
 from wagelens.llm import arrays
 from wagelens.llm.edit_distance import Match, find_matches
 from wagelens.llm.frames import document_ids, document_texts
@@ -59,7 +60,7 @@ def find_benchmark_items(
     schema = ", ".join(f"{name} bigint" for name in _MATCH_COLUMNS)
     found = []
     for items in _item_blocks(benchmark, settings.block_bytes):
-        index = texts.sparkSession.sparkContext.broadcast(_PieceIndex(items, settings.max_edit_percent))
+        index = broadcast_with_code(texts.sparkSession, _PieceIndex(items, settings.max_edit_percent))
         found.append(materialize_as_table(texts.mapInArrow(partial(_search, index), schema)))
         index.destroy()
     matches = reduce(DataFrame.union, found).groupBy("doc_id", "item_id")

@@ -51,12 +51,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean, item = [prose(rng, 150) for _ in range(20)], prose(rng, 25)
     # The password is made up for the test.
     leaky = f"{prose(rng, 80)} password=made-up-secret {prose(rng, 80)}"
-    dirty = [clean[0], edited(rng, clean[1], 2), f"{prose(rng, 99)} {edited(rng, item, 3)}", clean[2].replace(" ", "## ")]
+    quoting, junk = f"{prose(rng, 99)} {edited(rng, item, 3)}", clean[2].replace(" ", "## ")
+    dirty = [clean[0], edited(rng, clean[1], 2), quoting, junk]
     untidy(documents(spark, [*clean, leaky, *dirty, *ODD_TEXTS])).write.parquet(str(tmp_path / "documents.parquet"))
     small_table(spark, [(1, item)], BENCHMARK).write.parquet(str(tmp_path / "benchmark.parquet"))
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     rows = by_id(tokens.select("doc_id", tokenizer.decode("token_ids", PieceModel.load()).alias("text")))
-    expected = [*clean, leaky.replace("password=made-up-secret", "[REDACTED]")]
+    expected = [*clean, leaky.replace("made-up-secret", "[REDACTED]")]
     assert {number: row["text"] for number, row in rows.items()} == dict(enumerate(expected))
 
 

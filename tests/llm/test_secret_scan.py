@@ -64,6 +64,7 @@ def test_redaction_replaces_findings_and_nothing_else(spark):
     redacted = redact_secrets(given)
     assert redacted.columns == given.columns
     rows = by_id(redacted)
-    expected = ['😀 [REDACTED]" and [REDACTED].', "[REDACTED]-----END PRIVATE KEY-----", RANDOM_KEY, "", None]
+    hidden_key = "-----BEGIN PRIVATE KEY-----[REDACTED]-----END PRIVATE KEY-----"
+    expected = ['😀 token = "[REDACTED]" and [REDACTED].', hidden_key, RANDOM_KEY, "", None]
     assert [rows[number]["text"] for number in range(len(rows))] == expected
     assert rows[0]["findings"] == "findings"

@@ -29,11 +29,13 @@ REACH = 300
 PLACEHOLDER = "[REDACTED]"
 
 _PARAGRAPH_BREAK = re.compile(r"\n[ \t\r]*\n")
+_FINDING = ("start", "detector", "value_start", "end", "kind", "role", "linked")
 _PARTS = pa.schema(
     {
         "doc_id": pa.int64(),
         "scope": pa.int32(),
         "start": pa.int32(),
+        "value_start": pa.int32(),
         "end": pa.int32(),
         "detector": pa.int32(),
         "kind": pa.string(),
@@ -47,7 +49,7 @@ _PARTS = pa.schema(
 class Detector:
     """One kind of part. The pattern must be valid in both Python and RE2, and is read as ASCII.
 
-    If it has a group, a match whose last group is shorter than ``min_value`` is dropped.
+    Its last group, or else the whole match, is the value; one shorter than ``min_value`` is dropped.
     """
 
     kind: str
@@ -56,11 +58,12 @@ class Detector:
     min_value: int = 0
     weak: bool = False
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """The leftmost matches that do not overlap, in code points."""
+    def spans(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """The start, the value's start and the end of the leftmost matches that do not overlap."""
         for match in re.finditer(self.pattern, text, re.ASCII):
-            if len(match[match.lastindex or 0]) >= self.min_value:
-                yield match.span()
+            value = match.lastindex or 0
+            if len(match[value]) >= self.min_value:
+                yield match.start(), match.start(value), match.end()
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -72,8 +75,8 @@ CORE_DETECTORS = (
 )
 DETECTORS = (
     *CORE_DETECTORS,
-    Detector("private_key", "secret", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*"),
-    Detector("url_password", "secret", r"://[^\s:/@]{1,64}:[^\s/@]{1,128}@"),
+    Detector("private_key", "secret", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\r\n]+)"),
+    Detector("url_password", "secret", r"://[^\s:/@]{1,64}:([^\s/@]{1,128}@)"),
     Detector(
         "account",
         "identifier",
@@ -94,9 +97,9 @@ DETECTORS = (
 
 
 def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH) -> DataFrame:
-    """One row per finding: ``doc_id``, ``start``, ``end``, ``detector``, ``kind``, ``role``, ``linked``.
+    """One row per finding: ``doc_id``, its place, ``detector`` number, ``kind``, ``role`` and ``linked``.
 
-    Places are code points from 0 with the end exclusive, and ``detector`` numbers the detectors.
+    The place is ``start``, ``value_start`` and the exclusive ``end``, in code points from 0.
     ``linked`` says that a complementary part, which does not overlap this one, lies in the same
     paragraph with at most ``reach`` characters between them. Findings of different kinds may
     overlap. A null text has none. Rows without an id are left out, rows that share one count once,
@@ -106,7 +109,7 @@ def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS
     parts = materialize_as_table(detected)
     links = _link(parts, reach).withColumn("linked", F.lit(True))
     marked = parts.join(links, ["doc_id", "detector", "start"], "left").fillna({"linked": False})
-    return marked.where("linked OR NOT weak").select("doc_id", "start", "end", "detector", "kind", "role", "linked")
+    return marked.where("linked OR NOT weak").select("doc_id", *_FINDING)
 
 
 def scan_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH) -> DataFrame:
@@ -117,9 +120,9 @@ def scan_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS
 
 
 def redact_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH) -> DataFrame:
-    """One row per ``doc_id`` with all its columns, and ``PLACEHOLDER`` in ``text`` for each finding.
+    """One row per ``doc_id`` with all its columns, and ``PLACEHOLDER`` in ``text`` for each value found.
 
-    Findings that overlap get one placeholder. Other texts, null ones too, are unchanged.
+    Values that overlap get one placeholder. Other texts, null ones too, are unchanged.
     """
     column = unused_name(documents, "findings")
     found = _by_document(find_secrets(documents, detectors, reach), column)
@@ -151,8 +154,7 @@ def _link(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def _by_document(findings: DataFrame, name: str) -> DataFrame:
-    finding = F.struct("start", "detector", "end", "kind", "role", "linked")
-    return findings.groupBy("doc_id").agg(F.sort_array(F.collect_list(finding)).alias(name))
+    return findings.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(*_FINDING))).alias(name))
 
 
 def _detect(detectors: Sequence[Detector], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,10 +165,10 @@ def _detect(detectors: Sequence[Detector], batches: Iterator[pa.RecordBatch]) ->
         ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
         breaks = [[match.start() for match in _PARAGRAPH_BREAK.finditer(text)] for text in texts]
         parts = [
-            (ids[row], bisect(breaks[row], start), start, end, number, detector.kind, detector.role, detector.weak)
+            (ids[row], bisect(breaks[row], span[0]), *span, number, detector.kind, detector.role, detector.weak)
             for number, detector in enumerate(detectors)
             for row in np.flatnonzero(pc.match_substring_regex(batch["text"], detector.pattern))
-            for start, end in detector.spans(texts[row])
+            for span in detector.spans(texts[row])
         ]
         if parts:
             yield pa.record_batch([list(column) for column in zip(*parts)], schema=_PARTS)
@@ -175,10 +177,10 @@ def _detect(detectors: Sequence[Detector], batches: Iterator[pa.RecordBatch]) ->
 def _redact(texts: pa.Array, findings: pa.Array) -> pa.Array:
     def replace(text: str, spans: list[dict]) -> str:
         pieces, done = [], 0
-        for span in spans:
-            if span["start"] >= done:
-                pieces += [text[done : span["start"]], PLACEHOLDER]
-            done = max(done, span["end"])
+        for start, end in sorted((span["value_start"], span["end"]) for span in spans):
+            if start >= done:
+                pieces += [text[done:start], PLACEHOLDER]
+            done = max(done, end)
         return "".join([*pieces, text[done:]])
 
     rows = zip(texts.to_pylist(), findings.to_pylist())

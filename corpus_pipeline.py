@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wagelens.distributed.lineage import finish_phase
 from wagelens.llm import tokenizer
 from wagelens.llm.decontamination import drop_contaminated
+from wagelens.llm.frames import unused_name
 from wagelens.llm.jaccard_join import drop_near_duplicates
 from wagelens.llm.piece_model import PieceModel
 from wagelens.llm.quality import drop_low_quality
@@ -34,8 +35,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document once, with placeholders for its secrets and ``n_chars`` counted anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Keep every document once, with placeholders for its secrets and ``n_chars`` changed to match."""
+    before = unused_name(docs, "length_before")
+    redacted = redact_secrets(docs.withColumn(before, F.length("text")))
+    growth = F.coalesce(F.length("text") - F.col(before), F.lit(0))
+    return redacted.withColumn("n_chars", F.col("n_chars") + growth).drop(before)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

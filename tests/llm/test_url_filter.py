@@ -13,6 +13,7 @@ def pages(spark, urls):
 
 
 def test_worked_cases(spark):
+    long_host, long_path = "a." * 9_000 + "com", "/de/" + "b" * 50_000
     cases = {
         "https://WWW.Example.ORG/es/x?q=/en/": ("www.example.org", "/es/x", "example.org/es/", "block"),
         "http://example.org/en/123#top": ("example.org", "/en/123", "example.org/en/1", "block"),
@@ -23,7 +24,7 @@ def test_worked_cases(spark):
         "http://me@example.org.:80/es/": ("me@example.org.:80", "/es/", None, "block"),
         "example.org/es/": ("", "", None, "block"),
         None: ("", "", None, "block"),
-        f"http://{'a.' * 9_000}com/de/{'b' * 50_000}": (f"{'a.' * 9_000}com", f"/de/{'b' * 50_000}", "com/de/", "block"),
+        f"http://{long_host}{long_path}": (long_host, long_path, "com/de/", "block"),
     }
     given, rules = untidy(pages(spark, cases)), with_clashing_columns(small_table(spark, CRAWL_RULES, RULES))
     judged = by_id(judge_urls(given, rules))
@@ -39,7 +40,8 @@ def test_precedence_with_many_overlapping_and_odd_rules(any_spark):
         return ".".join(rng.choices("ab", k=rng.randint(1, 4))), "/" + "".join(rng.choices("xy/", k=rng.randint(0, 4)))
 
     rules = [(*place(), rng.choice(["allow", "block"])) for _ in range(60)] + [("a.b", "", "allow")]
-    odd_rules = [(None, "/", "block"), ("", "/", "block"), ("a", "/", None), ("b", "/", "maybe"), ("a.b", None, "allow")]
+    odd_rules = [(None, "/", "block"), ("", "/", "block"), ("a", "/", None), ("b", "/", "maybe")]
+    odd_rules += [("a.b", None, "allow")]
     places = [place() for _ in range(300)]
     given = pages(any_spark, (f"http://{host}{path}" for host, path in places))
     judged = by_id(judge_urls(given, small_table(any_spark, rules[:-1] * 2 + odd_rules, RULES), default="block"))

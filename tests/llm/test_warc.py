@@ -46,7 +46,8 @@ def test_round_trip_with_revisits(spark, tmp_path):
     assert len(records) == len(pages)
     for page_id, _, html in pages:
         record, payload = records[page_id], (html or "").encode()
-        assert (record["payload_bytes"], record["payload_digest"]) == (len(payload), hashlib.sha256(payload).hexdigest())
+        assert record["payload_bytes"] == len(payload)
+        assert record["payload_digest"] == hashlib.sha256(payload).hexdigest()
         expected = ("revisit", revisits[page_id], None) if page_id in revisits else ("response", None, payload)
         assert (record["record_type"], record["refers_to"], record["payload"]) == expected
     urls = ["about:blank", "http://a.example/%C3%A9%20b%0D%0AWARC-Type:%20forged", "http://a.example/0?q=%20"]

@@ -101,13 +101,14 @@ def format_conversations(
     header = F.concat(F.lit(TURN_START), _escape_role(F.col("role")), F.lit("\n"))
     written = F.concat(header, F.array_join("pieces.written", "\n"), F.lit(TURN_END))
     in_order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "pieces")
-    end = F.sum(F.length(written)).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = visited.withColumn("offset", end - F.length(written))
+    reached = F.sum(F.length(written)).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = visited.withColumn("offset", reached - F.length(written))
 
     def locate(piece: Column, number: Column) -> Column:
         first = F.col("offset") + F.length(header)
         start = F.aggregate(F.slice("pieces", 1, number), first, lambda at, other: at + F.length(other["written"]) + 1)
-        return piece.withField("start", start).withField("end", start + F.length(piece["written"])).dropFields("written")
+        end = start + F.length(piece["written"])
+        return piece.withField("start", start).withField("end", end).dropFields("written")
 
     turn = F.struct("offset", written.alias("text"), "role", F.transform("pieces", locate).alias("pieces"))
     segments = placed.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list(turn)).alias("turns"))

@@ -147,7 +147,7 @@ def _tiles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     visits = lookup(tokens, finish_phase(homes), ["shingle"], "inner").withColumn("other", F.explode("blocks"))
     routes = visits.groupBy("block", "group").agg(F.collect_set("other").alias("others"))
     sent = lookup(sets, routes, ["block", "group"]).selectExpr("*", "explode(coalesce(others, array(block))) AS other")
-    return sent.select(*sets.columns, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return sent.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high").drop("others", "other")
 
 
 def _linked_sets(links: DataFrame) -> DataFrame:

@@ -95,9 +95,10 @@ def test_ingest_saves_postings_and_reports(spark, awkward_data, payloads, postin
 
 def test_ingest_numbers_each_posting_once(spark_at_scale, small_data, tmp_path, monkeypatch):
     numbered = spark_at_scale.sparkContext.accumulator(0)
-    counted = F.udf(lambda posting_id: numbered.add(1) or posting_id, "bigint")("posting_id")
-    monkeypatch.setattr(collect, "number_postings", lambda rows: number_postings(rows).withColumn("posting_id", counted))
-    saved = collect.ingest(spark_at_scale, *payload_paths(small_data), input_path(small_data, "skill_terms"), str(tmp_path))
+    counted = {"posting_id": F.udf(lambda posting_id: numbered.add(1) or posting_id, "bigint")("posting_id")}
+    monkeypatch.setattr(collect, "number_postings", lambda rows: number_postings(rows).withColumns(counted))
+    terms = input_path(small_data, "skill_terms")
+    saved = collect.ingest(spark_at_scale, *payload_paths(small_data), terms, str(tmp_path))
     assert numbered.value == saved.count() > 0
 
 
@@ -140,7 +141,8 @@ def test_a_dictionary_is_imported_from_either_form(spark, tmp_path):
     raw = str(tmp_path / "raw")
     adverts = [{"posting_id": n, "summary": text} for n, text in enumerate(["Q++ wanted", "q++17, q++", "a, b null"])]
     table(spark, schemas.RAW_POSTINGS, adverts).write.parquet(raw)
-    (tmp_path / "terms.csv").write_bytes('\ufeff"term",note\r\nQ++,x\r\n\r\nnull,\r\n"a, b",y\r\n,z\r\n idle,\r\nq++,'.encode())
+    headed = '\ufeff"term",note\r\nQ++,x\r\n\r\nnull,\r\n"a, b",y\r\n,z\r\n idle,\r\nq++,'
+    (tmp_path / "terms.csv").write_bytes(headed.encode())
     (tmp_path / "terms.txt").write_bytes("\ufeffQ++\r\n\r\nnull\na, b\n idle\nq++".encode())
     for name in ("terms.csv", "terms.txt"):
         output = str(tmp_path / f"{name}-imported")

@@ -136,4 +136,5 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_tiled_join_gives_every_pair_once(any_spark):
     left = any_spark.range(60).selectExpr("if(id < 40, 0, id % 9) AS key", "id AS a")
     right = any_spark.range(50).selectExpr("if(id < 25, 0, id % 7) AS key", "id AS b")
-    assert as_tuples(joins.tiled_join(left, right, ["key"], "a", "b", tile_rows=4)) == as_tuples(left.join(right, "key"))
+    tiled = joins.tiled_join(left, right, ["key"], "a", "b", tile_rows=4)
+    assert as_tuples(tiled) == as_tuples(left.join(right, "key"))

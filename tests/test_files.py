@@ -75,9 +75,11 @@ def test_csv_records_are_those_of_the_standard_librarys_reader(spark, tmp_path):
         header = ["title", *(f"unknown{n}" for n in range(chance.choice([0, 1, 40]))), "company"]
         sizes = [chance.choice([0, 1, len(header) - 1, len(header), len(header), len(header) + 2]) for _ in range(200)]
         records = [chance.choices([*TEXTS, "", "", "x\r", "a,"], k=size) for size in sizes]
-        style = {"lineterminator": ["\n", "\r\n"][file_id % 2], "quoting": [csv.QUOTE_ALL, csv.QUOTE_MINIMAL][file_id % 4 > 1]}
-        with open(tmp_path / f"export-{file_id}.csv", "w", newline="", encoding=["utf-8", "utf-8-sig"][file_id > 7]) as file:
-            csv.writer(file, **style).writerows([header, *records])
+        line_end = "\r\n" if file_id & 1 else "\n"
+        quoting = csv.QUOTE_MINIMAL if file_id & 2 else csv.QUOTE_ALL
+        encoding = "utf-8-sig" if file_id & 8 else "utf-8"
+        with open(tmp_path / f"export-{file_id}.csv", "w", newline="", encoding=encoding) as file:
+            csv.writer(file, lineterminator=line_end, quoting=quoting).writerows([header, *records])
         for number, cells in enumerate(filter(None, records), 1):
             values = {name: None if cell in MISSING_TOKENS else cell for name, cell in zip(header, cells)}
             if len(cells) > len(header):

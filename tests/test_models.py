@@ -90,7 +90,8 @@ def test_every_salaried_posting_is_predicted_from_the_training_rows(spark, mediu
     train, test = (rows[rows["subset"] == subset] for subset in ("train", "test"))
     assert len(rows) == len(predicted) and np.isfinite(rows["prediction"]).all()
     assert name == BOOSTING or rows["prediction"].between(train["salary_avg"].min(), train["salary_avg"].max()).all()
-    assert rows.assign(skills=rows["skills"].map(tuple)).groupby(list(features.INPUTS))["prediction"].nunique().max() == 1
+    alike = rows.assign(skills=rows["skills"].map(tuple)).groupby(list(features.INPUTS))
+    assert alike["prediction"].nunique().max() == 1
     assert 1 - ((test["prediction"] - test["salary_avg"]) ** 2).mean() / test["salary_avg"].var(ddof=0) >= 0.25
 
 
@@ -102,7 +103,8 @@ def test_the_comparison_agrees_with_the_pairs_that_it_writes(spark, medium_locat
         actual, predicted = (pairs.get_group(row["model"])[name] for name in ("salary_avg", "prediction"))
         squared = ((predicted - actual) ** 2).mean()
         errors = ((predicted - actual).abs().mean(), squared**0.5, 1 - squared / actual.var(ddof=0))
-        assert tuple(row.values())[1:] == pytest.approx(("all", fully_trained[0].count(), actual.min(), actual.max(), *errors))
+        expected = ("all", fully_trained[0].count(), actual.min(), actual.max(), *errors)
+        assert tuple(row.values())[1:] == pytest.approx(expected)
         assert row["r2"] >= 0.25
 
 

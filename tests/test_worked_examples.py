@@ -28,11 +28,12 @@ REPORTS = [
     (4, "Acme", utc("2024-02-05"), 0, "Retail"),
 ]
 SEARCHES = [(1, utc("2024-01-01"), " C++ & é", None, 1, None), (2, utc("2024-01-01"), "x", "y", 0, 5)]
+KEYWORD = "C%2B%2B+%26+%C3%A9"
 
 EXPECTED = {
     collection.search_requests: [
-        (1, "api", 1, "https://api.example/api/search?Keyword=C%2B%2B+%26+%C3%A9&LocationName=&ResultsPerPage=25&Page=1"),
-        (1, "board", 1, "https://board.example/search?q=C%2B%2B+%26+%C3%A9&l=&pn=1"),
+        (1, "api", 1, f"https://api.example/api/search?Keyword={KEYWORD}&LocationName=&ResultsPerPage=25&Page=1"),
+        (1, "board", 1, f"https://board.example/search?q={KEYWORD}&l=&pn=1"),
     ],
     companies.company_size_lookup: [
         (1, None, None, None, "Unknown"),
@@ -74,7 +75,10 @@ EXPECTED = {
         (4, ANALYST, 100.0, 1, 0, 0.0),
     ],
     pay.skill_salary_premium: [("a", 3, 300.0, 100.0, 300.0, 1.0), ("b", 3, 800 / 3, 200.0, 700 / 3, 8 / 7)],
-    pay.salary_wording_audit: [("board", "$#", 4, 0, 0, 0, 150.0, "$100"), ("board", "ask us", 1, 1, 0, 0, None, "Ask  us")],
+    pay.salary_wording_audit: [
+        ("board", "$#", 4, 0, 0, 0, 150.0, "$100"),
+        ("board", "ask us", 1, 1, 0, 0, None, "Ask  us"),
+    ],
     pay.comparable_postings: [(5, 1, 1, 2 / 3, 100.0)],
     skills.monthly_skill_demand: [
         (JANUARY, "a", 2, 1.0, None, 1),
@@ -119,8 +123,12 @@ def results(spark, tmp_path_factory):
     }
     for name, rows in tables.items():
         rows.write.parquet(input_path(folder, name))
+
+    def run(query):
+        return query(spark, folder).drop("size_slot").toArrow()
+
     with ThreadPoolExecutor(4) as pool:
-        yield {query: pool.submit(lambda run: run(spark, folder).drop("size_slot").toArrow(), query) for query in EXPECTED}
+        yield {query: pool.submit(run, query) for query in EXPECTED}
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)

@@ -161,7 +161,7 @@ class Encoder:
 
     def encode(self, postings: DataFrame, key: Sequence[str] = POSTING_KEY) -> DataFrame:
         """Add the sparse vector ``features`` to rows with a unique ``key``; unknown names set nothing."""
-        cells = postings.select(*key, F.struct("*").alias("row"), F.expr(f"posexplode({SET_SLOTS}) AS (index, feature)"))
+        cells = postings.selectExpr(*key, "struct(*) AS row", f"posexplode({SET_SLOTS}) AS (index, feature)")
         placed = lookup(cells.selectExpr(*key, "if(index = 0, row, NULL) AS row", "feature"), self.slots, ["feature"])
         rows = placed.groupBy(*key).agg(
             F.any_value("row", True).alias("row"), F.sort_array(F.collect_list("slot")).alias("_set")

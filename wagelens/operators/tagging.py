@@ -129,7 +129,9 @@ def _with_inline_terms(
 ) -> DataFrame:
     """Look the text's words up in a set, and search for a phrase only if its first word is there."""
     phrases = [
-        {"term": term, "first_word": word, "pattern": pattern(term)} for term, word in first_words.items() if term != word
+        {"term": term, "first_word": word, "pattern": pattern(term)}
+        for term, word in first_words.items()
+        if term != word
     ]
     words = set(first_words.values()) - {None}
     listed = ", ".join(f"'{word}'" for word in sorted(words)) or "NULL"

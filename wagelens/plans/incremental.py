@@ -56,7 +56,8 @@ def compact_postings(spark: SparkSession, table: str) -> DataFrame:
     """
     stored = _postings_table(spark, table)
     before = stored.read_uncombined()
-    after = spark.read.parquet(stored.compact(lambda rows: cleaning.select_with_locations(rows, column_names(_POSTINGS))))
+    folder = stored.compact(lambda rows: cleaning.select_with_locations(rows, column_names(_POSTINGS)))
+    after = spark.read.parquet(folder)
     sizes = [(moment, rows.count(), len(rows.inputFiles())) for moment, rows in (("before", before), ("after", after))]
     with Output(spark, posixpath.join(table, "_compactions")).publish() as run:
         report(

@@ -37,7 +37,7 @@ def api_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_item_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each item of the usable API responses; malformed ones are quarantined."""
     checked = collect.validate_items(spark, input_path(data_dir, "api_responses"), scratch_folder(spark, "items"))
-    return checked.select("response_id", "item_no", "outcome", "kept", "title", "company", "location", "salary", "job_id")
+    return checked.drop("url", "posted_date", "summary", "rejected_content")
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:

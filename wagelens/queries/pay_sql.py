@@ -64,7 +64,8 @@ COMPARABLE_POSTINGS = f"""{CLEANING},
             len(list_intersect(c.skills, s.skills)) / len(list_distinct(c.skills || s.skills)) AS similarity
         FROM cleaned c JOIN salaried s USING (standardized_title, standardized_location)
         WHERE c.salary_avg IS NULL AND len(c.skills) > 0)
-SELECT posting_id, row_number() OVER (PARTITION BY posting_id ORDER BY similarity DESC, comparable_id)::INT AS match_rank,
+SELECT posting_id,
+    row_number() OVER (PARTITION BY posting_id ORDER BY similarity DESC, comparable_id)::INT AS match_rank,
     comparable_id, similarity, comparable_salary
 FROM compared WHERE similarity >= 0.5 QUALIFY match_rank <= 5"""
 

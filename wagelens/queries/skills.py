@@ -35,7 +35,7 @@ def retag_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_skill_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary, loaded from its CSV and list forms, with the postings that each term tags and misses."""
     table, listing = write_dictionary_files(read_input(spark, data_dir, "skill_terms"), scratch_folder(spark, "terms"))
-    counts = import_dictionary(spark, listing, input_path(data_dir, "raw_postings"), scratch_folder(spark, "dictionary"))
+    counts = import_dictionary(spark, listing, input_path(data_dir, "raw_postings"), scratch_folder(spark, "imported"))
     named = F.sort_array(F.collect_set(F.nullif("term_group", F.lit(""))))
     return read_dictionary_file(spark, table).groupBy("term").agg(named.alias("term_groups")).join(counts, "term")
 

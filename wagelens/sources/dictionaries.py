@@ -26,7 +26,7 @@ def read_dictionary_file(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.lower().endswith(".csv"):
         cells = spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue="\0\0")
-        cells = cells.toDF(*(name.removeprefix("﻿").strip('"') for name in cells.columns))
+        cells = cells.toDF(*(name.removeprefix("\ufeff").strip('"') for name in cells.columns))
         if "term" not in cells.columns:
             raise ValueError(f"{path} has no column 'term'; its header is {cells.columns}")
     else:

@@ -30,6 +30,14 @@ RECORD_ORDER = ("file_id", "record_no")
 
 _NAMED_ID = r"try_cast(regexp_extract(path, r'/export-(-?\d+)\.\w+\z') AS bigint)"
 _FIRST_CSV_WIDTH = 32
+_CSV_OPTIONS = {
+    "pathGlobFilter": "*.csv",
+    "multiLine": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "nullValue": "\0\0",
+    "columnNameOfCorruptRecord": "raw",
+}
 _JSON_FIELDS = ", ".join(f"{n}: {'array<string>' if n == 'skills' else 'string'}" for n in POSTING_TEXT_COLUMNS)
 
 
@@ -106,12 +114,11 @@ def _read_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
     breaks inside cells; the CR of a CRLF is then left on an unquoted last cell.
     """
     columns = [f"cell{number}" for number in range(width)]
-    reader = spark.read.schema(", ".join(f"{name} string" for name in (*columns, "raw"))).options(
-        pathGlobFilter="*.csv", multiLine=True, escape='"', lineSep="\n", nullValue="\0\0", columnNameOfCorruptRecord="raw"
-    )
+    reader = spark.read.schema(", ".join(f"{name} string" for name in (*columns, "raw"))).options(**_CSV_OPTIONS)
     last_filled = f"greatest(1, {', '.join(f'nvl2({name}, {n}, 0)' for n, name in enumerate(columns, 1))})"
-    trailing_commas = "length(raw) - length(trim(TRAILING ',' FROM raw))"
-    count = rf"nvl2(raw, {last_filled} + if(coalesce({', '.join(columns[::-1])}) = '\r', 0, {trailing_commas}), {width})"
+    last_cell = f"coalesce({', '.join(reversed(columns))})"
+    empty_at_end = rf"if({last_cell} = '\r', 0, length(raw) - length(trim(TRAILING ',' FROM raw)))"
+    count = f"nvl2(raw, {last_filled} + {empty_at_end}, {width})"
     unquoted_end = """i = size(cells) - 1 AND NOT endswith(coalesce(raw, ''), '\\r"')"""
     return (
         reader.csv(folder)

@@ -87,7 +87,8 @@ class SearchCompletion(StreamingJob):
     def store(self, batch: DataFrame, name: str) -> None:
         on_time = f"page_no > 0 AND exists(fetched, at -> at - requested BETWEEN 0 AND {ANSWER_MICROS})"
         pages = (f"if(source = '{source}' AND {on_time}, array(page_no), array()) AS {source}" for source in SOURCES)
-        self._states.merge(name, materialize(batch).where("planned IS NOT NULL").selectExpr("search_id", "planned", *pages))
+        asked = materialize(batch).where("planned IS NOT NULL")
+        self._states.merge(name, asked.selectExpr("search_id", "planned", *pages))
 
     def read(self) -> DataFrame:
         counts = self._states.read().selectExpr("search_id", "planned", *(f"size({s}) AS {s}_pages" for s in SOURCES))

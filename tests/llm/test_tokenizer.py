@@ -50,14 +50,15 @@ def test_bpe_ids_equal_the_librarys_and_decode_to_the_text(spark, small_data, bp
     texts += ["".join(rng.choices(pieces[: rng.choice([300, 3_000, len(pieces)])], k=40)) for _ in range(300)]
     texts += [f"{unit * size}{tail}" for unit in " -a" for size in range(1, 40) for tail in ("", "the", "\r")]
     texts += [" " * 2_000, "<s><unk><0x41>", "a\u2581b"]
-    rows = assert_same_as_library(untidy(documents(spark, texts)), texts, bpe_file, common_words=500)
-    assert [number for number, row in rows.items() if row["decoded"] != row["text"]] == [len(texts) - 1]
+    rows = assert_same_as_library(untidy(documents(spark, texts)), texts, bpe_file, verify=True, common_words=500)
+    assert [number for number, row in rows.items() if not row["round_trip"]] == [len(texts) - 1]
 
 
 def test_unigram_ids_equal_the_librarys(spark_at_scale):
     rng = random.Random(11)
     stems = ["".join(letters) for size in (1, 2, 3) for letters in product("abcé", repeat=size)]
-    vocabulary = ["\u2581", *stems[:4], *rng.sample(stems[4:], 40), *(f"\u2581{stem}" for stem in rng.sample(stems, 30))]
+    vocabulary = ["\u2581", *stems[:4], *rng.sample(stems[4:], 40)]
+    vocabulary += [f"\u2581{stem}" for stem in rng.sample(stems, 30)]
     # Sums of these scores are exact in the library's 32-bit floats, and often tie.
     serialized = model_file((piece, -rng.randint(4, 40) / 4, 1) for piece in vocabulary)
     texts = ["".join(rng.choices("aabbccé  ?", k=rng.randint(0, 60))) for _ in range(300)] + ["abc" * 400, "??", "?"]

@@ -1,91 +1,104 @@
 """Segments words into pieces with a lattice that is built by a join and searched by a fold.
 
 A word's substrings are joined to the piece table; each match is an edge between two character
-positions. Viterbi's algorithm then keeps the best path to every position, as one ``aggregate``.
+positions. Viterbi's algorithm then runs as one ``aggregate``: it keeps the last edge of the best
+path to every position, and traces the path back from the word's end.
 
-For a unigram model the best path has the highest sum of scores (Kudo, ACL 2018). A BPE model's
-scores are merge ranks, whose sum means nothing. But a segmentation is the one that BPE makes exactly
-if BPE would merge across none of its seams (Berglund and van der Merwe, "Formalizing BPE
-tokenization", 2023). So the fold forbids the step from one piece to the next where a third edge
-merges their touching symbols while both still stand alone, and the one path left is BPE's.
+The two kinds of model differ only in which of two paths is better. For a unigram model it is the one
+with the higher sum of scores (Kudo, ACL 2018). A BPE model's scores are merge ranks, whose sum means
+nothing. There a longer edge is better if BPE would make it: its tail is the best edge so far, and
+its head is still the last symbol of the path before that when its rank comes up.
 """
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.distributed.joins import lookup
+from wagelens.distributed.lineage import materialize_as_table
 from wagelens.llm.frames import shard_count
-from wagelens.llm.piece_model import PIECES, PieceModel
+from wagelens.llm.piece_model import BPE_PIECES, UNIGRAM_PIECES
 from wagelens.sources.tables import small_table
 
 MAX_LATTICE_CHARS = 512
-_TASK_CHARS = 200_000
+_TASK_CHARS = 150_000
 
-# ``paths[n]`` is the best path over the first n characters. Edges come in order of their end.
+# ``best[n - 1]`` is the last edge of the best path over n characters. Edges come in order of their
+# end, the shortest first, and every single character is one.
 _VITERBI = """
 aggregate(
     edges,
-    array(named_struct('score', 0D, 'ids', cast(array() AS array<int>), 'right_until', cast(NULL AS array<int>))),
-    (paths, edge) -> CASE
-        WHEN size(paths) > edge.stop AND paths[edge.stop].score >= paths[edge.start].score + edge.score THEN paths
-        WHEN edge.start > 0 AND exists(edges, across -> across.seam = edge.start
-            AND across.rank < get(paths[edge.start].right_until, across.seam - across.start - 1)
-            AND across.rank <= get(edge.left_until, across.stop - across.seam - 1)) THEN paths
-        ELSE concat(slice(paths, 1, edge.stop), array(named_struct(
-            'score', paths[edge.start].score + edge.score,
-            'ids', concat(paths[edge.start].ids, if(edge.id IS NULL, {spelled}, array(edge.id))),
-            'right_until', edge.right_until)))
+    slice(edges, 1, 0),
+    (best, edge) -> CASE
+        WHEN edge.size = 1 THEN concat(best, array({entry}))
+        WHEN {is_better} THEN concat(slice(best, 1, edge.last), array({entry}))
+        ELSE best
     END,
-    paths -> element_at(paths, -1).ids)
+    best -> aggregate(
+        reverse(best),
+        named_struct('last', size(best) - 1, 'ids', cast(array() AS array<int>)),
+        (path, edge) -> if(edge.last != path.last, path, named_struct(
+            'last', edge.last - edge.size, 'ids', concat(if(edge.id IS NULL, {spelled}, array(edge.id)), path.ids))),
+        path -> path.ids))
 """
-
-
-def segment_words(words: DataFrame, model: Broadcast) -> DataFrame:
-    """Add the piece ``ids`` to a stored table of distinct, non-empty values of ``word``.
-
-    The fold takes quadratic time in a word's length. The rare word of more than
-    ``MAX_LATTICE_CHARS``, such as a long rule of dashes, gets the same ids from the library.
-    """
-
-    def by_library(long_words: pa.Array) -> pa.Array:
-        return pa.array(model.value.encode_words(long_words.to_pylist()), pa.list_(pa.int32()))
-
-    is_long = F.length("word") > MAX_LATTICE_CHARS
-    long_words = words.where(is_long).withColumn("ids", F.arrow_udf(by_library, "array<int>")("word"))
-    lattices = _lattices(words.where(~is_long), model.value)
-    viterbi = F.expr(_VITERBI.format(spelled=_spell_unknown(model.value)))
-    return lattices.select(*words.columns, viterbi.alias("ids")).union(long_words)
-
-
-def _lattices(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add each word's ``edges``, in order of their end and start.
-
-    Every single character is an edge, with a null id if it has no piece. The words are dealt out
-    before they are exploded, so grouping their edges needs no shuffle.
-    """
-    spark = words.sparkSession
-    rows = list(model.piece_rows())
-    longest = max(len(row[0]) for row in rows)
-    [(characters,)] = words.selectExpr("coalesce(sum(length(word)), 0)").collect()
-    substrings = (
-        words.repartition(shard_count(spark, characters, _TASK_CHARS), "word")
-        .selectExpr("*", "explode(sequence(1, length(word))) AS stop")
-        .selectExpr("*", f"explode(sequence(greatest(stop - {longest}, 0), stop - 1)) AS start")
-        .selectExpr("*", "substring(word, start + 1, stop - start) AS piece")
-    )
-    edges = lookup(substrings, small_table(spark, rows, PIECES), ["piece"]).where("id IS NOT NULL OR stop = start + 1")
-    edge = F.expr(
-        f"""struct(stop, start, id, coalesce(score, {model.unknown_score}D) AS score,
-            rank, start + seam AS seam, left_until, right_until)"""
-    )
-    return edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-
-
-def _spell_unknown(model: PieceModel) -> str:
-    """SQL for the ids of the character under ``edge`` that has no piece."""
-    if not model.byte_ids:
-        return f"array({model.unknown_id})"
-    hex_bytes = "regexp_extract_all(hex(substring(word, edge.stop, 1)), '..', 0)"
-    return f"transform({hex_bytes}, byte -> array{tuple(model.byte_ids)}[int(conv(byte, 16, 10))])"
+_PATH_SCORE = "coalesce(get(best, edge.last - edge.size).score, 0) + coalesce(edge.score, {unknown}D)"
+_IS_MERGED = """edge.tail = best[edge.last].size
+    AND edge.rank < get(best[edge.last - edge.tail].ends_until, edge.head - 1)"""
+
+
+class Lattice:
+    """The piece table of a broadcast ``PieceModel``, and the segmentation of words by it."""
+
+    def __init__(self, spark: SparkSession, model: Broadcast) -> None:
+        self._shared_model, self._model = model, model.value
+        rows = self._model.piece_rows()
+        self._longest = max(len(row[0]) for row in rows)
+        schema = BPE_PIECES if self._model.is_bpe else UNIGRAM_PIECES
+        self._pieces = materialize_as_table(small_table(spark, rows, schema))
+
+    def segment(self, words: DataFrame) -> DataFrame:
+        """Each distinct ``word`` of a stored table, which must not be empty text, with its piece ``ids``.
+
+        The fold copies its state at each step. The rare word of more than ``MAX_LATTICE_CHARS``, such
+        as a long rule of dashes, would take quadratic time and gets the same ids from the library.
+        """
+        model = self._shared_model
+
+        def by_library(long_words: pa.Array) -> pa.Array:
+            return pa.array(model.value.encode_words(long_words.to_pylist()), pa.list_(pa.int32()))
+
+        words, is_long = words.select("word"), F.length("word") > MAX_LATTICE_CHARS
+        long_words = words.where(is_long).distinct().withColumn("ids", F.arrow_udf(by_library, "array<int>")("word"))
+        return self._edges(words.where(~is_long)).select("word", F.expr(self._viterbi()).alias("ids")).union(long_words)
+
+    def _edges(self, words: DataFrame) -> DataFrame:
+        """Each word's ``edges``: the ``last`` character's index, the ``size`` and the piece, if there is one.
+
+        The words are dealt out before they are exploded, so grouping their edges needs no shuffle.
+        """
+        [(characters,)] = words.selectExpr("coalesce(sum(length(word)), 0)").collect()
+        substrings = (
+            words.repartition(shard_count(words.sparkSession, characters, _TASK_CHARS), "word")
+            .distinct()
+            .selectExpr("word", "explode(sequence(0, length(word) - 1)) AS last")
+            .selectExpr("*", f"explode(sequence(1, least(last + 1, {self._longest}))) AS size")
+            .selectExpr("*", "substring(word, last + 2 - size, size) AS piece")
+        )
+        edges = lookup(substrings, self._pieces, ["piece"]).where("id IS NOT NULL OR size = 1")
+        edge = F.struct("last", "size", *self._pieces.columns[1:])
+        return edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+
+    def _viterbi(self) -> str:
+        if self._model.is_bpe:
+            return _VITERBI.format(is_better=_IS_MERGED, entry="edge", spelled=self._spelled())
+        score = _PATH_SCORE.format(unknown=self._model.unknown_score)
+        entry = f"struct(edge.last AS last, edge.size AS size, edge.id AS id, {score} AS score)"
+        return _VITERBI.format(is_better=f"{score} >= best[edge.last].score", entry=entry, spelled=self._spelled())
+
+    def _spelled(self) -> str:
+        """SQL for the ids of the character under ``edge`` that has no piece."""
+        if not (byte_ids := self._model.byte_ids):
+            return f"array({self._model.unknown_id})"
+        hex_bytes = "regexp_extract_all(hex(substring(word, edge.last + 1, 1)), '..', 0)"
+        return f"transform({hex_bytes}, byte -> array{tuple(byte_ids)}[int(conv(byte, 16, 10))])"

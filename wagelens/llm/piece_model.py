@@ -17,9 +17,8 @@ from sentencepiece import SentencePieceProcessor
 from wagelens.llm import arrays
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-PIECES = (
-    "piece string, id int, score double, rank int, seam int, left_until array<int>, right_until array<int>"
-)
+UNIGRAM_PIECES = "piece string, id int, score double"
+BPE_PIECES = "piece string, id int, rank int, head int, tail int, ends_until array<int>"
 SPACE_MARK = "\u2581"
 
 _FOREVER = 2**31 - 1
@@ -68,15 +67,17 @@ class PieceModel:
         normal = (number for number, kind in enumerate(self._types) if kind == _NORMAL)
         return {self._processor.id_to_piece(number).replace(SPACE_MARK, " "): number for number in normal}
 
+    @property
+    def is_bpe(self) -> bool:
+        return self._kind == _BPE
+
     @property
     def unknown_id(self) -> int:
         return self._types.index(_UNKNOWN)
 
     @property
     def unknown_score(self) -> float:
-        """The score of a character that has no piece."""
-        if self._kind == _BPE:
-            return 0.0
+        """A unigram model's score for a character that has no piece."""
         return min(self._processor.get_score(list(self._ids.values()))) - _UNKNOWN_PENALTY
 
     @property
@@ -84,55 +85,43 @@ class PieceModel:
         """The ids that spell such a character's bytes; none if the model has no byte fallback."""
         return [self._processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)] if _BYTE in self._types else []
 
-    def piece_rows(self) -> Iterator[tuple]:
-        """The rows of the piece table (``PIECES``).
+    def piece_rows(self) -> list[tuple]:
+        """The rows of the piece table, which is ``UNIGRAM_PIECES`` or ``BPE_PIECES``.
 
-        A unigram piece has its score. A BPE piece scores 0 and has its merge history instead: it is
-        made at step ``rank`` from two parts that meet after ``seam`` characters, and its first and
-        last n characters are a symbol of their own up to step ``left_until[n - 1]`` and
-        ``right_until[n - 1]``. A piece that no merges lead to is left out.
+        A BPE piece is made at step ``rank`` from two parts of ``head`` and ``tail`` characters. On
+        the way there, its last n characters are a symbol of their own up to step
+        ``ends_until[n - 1]``. A piece that no merges lead to is left out.
         """
         scores = dict(zip(self._ids, self._processor.get_score(list(self._ids.values()))))
-        if self._kind == _UNIGRAM:
-            yield from ((piece, number, scores[piece], None, None, None, None) for piece, number in self._ids.items())
-            return
+        if not self.is_bpe:
+            return [(piece, number, scores[piece]) for piece, number in self._ids.items()]
         steps = {score: step for step, score in enumerate(sorted(set(scores.values()), reverse=True))}
         ranks = {piece: steps[score] for piece, score in scores.items()}
-        for piece, number in self._ids.items():
-            if history := _merge_history(piece, ranks):
-                yield piece, number, 0.0, ranks[piece], *history
+        histories = ((piece, number, _merge_history(piece, ranks)) for piece, number in self._ids.items())
+        return [(piece, number, ranks[piece], *history) for piece, number, history in histories if history]
 
     @cached_property
-    def _neighbours(self) -> tuple[np.ndarray, np.ndarray]:
-        """A small code per character, and whether any piece has one code directly before another."""
-        pairs = np.array([pair for piece in self._ids for pair in pairwise(map(ord, piece))], np.int64).reshape(-1, 2)
-        characters = np.unique(pairs)
-        codes = np.zeros(0x110000, np.int32)
-        codes[characters] = np.arange(1, len(characters) + 1)
-        together = np.zeros((len(characters) + 1,) * 2, bool)
-        together[codes[pairs[:, 0]], codes[pairs[:, 1]]] = True
-        return codes, together
+    def _separable(self) -> np.ndarray:
+        """For two bytes as a little-endian number, whether they are never within one piece or character."""
+        separable = np.ones((256, 256), bool)
+        separable[0x80:0xC0] = False
+        for first, second in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
+            separable[second, first] = False
+        return separable.ravel()
 
     def split_words(self, texts: pa.Array) -> pa.ListArray:
-        """Normalise each text, and cut it between any two characters that no piece spans.
+        """Normalise each text, and cut it wherever no piece can span the cut.
 
         The words can then be encoded on their own without changing the result.
         """
-        normalized = [self._normalize(text).replace(SPACE_MARK, " ") for text in texts.to_pylist()]
-        joined = "".join(normalized)
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        table, together = self._neighbours
-        codes = table.take(points)
-        begins = np.ones(len(points) + 1, bool)
-        np.logical_not(together.take(codes[:-1] * len(together) + codes[1:]), out=begins[1:-1])
+        normalized = [self._normalize(text).replace(SPACE_MARK, " ").encode() for text in texts.to_pylist()]
+        data = b"".join(normalized)
+        begins = np.ones(len(data) + 1, bool)
+        begins[1:-1] = self._separable[np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=(1,))]
         text_offsets = arrays.offsets_of([len(text) for text in normalized])
         begins[text_offsets] = True
         cuts = np.flatnonzero(begins)
-
-        wide = np.flatnonzero(points >= 0x80)
-        extra_bytes = arrays.offsets_of(np.searchsorted([0x80, 0x800, 0x10000], points[wide], "right"))
-        byte_cuts = (cuts + extra_bytes[np.searchsorted(wide, cuts)]).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(byte_cuts), pa.py_buffer(joined.encode()))
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
         return arrays.as_lists(words, np.searchsorted(cuts, text_offsets))
 
     def _normalize(self, text: str) -> str:
@@ -175,10 +164,10 @@ class PieceModel:
         return spaces if self._prefix or self._squeezes else 0
 
 
-def _merge_history(piece: str, ranks: dict[str, int]) -> tuple[int | None, list[int], list[int]] | None:
-    """Run BPE on a piece's own characters: its seam and how long its outer symbols last."""
-    symbols, seam, latest = list(piece), None, -1
-    left_until, right_until = ([-1] * (len(piece) - 1) + [_FOREVER] for _ in range(2))
+def _merge_history(piece: str, ranks: dict[str, int]) -> tuple[int, int, list[int]] | None:
+    """Run BPE on a piece's own characters: the sizes of its two parts, and how long each last symbol lasts."""
+    symbols, head, latest = list(piece), 0, -1
+    ends_until = [-1] * (len(piece) - 1) + [_FOREVER]
     while len(symbols) > 1:
         merges = [(ranks[a + b], place) for place, (a, b) in enumerate(pairwise(symbols)) if a + b in ranks]
         if not merges:
@@ -186,13 +175,11 @@ def _merge_history(piece: str, ranks: dict[str, int]) -> tuple[int | None, list[
         rank, place = min(merges)
         if rank < latest:
             raise ValueError(f"a part of the piece {piece!r} ranks before its own parts, which BPE training rules out")
-        seam, latest = len(symbols[place]), rank
-        if place == 0:
-            left_until[len(symbols[0]) - 1] = rank
+        head, latest = len(symbols[place]), rank
         if place == len(symbols) - 2:
-            right_until[len(symbols[-1]) - 1] = rank
+            ends_until[len(symbols[-1]) - 1] = rank
         symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-    return seam, left_until, right_until
+    return head, len(piece) - head, ends_until
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -64,13 +64,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them restores its text."""
-    model = PieceModel.load()
-    return tokenizer.encode(read_documents(spark, data_dir), model).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        "token_ids",
-        (tokenizer.decode("token_ids", model) == F.col("text")).alias("round_trip"),
-    )
+    encoded = tokenizer.encode(read_documents(spark, data_dir), PieceModel.load(), verify=True)
+    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "round_trip")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

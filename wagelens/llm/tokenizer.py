@@ -16,38 +16,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.distributed.lineage import finish_phase
+from wagelens.distributed.workers import broadcast_with_code
 from wagelens.llm import arrays
 from wagelens.llm.frames import document_texts
-from wagelens.llm.piece_lattice import segment_words
+from wagelens.llm.piece_lattice import Lattice
 from wagelens.llm.piece_model import PieceModel
 
 COMMON_WORDS = 250_000
 _MAX_COMMON_WORD_BYTES = 128
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 8 << 20
 
 
-def encode(documents: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS) -> DataFrame:
-    """Per ``doc_id``, its ``text`` and that text's ``token_ids``, without start or end tokens.
+def encode(
+    documents: DataFrame, model: PieceModel, verify: bool = False, common_words: int = COMMON_WORDS
+) -> DataFrame:
+    """Per ``doc_id``, its text's ``token_ids``, without start or end tokens.
 
+    With ``verify``, the ids are decoded again and ``round_trip`` says whether that gave the text.
     A null text is empty and has no ids. Between equally good unigram paths, the one with the
     longer last piece wins. ``common_words`` bounds the broadcast and does not change the result.
     Rows without an id are left out, rows that share one count once, other columns are ignored,
     and an empty table gives an empty result.
     """
     texts = document_texts(documents)
-    context = texts.sparkSession.sparkContext
-    shared_model = context.broadcast(model)
+    spark = texts.sparkSession
+    shared_model = broadcast_with_code(spark, model)
+    lattice = Lattice(spark, shared_model)
     counts = texts.mapInArrow(partial(_count_words, shared_model), "word string, n bigint")
-    words = finish_phase(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    lexicon = finish_phase(segment_words(words, shared_model))
+    frequent = finish_phase(counts.groupBy("word").agg(F.sum("n").alias("n")))
+    lexicon = finish_phase(lattice.segment(_commonest(frequent, common_words)))
+    common = spark.sparkContext.broadcast(lexicon.toArrow().combine_chunks())
 
-    short = lexicon.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
-    common = context.broadcast(_commonest(short, common_words).select("word", "ids").toArrow().combine_chunks())
-    asked = texts.mapInArrow(partial(_list_rare_words, shared_model, common), "doc_id bigint, word string")
-    answers = asked.join(lexicon.hint("merge"), "word").groupBy("doc_id")
+    list_rare_words = partial(_list_rare_words, shared_model, common)
+    asked = finish_phase(texts.mapInArrow(list_rare_words, "doc_id bigint, word string"))
+    answers = asked.join(lattice.segment(asked).hint("merge"), "word").groupBy("doc_id")
     rare = finish_phase(answers.agg(F.sort_array(F.collect_list(F.struct("word", "ids")))["ids"].alias("rare_ids")))
-    encoded = "doc_id bigint, text string, token_ids array<int>"
-    return texts.join(rare.hint("merge"), "doc_id", "left").mapInArrow(partial(_assemble, shared_model, common), encoded)
+    encoded = "doc_id bigint, token_ids array<int>" + ", round_trip boolean" * verify
+    assemble = partial(_assemble, shared_model, common, verify)
+    return texts.join(rare.hint("merge"), "doc_id", "left").mapInArrow(assemble, encoded)
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -75,9 +81,11 @@ def _commonest(words: DataFrame, limit: int) -> DataFrame:
 
 
 def _count_words(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The short words that repeat within a slice; no other can be among the commonest."""
     for batch in arrays.slices(batches, _SLICE_BYTES):
-        counts = pc.value_counts(model.value.split_words(batch["text"]).values)
-        yield pa.record_batch(counts.flatten(), ["word", "n"])
+        words, counts = pc.value_counts(model.value.split_words(batch["text"]).values).flatten()
+        eligible = pc.and_(pc.greater(counts, 1), pc.less_equal(pc.binary_length(words), _MAX_COMMON_WORD_BYTES))
+        yield pa.record_batch({"word": words, "n": counts}).filter(eligible)
 
 
 class _Lookup:
@@ -107,7 +115,9 @@ def _list_rare_words(
         yield pa.record_batch({"doc_id": batch["doc_id"].take(words.rare_rows), "word": words.rare_words})
 
 
-def _assemble(model: Broadcast, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(
+    model: Broadcast, common: Broadcast, verify: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     id_list = pa.list_(pa.int32())
     common_ids = common.value["ids"].cast(id_list).combine_chunks()
     for batch in arrays.slices(batches, _SLICE_BYTES):
@@ -118,4 +128,5 @@ def _assemble(model: Broadcast, common: Broadcast, batches: Iterator[pa.RecordBa
         unknown = np.flatnonzero(ids == model.value.unknown_id)
         surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
         token_ids = arrays.as_lists(np.delete(ids, surplus), offsets - np.searchsorted(surplus, offsets))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"], "token_ids": token_ids})
+        checks = {"round_trip": pc.equal(model.value.decode(token_ids), batch["text"])} if verify else {}
+        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids, **checks})

@@ -51,7 +51,7 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     if rows not in _tables:
         spark = rows.sparkSession
         path = scratch_folder(spark, "state")
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
         rows = spark.read.schema(rows.schema).parquet(path)
         _tables.add(rows)
     return rows

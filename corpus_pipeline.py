@@ -5,6 +5,8 @@ the columns they were given, and give an empty table for an empty one. A row wit
 is dropped by whichever stage meets it first.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from wagelens.llm.piece_model import PieceModel
 from wagelens.llm.quality import drop_low_quality
 from wagelens.llm.queries import read_corpus_table, read_documents
 from wagelens.llm.secret_scan import redact_secrets
+from wagelens.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = finish_phase(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the tokens, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)

@@ -68,3 +68,9 @@ def test_redaction_replaces_findings_and_nothing_else(spark):
     expected = ['😀 token = "[REDACTED]" and [REDACTED].', hidden_key, RANDOM_KEY, "", None]
     assert [rows[number]["text"] for number in range(len(rows))] == expected
     assert rows[0]["findings"] == "findings"
+
+
+def test_bytes_that_are_not_utf8_hide_no_secret(spark):
+    # The text is corrupted on purpose.
+    broken = spark.range(1).selectExpr("id AS doc_id", f"concat(string(X'C3'), ' {ACCESS_ID}') AS text")
+    assert redact_secrets(broken).collect() == [(0, "\ufffd [REDACTED]")]

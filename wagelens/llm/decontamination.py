@@ -92,7 +92,8 @@ def drop_contaminated(
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items in one or more tables that hold at most ``block_bytes`` before their last item."""
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text IS NOT NULL").distinct()
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text")
+    items = items.where("text IS NOT NULL").distinct()
     size = F.octet_length("text") + _ITEM_OVERHEAD_BYTES
     [(total,)] = items.agg(F.coalesce(F.sum(size), F.lit(0))).collect()
     if total <= block_bytes:

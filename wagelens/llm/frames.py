@@ -20,8 +20,12 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
 
 
 def document_texts(documents: DataFrame, *others: str) -> DataFrame:
-    """One row per ``doc_id`` (see ``one_row_per_id``) with its ``text``, empty where it was null."""
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text", *others)
+    """One row per ``doc_id`` (see ``one_row_per_id``) with its ``text`` and the ``others`` as strings.
+
+    A null text becomes empty, and bytes that are not UTF-8 become U+FFFD.
+    """
+    text = "make_valid_utf8(coalesce(text, '')) AS text"
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", text, *(f"string({name}) AS {name}" for name in others))
     return one_row_per_id(texts, "doc_id", "text")
 
 

@@ -127,7 +127,7 @@ def redact_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTO
     column = unused_name(documents, "findings")
     found = _by_document(find_secrets(documents, detectors, reach), column)
     joined = join_by_id(one_row_per_id(documents, "doc_id", "text"), found, "doc_id")
-    affected = F.when(F.col(column).isNotNull(), F.col("text"))
+    affected = F.when(F.col(column).isNotNull(), F.make_valid_utf8("text"))
     redacted = F.arrow_udf(_redact, "string")(affected, column)
     return joined.withColumn("text", F.coalesce(redacted, "text")).drop(column)
 

@@ -39,7 +39,7 @@ def train(
     """Fit the salary models, save them with their importances, and return held-out metrics."""
     cleaned = read_processed(spark, processed)
     inputs = model_inputs(cleaned)
-    if (size := inputs.count()) < MIN_SALARIED_POSTINGS:
+    if (size := inputs.limit(MIN_SALARIED_POSTINGS).count()) < MIN_SALARIED_POSTINGS:
         log.warning("only %d postings have a salary; the models will be unreliable", size)
     with Output(spark, models).publish() as run:
         store = ModelStore(spark, run)

@@ -10,10 +10,13 @@ SLICE_BYTES = 2 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``max_bytes`` of ``text`` before its last row."""
+def slices(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, size_column: str | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches to at most ``max_bytes`` of ``text``, or of the given sizes, before their last row."""
     for batch in batches:
-        offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
+        sizes = batch[size_column] if size_column else pc.binary_length(batch["text"])
+        offsets = offsets_of(sizes.to_numpy())
         for start, size in zip(*runs_of(offsets[:-1] // max_bytes)):
             yield batch.slice(start, size)
 

@@ -22,7 +22,7 @@ from wagelens.llm.piece_model import BPE_PIECES, UNIGRAM_PIECES
 from wagelens.sources.tables import small_table
 
 MAX_LATTICE_CHARS = 512
-_TASK_CHARS = 150_000
+_TASK_CHARS = 300_000
 
 # ``best[n - 1]`` is the last edge of the best path over n characters. Edges come in order of their
 # end, the shortest first, and every single character is one.

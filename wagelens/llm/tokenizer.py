@@ -11,6 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from wagelens.llm.piece_model import PieceModel
 
 COMMON_WORDS = 250_000
 _MAX_COMMON_WORD_BYTES = 128
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def encode(
@@ -53,7 +54,8 @@ def encode(
     rare = finish_phase(answers.agg(F.sort_array(F.collect_list(F.struct("word", "ids")))["ids"].alias("rare_ids")))
     encoded = "doc_id bigint, token_ids array<int>" + ", round_trip boolean" * verify
     assemble = partial(_assemble, shared_model, common, verify)
-    return texts.join(rare.hint("merge"), "doc_id", "left").mapInArrow(assemble, encoded)
+    packed = texts.mapInArrow(_compress, "doc_id bigint, size int, packed binary")
+    return packed.join(rare.hint("merge"), "doc_id", "left").mapInArrow(assemble, encoded)
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -115,12 +117,28 @@ def _list_rare_words(
         yield pa.record_batch({"doc_id": batch["doc_id"].take(words.rare_rows), "word": words.rare_words})
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts' one shuffle is most of the job's disk use, and Spark's default codec does little for prose."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for batch in arrays.slices(batches):
+        texts = batch["text"].cast(pa.binary())
+        packed = [compress(text) for text in texts.to_pylist()]
+        yield pa.record_batch({"doc_id": batch["doc_id"], "size": pc.binary_length(texts), "packed": packed})
+
+
+def _decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in arrays.slices(batches, _SLICE_BYTES, size_column="size"):
+        texts = pa.array([decompress(packed) for packed in batch["packed"].to_pylist()], pa.string())
+        yield batch.append_column("text", texts)
+
+
 def _assemble(
     model: Broadcast, common: Broadcast, verify: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     id_list = pa.list_(pa.int32())
     common_ids = common.value["ids"].cast(id_list).combine_chunks()
-    for batch in arrays.slices(batches, _SLICE_BYTES):
+    for batch in _decompress(batches):
         words = _Lookup(batch["text"], model.value, common.value)
         by_word = pa.concat_arrays([common_ids, batch["rare_ids"].flatten().cast(id_list)]).take(words.entries)
         ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.offsets]

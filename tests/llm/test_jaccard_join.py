@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, untidy
 from tests.support import as_tuples
+from wagelens.llm import jaccard_join
 from wagelens.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_components
 
 
@@ -50,6 +51,15 @@ def test_small_blocks_hot_shingles_and_other_thresholds_lose_no_link(spark_at_sc
     assert as_tuples(jaccard_components(documents(spark_at_scale, texts), settings)) == all_pairs(texts, 3, 82)
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    rng, compared, tiles = random.Random(2), [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda sets: compared.append(tiles(sets)) or compared[0])
+    original = prose(rng, 250)
+    crowd = documents(spark, (edited(rng, original, 2) for _ in range(5_000)))
+    assert as_tuples(jaccard_components(crowd).groupBy("component_id", "n_links").count()) == [(0, 4_999, 5_000)]
+    assert compared[0].count() < 50
+
+
 def test_a_tie_links_and_one_row_of_each_class_stays(spark):
     words = "a b c d e f g h i j".split()
     three, four, six = (" ".join(words[: shingles + 4]) for shingles in (3, 4, 6))

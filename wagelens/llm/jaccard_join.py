@@ -8,9 +8,11 @@ of groups, and only the members of surviving pairs are compared.
 1. Documents with equal sets are replaced by the first of them.
 2. Every shingle's documents are counted. One that occurs once can match nothing, so it is dropped
    but keeps its place in the prefix. A set whose whole prefix is dropped has no partner.
-3. The other sets are sorted so that similar ones are close, and cut into blocks of bounded size.
-4. A task joins one block with itself, or the groups of two blocks that share a prefix shingle. It
-   returns link counts and a spanning forest, so the pairs of a large family never become rows.
+3. In a very large family of near copies, the sets close to its centre are proven to be linked with
+   each other. Such a clique is compared only with the sets outside it.
+4. The sets are sorted so that similar ones are close, and cut into blocks of bounded size.
+5. A task joins one block with itself, or the groups of two blocks that share a prefix shingle. It
+   returns link counts and a spanning forest, so pairs never become rows.
 """
 
 from collections.abc import Iterator
@@ -34,8 +36,13 @@ from wagelens.llm.frames import by_shard, document_texts, one_row_per_id, shard_
 from wagelens.llm.words import AT_WHITE_SPACE, Words, rolling_hashes
 
 MAX_HOT_SHINGLES = 100_000
-# What a set weighs in a block besides its shingles; this also bounds a block's number of sets.
-_SET_WEIGHT = 256
+
+_TILE_COLUMNS = ("doc_id", "n_shingles", "copies", "shingles", "prefix_size", "`group`", "block")
+# What a set weighs in a block. The constant bounds a block's number of sets.
+_WEIGHT = "size(shingles) + 256"
+# Edits sort to the front of a set and boilerplate to the back, so near copies mostly agree in the
+# smallest hash in between. It only brings them together; no link depends on it.
+_FAMILY = "array_min(slice(shingles, int(size(shingles) DIV 4 + 1), int(size(shingles) DIV 2 + 1)))"
 
 
 @dataclass(frozen=True)
@@ -78,8 +85,10 @@ def jaccard_components(documents: DataFrame, settings: JoinSettings = JoinSettin
     firsts = join_by_id(texts, members.where("doc_id != set_id").select("doc_id"), "doc_id", "left_anti")
     sizes = members.where("doc_id = set_id").select("doc_id", "n_shingles", "copies")
     sets = finish_phase(_ordered_sets(firsts, sizes, _hot_shingles(profiles, settings), settings))
-    tiles = _tiles(sets, settings).groupBy("low", "high")
-    links = finish_phase(tiles.applyInArrow(lambda tile: _join_tile(tile, settings), "a bigint, b bigint, n bigint"))
+    sets = _with_cliques(sets, settings)
+    tiles = _tiles(_with_blocks(sets, settings)).groupBy("low", "high")
+    compared = tiles.applyInArrow(lambda tile: _join_tile(tile, settings), "a bigint, b bigint, n bigint")
+    links = finish_phase(compared.union(_clique_links(sets)))
     return lookup(members, _linked_sets(links), ["set_id"]).selectExpr(
         "doc_id",
         "n_shingles",
@@ -123,31 +132,73 @@ def _ordered_sets(texts: DataFrame, sizes: DataFrame, hot: Broadcast, settings:
     ordered = by_shard(shared, shards).applyInArrow(_order_shingles, "doc_id bigint, shingles array<bigint>")
     smallest_partner = f"({settings.min_percent} * n_shingles + 99) DIV 100"
     sets = join_by_id(ordered, sizes, "doc_id", "inner")
-    return sets.selectExpr("*", f"int(size(shingles) - {smallest_partner} + 1) AS prefix_size").where("prefix_size > 0")
+    prefix_size = f"int(size(shingles) - {smallest_partner} + 1) AS prefix_size"
+    return sets.selectExpr("*", prefix_size, f"{_WEIGHT} AS weight", f"{_FAMILY} AS family").where("prefix_size > 0")
+
 
+def _with_cliques(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add a ``clique`` to the sets that are close to the centre of a family larger than a block.
 
-def _tiles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each set once for every pair of blocks ``(low, high)`` in which its group may find a partner."""
-    prefix = F.slice("shingles", 1, F.col("prefix_size"))
-    # Edits sort to the front of a set and boilerplate to the back, so near copies agree in between.
-    family = F.expr("array_min(slice(shingles, int(size(shingles) DIV 4 + 1), int(size(shingles) DIV 2 + 1)))")
-    weighed = sets.select(
+    The centre is the c shingles that most of the family has. Two sets with a and b of them share at
+    least a + b - c, so any two are linked if each brings its half of the overlap that is needed.
+    """
+    families = sets.groupBy("family").agg(F.count("*").alias("members"), F.sum("weight").alias("total"))
+    large = finish_phase(families.where(F.col("total") > settings.block_shingles))
+    if large.isEmpty():
+        return sets.withColumn("clique", F.lit(None).cast("bigint"))
+    crowded = lookup(sets.select("family", "shingles"), large, ["family"], "inner")
+    cells = crowded.selectExpr("family AS clique", "members", "explode(shingles) AS shingle")
+    central = finish_phase(cells.groupBy(*cells.columns).count().where("2 * count > members"))
+    centres = central.groupBy("clique").agg(F.collect_list("shingle").alias("centre"))
+    # A set that lost the family's own shingle by an edit is named by another one of the centre.
+    nearest = central.groupBy("shingle").agg(F.expr("max_by(clique, (members, clique))")).toDF("family", "clique")
+    brought = "2L * size(array_intersect(shingles, centre)) - size(centre)"
+    is_close = F.expr(f"{100 + settings.min_percent} * ({brought}) >= {2 * settings.min_percent} * n_shingles")
+    measured = lookup(lookup(sets, nearest, ["family"]), centres, ["clique"])
+    return finish_phase(measured.select(*sets.columns, F.when(is_close, F.col("clique")).alias("clique")))
+
+
+def _clique_links(sets: DataFrame) -> DataFrame:
+    """Like the result of ``_join_tile``, for the links within cliques."""
+    members = sets.where("clique IS NOT NULL").select("doc_id", "copies", "clique")
+    cliques = members.groupBy("clique").agg(F.min("doc_id").alias("b"), F.sum("copies").alias("total"))
+    return lookup(members, cliques, ["clique"]).selectExpr("doc_id AS a", "b", "total - copies AS n")
+
+
+def _with_blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add each set's ``group``, its ``block``, and as ``home`` the range of that block or of its clique's."""
+    group = "xxhash64(n_shingles, slice(shingles, 1, prefix_size)) AS `group`"
+    placed = with_running(
+        sets.selectExpr("doc_id", "clique", "family", "weight", group),
+        ["clique"],
+        ["family", "group", "doc_id"],
+        before=Running("sum", "weight", "before"),
+        total=Running("sum", "weight", "group"),
+    )
+    blocks = placed.selectExpr(
         "doc_id",
-        family.alias("family"),
-        F.xxhash64("n_shingles", prefix).alias("group"),
-        (F.size("shingles") + _SET_WEIGHT).alias("weight"),
+        "`group`",
+        "coalesce(shiftright(clique, 1), 0) AS base",
+        f"base + before DIV {settings.block_shingles} AS block",
+        f"base + (total - 1) DIV {settings.block_shingles} AS final",
+        "(nvl2(clique, base, block) AS first, nvl2(clique, final, block) AS last) AS home",
+    )
+    return join_by_id(sets, blocks.drop("base", "final"), "doc_id", "inner")
+
+
+def _tiles(sets: DataFrame) -> DataFrame:
+    """Each set once for every pair of blocks ``(low, high)`` in which its group may find a new partner."""
+    groups = sets.groupBy("block", "group", "home").agg(F.expr("any_value(slice(shingles, 1, prefix_size)) AS prefix"))
+    tokens = finish_phase(groups).selectExpr("block", "`group`", "home", "explode(prefix) AS shingle")
+    homes = tokens.groupBy("shingle").agg(F.collect_set("home").alias("homes")).where("size(homes) > 1")
+    visits = lookup(tokens, finish_phase(homes), ["shingle"], "inner").withColumn("other", F.explode("homes"))
+    routes = visits.where("other != home").groupBy("block", "group").agg(F.collect_set("other").alias("others"))
+    return (
+        lookup(sets, routes, ["block", "group"])
+        .selectExpr("*", "inline(concat(nvl2(clique, array(), array(home)), coalesce(others, array())))")
+        .selectExpr("*", "explode(sequence(first, last)) AS other")
+        .selectExpr(*_TILE_COLUMNS, "least(block, other) AS low", "greatest(block, other) AS high")
     )
-    placed = with_running(weighed, [], ["family", "group", "doc_id"], before=Running("sum", "weight", "before"))
-    blocks = placed.selectExpr("doc_id", "`group`", f"before DIV {settings.block_shingles} AS block")
-    sets = join_by_id(sets, blocks, "doc_id", "inner")
-
-    groups = sets.groupBy("block", "group").agg(F.any_value(prefix).alias("prefix"))
-    tokens = finish_phase(groups).select("block", "group", F.explode("prefix").alias("shingle"))
-    homes = tokens.groupBy("shingle").agg(F.collect_set("block").alias("blocks")).where("size(blocks) > 1")
-    visits = lookup(tokens, finish_phase(homes), ["shingle"], "inner").withColumn("other", F.explode("blocks"))
-    routes = visits.groupBy("block", "group").agg(F.collect_set("other").alias("others"))
-    sent = lookup(sets, routes, ["block", "group"]).selectExpr("*", "explode(coalesce(others, array(block))) AS other")
-    return sent.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high").drop("others", "other")
 
 
 def _linked_sets(links: DataFrame) -> DataFrame:

@@ -55,6 +55,12 @@ def test_hot_anchors_and_other_lengths(spark_at_scale, size):
     assert results(remove_repeats(documents(spark_at_scale, texts), settings)) == list(every_window(texts, size))
 
 
+def test_long_documents_are_worked_off_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("wagelens.llm.suffix_dedup._PART_BYTES", 777)
+    texts = corpus()
+    assert results(remove_repeats(documents(spark, texts), RepeatSettings(passes=1))) == list(every_window(texts))
+
+
 def test_matches_do_not_cross_documents(spark):
     whole = prose(random.Random(3), 30)[:90]
     removed = remove_repeats(documents(spark, [whole[:45], whole[45:], whole]).coalesce(1))

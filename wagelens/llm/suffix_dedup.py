@@ -11,6 +11,7 @@ stores equal stretches once and sorts its suffixes a bucket at a time with ``suf
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +19,22 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wagelens.distributed.joins import join_by_id
 from wagelens.distributed.lineage import finish_phase
+from wagelens.distributed.workers import broadcast_with_code
 from wagelens.llm import arrays
 from wagelens.llm.frames import by_shard, document_texts, shard_count
 from wagelens.llm.suffix_sort import sorted_buckets
 
 ANCHOR_BYTES = 16
-MAX_HOT_ANCHORS = 100_000
+MAX_HOT_KEYS = 100_000
 _STRETCH_SUFFIXES = 64
+_PART_BYTES = 2 * arrays.SLICE_BYTES
 _CACHED_POSITIONS = 1 << 15
 _LAST_ID = np.iinfo(np.int64).max
+_COUNTS = pa.schema({"anchor": pa.int64(), "text": pa.binary(), "doc_id": pa.int64(), "n": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -37,8 +42,8 @@ class RepeatSettings:
     """The shortest passage that is removed, and three sizes that never change the result.
 
     The shards are worked off in ``passes`` scans of the corpus, so the disks hold only that
-    fraction of the stretches at a time. An anchor with ``hot_stretches`` different stretches is
-    spread over all shards.
+    fraction of the stretches at a time. An anchor or a passage that would send ``hot_stretches``
+    to one shard is spread over all of them.
     """
 
     min_bytes: int = 50
@@ -61,12 +66,16 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     empty table gives an empty result.
     """
     texts = document_texts(documents)
-    total, hot = _take_census(texts, settings)
-    shards = shard_count(texts.sparkSession, total // settings.passes, settings.shard_suffixes)
+    census = _take_census(texts, settings, np.empty(0, np.int64))
+    if len(census.hot_anchors):
+        # Their stretches are cut differently, and may be hot in turn.
+        census = _take_census(texts, settings, census.hot_anchors)._replace(hot_anchors=census.hot_anchors)
+    shared_census = broadcast_with_code(texts.sparkSession, census)
+    shards = shard_count(texts.sparkSession, census.total_bytes // settings.passes, settings.shard_suffixes)
     stretch = "shard int, anchor array<int>, doc_id array<bigint>, start array<int>, text array<binary>"
     found = []
     for number in range(settings.passes):
-        stretches = texts.mapInArrow(partial(_deal, settings, hot, number, shards), stretch)
+        stretches = texts.mapInArrow(partial(_deal, settings, shared_census, number, shards), stretch)
         repeats = by_shard(stretches, shards).applyInArrow(
             lambda shard: _find_repeats(shard, settings.min_bytes), "doc_id bigint, starts array<int>, ends array<int>"
         )
@@ -78,45 +87,78 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     return join_by_id(texts, finish_phase(merged), "doc_id").mapInArrow(_cut_out, result)
 
 
-def _take_census(texts: DataFrame, settings: RepeatSettings) -> tuple[int, Broadcast]:
-    """The corpus's size in bytes, and the sorted anchors that would overfill a shard."""
-    counts = texts.mapInArrow(partial(_count_anchors, settings.min_bytes), "anchor bigint, n bigint")
-    totals = counts.groupBy("anchor").agg(F.sum("n").alias("n"))
-    large = totals.where(f"anchor IS NULL OR n >= {settings.hot_stretches}").orderBy(F.desc("n"), "anchor")
-    sizes = dict(large.limit(MAX_HOT_ANCHORS + 1).collect())
-    total = sizes.pop(None, 0)
-    return total, texts.sparkSession.sparkContext.broadcast(np.array(sorted(sizes), np.int64))
+class _Census(NamedTuple):
+    """The corpus's size and what would overfill a shard; ``holders`` has a document of each hot stretch."""
 
+    total_bytes: int
+    hot_anchors: np.ndarray
+    hot_stretches: pa.Array
+    holders: pa.Array
 
-def _count_anchors(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different stretches of each anchor that has several in a slice; bytes under a null anchor."""
+
+def _take_census(texts: DataFrame, settings: RepeatSettings, hot_anchors: np.ndarray) -> _Census:
+    counts = texts.mapInArrow(partial(_count, settings.min_bytes, hot_anchors), from_arrow_schema(_COUNTS))
+    totals = counts.groupBy("anchor", "text").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id"))
+    large = totals.where(f"n >= {settings.hot_stretches} OR anchor IS NULL AND text IS NULL")
+    rows = finish_phase(large).orderBy(F.desc("n"), "anchor", "text").take(1 + MAX_HOT_KEYS)
+    stretches = {bytes(row.text): row.doc_id for row in rows if row.text is not None}
+    return _Census(
+        rows[0].n if rows else 0,
+        np.array([row.anchor for row in rows if row.anchor is not None], np.int64),
+        pa.array(stretches.keys(), pa.binary()),
+        pa.array(stretches.values(), pa.int64()),
+    )
+
+
+def _count(min_bytes: int, hot_anchors: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per part: its bytes, its anchors with several different stretches, and its repeated stretches."""
+
+    def counted(n: np.ndarray, **keys: np.ndarray | pa.Array) -> pa.RecordBatch:
+        return pa.record_batch(dict.fromkeys(_COUNTS.names, pa.nulls(len(n))) | keys | {"n": n}, schema=_COUNTS)
+
+    for ids, data, offsets in _parts(batches, min_bytes):
+        anchors, starts, counts = _stretches(data, offsets, min_bytes, hot_anchors)
+        owners = ids[np.searchsorted(offsets, starts, "right") - 1]
+        texts = _cut(data, starts, counts + min_bytes - 1)
+        codes, examples = _encode(texts)
+        earliest, repeated = _earliest(owners, codes, len(examples)), np.bincount(codes) > 1
+        sent = np.bincount(codes[owners == earliest[codes]])
+        anchors, sizes = np.unique(anchors[examples], return_counts=True)
+        yield counted(np.array([len(data)]))
+        yield counted(sizes[sizes > 1], anchor=anchors[sizes > 1])
+        yield counted(sent[repeated], text=texts.take(examples[repeated]), doc_id=earliest[repeated])
+
+
+def _parts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[tuple[np.ndarray, bytes, np.ndarray]]:
+    """Bounded parts of the texts laid end to end: the documents' ids, the bytes, and where each document starts.
+
+    Parts overlap just enough for each suffix to have its first ``min_bytes`` in exactly one.
+    """
     for batch in arrays.slices(batches):
         data, offsets = _concatenate(batch["text"])
-        anchors, starts, counts = _stretches(data, offsets, min_bytes, np.empty(0, np.int64))
-        _, examples = _encode(_cut(data, starts, counts + min_bytes - 1))
-        anchors, sizes = np.unique(anchors[examples], return_counts=True)
-        yield pa.record_batch({"anchor": anchors[sizes > 1], "n": sizes[sizes > 1]})
-        yield pa.record_batch({"anchor": pa.nulls(1, pa.int64()), "n": [len(data)]})
+        for first in range(0, len(data), _PART_BYTES):
+            yield batch["doc_id"].to_numpy(), data[first : first + _PART_BYTES + min_bytes - 1], offsets - first
 
 
 def _deal(
-    settings: RepeatSettings, hot: Broadcast, number: int, shards: int, batches: Iterator[pa.RecordBatch]
+    settings: RepeatSettings, shared_census: Broadcast, number: int, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send the stretches of one pass to their anchor's shard.
 
-    Of equal stretches in a slice, only those of its earliest document go there. The others would
-    make a hot passage pile up, so they go to their own document's shard, with a null anchor.
+    One that an earlier document of the same part or of the census also has would only make a hot
+    passage pile up there. It goes to its own document's shard instead, with a null anchor.
     """
-    for batch in arrays.slices(batches):
-        data, offsets = _concatenate(batch["text"])
-        anchors, starts, counts = _stretches(data, offsets, settings.min_bytes, hot.value)
+    census = shared_census.value
+    for ids, data, offsets in _parts(batches, settings.min_bytes):
+        anchors, starts, counts = _stretches(data, offsets, settings.min_bytes, census.hot_anchors)
         shard, turn = np.divmod(arrays.shard_of(anchors, shards * settings.passes), settings.passes)
         shard, anchors, starts, counts = (column[turn == number] for column in (shard, anchors, starts, counts))
         rows = np.searchsorted(offsets, starts, "right") - 1
-        owners = batch["doc_id"].to_numpy()[rows]
+        owners = ids[rows]
         texts = _cut(data, starts, counts + settings.min_bytes - 1)
         codes, examples = _encode(texts)
-        later = owners > _earliest(owners, codes, len(examples))[codes]
+        holders = census.holders.take(pc.index_in(texts, census.hot_stretches)).fill_null(_LAST_ID).to_numpy()
+        later = owners > np.minimum(holders, _earliest(owners, codes, len(examples))[codes])
         shard[later] = arrays.shard_of(owners[later], shards)
         yield arrays.pack(
             shard,
@@ -135,7 +177,7 @@ def _stretches(data: bytes, offsets: np.ndarray, min_bytes: int, hot: np.ndarray
     loads = arrays.eight_bytes(data)
     by_position = _anchors(loads, max(len(data) - min_bytes + 1, 0), min_bytes)
     begins = arrays.changes(by_position)
-    begins[offsets[offsets < len(begins)]] = True
+    begins[offsets[(offsets >= 0) & (offsets < len(begins))]] = True
     starts = np.flatnonzero(begins)
     room = offsets[np.searchsorted(offsets, starts, "right")] - min_bytes + 1 - starts
     counts = np.minimum(np.diff(starts, append=len(begins)), np.maximum(room, 0))

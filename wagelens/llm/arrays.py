@@ -19,6 +19,13 @@ def slices(
         offsets = offsets_of(sizes.to_numpy())
         for start, size in zip(*runs_of(offsets[:-1] // max_bytes)):
             yield batch.slice(start, size)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A reused worker would otherwise idle at its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -1,10 +1,14 @@
 """What the operators do with their input tables before the real work starts."""
 
 import math
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.llm.arrays import release_memory
+
 
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Drop rows without a ``key``; of rows that share one, keep that with the greatest ``content``.
@@ -47,6 +51,17 @@ def shard_count(spark: SparkSession, total: int, per_shard: int) -> int:
     return max(math.ceil(total / per_shard), spark.sparkContext.defaultParallelism)
 
 
-def by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    """Group rows by their ``shard`` number, with exactly one shard in each task."""
-    return rows.repartitionById(shards, "shard").groupBy("shard")
+def map_shards(rows: DataFrame, shards: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``map_groups`` over the rows of each ``shard`` number, with exactly one shard in each task."""
+    return map_groups(rows.repartitionById(shards, "shard").groupBy("shard"), work, schema)
+
+
+def map_groups(groups: GroupedData, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply a function to each group, which must be of bounded size."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = work(group)
+        release_memory()
+        return result
+
+    return groups.applyInArrow(apply, schema)

@@ -32,7 +32,7 @@ from wagelens.distributed.joins import join_by_id, lookup
 from wagelens.distributed.lineage import finish_phase
 from wagelens.distributed.ordered import Running, with_running
 from wagelens.llm import arrays
-from wagelens.llm.frames import by_shard, document_texts, one_row_per_id, shard_count
+from wagelens.llm.frames import document_texts, map_groups, map_shards, one_row_per_id, shard_count
 from wagelens.llm.words import AT_WHITE_SPACE, Words, rolling_hashes
 
 MAX_HOT_SHINGLES = 100_000
@@ -51,7 +51,7 @@ class JoinSettings:
 
     shingle_words: int = 5
     min_percent: int = 75
-    shard_shingles: int = 2_000_000
+    shard_shingles: int = 1_000_000
     block_shingles: int = 400_000
     hot_documents: int = 10_000
 
@@ -87,7 +87,7 @@ def jaccard_components(documents: DataFrame, settings: JoinSettings = JoinSettin
     sets = finish_phase(_ordered_sets(firsts, sizes, _hot_shingles(profiles, settings), settings))
     sets = _with_cliques(sets, settings)
     tiles = _tiles(_with_blocks(sets, settings)).groupBy("low", "high")
-    compared = tiles.applyInArrow(lambda tile: _join_tile(tile, settings), "a bigint, b bigint, n bigint")
+    compared = map_groups(tiles, partial(_join_tile, settings=settings), "a bigint, b bigint, n bigint")
     links = finish_phase(compared.union(_clique_links(sets)))
     return lookup(members, _linked_sets(links), ["set_id"]).selectExpr(
         "doc_id",
@@ -126,10 +126,9 @@ def _ordered_sets(texts: DataFrame, sizes: DataFrame, hot: Broadcast, settings:
     shards = shard_count(texts.sparkSession, total, settings.shard_shingles)
     posting = "shard int, doc_id array<bigint>, shingle array<bigint>"
     postings = texts.mapInArrow(partial(_postings, settings, hot, shards), posting)
-    shared = by_shard(postings, shards).applyInArrow(
-        lambda shard: _count_shingles(shard, hot, shards), f"{posting}, frequency array<bigint>"
-    )
-    ordered = by_shard(shared, shards).applyInArrow(_order_shingles, "doc_id bigint, shingles array<bigint>")
+    count = partial(_count_shingles, hot=hot, shards=shards)
+    shared = map_shards(postings, shards, count, f"{posting}, frequency array<bigint>")
+    ordered = map_shards(shared, shards, _order_shingles, "doc_id bigint, shingles array<bigint>")
     smallest_partner = f"({settings.min_percent} * n_shingles + 99) DIV 100"
     sets = join_by_id(ordered, sizes, "doc_id", "inner")
     prefix_size = f"int(size(shingles) - {smallest_partner} + 1) AS prefix_size"

@@ -25,7 +25,7 @@ from wagelens.distributed.joins import join_by_id
 from wagelens.distributed.lineage import finish_phase
 from wagelens.distributed.workers import broadcast_with_code
 from wagelens.llm import arrays
-from wagelens.llm.frames import by_shard, document_texts, shard_count
+from wagelens.llm.frames import document_texts, map_shards, shard_count
 from wagelens.llm.suffix_sort import sorted_buckets
 
 ANCHOR_BYTES = 16
@@ -73,12 +73,10 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     shared_census = broadcast_with_code(texts.sparkSession, census)
     shards = shard_count(texts.sparkSession, census.total_bytes // settings.passes, settings.shard_suffixes)
     stretch = "shard int, anchor array<int>, doc_id array<bigint>, start array<int>, text array<binary>"
-    found = []
+    find, found = partial(_find_repeats, min_bytes=settings.min_bytes), []
     for number in range(settings.passes):
         stretches = texts.mapInArrow(partial(_deal, settings, shared_census, number, shards), stretch)
-        repeats = by_shard(stretches, shards).applyInArrow(
-            lambda shard: _find_repeats(shard, settings.min_bytes), "doc_id bigint, starts array<int>, ends array<int>"
-        )
+        repeats = map_shards(stretches, shards, find, "doc_id bigint, starts array<int>, ends array<int>")
         found.append(finish_phase(repeats))
     merged = reduce(DataFrame.union, found).groupBy("doc_id").agg(
         *(F.flatten(F.collect_list(name)).alias(name) for name in ("starts", "ends"))

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wagelens.distributed.joins import join_by_id
 from wagelens.distributed.lineage import finish_phase
 from wagelens.distributed.workers import broadcast_with_code
 from wagelens.llm import arrays
@@ -82,7 +81,7 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
         *(F.flatten(F.collect_list(name)).alias(name) for name in ("starts", "ends"))
     )
     result = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
-    return join_by_id(texts, finish_phase(merged), "doc_id").mapInArrow(_cut_out, result)
+    return texts.join(merged.hint("merge"), "doc_id", "left").mapInArrow(_cut_out, result)
 
 
 class _Census(NamedTuple):

@@ -14,6 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelens.distributed.joins import lookup
+from wagelens.distributed.lineage import materialize
+
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -125,7 +128,7 @@ def format_conversations(
     )
 
 
-def parse_turns(text: Column) -> Column:
+def parse_turns(text: Column | str) -> Column:
     """Read formatted text back as an array of ``role`` and ``text``; placeholders stay in the text."""
 
     def parse(written: Column) -> Column:
@@ -136,9 +139,9 @@ def parse_turns(text: Column) -> Column:
     return F.transform(F.filter(written_turns, lambda written: written != ""), parse)
 
 
-def masked_text(text: Column, loss_mask: Column) -> Column:
+def masked_text(text: Column | str, loss_mask: Column | str) -> Column:
     """All that a loss mask covers of a formatted text, restored and with nothing in between."""
-    spans = F.transform(loss_mask, lambda span: text.substr(span["start"] + 1, span["end"] - span["start"]))
+    spans = F.transform(loss_mask, lambda span: F.substr(text, span["start"] + 1, span["end"] - span["start"]))
     return F.array_join(F.transform(spans, unescape), "")
 
 
@@ -149,20 +152,23 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     line break; ``loss_chars`` and ``loss_sha256`` of the masked text; ``formatted_chars``; and
     ``attachment_tokens``. SHA-256 cannot be taken in parts, so here a conversation must fit one row.
     """
-    place = (F.col("segment").isNull(), "segment")
-    segment = F.struct(*place, "text", masked_text(F.col("text"), F.col("loss_mask")).alias("masked"))
-    whole = formatted.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(segment)).alias("segments"), F.sum("attachment_tokens").alias("attachment_tokens")
+    segments = formatted.withColumns({"key": F.xxhash64("conv_id"), "masked": masked_text("text", "loss_mask")})
+    # Only the few conversations of several segments need a shuffle to be put together.
+    long = materialize(segments.groupBy("key").count().where("count > 1"))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", "text", "masked")))
+    joined = lookup(segments, long, ["key"], "left_semi").groupBy("conv_id").agg(
+        *(F.array_join(in_order[name], "").alias(name) for name in ("text", "masked")),
+        F.sum("attachment_tokens").alias("attachment_tokens"),
     )
-    text, masked = F.array_join("segments.text", ""), F.array_join("segments.masked", "")
+    whole = lookup(segments, long, ["key"], "left_anti").select(*joined.columns).union(joined)
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return whole.withColumn("turns", parse_turns(text)).select(
+    return whole.withColumn("turns", parse_turns("text")).select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(masked).cast("bigint").alias("loss_chars"),
-        F.sha2(masked, 256).alias("loss_sha256"),
-        F.length(text).cast("bigint").alias("formatted_chars"),
+        F.length("masked").cast("bigint").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        F.length("text").cast("bigint").alias("formatted_chars"),
         "attachment_tokens",
     )
 

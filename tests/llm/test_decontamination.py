@@ -49,6 +49,19 @@ def test_odd_items_and_formatting(any_spark):
     assert drop_contaminated(given, benchmark.limit(0)).count() == 5
 
 
+def test_typography_and_scripts_without_spaces_hide_no_item(spark):
+    items = [(1, "What's the \"river's\" name?"), (2, "春天哪条河流经这座古城?")]
+    texts = [
+        "Quiz:\u00a0What’s the “ri\u00adver’s” name—think!",
+        "他问道：春天哪条河流经这座古城？没有人知道。",
+        "他问道春天哪条江流经这座老城没有人知道",
+        "他问道秋天哪条江流经这座老城没有人知道",
+    ]
+    found = by_id(find_benchmark_items(documents(spark, texts), small_table(spark, items, BENCHMARK)))
+    matches = {n: (row["item_id"], row["distance"], row["first_word"]) for n, row in found.items()}
+    assert matches == {0: (1, 0, 1), 1: (2, 0, 3), 2: (2, 2, 3)}
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_data):
     items = [" ".join(split(row["text"])) for row in stored_rows(medium_data, "benchmark")]
     texts = {row["doc_id"]: " ".join(split(row["text"])) for row in stored_rows(medium_data, "documents")}

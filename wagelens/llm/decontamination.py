@@ -30,6 +30,13 @@ from wagelens.llm.words import AT_PUNCTUATION, Words, rolling_hashes
 _MATCH_COLUMNS = ("doc_id", "item_id", "distance", "first_word", "end_word")
 _FILTER_MASK = (1 << 22) - 1
 _ITEM_OVERHEAD_BYTES = 16
+# In turn: invisible characters vanish, typographic punctuation and spaces separate words, and
+# each character of a script that is written without spaces is a word.
+_SPELLINGS = (
+    (r"\p{Cf}", ""),
+    (r"[^\x00-\x7F\pL\pM\pN\pS]", " "),
+    (r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]", r" \0 "),
+)
 
 
 @dataclass(frozen=True)
@@ -50,8 +57,9 @@ def find_benchmark_items(
     """One row per ``doc_id`` and ``item_id`` found in it, with the best match.
 
     That is its ``distance`` in inserted, deleted and replaced words, and its place from
-    ``first_word`` up to ``end_word``; of equal matches the first counts. Case, white space and
-    ASCII punctuation are ignored. Items and documents without words match nothing, and an item too
+    ``first_word`` up to ``end_word``; of equal matches the first counts. Case, white space,
+    punctuation and invisible characters are ignored. In scripts without spaces, such as Chinese,
+    each character is a word. Items and documents without words match nothing, and an item too
     short for one edit must occur exactly. Items that share an id, or have none, count as one.
     Documents without an id are left out, those that share one count once, other columns are
     ignored, and either table may be empty. The documents are scanned once per block of items.
@@ -105,6 +113,8 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 def _split(texts: pa.Array) -> Words:
+    for pattern, replacement in _SPELLINGS:
+        texts = pc.replace_substring_regex(texts, pattern, replacement)
     return Words(pc.utf8_lower(texts), AT_PUNCTUATION)
 
 

@@ -3,14 +3,23 @@
 import hashlib
 import re
 
+import pytest
+
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, untidy
 from tests.support import stored_rows
 from wagelens.llm.queries import secret_spans
-from wagelens.llm.secret_scan import REACH, redact_secrets, scan_secrets
+from wagelens.llm.secret_scan import DETECTORS, REACH, redact_secrets, scan_secrets
 
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
 RANDOM_KEY = "madeUp/Key" * 4
 HEX = "0123456789abcdef" * 2
+KEY_LINES = ["", "bWFkZSB1" * 8, "cCBrZXkg" * 8, "bWFkZSB1cA==", ""]
+KEY_BODIES = {
+    "indented": "\n    ".join(KEY_LINES),
+    "in a JSON string": r"\n".join(KEY_LINES),
+    "on one line": " ".join(KEY_LINES[:-1]),
+    "encrypted": "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n" + "\n".join(KEY_LINES),
+}
 
 
 def core_spans(text):
@@ -70,6 +79,26 @@ def test_redaction_replaces_findings_and_nothing_else(spark):
     assert rows[0]["findings"] == "findings"
 
 
+@pytest.mark.parametrize("layout", KEY_BODIES)
+def test_a_private_key_ends_where_the_prose_resumes(layout):
+    [detector] = (detector for detector in DETECTORS if detector.kind == "private_key")
+    body = KEY_BODIES[layout].rstrip()
+    text = f"-----BEGIN RSA PRIVATE KEY-----{body} and so on"
+    assert [text[start:end] for _, start, end in detector.spans(text)] == [body]
+
+
+def test_keys_in_any_layout_and_tokens_are_redacted_whole(spark):
+    key_file = "-----BEGIN RSA PRIVATE KEY-----{}-----END RSA PRIVATE KEY-----"
+    cases = [(key_file, body) for body in KEY_BODIES.values()] + [
+        ("curl -H 'Authorization: Bearer {}' example.org", "made.up-" * 3),
+        ("use {} to push", "ghp_" + "MadeUp" * 6),
+        ("see https://nobody:{}@example.org/", "made-up"),
+    ]
+    harmless = ["Authorization: basic training is required", "the bearer of ghp_news"]
+    rows = by_id(redact_secrets(documents(spark, [form.format(secret) for form, secret in cases] + harmless)))
+    assert [rows[n]["text"] for n in range(len(rows))] == [form.format("[REDACTED]") for form, _ in cases] + harmless
+
+
 def test_bytes_that_are_not_utf8_hide_no_secret(spark):
     # The text is corrupted on purpose.
     broken = spark.range(1).selectExpr("id AS doc_id", f"concat(string(X'C3'), ' {ACCESS_ID}') AS text")

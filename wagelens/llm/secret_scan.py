@@ -59,14 +59,19 @@ class Detector:
     weak: bool = False
 
     def spans(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """The start, the value's start and the end of the leftmost matches that do not overlap."""
+        """The start, the value's start and the value's end of the leftmost matches that do not overlap."""
         for match in re.finditer(self.pattern, text, re.ASCII):
             value = match.lastindex or 0
             if len(match[value]) >= self.min_value:
-                yield match.start(), match.start(value), match.end()
+                yield match.start(), match.start(value), match.end(value)
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+# A key's lines may be indented, escaped as in JSON or joined by spaces, and headers may precede them.
+_KEY_BODY = (
+    r"(?:(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*|[A-Za-z0-9+/=]+"
+    r"|[\r\n][\x20\t]*|\\[rn/]|\x20[A-Za-z0-9+/]{40}|\x20[A-Za-z0-9+/]+=)+"
+)
 
 CORE_DETECTORS = (
     Detector("assign", "secret", rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 8),
@@ -75,8 +80,10 @@ CORE_DETECTORS = (
 )
 DETECTORS = (
     *CORE_DETECTORS,
-    Detector("private_key", "secret", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\r\n]+)"),
-    Detector("url_password", "secret", r"://[^\s:/@]{1,64}:([^\s/@]{1,128}@)"),
+    Detector("private_key", "secret", rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----({_KEY_BODY})"),
+    Detector("url_password", "secret", r"://[^\s:/@]{1,64}:([^\s/@]{1,128})@"),
+    Detector("authorization", "secret", rf"(?i)authorization{_IS}(?:bearer|basic)\x20+([A-Za-z0-9+/_.=~-]+)", 16),
+    Detector("service_token", "secret", r"\b(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk_live_)[A-Za-z0-9_-]{20,}"),
     Detector(
         "account",
         "identifier",

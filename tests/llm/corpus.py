@@ -1,5 +1,6 @@
 """Small corpora for the tests. All texts are made up."""
 
+import hashlib
 import random
 from collections.abc import Iterable
 
@@ -72,3 +73,7 @@ def by_id(rows: DataFrame) -> dict[int, dict]:
     keyed = {next(iter(row.values())): row for row in listed}
     assert len(keyed) == len(listed)
     return keyed
+
+
+def sha256(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.distributed.lineage import scratch_folder
-from wagelens.llm import tokenizer, url_filter, warc
+from wagelens.llm import chunked_bpe, tokenizer, url_filter, warc
+from wagelens.llm.byte_bpe import ByteBpe
 from wagelens.llm.decontamination import flag_contaminated
 from wagelens.llm.jaccard_join import jaccard_components
 from wagelens.llm.license_templates import KEY_PHRASES
@@ -123,3 +124,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), location)
     records = warc.read_archives(spark, location, with_payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of their ids and of the text that they decode to."""
+    vocabulary = ByteBpe.load()
+    return chunked_bpe.encode(read_documents(spark, data_dir), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(chunked_bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        "n_chunks",
+        "n_shared",
+    )

@@ -17,14 +17,12 @@ def all_pairs(texts, width=5, percent=75):
     for text in texts:
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
         sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))})
-    component, links = list(range(len(sets))), [0] * len(sets)
+    component = list(range(len(sets)))
     for a, b in combinations(range(len(sets)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            links[a] += 1
-            links[b] += 1
             low, high = sorted((component[a], component[b]))
             component = [low if name == high else name for name in component]
-    return [(number, len(sets[number]), component[number], links[number]) for number in range(len(sets))]
+    return [(number, len(sets[number]), component[number]) for number in range(len(sets))]
 
 
 def families():
@@ -40,7 +38,7 @@ def families():
     return texts
 
 
-def test_components_and_link_counts_are_exact(spark):
+def test_components_are_exact(spark):
     texts = families()
     assert as_tuples(jaccard_components(untidy(documents(spark, texts)))) == all_pairs(texts)
 
@@ -51,13 +49,48 @@ def test_small_blocks_hot_shingles_and_other_thresholds_lose_no_link(spark_at_sc
     assert as_tuples(jaccard_components(documents(spark_at_scale, texts), settings)) == all_pairs(texts, 3, 82)
 
 
-def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
-    rng, compared, tiles = random.Random(2), [], jaccard_join._tiles
-    monkeypatch.setattr(jaccard_join, "_tiles", lambda sets: compared.append(tiles(sets)) or compared[0])
+def test_a_loose_family_without_its_original_loses_no_link_across_stripes(spark):
+    rng = random.Random(3)
+    original = prose(rng, 200)
+    texts = [edited(rng, original, rng.randint(3, 7)) for _ in range(500)]
+    expected = all_pairs(texts)
+    assert 50 < len({component for _, _, component in expected}) < 450
+    assert as_tuples(jaccard_components(documents(spark, texts), JoinSettings(block_shingles=20_000))) == expected
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many sets each join has sent to tiles."""
+    counts, tiles = [], jaccard_join._tiles
+
+    def counted(routing, settings):
+        seats = tiles(routing, settings)
+        counts.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, tile_rows):
+    rng = random.Random(2)
     original = prose(rng, 250)
     crowd = documents(spark, (edited(rng, original, 2) for _ in range(5_000)))
-    assert as_tuples(jaccard_components(crowd).groupBy("component_id", "n_links").count()) == [(0, 4_999, 5_000)]
-    assert compared[0].count() < 50
+    assert as_tuples(jaccard_components(crowd).groupBy("component_id").count()) == [(0, 5_000)]
+    assert tile_rows[0] < 50
+
+
+def test_the_work_for_a_family_of_mixed_edits_grows_with_its_size_not_its_square(spark, tile_rows):
+    rng = random.Random(4)
+    original = prose(rng, 250).split(" ")
+
+    def reworded(edits):
+        places = set(rng.sample(range(len(original)), edits))
+        return " ".join(f"{word}{rng.random()}" if at in places else word for at, word in enumerate(original))
+
+    for size in (2_000, 10_000):
+        jaccard_components(documents(spark, (reworded(number % 13) for number in range(size))))
+    assert tile_rows[1] <= 6 * tile_rows[0] + 50
 
 
 def test_a_tie_links_and_one_row_of_each_class_stays(spark):

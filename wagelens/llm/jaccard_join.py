@@ -8,16 +8,21 @@ of groups, and only the members of surviving pairs are compared.
 1. Documents with equal sets are replaced by the first of them.
 2. Every shingle's documents are counted. One that occurs once can match nothing, so it is dropped
    but keeps its place in the prefix. A set whose whole prefix is dropped has no partner.
-3. In a very large family of near copies, the sets close to its centre are proven to be linked with
-   each other. Such a clique is compared only with the sets outside it.
-4. The sets are sorted so that similar ones are close, and cut into blocks of bounded size.
-5. A task joins one block with itself, or the groups of two blocks that share a prefix shingle. It
-   returns link counts and a spanning forest, so pairs never become rows.
+3. The size and position filters run on each prefix shingle's totals, so they form no pairs. A group
+   that passes goes to the bucket of the shingle's most central set, its representative.
+4. The members of a crowded bucket are verified against its representative. Then the filters run
+   again, and keep only shingles that sets of different components still share.
+5. What is left is joined in tiles of bounded size, which skip pairs within a component. A task
+   returns a spanning forest, so pairs never become rows.
+
+The work grows with the square of a family only for those of its members that pass every filter and
+yet have no link with a representative.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +35,17 @@ from pyspark.sql import functions as F
 from wagelens.distributed.components import connected_components
 from wagelens.distributed.joins import join_by_id, lookup
 from wagelens.distributed.lineage import finish_phase
-from wagelens.distributed.ordered import Running, with_running
 from wagelens.llm import arrays
 from wagelens.llm.frames import document_texts, map_groups, map_shards, one_row_per_id, shard_count
 from wagelens.llm.words import AT_WHITE_SPACE, Words, rolling_hashes
 
 MAX_HOT_SHINGLES = 100_000
 
-_TILE_COLUMNS = ("doc_id", "n_shingles", "copies", "shingles", "prefix_size", "`group`", "block")
-# What a set weighs in a block. The constant bounds a block's number of sets.
+_POSTING = ("shingle", "group", "leader", "size", "reach")
+# What a set weighs in a tile. The constant bounds a tile's number of sets.
 _WEIGHT = "size(shingles) + 256"
-# Edits sort to the front of a set and boilerplate to the back, so near copies mostly agree in the
-# smallest hash in between. It only brings them together; no link depends on it.
-_FAMILY = "array_min(slice(shingles, int(size(shingles) DIV 4 + 1), int(size(shingles) DIV 2 + 1)))"
+_FILTER_PASSES = 2
+_SAMPLES_OF_A_HOT_SHINGLE = 10
 
 
 @dataclass(frozen=True)
@@ -69,32 +72,24 @@ class JoinSettings:
 
 
 def jaccard_components(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Per ``doc_id``: ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per ``doc_id``: ``n_shingles`` and ``component_id``.
 
     A document's set is its distinct runs of ``shingle_words`` words, split at ASCII white space
     with A-Z lower-cased and compared by 64-bit hashes. A shorter text is one shingle. Two
     documents are linked if their intersection is at least ``min_percent`` of their union, and
-    ``component_id`` is the smallest id that links lead to. A null or blank text has no links.
-    Rows without an id are left out, rows that share one count once, other columns are ignored,
-    and an empty table gives an empty result.
+    ``component_id`` is the smallest id that links lead to. A null or blank text has no links,
+    and a very long one is compared whole. Rows without an id are left out, rows that share one count
+    once, other columns are ignored, and an empty table gives an empty result.
     """
     texts = document_texts(documents)
     profile = "doc_id bigint, n_shingles bigint, digest binary, repeats array<struct<shingle: bigint, n: bigint>>"
     profiles = finish_phase(texts.mapInArrow(partial(_profile, settings), profile))
     members = finish_phase(_name_equal_sets(profiles.drop("repeats")))
     firsts = join_by_id(texts, members.where("doc_id != set_id").select("doc_id"), "doc_id", "left_anti")
-    sizes = members.where("doc_id = set_id").select("doc_id", "n_shingles", "copies")
+    sizes = members.where("doc_id = set_id").select("doc_id", "n_shingles")
     sets = finish_phase(_ordered_sets(firsts, sizes, _hot_shingles(profiles, settings), settings))
-    sets = _with_cliques(sets, settings)
-    tiles = _tiles(_with_blocks(sets, settings)).groupBy("low", "high")
-    compared = map_groups(tiles, partial(_join_tile, settings=settings), "a bigint, b bigint, n bigint")
-    links = finish_phase(compared.union(_clique_links(sets)))
-    return lookup(members, _linked_sets(links), ["set_id"]).selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(component_id, set_id) AS component_id",
-        "copies - 1 + coalesce(n, 0) AS n_links",
-    )
+    named = lookup(members, _component_ids(_links(sets, settings)), ["set_id"])
+    return named.selectExpr("doc_id", "n_shingles", "coalesce(component_id, set_id) AS component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -104,12 +99,10 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
 
 
 def _name_equal_sets(profiles: DataFrame) -> DataFrame:
-    """Give each document the first id with the same set as ``set_id``, and the set's ``copies``."""
+    """Give each document the first id with the same set as ``set_id``."""
     equal = profiles.where("n_shingles > 0").groupBy("digest")
     copied = equal.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")).where("copies > 1")
-    return lookup(profiles, copied, ["digest"]).selectExpr(
-        "doc_id", "n_shingles", "coalesce(set_id, doc_id) AS set_id", "coalesce(copies, 1) AS copies"
-    )
+    return lookup(profiles, copied, ["digest"]).selectExpr("doc_id", "n_shingles", "coalesce(set_id, doc_id) AS set_id")
 
 
 def _hot_shingles(profiles: DataFrame, settings: JoinSettings) -> Broadcast:
@@ -132,80 +125,114 @@ def _ordered_sets(texts: DataFrame, sizes: DataFrame, hot: Broadcast, settings:
     smallest_partner = f"({settings.min_percent} * n_shingles + 99) DIV 100"
     sets = join_by_id(ordered, sizes, "doc_id", "inner")
     prefix_size = f"int(size(shingles) - {smallest_partner} + 1) AS prefix_size"
-    return sets.selectExpr("*", prefix_size, f"{_WEIGHT} AS weight", f"{_FAMILY} AS family").where("prefix_size > 0")
+    group = "xxhash64(n_shingles, slice(shingles, 1, prefix_size)) AS `group`"
+    return sets.selectExpr("*", prefix_size).where("prefix_size > 0").selectExpr("*", group, f"{_WEIGHT} AS weight")
 
 
-def _with_cliques(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Add a ``clique`` to the sets that are close to the centre of a family larger than a block.
+class _Routing(NamedTuple):
+    """The prefix shingles that passed the filters, each set once per ``bucket``, and the buckets' weights."""
+
+    postings: DataFrame
+    routes: DataFrame
+    buckets: DataFrame
 
-    The centre is the c shingles that most of the family has. Two sets with a and b of them share at
-    least a + b - c, so any two are linked if each brings its half of the overlap that is needed.
-    """
-    families = sets.groupBy("family").agg(F.count("*").alias("members"), F.sum("weight").alias("total"))
-    large = finish_phase(families.where(F.col("total") > settings.block_shingles))
-    if large.isEmpty():
-        return sets.withColumn("clique", F.lit(None).cast("bigint"))
-    crowded = lookup(sets.select("family", "shingles"), large, ["family"], "inner")
-    cells = crowded.selectExpr("family AS clique", "members", "explode(shingles) AS shingle")
-    central = finish_phase(cells.groupBy(*cells.columns).count().where("2 * count > members"))
-    centres = central.groupBy("clique").agg(F.collect_list("shingle").alias("centre"))
-    # A set that lost the family's own shingle by an edit is named by another one of the centre.
-    nearest = central.groupBy("shingle").agg(F.expr("max_by(clique, (members, clique))")).toDF("family", "clique")
-    brought = "2L * size(array_intersect(shingles, centre)) - size(centre)"
-    is_close = F.expr(f"{100 + settings.min_percent} * ({brought}) >= {2 * settings.min_percent} * n_shingles")
-    measured = lookup(lookup(sets, nearest, ["family"]), centres, ["clique"])
-    return finish_phase(measured.select(*sets.columns, F.when(is_close, F.col("clique")).alias("clique")))
-
-
-def _clique_links(sets: DataFrame) -> DataFrame:
-    """Like the result of ``_join_tile``, for the links within cliques."""
-    members = sets.where("clique IS NOT NULL").select("doc_id", "copies", "clique")
-    cliques = members.groupBy("clique").agg(F.min("doc_id").alias("b"), F.sum("copies").alias("total"))
-    return lookup(members, cliques, ["clique"]).selectExpr("doc_id AS a", "b", "total - copies AS n")
-
-
-def _with_blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Add each set's ``group``, its ``block``, and as ``home`` the range of that block or of its clique's."""
-    group = "xxhash64(n_shingles, slice(shingles, 1, prefix_size)) AS `group`"
-    placed = with_running(
-        sets.selectExpr("doc_id", "clique", "family", "weight", group),
-        ["clique"],
-        ["family", "group", "doc_id"],
-        before=Running("sum", "weight", "before"),
-        total=Running("sum", "weight", "group"),
-    )
-    blocks = placed.selectExpr(
-        "doc_id",
-        "`group`",
-        "coalesce(shiftright(clique, 1), 0) AS base",
-        f"base + before DIV {settings.block_shingles} AS block",
-        f"base + (total - 1) DIV {settings.block_shingles} AS final",
-        "(nvl2(clique, base, block) AS first, nvl2(clique, final, block) AS last) AS home",
-    )
-    return join_by_id(sets, blocks.drop("base", "final"), "doc_id", "inner")
-
-
-def _tiles(sets: DataFrame) -> DataFrame:
-    """Each set once for every pair of blocks ``(low, high)`` in which its group may find a new partner."""
-    groups = sets.groupBy("block", "group", "home").agg(F.expr("any_value(slice(shingles, 1, prefix_size)) AS prefix"))
-    tokens = finish_phase(groups).selectExpr("block", "`group`", "home", "explode(prefix) AS shingle")
-    homes = tokens.groupBy("shingle").agg(F.collect_set("home").alias("homes")).where("size(homes) > 1")
-    visits = lookup(tokens, finish_phase(homes), ["shingle"], "inner").withColumn("other", F.explode("homes"))
-    routes = visits.where("other != home").groupBy("block", "group").agg(F.collect_set("other").alias("others"))
-    return (
-        lookup(sets, routes, ["block", "group"])
-        .selectExpr("*", "inline(concat(nvl2(clique, array(), array(home)), coalesce(others, array())))")
-        .selectExpr("*", "explode(sequence(first, last)) AS other")
-        .selectExpr(*_TILE_COLUMNS, "least(block, other) AS low", "greatest(block, other) AS high")
-    )
 
+def _links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Edges ``(a, b)`` that connect exactly those sets which the links between all pairs would connect."""
+    members = sets.selectExpr("doc_id", "`group`", "weight", "doc_id AS component")
+    routing = _route(_prefix_postings(sets, settings), members)
+    crowded = routing.buckets.where(F.col("total") > settings.block_shingles).select("bucket")
+    if crowded.isEmpty():
+        return finish_phase(_join_tiles(sets, routing, settings))
+    stars = finish_phase(_links_to_representatives(sets, routing.routes, crowded, settings))
+    known = connected_components(stars).selectExpr("node AS doc_id", "component AS known")
+    members = join_by_id(members, known, "doc_id").withColumn("component", F.coalesce("known", "doc_id"))
+    routing = _route(routing.postings, finish_phase(members.drop("known")))
+    return finish_phase(_join_tiles(sets, routing, settings)).union(stars)
 
-def _linked_sets(links: DataFrame) -> DataFrame:
-    """Per linked ``set_id``, its ``component_id`` and its number ``n`` of linked documents."""
-    nodes = finish_phase(connected_components(links.select("a", "b")))
+
+def _prefix_postings(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each group's prefix shingles, with its first set as ``leader`` and its ``size``.
+
+    ``reach`` is the size of the largest partner for which this can be the first shared shingle.
+    """
+    prefix = F.expr("any_value(slice(shingles, 1, prefix_size)) AS prefix")
+    groups = sets.groupBy("group", F.col("n_shingles").alias("size"), F.size("shingles").alias("shared"))
+    cells = groups.agg(F.min("doc_id").alias("leader"), prefix).selectExpr("*", "posexplode(prefix) AS (at, shingle)")
+    reach = f"bigint(shared - at) * {100 + settings.min_percent} DIV {settings.min_percent} - size"
+    return finish_phase(cells.withColumn("reach", F.expr(reach)).select(*_POSTING))
+
+
+def _route(postings: DataFrame, members: DataFrame) -> _Routing:
+    """Filter the postings, so that any two linked sets of different components still meet in a bucket."""
+    spans = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    postings = lookup(postings.select(*_POSTING), spans, ["group"], "inner")
+    for _ in range(_FILTER_PASSES):
+        totals = postings.groupBy("shingle").agg(
+            F.expr("min(low) != max(high) AS contested"),
+            F.min("size").alias("smallest"),
+            F.max("reach").alias("largest"),
+            F.expr("min((size - reach, leader)).leader AS bucket"),
+        )
+        contested = totals.where("contested AND smallest <= largest").drop("contested")
+        met = lookup(postings.drop("bucket"), contested, ["shingle"], "inner")
+        postings = finish_phase(met.where("reach >= smallest AND size <= largest").drop("smallest", "largest"))
+    visits = postings.groupBy("group").agg(F.collect_set("bucket").alias("buckets"))
+    visitors = lookup(members, visits, ["group"], "inner")
+    routes = finish_phase(visitors.selectExpr("doc_id", "weight", "component", "explode(buckets) AS bucket"))
+    shares = routes.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    buckets = shares.groupBy("bucket").agg(F.sum("weight").alias("total"), F.expr("max((weight, component)) AS major"))
+    return _Routing(postings, routes, finish_phase(buckets.where("total > major.weight")))
+
+
+def _links_to_representatives(
+    sets: DataFrame, routes: DataFrame, crowded: DataFrame, settings: JoinSettings
+) -> DataFrame:
+    """The links between the sets of some buckets and the set that each bucket is named after."""
+    visits = lookup(routes, crowded, ["bucket"], "left_semi").groupBy("doc_id").agg(F.collect_list("bucket").alias("bs"))
+    visitors = join_by_id(sets, visits, "doc_id", "inner").selectExpr("doc_id AS a", "n_shingles", "shingles", "bs")
+    named = join_by_id(sets, crowded.toDF("doc_id"), "doc_id", "left_semi")
+    representatives = named.selectExpr("doc_id AS b", "n_shingles AS its_size", "shingles AS its_shingles")
+    pairs = lookup(visitors.withColumn("b", F.explode("bs")).drop("bs"), representatives, ["b"], "inner")
+    overlap = f"{100 + settings.min_percent}L * size(array_intersect(shingles, its_shingles))"
+    return pairs.where(f"{overlap} >= {settings.min_percent} * (n_shingles + its_size)").select("a", "b")
+
+
+def _join_tiles(sets: DataFrame, routing: _Routing, settings: JoinSettings) -> DataFrame:
+    seats = _tiles(routing, settings).groupBy("doc_id", "component").agg(F.expr("collect_set((tile, side)) AS seats"))
+    seated = join_by_id(sets, seats, "doc_id", "inner").selectExpr("*", "inline(seats)").drop("seats")
+    return map_groups(seated.groupBy("tile"), partial(_join_tile, settings=settings), "a bigint, b bigint")
+
+
+def _tiles(routing: _Routing, settings: JoinSettings) -> DataFrame:
+    """Each set with every ``tile`` that it is compared in. Sets on the same ``side``, unless 0, are not compared.
+
+    Small buckets share tiles. A large one is cut into stripes: first the ``outer`` ones, then those of
+    its heaviest component. There is a tile for each pair of stripes of which one is outer.
+    """
+    block = settings.block_shingles
+    [(small,)] = routing.buckets.selectExpr(f"coalesce(sum(total) FILTER (WHERE total <= {block}), 0)").collect()
+    shared_tiles = shard_count(routing.buckets.sparkSession, small, block)
+    layout = routing.buckets.selectExpr(
+        "bucket",
+        f"if(total > {block}, major.component, NULL) AS heaviest",
+        f"ceil((total - major.weight) / {block}) AS outer_stripes",
+        f"if(total > {block}, ceil(major.weight / {block}), 0) AS inner_stripes",
+    )
+    stripe = """if(component <=> heaviest,
+        outer_stripes + pmod(xxhash64(doc_id), inner_stripes), pmod(xxhash64(doc_id), outer_stripes)) AS stripe"""
+    other = "explode(sequence(0, outer_stripes + if(component <=> heaviest, 0, inner_stripes) - 1)) AS other"
+    pair = "xxhash64(bucket, least(stripe, other), greatest(stripe, other))"
+    tile = f"nvl2(heaviest, {pair}, pmod(xxhash64(bucket), {shared_tiles})) AS tile"
+    striped = lookup(routing.routes, layout, ["bucket"], "inner").selectExpr("*", stripe, other)
+    return striped.selectExpr("doc_id", "component", tile, "int(sign(stripe - other)) AS side")
+
+
+def _component_ids(links: DataFrame) -> DataFrame:
+    """Per linked ``set_id``, the smallest id of its component."""
+    nodes = finish_phase(connected_components(links))
     names = nodes.groupBy("component").agg(F.min("node").alias("component_id"))
-    named = lookup(nodes, names, ["component"]).selectExpr("node AS set_id", "component_id")
-    return named.join(links.groupBy(F.col("a").alias("set_id")).agg(F.sum("n").alias("n")), "set_id")
+    return lookup(nodes, names, ["component"]).selectExpr("node AS set_id", "component_id")
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -220,11 +247,17 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 
 def _profile(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each set's size and digest. A slice's first row also counts the shingles repeated within it."""
+    """Each set's size and digest. A slice's first row also counts its shingles, to find the hot ones.
+
+    Those that occur once in the slice are counted by a draw, so one that is spread thinly is found too.
+    """
+    one_in = max(settings.hot_documents // _SAMPLES_OF_A_HOT_SHINGLE, 2)
     for batch in arrays.slices(batches):
         sets = _shingle_sets(batch["text"], settings.shingle_words)
         shingles = np.sort(np.concatenate(sets))
         starts, counts = arrays.runs_of(shingles)
+        drawn = arrays.shard_of(shingles[starts] ^ batch["doc_id"][0].as_py(), one_in) == 0
+        counts[drawn & (counts == 1)] = one_in
         repeats = pa.StructArray.from_arrays([shingles[starts[counts > 1]], counts[counts > 1]], ["shingle", "n"])
         yield pa.record_batch(
             {
@@ -276,54 +309,54 @@ def _order_shingles(shard: pa.Table) -> pa.Table:
 
 
 def _join_tile(tile: pa.Table, settings: JoinSettings) -> pa.Table:
-    """For each linked set ``a``: a set ``b`` that stands for its component here, and its links ``n``."""
-    tile = tile.sort_by([(name, "ascending") for name in ("n_shingles", "group", "block", "doc_id")])
-    ids, sizes, copies = (tile[name].to_numpy() for name in ("doc_id", "n_shingles", "copies"))
-    lengths = pc.list_value_length(tile["shingles"]).to_numpy()
+    """For each component ``a`` that links join to others here, the one ``b`` that stands for them all."""
+    tile = tile.sort_by([(name, "ascending") for name in ("n_shingles", "group", "side", "doc_id")])
+    sizes, lengths = tile["n_shingles"].to_numpy(), pc.list_value_length(tile["shingles"]).to_numpy()
     offsets = arrays.offsets_of(lengths)
     tokens = pc.list_flatten(tile["shingles"]).combine_chunks().dictionary_encode().indices.to_numpy()
     marked = np.zeros(len(tokens), bool)
-    component, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for members, candidates in _candidate_groups(tile, tokens, offsets, settings):
-        their_tokens = tokens[arrays.ranges(offsets[candidates], lengths[candidates])]
-        their_starts = arrays.offsets_of(lengths[candidates])[:-1]
-        needed = settings.overlap_needed(sizes[members[0]], sizes[candidates])
+    given = tile["component"].to_numpy()
+    names, component = np.unique(given, return_inverse=True)
+    for members, found in _candidate_groups(tile, tokens, offsets, settings):
         for member in members:
-            own_tokens = tokens[offsets[member] : offsets[member + 1]]
-            marked[own_tokens] = True
-            overlaps = np.add.reduceat(marked.take(their_tokens), their_starts, dtype=np.int32)
-            marked[own_tokens] = False
-            partners = candidates[(overlaps >= needed) & (candidates < member)]
-            links[member] += copies[partners].sum()
-            links[partners] += copies[member]
-            component[np.isin(component, component[partners], kind="table")] = component[member]
-    linked = links > 0
-    return pa.table({"a": ids[linked], "b": ids[component[linked]], "n": links[linked]})
+            candidates = found[(found < member) & (component[found] != component[member])]
+            if len(candidates):
+                own_tokens = tokens[offsets[member] : offsets[member + 1]]
+                marked[own_tokens] = True
+                shared = marked.take(tokens[arrays.ranges(offsets[candidates], lengths[candidates])])
+                marked[own_tokens] = False
+                overlaps = np.add.reduceat(shared, arrays.offsets_of(lengths[candidates])[:-1], dtype=np.int32)
+                partners = candidates[overlaps >= settings.overlap_needed(sizes[member], sizes[candidates])]
+                component[np.isin(component, component[partners], kind="table")] = component[member]
+    moved = names[component] != given
+    return pa.table({"a": given[moved], "b": names[component[moved]]})
 
 
 def _candidate_groups(
     tile: pa.Table, tokens: np.ndarray, offsets: np.ndarray, settings: JoinSettings
 ) -> Iterator[tuple[range, np.ndarray]]:
-    """Each group's rows, and those of the groups up to it that pass the prefix and size filters."""
-    group, block = tile["group"].to_numpy(), tile["block"].to_numpy()
-    firsts = np.flatnonzero(arrays.changes(group) | arrays.changes(block))
+    """Each group's rows, and those of the groups up to it that pass the prefix and position filters."""
+    group, side = tile["group"].to_numpy(), tile["side"].to_numpy()
+    firsts = np.flatnonzero(arrays.changes(group) | arrays.changes(side))
     counts = np.diff(firsts, append=len(group))
-    starts, block = offsets[firsts], block[firsts]
+    starts, lengths, side = offsets[firsts], np.diff(offsets)[firsts], side[firsts]
     sizes, prefix_sizes = (tile[name].to_numpy()[firsts] for name in ("n_shingles", "prefix_size"))
-    within_block = tile["low"][0] == tile["high"][0]
 
     # A group is only looked up by groups at least as large, which need a longer overlap.
-    indexed = np.maximum(np.diff(offsets)[firsts] - settings.overlap_needed(sizes, sizes) + 1, 0)
-    index_tokens = tokens[arrays.ranges(starts, indexed)]
-    index_groups = np.repeat(np.arange(len(firsts)), indexed)[np.argsort(index_tokens)]
-    list_sizes = np.bincount(index_tokens, minlength=len(tokens))
+    indexed = np.maximum(lengths - settings.overlap_needed(sizes, sizes) + 1, 0)
+    places = arrays.ranges(starts, indexed)
+    order = np.argsort(tokens[places])
+    index_groups = np.repeat(np.arange(len(firsts)), indexed)[order]
+    index_rest = (starts + lengths)[index_groups] - places[order]
+    list_sizes = np.bincount(tokens[places], minlength=len(tokens))
     list_starts = arrays.offsets_of(list_sizes)
 
     for probe, first in enumerate(firsts):
         prefix = tokens[starts[probe] : starts[probe] + prefix_sizes[probe]]
-        hits = index_groups[arrays.ranges(list_starts[prefix], list_sizes[prefix])]
-        found = np.flatnonzero(np.bincount(hits)[: probe + 1])
-        large_enough = sizes[found] >= settings.smallest_partner(sizes[probe])
-        found = found[large_enough & ((block[found] != block[probe]) | within_block)]
+        entries = arrays.ranges(list_starts[prefix], list_sizes[prefix])
+        rest = np.minimum(index_rest[entries], np.repeat(lengths[probe] - np.arange(len(prefix)), list_sizes[prefix]))
+        hits = index_groups[entries]
+        found = np.flatnonzero(np.bincount(hits[rest >= settings.overlap_needed(sizes[probe], sizes)[hits]])[: probe + 1])
+        found = found[side[found] * side[probe] != 1]
         if len(found):
             yield range(first, first + counts[probe]), arrays.ranges(firsts[found], counts[found])

@@ -21,7 +21,7 @@ WITH RECURSIVE split AS (
 ), reached(doc_id, origin) AS (
     SELECT doc_id, doc_id FROM sizes UNION SELECT b, origin FROM reached JOIN links ON a = doc_id
 )
-SELECT doc_id, n_shingles, min(origin) AS component_id, (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, n_shingles, min(origin) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
 

@@ -21,5 +21,13 @@ RAW_CSV_EXPORT = f"""
 SELECT posting_id, nullif(COLUMNS(* EXCLUDE (posting_id)), '')
 FROM (SELECT * REPLACE (array_to_string(skills, ', ') AS skills) FROM ({RAW_JSON_EXPORT}))"""
 
+SINGLE_FILE_EXPORTS = f"""
+WITH listed AS (
+    SELECT row_number() OVER (ORDER BY posting_id) AS record_no,
+        * EXCLUDE (posting_id) REPLACE (nullif(array_to_string(skills, ', '), '') AS skills)
+    FROM ({RAW_JSON_EXPORT}))
+SELECT 'json' AS file_format, * FROM listed
+UNION ALL SELECT 'csv', record_no, nullif(COLUMNS(* EXCLUDE (record_no)), '') FROM listed"""
+
 WIDE_PROCESSED_EXPORT = f"""{DEMAND}
 SELECT feature, (row_number() OVER (ORDER BY feature) + 19)::INT AS column_no, postings FROM vocabulary"""

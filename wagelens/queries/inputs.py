@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wagelens.distributed.lineage import scratch_folder
 from wagelens.operators import cleaning
 from wagelens.schemas import PROCESSED_POSTINGS
-from wagelens.sources.tables import column_names, input_path, read_input
+from wagelens.sources.exports import unpack_exports
+from wagelens.sources.tables import column_names, input_path, read_input, spread
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,13 @@ def processed_table(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def export_folder(spark: SparkSession, data_dir: str, extension: str) -> str:
+    """Lay the archived export files of one type out as a folder, and return that."""
+    folder = scratch_folder(spark, f"{extension}-exports")
+    unpack_exports(spread(read_input(spark, data_dir, "export_files")), extension, folder)
+    return folder
+
+
 def payload_paths(data_dir: str) -> tuple[str, str]:
     """The locations of the stored pages and of the stored API responses."""
     return input_path(data_dir, "html_pages"), input_path(data_dir, "api_responses")

@@ -12,33 +12,23 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.distributed.joins import lookup
-from wagelens.distributed.lineage import materialize_as_table
+from wagelens.distributed.lineage import materialize
 from wagelens.distributed.ordered import with_position
 from wagelens.distributed.workers import ship_with_tasks
-from wagelens.functions.json_text import parse_complete_array
 from wagelens.functions.text import missing_to_null
 from wagelens.schemas import CLEANING_NAMES, POSTING_TEXT_COLUMNS
 from wagelens.sources import storage
+from wagelens.sources.list_files import ListScan, scan_csv, scan_json
 
 ship_with_tasks(__name__)
 
 RECORD_ORDER = ("file_id", "record_no")
 
 _NAMED_ID = r"try_cast(regexp_extract(path, r'/export-(-?\d+)\.\w+\z') AS bigint)"
-_FIRST_CSV_WIDTH = 32
-_CSV_OPTIONS = {
-    "pathGlobFilter": "*.csv",
-    "multiLine": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "nullValue": "\0\0",
-    "columnNameOfCorruptRecord": "raw",
-}
-_JSON_FIELDS = ", ".join(f"{n}: {'array<string>' if n == 'skills' else 'string'}" for n in POSTING_TEXT_COLUMNS)
 
 
 class Scan(NamedTuple):
@@ -51,97 +41,37 @@ class Scan(NamedTuple):
 def unpack_exports(archive: DataFrame, extension: str, folder: str) -> None:
     """Write the archived files of one type to a new shared ``folder``, named by their ids."""
     spark = archive.sparkSession
+    uri = storage.task_uri(spark, folder)
     storage.write_text(spark, posixpath.join(folder, "_UNPACKED"), "")
     files = archive.where(F.col("file_name").endswith(f".{extension}"))
     named = files.select(F.format_string(f"export-%d.{extension}", "file_id").alias("name"), "content")
-    named.mapInArrow(partial(_write_files, storage.qualified_uri(spark, folder)), "name string").count()
+    named.mapInArrow(partial(_write_files, uri), "name string").count()
 
 
 def scan_csv_exports(spark: SparkSession, folder: str) -> Scan:
-    """Stream each CSV file, of any size, and read it by its own header with missing values as null.
+    """Read each CSV file, of any size, by its own header and with missing values as null.
 
     A record with more cells than its header is rejected; a shorter one is filled with nulls.
     """
-    width = _FIRST_CSV_WIDTH
-    while True:
-        records = materialize_as_table(_read_records(spark, folder, width))
-        firsts = records.groupBy("path").agg(F.min("place").alias("first"), F.min_by("cells", "place").alias("header"))
-        headers = materialize_as_table(firsts)
-        if headers.where(F.size("header") >= width).isEmpty():
-            break
-        width *= 4
-    # A byte-order mark hides the opening quote of the first name from the reader.
-    names = F.transform("header", lambda name: F.regexp_replace(name, r'(?s)\A\x{FEFF}(?:"(.*)"\z)?', "$1"))
-    layouts = _with_file_id(headers).withColumn("header", names).select(
-        "path",
-        "file_id",
-        "first",
-        F.size("header").alias("header_cells"),
-        F.array(*map(_position, POSTING_TEXT_COLUMNS)).alias("positions"),
-    )
-    parsed = lookup(records, layouts, ["path"], "inner").withColumn("record_no", F.expr("int(place - first)"))
-    fields = (
-        missing_to_null(F.expr(f"get(cells, positions[{i}] - 1)")).alias(CLEANING_NAMES.get(n, n))
-        for i, n in enumerate(POSTING_TEXT_COLUMNS)
-    )
-    return Scan(
-        postings=parsed.where("record_no > 0 AND size(cells) <= header_cells").select(*RECORD_ORDER, *fields),
-        rejected=parsed.where("size(cells) > header_cells").select(*RECORD_ORDER, "header_cells", "cells"),
-    )
+    postings, rejected = _with_file_ids(scan_csv(spark, folder))
+    key = "file_id", F.col("record_no").cast("int")
+    fields = (missing_to_null(F.col(name)).alias(CLEANING_NAMES.get(name, name)) for name in POSTING_TEXT_COLUMNS)
+    return Scan(postings.select(*key, *fields), rejected.select(*key, "header_cells", "cells"))
 
 
 def scan_json_exports(spark: SparkSession, folder: str) -> Scan:
-    """Read files that each hold one JSON array of postings; any other file is rejected whole.
-
-    Such a file is a single value, so one task holds it. Use JSON Lines for large lists.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
-    records = parse_complete_array(F.col("content").cast("string"), _JSON_FIELDS)
-    parsed = materialize_as_table(files.select("path", records.alias("records")))
-    parsed = lookup(parsed, _with_file_id(parsed.select("path")), ["path"], "inner")
-    items = parsed.select("file_id", F.posexplode("records").alias("position", "record"))
-    return Scan(
-        postings=items.selectExpr("file_id", "position + 1 AS record_no", "record.*"),
-        rejected=parsed.where("records IS NULL").select("file_id", "path"),
-    )
-
-
-def _read_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
-    """Each record's ``path``, its first ``width`` ``cells`` and a ``place`` that counts up within a file.
-
-    The reader gives null for an empty cell and for an absent one alike, so empty cells at the end
-    are counted in the ``raw`` text. It splits at LF alone, since it would otherwise rewrite the line
-    breaks inside cells; the CR of a CRLF is then left on an unquoted last cell.
-    """
-    columns = [f"cell{number}" for number in range(width)]
-    reader = spark.read.schema(", ".join(f"{name} string" for name in (*columns, "raw"))).options(**_CSV_OPTIONS)
-    last_filled = f"greatest(1, {', '.join(f'nvl2({name}, {n}, 0)' for n, name in enumerate(columns, 1))})"
-    last_cell = f"coalesce({', '.join(reversed(columns))})"
-    empty_at_end = rf"if({last_cell} = '\r', 0, length(raw) - length(trim(TRAILING ',' FROM raw)))"
-    count = f"nvl2(raw, {last_filled} + {empty_at_end}, {width})"
-    unquoted_end = """i = size(cells) - 1 AND NOT endswith(coalesce(raw, ''), '\\r"')"""
-    return (
-        reader.csv(folder)
-        .selectExpr("_metadata.file_path AS path", "raw", f"slice(array({', '.join(columns)}), 1, {count}) AS cells")
-        .where(r"size(cells) > 1 OR NOT raw RLIKE r'\A\x{FEFF}?[\r\n]*\z'")
-        .selectExpr(
-            "path",
-            "monotonically_increasing_id() AS place",
-            rf"transform(cells, (cell, i) -> if({unquoted_end}, regexp_replace(cell, r'\r\z', ''), cell)) AS cells",
-        )
-    )
-
-
-def _with_file_id(files: DataFrame) -> DataFrame:
-    """Add ``file_id`` to a stored table with one row per ``path``."""
-    named = files.withColumn("file_id", F.expr(_NAMED_ID))
-    return named if named.where("file_id IS NULL").isEmpty() else with_position(files, [], ["path"], "file_id")
-
-
-def _position(name: str) -> Column:
-    """Where the header has a column under either of its names, from 1; null if nowhere."""
-    names = dict.fromkeys((CLEANING_NAMES.get(name, name), name))
-    return F.coalesce(*(F.expr(f"nullif(int(array_position(header, '{n}')), 0)") for n in names))
+    """Read files, of any size, that each hold one JSON array of postings; any other file is rejected whole."""
+    postings, rejected = _with_file_ids(scan_json(spark, folder))
+    numbered = postings.select("file_id", F.col("record_no").cast("int"), *POSTING_TEXT_COLUMNS)
+    return Scan(numbered, rejected.select("file_id", "path"))
+
+
+def _with_file_ids(scan: ListScan) -> Scan:
+    ids = scan.files.withColumn("file_id", F.expr(_NAMED_ID))
+    if not ids.where("file_id IS NULL").isEmpty():
+        ids = with_position(scan.files, [], ["path"], "file_id")
+    ids = materialize(ids)
+    return Scan(*(lookup(rows, ids, ["path"], "inner") for rows in (scan.postings, scan.rejected)))
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

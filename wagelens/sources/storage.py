@@ -1,9 +1,18 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import posixpath
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Hadoop's URI schemes that Arrow can open, with Arrow's name for each.
+ARROW_SCHEMES = {
+    "file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs",
+    "abfs": "abfs", "abfss": "abfss",
+}
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -43,7 +52,47 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, as far as they are absent."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def stream_into(spark: SparkSession, sources: Iterable[str], path: str) -> None:
+    """Create one file, which must not exist yet, from the bytes of several."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as target:
+        for source in sources:
+            with closing(file_system.open(_resolve(spark, source)[1])) as stream:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, target, _COPY_BUFFER_BYTES)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished file its final name."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and absolute, so that two spellings of it compare equal."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, for tasks that open it without Spark's default file system."""
     file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which Arrow opens a path in a task, with the credentials of the executor's environment.
+
+    A file system that Arrow lacks is refused here, before any work starts.
+    """
+    given = spark._jvm.org.apache.hadoop.fs.Path(path).toUri()
+    scheme, _, rest = (given.toASCIIString() if given.getAuthority() else qualified_uri(spark, path)).partition(":")
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"tasks cannot open {path}; use one of these schemes: {', '.join(ARROW_SCHEMES)}")
+    return f"{ARROW_SCHEMES[scheme]}:{rest}"

@@ -5,12 +5,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import FEW_TREES, as_tuples, assert_same_rows, raw_postings
 from wagelens import cli, schemas
+from wagelens.operators import cleaning, summaries
 from wagelens.plans import charts, collect, end_to_end, preprocess
-from wagelens.queries.inputs import payload_paths
+from wagelens.queries.inputs import conformed, payload_paths
 from wagelens.queries.rules_sql import cleaning_steps
 from wagelens.sources.outputs import Output
 from wagelens.sources.tables import column_names, input_path
@@ -38,6 +40,21 @@ def test_a_second_run_from_the_command_line_replaces_the_output(spark, tmp_path,
     assert "{'loaded': 4, 'deduplicated': 3, 'complete': 2, 'salaried': 1, 'too_few': True}" in caplog.text
 
 
+def test_the_funnel_and_the_profile_need_no_scan_of_their_own(spark, small_data, tmp_path):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(sightings: pa.Array) -> pa.Array:
+        scanned.add(len(sightings))
+        return sightings
+
+    firsts, meter = cleaning.first_copies(conformed(spark, small_data)), summaries.CleaningMeter(spark)
+    watched = meter.watch_first_copies(firsts.withColumn("sightings", F.arrow_udf(counted, "bigint")("sightings")))
+    meter.watch_cleaned(cleaning.with_row_features(watched.where(cleaning.IS_COMPLETE))).write.parquet(f"{tmp_path}/t")
+    assert_same_rows(meter.funnel(), summaries.cleaning_funnel(firsts))
+    assert_same_rows(meter.profile(), summaries.dataset_profile(spark.read.parquet(f"{tmp_path}/t")))
+    assert scanned.value == firsts.count() and not meter.profile().inputFiles()
+
+
 def test_an_absent_column_is_named(spark, tmp_path):
     raw_postings(spark, [{}]).drop("company").write.parquet(str(tmp_path / "raw"))
     with pytest.raises(ValueError, match="lacks the needed columns: company"):

@@ -2,18 +2,32 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.distributed.lineage import materialize
 from wagelens.distributed.ordered import top_ranked
 from wagelens.functions.salary import annual_salary, has_salary_text
 from wagelens.operators.cleaning import IS_COMPLETE
+from wagelens.sources.tables import small_table
 
 MIN_SALARIED_POSTINGS = 50
 DIMENSIONS = {"title": "standardized_title", "location": "standardized_location"}
 GROUP_KEY = ("dimension", "group_name")
 
+_STAGE_COUNTS = (
+    "coalesce(sum(sightings), 0) AS loaded",
+    "count(*) AS deduplicated",
+    f"count_if({IS_COMPLETE}) AS complete",
+)
+# There are only 22 standard titles, so a set counts them without the shuffle that DISTINCT needs.
+_PROFILE = (
+    "count(*) AS postings",
+    "bigint(size(collect_set(standardized_title))) AS distinct_titles",
+    "try_divide(100D * count(salary_avg), count(*)) AS salary_pct",
+    "avg(skills_count) AS mean_skills",
+)
+
 
 def by_dimension(
     cleaned: DataFrame, *columns: str, dimensions: Mapping[str, str] = DIMENSIONS
@@ -46,22 +60,48 @@ def first_salaries(collected: DataFrame, count: int = 10) -> DataFrame:
 def cleaning_funnel(first_copies: DataFrame) -> DataFrame:
     """One row of counts after each cleaning stage, from the first copies of all loaded rows."""
     counts = first_copies.withColumn("salary_avg", annual_salary(F.col("salary"))["avg"]).selectExpr(
-        "coalesce(sum(sightings), 0) AS loaded",
-        "count(*) AS deduplicated",
-        f"count_if({IS_COMPLETE}) AS complete",
-        f"count_if({IS_COMPLETE} AND salary_avg IS NOT NULL) AS salaried",
+        *_STAGE_COUNTS, f"count_if({IS_COMPLETE} AND salary_avg IS NOT NULL) AS salaried"
     )
     return counts.withColumn("too_few", F.col("salaried") < MIN_SALARIED_POSTINGS)
 
 
 def dataset_profile(cleaned: DataFrame) -> DataFrame:
     """One row: postings, distinct titles, percentage with readable pay and mean skill count."""
-    return cleaned.selectExpr(
-        "count(*) AS postings",
-        "count(DISTINCT standardized_title) AS distinct_titles",
-        "try_divide(100D * count(salary_avg), count(*)) AS salary_pct",
-        "avg(skills_count) AS mean_skills",
-    )
+    return cleaned.selectExpr(*_PROFILE)
+
+
+class CleaningMeter:
+    """``cleaning_funnel`` and ``dataset_profile``, taken from the rows on their way into a job's own writes.
+
+    The first action on each watched table must be the one that writes it.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._observations: list[Observation] = []
+
+    def watch_first_copies(self, first_copies: DataFrame) -> DataFrame:
+        return self._watch(first_copies, *_STAGE_COUNTS)
+
+    def watch_cleaned(self, cleaned: DataFrame) -> DataFrame:
+        """Need not be called if there are no cleaned postings to write."""
+        return self._watch(cleaned, *_PROFILE, "count(salary_avg) AS salaried")
+
+    def funnel(self) -> DataFrame:
+        counts = self._row(**dict.fromkeys(("loaded", "deduplicated", "complete", "salaried"), "bigint"))
+        return counts.withColumn("too_few", F.col("salaried") < MIN_SALARIED_POSTINGS)
+
+    def profile(self) -> DataFrame:
+        return self._row(postings="bigint", distinct_titles="bigint", salary_pct="double", mean_skills="double")
+
+    def _watch(self, rows: DataFrame, *figures: str) -> DataFrame:
+        self._observations.append(Observation())
+        return rows.observe(self._observations[-1], *map(F.expr, figures))
+
+    def _row(self, **types: str) -> DataFrame:
+        seen = {name: value for observation in self._observations for name, value in observation.get.items()}
+        row = [seen.get(name, 0 if kind == "bigint" else None) for name, kind in types.items()]
+        return small_table(self._spark, [row], ", ".join(map(" ".join, types.items())))
 
 
 def top_groups(cleaned: DataFrame, count: int = 5) -> DataFrame:

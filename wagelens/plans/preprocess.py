@@ -25,26 +25,34 @@ def preprocess(spark: SparkSession, raw: str, output: str) -> DataFrame:
 
 def preprocess_rows(collected: DataFrame, output: str) -> DataFrame:
     """``preprocess`` for rows at hand, which must have the columns of the raw postings."""
-    firsts = materialize_as_table(cleaning.first_copies(cleaning.conform(collected)))
+    meter = summaries.CleaningMeter(collected.sparkSession)
+    firsts = materialize_as_table(meter.watch_first_copies(cleaning.first_copies(cleaning.conform(collected))))
     processed = _standardize(firsts, cleaning.LIST_ORDER, schemas.PROCESSED_POSTINGS)
     with Output(collected.sparkSession, output).publish() as run:
-        saved = write_table(processed, posixpath.join(run, "postings"))
-        _report(run, firsts, saved)
+        saved = write_table(meter.watch_cleaned(processed), posixpath.join(run, "postings"))
+        _report(run, meter, saved)
     return saved
 
 
 def preprocess_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Clean the postings of a folder of CSV exports together, and save them as CSV."""
     postings, rejected = scan_csv_exports(spark, folder)
-    firsts = materialize_as_table(cleaning.first_copies(postings, RECORD_ORDER))
+    meter = summaries.CleaningMeter(spark)
+    firsts = materialize_as_table(meter.watch_first_copies(cleaning.first_copies(postings, RECORD_ORDER)))
     processed = _standardize(firsts, RECORD_ORDER, schemas.PROCESSED_RECORDS)
     with Output(spark, output).publish() as run:
         rejected.write.parquet(posixpath.join(run, "rejected_records"))
-        saved = write_processed_csv(processed, posixpath.join(run, "csv"))
-        _report(run, firsts, saved)
+        saved = write_processed_csv(processed, posixpath.join(run, "csv"), meter.watch_cleaned)
+        _report(run, meter, saved)
     return saved
 
 
+def clean_records(records: DataFrame) -> DataFrame:
+    """The postings of a scan of exports as ``preprocess_files`` cleans them, without saving them."""
+    firsts = materialize_as_table(cleaning.first_copies(records, RECORD_ORDER))
+    return _standardize(firsts, RECORD_ORDER, schemas.PROCESSED_RECORDS)
+
+
 def read_processed(spark: SparkSession, location: str) -> DataFrame:
     """The current output of either cleaning job, or a plain Parquet table of processed postings."""
     run = Output(spark, location).current()
@@ -69,11 +77,11 @@ def _standardize(firsts: DataFrame, order: Sequence[str], schema: str) -> DataFr
     return cleaning.with_row_features(located, order).select(*column_names(schema))
 
 
-def _report(run: str, firsts: DataFrame, saved: DataFrame) -> None:
+def _report(run: str, meter: summaries.CleaningMeter, saved: DataFrame) -> None:
     report(
         saved.sparkSession,
         run,
-        cleaning_funnel=lambda: summaries.cleaning_funnel(firsts),
-        dataset_profile=lambda: summaries.dataset_profile(saved),
+        cleaning_funnel=meter.funnel,
+        dataset_profile=meter.profile,
         top_titles_and_locations=lambda: summaries.top_groups(saved),
     )

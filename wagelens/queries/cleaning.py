@@ -1,5 +1,7 @@
 """Queries for each cleaning rule, and for the cleaning job as a whole."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from wagelens.functions.text import collapse_space
 from wagelens.functions.titles import job_field
 from wagelens.operators import cleaning, summaries
 from wagelens.plans import incremental
+from wagelens.plans.history import track_adverts
 from wagelens.plans.preprocess import preprocess
 from wagelens.queries.inputs import cleaned, conformed, featured, raw
+from wagelens.sources.outputs import resolve
 from wagelens.sources.tables import input_path
 from wagelens.streaming.feeds import write_batches
 
@@ -102,6 +106,18 @@ def preprocess_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocess(spark, input_path(data_dir, "raw_postings"), scratch_folder(spark, "processed"))
 
 
+def cleaning_job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel and the profile that the cleaning job measures on its own writes, as a row per figure."""
+    output = scratch_folder(spark, "processed")
+    preprocess(spark, input_path(data_dir, "raw_postings"), output)
+
+    def figures(name: str) -> DataFrame:
+        saved = spark.read.parquet(resolve(spark, output, f"reports/{name}")).drop("too_few")
+        return saved.select(F.lit(name).alias("report"), "*").unpivot("report", None, "figure", "value")
+
+    return figures("cleaning_funnel").union(figures("dataset_profile"))
+
+
 def merge_new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table built a month at a time, oldest first and the undated rows last."""
     table = scratch_folder(spark, "merged")
@@ -119,5 +135,11 @@ def compact_posting_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select(*_MERGED_COLUMNS)
 
 
+def advert_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many adverts are new, continuing, returning or gone, from a history table of its own."""
+    history, output = scratch_folder(spark, "history"), scratch_folder(spark, "turnover")
+    return track_adverts(spark, input_path(data_dir, "raw_postings"), history, f"adverts_{uuid.uuid4().hex}", output)
+
+
 def _month() -> Column:
     return F.coalesce(utc_month(F.col("collected_at")).cast("string"), F.lit("undated"))

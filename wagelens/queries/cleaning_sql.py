@@ -59,9 +59,32 @@ SELECT posting_id, collected_at, source, job_title, company, location, salary, u
     experience_years, skills, skills_count, company_size
 FROM cleaned"""
 
+CLEANING_JOB_METRICS = " UNION ALL ".join(
+    f"""SELECT '{report}' AS report, * FROM (SELECT COLUMNS(*)::DOUBLE FROM ({figures}))
+    UNPIVOT INCLUDE NULLS (value FOR figure IN (COLUMNS(*))) WHERE figure != 'too_few'"""
+    for report, figures in (("cleaning_funnel", CLEANING_FUNNEL), ("dataset_profile", DATASET_PROFILE))
+)
+
 MERGE_NEW_POSTINGS = f"""{CLEANING}
 SELECT posting_id, job_title, company, description, standardized_title, salary_avg,
     standardized_location, experience_years, skills, sightings
 FROM cleaned"""
 
 COMPACT_POSTING_STORE = MERGE_NEW_POSTINGS
+
+ADVERT_TURNOVER = f"""{CLEANING},
+    monthly AS (
+        SELECT date_trunc('month', make_timestamp(epoch_us(collected_at)))::DATE AS month_start,
+            job_title, company, description, count(*) AS sightings
+        FROM conformed WHERE job_title IS NOT NULL AND company IS NOT NULL AND collected_at IS NOT NULL GROUP BY ALL),
+    traced AS (
+        SELECT month_start, sightings, (month_start - INTERVAL 1 MONTH)::DATE AS month_before,
+            lag(month_start) OVER (PARTITION BY job_title, company, description ORDER BY month_start) AS previous
+        FROM monthly)
+SELECT month_start, sum(sightings)::BIGINT AS sightings, count(*) AS adverts,
+    count(*) FILTER (previous IS NULL) AS new_adverts,
+    count(*) FILTER (previous = month_before) AS continuing_adverts,
+    count(*) FILTER (previous < month_before) AS returning_adverts,
+    coalesce(held, 0) - continuing_adverts AS gone_adverts
+FROM traced LEFT JOIN (SELECT month_start AS month_before, count(*) AS held FROM monthly GROUP BY 1) USING (month_before)
+GROUP BY month_start, held"""

@@ -1,5 +1,7 @@
 """CSV and JSON folders that carry every text there and back without damage."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,6 +14,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Standard CSV. Spark's defaults escape with backslashes and rewrite line breaks inside cells.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
+Watch = Callable[[DataFrame], DataFrame]
+
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of headed standard CSV that trims nothing."""
@@ -19,13 +23,14 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_DIALECT, **untrimmed, emptyValue="", timestampFormat=TIMESTAMP_FORMAT)
 
 
-def write_csv(rows: DataFrame, folder: str) -> DataFrame:
+def write_csv(rows: DataFrame, folder: str, watch: Watch = lambda rows: rows) -> DataFrame:
     """Write headed CSV files, or nothing if there are no rows, and return them as read back.
 
-    Empty text comes back as null; every other value comes back exactly.
+    Empty text comes back as null; every other value comes back exactly. ``watch`` may attach an
+    observation, which then sees the write and not the look for a first row.
     """
     if not rows.isEmpty():
-        csv_writer(rows).save(folder)
+        csv_writer(watch(rows)).save(folder)
     return read_csv(rows.sparkSession, folder, rows.schema)
 
 
@@ -55,9 +60,9 @@ def write_collected_csv(postings: DataFrame, folder: str) -> DataFrame:
     return write_csv(postings.withColumn("skills", joined_skills(postings["skills"])), folder)
 
 
-def write_processed_csv(postings: DataFrame, folder: str) -> DataFrame:
+def write_processed_csv(postings: DataFrame, folder: str, watch: Watch = lambda rows: rows) -> DataFrame:
     """Write postings with their skills as ``['a', 'b']``; they are read back as an array."""
-    return _decoded(write_csv(postings.withColumn("skills", bracketed_skills(postings["skills"])), folder))
+    return _decoded(write_csv(postings.withColumn("skills", bracketed_skills(postings["skills"])), folder, watch))
 
 
 def read_processed_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:

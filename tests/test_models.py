@@ -67,7 +67,7 @@ def test_both_models_are_fitted_on_every_slot(spark, medium_locations, fully_tra
     slots = features.slot_table(inputs.where("subset = 'train'"), read_processed(spark, medium_locations[0]))
     for model in store.models():
         assert_same_rows(model.encoder.slots, slots)
-        assert model.ensemble.stages[0].numFeatures == slots.count() == model.importances().count()
+        assert model.regressor.numFeatures == slots.count() == model.importances().count()
 
 
 def test_a_rare_well_paid_skill_is_important(spark):

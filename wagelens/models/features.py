@@ -19,7 +19,7 @@ from wagelens.distributed.ordered import with_position
 from wagelens.distributed.quantiles import quantiles
 from wagelens.functions.companies import SIZES
 from wagelens.functions.hashing import SEED, draw
-from wagelens.functions.skills import SKILL_FEATURES
+from wagelens.functions.skills import FEATURE_PREFIX, SKILL_FEATURES
 from wagelens.operators.cleaning import salaried
 from wagelens.sources.tables import small_table
 
@@ -160,16 +160,22 @@ class Encoder:
         return cls(scales, slots, slots.count())
 
     def encode(self, postings: DataFrame, key: Sequence[str] = POSTING_KEY) -> DataFrame:
-        """Add the sparse vector ``features`` to rows with a unique ``key``; unknown names set nothing."""
+        """Add ``unknown_skills`` and the sparse vector ``features`` to rows with a unique ``key``.
+
+        Unknown categories and skills set no slot.
+        """
         cells = postings.selectExpr(*key, "struct(*) AS row", f"posexplode({SET_SLOTS}) AS (index, feature)")
         placed = lookup(cells.selectExpr(*key, "if(index = 0, row, NULL) AS row", "feature"), self.slots, ["feature"])
         rows = placed.groupBy(*key).agg(
-            F.any_value("row", True).alias("row"), F.sort_array(F.collect_list("slot")).alias("_set")
+            F.any_value("row", True).alias("row"),
+            F.sort_array(F.collect_list("slot")).alias("_set"),
+            F.expr(f"int(count_if(slot IS NULL AND startswith(feature, '{FEATURE_PREFIX}'))) AS _unknown"),
         )
         numbers = (F.expr(f"coalesce({self.scales[name].standardized(name)}, 0D)") for name in NUMBERS)
         indices = F.concat(F.lit(list(range(len(NUMBERS)))), "_set")
         values = F.concat(F.array(*numbers), F.array_repeat(F.lit(1.0), F.size("_set")))
-        return rows.select("row.*", "_set").withColumn("features", _sparse(self.size, indices, values)).drop("_set")
+        added = {"unknown_skills": F.col("_unknown"), "features": _sparse(self.size, indices, values)}
+        return rows.select("row.*", "_set", "_unknown").withColumns(added).drop("_set", "_unknown")
 
     def by_feature(self, slots: Iterable[int], values: Iterable[float], name: str) -> DataFrame:
         """Every ``feature`` with what a fitted model holds for its slot, or 0, in the column ``name``."""

@@ -2,7 +2,6 @@
 
 import posixpath
 from collections.abc import Sequence
-from dataclasses import astuple
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -10,16 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.distributed.workers import map_concurrently
-from wagelens.models.features import Encoder, Scale
 from wagelens.models.trees import MODEL_NAMES, SalaryModel
 from wagelens.sources import storage
 from wagelens.sources.outputs import resolve
-from wagelens.sources.tables import small_table
 from wagelens.sources.text_files import read_csv, write_csv
 
 _IMPORTANCES = "feature string, importance double"
-_SCALES = "number string, median double, mean double, deviation double"
-_SLOTS = "slot int, feature string"
 _LOCATIONS = "location_key string, postings bigint"
 
 
@@ -31,11 +26,8 @@ class ModelStore:
         self._folder = resolve(spark, location)
 
     def save(self, model: SalaryModel) -> None:
-        """Save a model with its preparation, and its importances as CSV, most important first."""
-        scales = ((number, *astuple(scale)) for number, scale in model.encoder.scales.items())
-        small_table(self._spark, scales, _SCALES).write.parquet(self._path(model.name, "scales"))
-        model.encoder.slots.write.parquet(self._path(model.name, "slots"))
-        model.ensemble.save(self._path(model.name, "ensemble"))
+        """Save a model as one MLlib pipeline, and its importances as CSV, most important first."""
+        model.pipeline.save(self.pipeline_path(model.name))
         importances = model.importances().orderBy(F.desc("importance"), "feature")
         write_csv(importances, self._path(model.name, "importances"))
 
@@ -45,16 +37,17 @@ class ModelStore:
 
     def models(self, names: Sequence[str] = MODEL_NAMES) -> list[SalaryModel]:
         """Load those of the named models that are there."""
+        saved = [name for name in names if storage.exists(self._spark, self.pipeline_path(name))]
 
         def load(name: str) -> SalaryModel:
-            scales = self._spark.read.schema(_SCALES).parquet(self._path(name, "scales")).collect()
-            slots = self._spark.read.schema(_SLOTS).parquet(self._path(name, "slots"))
-            encoder = Encoder.of({number: Scale(*statistics) for number, *statistics in scales}, slots)
-            return SalaryModel(name, encoder, PipelineModel.load(self._path(name, "ensemble")))
+            return SalaryModel(name, PipelineModel.read().session(self._spark).load(self.pipeline_path(name)))
 
-        saved = [name for name in names if storage.exists(self._spark, self._path(name, "ensemble"))]
         return map_concurrently(self._spark, load, saved)
 
+    def pipeline_path(self, name: str) -> str:
+        """The folder that ``PipelineModel.load`` takes. It needs nothing beside it, so it can be handed over."""
+        return self._path(name, "pipeline")
+
     def importances(self) -> DataFrame:
         """The ``model``, ``feature`` and ``importance`` rows of whichever tables are there."""
         tables = (

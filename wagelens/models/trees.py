@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.distributed.lineage import materialize
 from wagelens.distributed.workers import map_concurrently
 from wagelens.functions.hashing import SEED
-from wagelens.models.features import LABEL, MODEL_COLUMNS, POSTING_KEY, Encoder, learn_scales, slot_table
+from wagelens.models.features import LABEL, MODEL_COLUMNS, POSTING_KEY, Encoder
+from wagelens.models.preparation import FeaturePreparation, FeaturePreparationModel
 
 FOREST, BOOSTING = "random_forest", "gradient_boosting"
 MODEL_NAMES = (FOREST, BOOSTING)
@@ -22,6 +23,8 @@ _MIN_PARTITION_CELLS = 1 << 20
 _MAX_PARTITION_CELLS = 1 << 25
 _SMALL_PARTITIONS = 8
 _DEFAULT_HISTOGRAM_MB = 256
+# Beyond this depth each row's node is remembered, with reliable checkpoints, not sought from the root in each pass.
+_MAX_UNCACHED_DEPTH = 10
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,8 @@ class TreeSettings:
 
     trees: int = 100
     forest_depth: int = 10
+    min_leaf_rows: int = 1
+    min_leaf_share: float = 0.0
     boosting_depth: int = 3
     learning_rate: float = 0.1
     seed: int = SEED
@@ -39,7 +44,13 @@ class TreeSettings:
         shared = {"labelCol": LABEL, "maxBins": 64, "maxMemoryInMB": histogram_mb, "seed": self.seed}
         if name == FOREST:
             return RandomForestRegressor(
-                numTrees=self.trees, maxDepth=self.forest_depth, featureSubsetStrategy="all", **shared
+                numTrees=self.trees,
+                maxDepth=self.forest_depth,
+                minInstancesPerNode=self.min_leaf_rows,
+                minWeightFractionPerNode=self.min_leaf_share,
+                cacheNodeIds=self.forest_depth > _MAX_UNCACHED_DEPTH,
+                featureSubsetStrategy="all",
+                **shared,
             )
         if name == BOOSTING:
             # MLlib fits each stage to twice the residual, so half the step gives the stated rate.
@@ -50,22 +61,56 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class SalaryModel:
-    """A fitted ensemble together with its feature preparation."""
+    """One ``PipelineModel`` that prepares the features of cleaned postings and then predicts."""
 
     name: str
-    encoder: Encoder
-    ensemble: PipelineModel
+    pipeline: PipelineModel
+
+    @property
+    def encoder(self) -> Encoder:
+        return self.pipeline.stages[0].encoder
+
+    @property
+    def regressor(self) -> RandomForestRegressionModel | GBTRegressionModel:
+        return self.pipeline.stages[1]
 
     def predict(self, postings: DataFrame, key: Sequence[str] = POSTING_KEY) -> DataFrame:
         """Add a ``prediction`` to rows with a unique ``key``. Unknown categories and skills set no feature."""
-        return self.ensemble.transform(self.encoder.encode(postings, key)).select(*postings.columns, "prediction")
+        return self.regressor.transform(self.encoder.encode(postings, key)).select(*postings.columns, "prediction")
 
     def importances(self) -> DataFrame:
         """Each ``feature``'s share of the error reduction from all splits; 0 if no split chose it."""
-        shares = self.ensemble.stages[0].featureImportances
+        shares = self.regressor.featureImportances
         return self.encoder.by_feature(shares.indices.tolist(), shares.values.tolist(), "importance")
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """A learned feature preparation, and the training rows as a stored matrix for any number of fits."""
+
+    preparation: FeaturePreparationModel
+    matrix: DataFrame
+
+    @classmethod
+    def of(cls, training: DataFrame, cleaned: DataFrame | None = None) -> "TrainingSet | None":
+        """Prepare the rows of ``fit_models``; None without training rows."""
+        if not (size := training.count()):
+            return None
+        training = seen = training.select(*MODEL_COLUMNS)
+        if cleaned is not None:
+            seen = training.unionByName(cleaned.select("skills"), allowMissingColumns=True)
+        preparation = FeaturePreparation().fit(seen)
+        vectors = preparation.encoder.encode(training)
+        # MLlib draws bootstrap samples per partition, so the layout must follow from the data alone.
+        laid_out = vectors.repartition(_partition_count(size * preparation.encoder.size), F.xxhash64(*POSTING_KEY))
+        return cls(preparation, materialize(laid_out.sortWithinPartitions(*POSTING_KEY).select(LABEL, "features")))
+
+    def fit(self, name: str, settings: TreeSettings) -> SalaryModel:
+        """Fit the named model."""
+        regressor = settings.estimator(name, _histogram_mb(self.matrix.sparkSession)).fit(self.matrix)
+        return SalaryModel(name, PipelineModel([self.preparation, regressor]))
+
+
 def fit_models(
     training: DataFrame,
     names: Sequence[str] = MODEL_NAMES,
@@ -77,20 +122,8 @@ def fit_models(
     There is a slot for each category of ``training`` and each skill of ``cleaned``, which defaults
     to ``training``. Both are read several times, so pass rows of a stored or materialised table.
     """
-    spark, size = training.sparkSession, training.count()
-    if not size:
-        return []
-    encoder = Encoder.of(learn_scales(training), slot_table(training, training if cleaned is None else cleaned))
-    vectors = encoder.encode(training.select(*MODEL_COLUMNS))
-    # MLlib draws bootstrap samples per partition, so the layout must follow from the data alone.
-    laid_out = vectors.repartition(_partition_count(size * encoder.size), F.xxhash64(*POSTING_KEY))
-    matrix = materialize(laid_out.sortWithinPartitions(*POSTING_KEY).select(LABEL, "features"))
-
-    def fit(name: str) -> SalaryModel:
-        regressor = settings.estimator(name, _histogram_mb(spark)).fit(matrix)
-        return SalaryModel(name, encoder, PipelineModel([regressor]))
-
-    return map_concurrently(spark, fit, names)
+    prepared = TrainingSet.of(training, cleaned)
+    return map_concurrently(training.sparkSession, lambda name: prepared.fit(name, settings), names if prepared else ())
 
 
 def _partition_count(cells: int) -> int:

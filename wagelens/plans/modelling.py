@@ -3,30 +3,40 @@
 import logging
 import posixpath
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.distributed.workers import map_concurrently
 from wagelens.functions.titles import FIELDS, field_slug, job_field
-from wagelens.models import evaluation, importance
-from wagelens.models.features import MODEL_COLUMNS, model_inputs
+from wagelens.models import attribution, evaluation, importance, ranges, tuning
+from wagelens.models.features import LABEL, MODEL_COLUMNS, model_inputs, with_subset
 from wagelens.models.store import ModelStore
 from wagelens.models.trees import BOOSTING, FOREST, MODEL_NAMES, TreeSettings, fit_models
 from wagelens.operators.cleaning import frequent_locations
 from wagelens.operators.demand import SkillDemand
 from wagelens.operators.summaries import MIN_SALARIED_POSTINGS
-from wagelens.plans.preprocess import read_processed
+from wagelens.plans.preprocess import clean_records, read_processed
 from wagelens.plans.reports import report
 from wagelens.sources import storage
+from wagelens.sources.exports import RECORD_ORDER, scan_csv_exports
 from wagelens.sources.outputs import Output
-from wagelens.sources.tables import small_table, write_table
+from wagelens.sources.tables import column_names, small_table, write_table
 
 log = logging.getLogger(__name__)
 
 REPORTED_FEATURES = 10
 REPORT_FILE = "skill_report.md"
+SCORED_RECORDS = """
+    file_id bigint, record_no int, standardized_title string, standardized_location string, salary_avg double,
+    unknown_skills int, prediction double
+"""
+
+_TRIALS = "max_depth int, trees int, nodes bigint, validation_rmse double, seconds double, chosen boolean"
+_RANGES = "posting_id bigint, subset string, salary_avg double, range_low double, range_high double"
 
 
 def train(
@@ -54,6 +64,34 @@ def train(
     return reports["metrics"]
 
 
+def tune_forest(
+    spark: SparkSession, processed: str, models: str, settings: TreeSettings = tuning.DEEP_FOREST
+) -> DataFrame:
+    """Choose the forest's depth from the training rows alone, then fit, evaluate and save that forest.
+
+    Returns each depth's error and cost, with the test figures beside the ``chosen`` one. Without trial,
+    validation or test rows there are none, and nothing is published.
+    """
+    cleaned = read_processed(spark, processed)
+    inputs = model_inputs(cleaned)
+    training, test = (inputs.where(F.col("subset") == subset) for subset in ("train", "test"))
+    trials = [] if test.isEmpty() else tuning.try_depths(training, cleaned, settings)
+
+    def depths(figures: dict) -> DataFrame:
+        tried = small_table(spark, [(*trial, trial is trials[0]) for trial in trials], _TRIALS)
+        final = {f"test_{name}": F.when(F.col("chosen"), figures.get(name)).cast("double") for name in ("mae", "r2")}
+        size = F.lit(figures.get("n_salaried")).cast("bigint").alias("n_salaried")
+        return tried.select("max_depth", size, *tried.columns[1:]).withColumns(final)
+
+    if not trials:
+        return depths({})
+    with Output(spark, models).publish() as run:
+        store, chosen = ModelStore(spark, run), replace(settings, forest_depth=trials[0].max_depth)
+        metrics = report(spark, run, metrics=lambda: _fit_and_save(inputs, cleaned, store, [FOREST], chosen))["metrics"]
+        store.save_frequent_locations(frequent_locations(cleaned))
+        return report(spark, run, depths=lambda: depths(metrics.first().asDict()))["depths"]
+
+
 def train_per_field(
     spark: SparkSession, processed: str, models: str, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
@@ -111,6 +149,46 @@ def score(
         return write_table(estimates, posixpath.join(run, "estimates"))
 
 
+def score_exports(spark: SparkSession, pipeline: str, folder: str, output: str) -> DataFrame:
+    """Clean the postings of a folder of CSV exports, and estimate their pay with one saved pipeline.
+
+    ``pipeline`` is the folder of that name which training saves for a model, or any copy of it.
+    ``unknown_skills`` counts a posting's skills that the model has never seen.
+    """
+    model = PipelineModel.read().session(spark).load(pipeline)
+    postings, rejected = scan_csv_exports(spark, folder)
+    scored = model.transform(clean_records(postings), {model.stages[0].keyCols: list(RECORD_ORDER)})
+    with Output(spark, output).publish() as run:
+        rejected.write.parquet(posixpath.join(run, "rejected_records"))
+        return write_table(scored.select(*column_names(SCORED_RECORDS)), posixpath.join(run, "estimates"))
+
+
+def estimate_ranges(
+    spark: SparkSession, processed: str, output: str, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """Give every posting a pay range that holds four salaries in five, and report how the test rows fare."""
+    cleaned = read_processed(spark, processed)
+    subset = F.when(F.isnull(LABEL), "unsalaried").otherwise(F.col("subset"))
+    postings = with_subset(cleaned.select(*MODEL_COLUMNS)).withColumn("subset", subset)
+    model = ranges.RangeModel.fit(postings.where("subset = 'train'"), cleaned, settings=settings)
+    ranged = model.predict(postings).select(*column_names(_RANGES)) if model else small_table(spark, [], _RANGES)
+    with Output(spark, output).publish() as run:
+        saved = write_table(ranged, posixpath.join(run, "ranges"))
+        report(spark, run, test_coverage=lambda: ranges.range_quality(saved.where("subset = 'test'")))
+    return saved
+
+
+def explain_estimates(spark: SparkSession, processed: str, models: str, output: str) -> DataFrame:
+    """Split the saved boosted trees' estimate for every posting into dollar amounts per input."""
+    postings = read_processed(spark, processed).select(*MODEL_COLUMNS)
+    if saved := ModelStore(spark, models).models([BOOSTING]):
+        explained = attribution.explain_estimates(saved[0], postings)
+    else:
+        explained = postings.limit(0).withColumns(dict.fromkeys(attribution.EXPLANATION, F.lit(0.0)))
+    with Output(spark, output).publish() as run:
+        return write_table(explained.select("posting_id", *attribution.EXPLANATION), posixpath.join(run, "estimates"))
+
+
 def compare(spark: SparkSession, processed: str, models: str, output: str) -> DataFrame:
     """Save actual against predicted pay for whichever models exist, and return their errors."""
     pairs = evaluation.actual_and_predicted(ModelStore(spark, models).models(), read_processed(spark, processed))

@@ -14,8 +14,9 @@ from wagelens.operators.cleaning import salaried
 from wagelens.plans import charts, modelling
 from wagelens.plans.refresh import refresh
 from wagelens.plans.reports import report
-from wagelens.queries.inputs import cleaned, processed_table
-from wagelens.sources.tables import write_table
+from wagelens.queries.inputs import cleaned, export_folder, processed_table
+from wagelens.sources import storage
+from wagelens.sources.tables import small_table, write_table
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +90,33 @@ def score_unsalaried_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.score(spark, processed, models, scratch_folder(spark, "estimates"))
 
 
+def portable_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated pay for the postings of the CSV exports, from the boosted trees saved as one pipeline."""
+    _, models = trained_models(spark, data_dir, [BOOSTING])
+    pipeline = ModelStore(spark, models).pipeline_path(BOOSTING)
+    if not storage.exists(spark, pipeline):
+        return small_table(spark, [], modelling.SCORED_RECORDS)
+    folder = export_folder(spark, data_dir, "csv")
+    return modelling.score_exports(spark, pipeline, folder, scratch_folder(spark, "estimates"))
+
+
+def tune_forest_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and size of the forest at four depths, and the test figures of the chosen and saved one."""
+    processed, models = processed_table(spark, data_dir), scratch_folder(spark, "tuned-forest")
+    return modelling.tune_forest(spark, processed, models).drop("seconds")
+
+
+def salary_prediction_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every cleaned posting, a pay range that holds its salary four times in five."""
+    return modelling.estimate_ranges(spark, processed_table(spark, data_dir), scratch_folder(spark, "ranges"))
+
+
+def explain_salary_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned posting's estimate as dollar amounts due to its title, place, size, experience and skills."""
+    processed, models = trained_models(spark, data_dir, [BOOSTING])
+    return modelling.explain_estimates(spark, processed, models, scratch_folder(spark, "explanations"))
+
+
 def skill_importance_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explanation job: each field's 20 commonest skills, ranked by importance for pay."""
     processed, models = trained_models(spark, data_dir, [FOREST])

@@ -1,13 +1,17 @@
 """Skill tagging against a search for each term on its own."""
 
 import random
+import re
 
 import pytest
 
 from tests import brute_force
-from tests.support import as_tuples
-from wagelens.operators.tagging import SkillTagger
-from wagelens.sources.tables import small_table
+from tests.support import as_dicts, as_tuples, stored_rows
+from wagelens.operators.tagging import SkillTagger, with_advert_text
+from wagelens.plans.collect import grow_dictionary
+from wagelens.queries.inputs import featured
+from wagelens.sources.dictionaries import read_dictionary
+from wagelens.sources.tables import input_path, small_table
 
 TERMS = ["c", "c++", "c#", "SQL", "sql", "sql server", "ruby on rails", "node.js", ".net", "++", "ré", "o'q", ""]
 PIECES = [
@@ -29,18 +33,22 @@ WORKED_CASES = {
 }
 
 
-def tagged(spark, texts, terms=TERMS, inline_terms=100, **options) -> list[list[str]]:
-    tagger = SkillTagger(small_table(spark, zip(terms), "term string"), inline_terms)
+def tagged(spark, texts, terms=TERMS, sizes=(100,), **options) -> list[list[str]]:
+    tagger = SkillTagger(small_table(spark, zip(terms), "term string"), *sizes)
     postings = small_table(spark, enumerate(texts), "id int, advert_text string").repartition(2)
     return [skills for _, skills in as_tuples(tagger.tag(postings, ["id"], **options))]
 
 
-@pytest.mark.parametrize("inline_terms", [100, 1], ids=["inline", "joined"])
-def test_both_strategies_find_exactly_the_whole_terms(spark, inline_terms):
+def jumbled_texts() -> list[str]:
     chance = random.Random(3)
-    jumbles = ["".join(chance.choices(PIECES, k=chance.randrange(12))) for _ in range(3_000)]
+    return ["".join(chance.choices(PIECES, k=chance.randrange(12))) for _ in range(3_000)]
+
+
+@pytest.mark.parametrize("sizes", [(100,), (1,), (1, 0)], ids=["inline", "automaton", "joined"])
+def test_all_strategies_find_exactly_the_whole_terms(spark, sizes):
+    jumbles = jumbled_texts()
     expected = [sorted(brute_force.dictionary_skills(t, TERMS) | brute_force.context_skills(t)) for t in jumbles]
-    found = tagged(spark, [*WORKED_CASES, *jumbles], inline_terms=inline_terms)
+    found = tagged(spark, [*WORKED_CASES, *jumbles], sizes=sizes)
     assert found == [*WORKED_CASES.values(), *expected]
 
 
@@ -50,3 +58,42 @@ def test_context_skills_can_be_switched_off(spark):
 
 def test_an_empty_dictionary_leaves_the_context_skills(spark):
     assert tagged(spark, ["sql tools team"], terms=[]) == [["team"]]
+
+
+def test_a_hundred_thousand_terms_take_one_scan_and_no_shuffle(spark, tmp_path, capsys):
+    texts = [*jumbled_texts(), "w7 w99999, not w100000", "a-" * 300 + "a", "a-" * 299 + "b"]
+    terms = {*map(str.lower, TERMS), "w7", "w99999", "a-" * 299 + "a", ",", " ", "-é"} - {""}
+    unused = spark.range(100_000).selectExpr("concat('w', id) AS term")
+    tagger = SkillTagger(unused.union(small_table(spark, zip(terms), "term string")))
+    small_table(spark, enumerate(texts), "id int, advert_text string").write.parquet(str(tmp_path / "postings"))
+    postings = spark.read.parquet(str(tmp_path / "postings"))
+
+    def searched(term: str) -> tuple[str, int, int]:
+        found = [bool(brute_force.dictionary_skills(text, [term])) for text in texts]
+        apart = [bool(re.search(rf"(?<!\w){re.escape(term)}(?!\w)", text.lower())) for text in texts]
+        return term, sum(found), sum(seen and not hit for seen, hit in zip(apart, found))
+
+    coverage = tagger.coverage(postings, ["id"])
+    assert as_tuples(coverage.where("postings + missed > 0")) == sorted(map(searched, terms))
+    tagger.tag(postings, ["id"]).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    coverage.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("search_texts(")) == (1, 1)
+
+
+def test_the_grown_dictionary_tags_as_a_search_for_each_term_would(spark, awkward_data, tmp_path):
+    postings = as_dicts(with_advert_text(featured(spark, awkward_data)).select("advert_text", "skills"))
+    listed = {row["term"].lower() for row in stored_rows(awkward_data, "skill_terms")} - {""}
+    origins = dict.fromkeys({tag for row in postings for tag in brute_force.context_skills(row["advert_text"])}, "context")
+    origins |= dict.fromkeys({tag for row in postings for tag in row["skills"]}, "stored")
+    origins |= dict.fromkeys(listed, "dictionary")
+    counts = {term: [origin, 0, 0] for term, origin in origins.items()}
+    for text, stored in (row.values() for row in postings):
+        known = {*stored, *brute_force.context_skills(text), *listed}
+        for term in brute_force.dictionary_skills(text, origins):
+            counts[term][1:] = counts[term][1] + 1, counts[term][2] + (term not in known)
+
+    inputs = (input_path(awkward_data, name) for name in ("raw_postings", "skill_terms"))
+    assert as_tuples(grow_dictionary(spark, *inputs, str(tmp_path))) == sorted((t, *row) for t, row in counts.items())
+    assert {row.term for row in read_dictionary(spark, str(tmp_path)).collect()} == set(origins)

@@ -12,9 +12,13 @@ from wagelens.distributed.ordered import with_position
 from wagelens.functions.expressions import constant
 from wagelens.functions.skills import context_skills, decode_skills, skill_set
 from wagelens.functions.text import WORD_CHARS, first_group, literal, whole_word
+from wagelens.operators.term_automaton import TermAutomaton
 
 INLINE_TERMS = 2_000
+# Half a million terms or so. A worker needs some 40 bytes for each byte of them.
+AUTOMATON_BYTES = 8 << 20
 CANDIDATE_RARITY = 2_000
+ORIGINS = ("dictionary", "stored", "context")
 
 _WORD = f"[{WORD_CHARS}]++"
 _GAP = f"[^{WORD_CHARS}]++"
@@ -33,22 +37,46 @@ def with_context_skills(postings: DataFrame, name: str) -> DataFrame:
     return _lowered(postings).withColumn(name, context_skills(F.col("advert_text")))
 
 
+def grown_dictionary(dictionary: DataFrame, conformed: DataFrame) -> DataFrame:
+    """The dictionary with every tag that postings store or that context finds in them.
+
+    ``origin`` is the first of ``ORIGINS`` that has the ``term``. A term keeps its first ``term_group``,
+    and one without any is grouped by its origin.
+    """
+    stored_and_context = F.posexplode(F.array(decode_skills(F.col("skills")), "_context")).alias("rank", "terms")
+    tags = with_context_skills(with_advert_text(conformed), "_context").select(stored_and_context)
+    listed = dictionary.selectExpr("0 AS rank", "term", "nullif(term_group, '') AS term_group")
+    offered = listed.union(tags.selectExpr("rank + 1", "explode(terms)", "NULL")).where("term != ''")
+    origin = F.lit(list(ORIGINS))[F.min("rank")]
+    return offered.groupBy(F.lower("term").alias("term")).agg(
+        F.coalesce(F.min("term_group"), origin).alias("term_group"), origin.alias("origin")
+    )
+
+
 class SkillTagger:
     """Tags the ``advert_text`` of postings with the terms of a dictionary table.
 
     A term is found wherever it has a word boundary at both ends, each term on its own, so
     overlapping terms all count. A dictionary of up to ``inline_terms`` terms becomes part of the
-    expression and tagging needs no shuffle. A larger one is joined to the text's phrases.
+    expression, and a larger one of up to ``automaton_bytes`` is broadcast as an automaton; either way
+    tagging is one scan without a shuffle. A still larger one is joined to the text's phrases.
     """
 
-    def __init__(self, dictionary: DataFrame, inline_terms: int = INLINE_TERMS) -> None:
+    def __init__(
+        self, dictionary: DataFrame, inline_terms: int = INLINE_TERMS, automaton_bytes: int = AUTOMATON_BYTES
+    ) -> None:
         self._terms = dictionary.selectExpr("lower(term) AS skill").where("skill != ''").distinct()
         self._inline_terms = inline_terms
-        head = _with_first_word(self._terms).take(inline_terms + 1)
-        self._first_words = dict(head) if len(head) <= inline_terms else None
+        self._first_words = self._automaton = None
+        if len(head := _with_first_word(self._terms).take(inline_terms + 1)) <= inline_terms:
+            self._first_words = dict(head)
+        elif self._terms.agg(F.sum(F.octet_length("skill"))).first()[0] <= automaton_bytes:
+            self._automaton = TermAutomaton(self._terms)
 
     def with_dictionary_skills(self, postings: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """Add an array of the distinct terms found. ``keys`` identify a posting."""
+        if self._automaton:
+            return _lowered(postings).withColumn(name, self._automaton.hits(F.col("advert_text"))["found"])
         if self._first_words is None:
             return self._with_joined_terms(_lowered(postings), keys, name)
         return _with_inline_terms(_lowered(postings), self._first_words, name, _between_boundaries)
@@ -87,6 +115,16 @@ class SkillTagger:
         A term is missed where no word character touches it and yet it has no word boundary, as
         'c++' before a space. That can only happen to a term with punctuation at an end.
         """
+        counts = self._hits_in_one_scan(postings) if self._automaton else self._hits_by_block(postings, keys)
+        every_term = counts.union(self._terms.selectExpr("skill", "0L", "0L"))
+        return every_term.groupBy("skill").agg(F.sum("postings").alias("postings"), F.sum("missed").alias("missed"))
+
+    def _hits_in_one_scan(self, postings: DataFrame) -> DataFrame:
+        searched = postings.select(self._automaton.hits(F.lower("advert_text")).alias("hits"))
+        listed = searched.selectExpr("size(hits.found) AS n", "posexplode(hits.found || hits.missed) AS (at, skill)")
+        return listed.selectExpr("skill", "bigint(at < n) AS postings", "bigint(at >= n) AS missed")
+
+    def _hits_by_block(self, postings: DataFrame, keys: Sequence[str]) -> DataFrame:
         tagged = self.with_dictionary_skills(postings, keys, "_found")
         counts = tagged.selectExpr("explode(_found) AS skill", "1L AS postings", "0L AS missed")
         edged = self._terms.where(F.col("skill").rlike(rf"\A{_GAP}|[^{WORD_CHARS}]\z"))
@@ -97,8 +135,7 @@ class SkillTagger:
             seen = _with_inline_terms(found, terms, "_seen", whole_word)
             missed = seen.withColumn("skill", F.explode_outer(F.array_except("_seen", "_found")))
             counts = counts.union(missed.where("skill IS NOT NULL").selectExpr("skill", "0L", "1L"))
-        every_term = counts.union(self._terms.selectExpr("skill", "0L", "0L"))
-        return every_term.groupBy("skill").agg(F.sum("postings").alias("postings"), F.sum("missed").alias("missed"))
+        return counts
 
     def _with_joined_terms(self, postings: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """A text is a sequence of words and gaps, and a term is found if it is a stretch of them."""

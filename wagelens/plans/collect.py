@@ -10,7 +10,7 @@ from wagelens.distributed.lineage import materialize_as_table
 from wagelens.operators import demand, summaries
 from wagelens.operators.cleaning import conform
 from wagelens.operators.collection import number_postings, open_requests, plan_requests
-from wagelens.operators.tagging import SkillTagger, with_advert_text
+from wagelens.operators.tagging import SkillTagger, grown_dictionary, with_advert_text
 from wagelens.plans.reports import report
 from wagelens.sources import api_items, payloads
 from wagelens.sources.dictionaries import read_dictionary, read_dictionary_file
@@ -105,6 +105,27 @@ def import_dictionary(spark: SparkSession, dictionary: str, raw: str, output: st
     return saved
 
 
+def grow_dictionary(spark: SparkSession, raw: str, terms: str, output: str) -> DataFrame:
+    """Grow a dictionary by every stored tag and context skill, and tag all stored postings with the result.
+
+    The other jobs take ``output`` as their terms. Returns, per term, the ``postings`` that it tags and
+    how many of them have ``gained`` it: they lack it even after retagging with the old dictionary.
+    """
+    dictionary = read_dictionary(spark, terms)
+    postings = conform(spread(read_table(spark, raw, schemas.RAW_POSTINGS)))
+    with Output(spark, output).publish() as run:
+        grown = write_table(grown_dictionary(dictionary, postings), posixpath.join(run, "terms"))
+        before = with_advert_text(SkillTagger(dictionary).retag(postings))
+        after = SkillTagger(grown).tag(before, ["posting_id"], "tags", context=False)
+        gains = after.select("posting_id", "tags", F.array_except("tags", "skills").alias("gained"))
+        hits = write_table(gains, posixpath.join(run, "tags")).selectExpr("explode(tags) AS term", "gained")
+        counts = hits.groupBy("term").agg(
+            F.count("*").alias("postings"), F.count_if(F.array_contains("gained", F.col("term"))).alias("gained")
+        )
+        every_term = grown.select("term", "origin").join(counts, "term", "left").fillna(0)
+        return write_table(every_term, posixpath.join(run, "coverage"))
+
+
 def resume(spark: SparkSession, searches: str, pages: str, responses: str, output: str) -> DataFrame:
     """Write the work list of planned requests that have no usable payload yet."""
     planned = plan_requests(read_table(spark, searches, schemas.SEARCHES))

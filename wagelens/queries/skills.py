@@ -7,7 +7,7 @@ from wagelens.distributed.lineage import scratch_folder
 from wagelens.operators import cooccurrence, demand
 from wagelens.operators.cleaning import conform
 from wagelens.operators.tagging import SkillTagger, with_advert_text, with_context_skills
-from wagelens.plans.collect import import_dictionary, retag
+from wagelens.plans.collect import grow_dictionary, import_dictionary, retag
 from wagelens.queries.inputs import cleaned, featured, raw
 from wagelens.sources.dictionaries import read_dictionary_file, write_dictionary_files
 from wagelens.sources.tables import input_path, read_input, spread
@@ -40,6 +40,12 @@ def import_skill_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dictionary_file(spark, table).groupBy("term").agg(named.alias("term_groups")).join(counts, "term")
 
 
+def grow_skill_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionary grown by every stored and context tag, with the postings that each term tags and gains."""
+    raw, terms = input_path(data_dir, "raw_postings"), input_path(data_dir, "skill_terms")
+    return grow_dictionary(spark, raw, terms, scratch_folder(spark, "grown"))
+
+
 def approx_new_skill_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent context skills that the dictionary lacks, as candidates to add or block."""
     return _tagger(spark, data_dir).missing_terms(context_skills(spark, data_dir))

@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from wagelens.plans import charts, collect, end_to_end, incremental, modelling, preprocess, refresh
+from wagelens.plans import charts, collect, end_to_end, exchange, history, incremental, modelling, preprocess, refresh
 from wagelens.session import build_session
 from wagelens.streaming import commands
 
@@ -13,9 +13,12 @@ JOBS: dict[str, Callable] = {
     "validate": collect.validate,
     "validate-items": collect.validate_items,
     "import-dictionary": collect.import_dictionary,
+    "grow-dictionary": collect.grow_dictionary,
     "resume": collect.resume,
     "ingest": collect.ingest,
     "retag": collect.retag,
+    "export-list": exchange.export_list,
+    "import-list": exchange.import_list,
     "preprocess": preprocess.preprocess,
     "preprocess-files": preprocess.preprocess_files,
     "export-wide": preprocess.export_wide,
@@ -24,11 +27,16 @@ JOBS: dict[str, Callable] = {
     "snapshot-postings": incremental.snapshot_postings,
     "upsert-listings": incremental.upsert_listings,
     "compact-listings": incremental.compact_listings,
+    "track-adverts": history.track_adverts,
     "train": modelling.train,
+    "tune-forest": modelling.tune_forest,
     "train-per-field": modelling.train_per_field,
     "refresh": refresh.refresh,
     "compare": modelling.compare,
     "score": modelling.score,
+    "score-exports": modelling.score_exports,
+    "estimate-ranges": modelling.estimate_ranges,
+    "explain-estimates": modelling.explain_estimates,
     "explain": modelling.explain,
     "charts": charts.chart_tables,
     "run-all": end_to_end.run_all,

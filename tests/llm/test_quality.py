@@ -1,5 +1,6 @@
 """Text counts against plain Python, and the thresholds that adapt to each group."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -31,6 +32,44 @@ def plain_counts(text):
     }
 
 
+def plain_outliers(row, rows, min_documents):
+    """The measures of a row that lie outside the fences of its narrowest group that is large enough."""
+    sketched = [other for other in rows if not other["base_failed"]]
+    language = [other for other in sketched if other["lang"] == row["lang"]]
+    source = [other for other in language if other["source"] == row["source"]]
+    group = next((group for group in (source, language) if len(group) >= min_documents), sketched)
+    ratio = (1 + quality.SKETCH_ERROR) / (1 - quality.SKETCH_ERROR)
+
+    def fence(percentiles):
+        quartile, edge = percentiles[24], percentiles[74]
+        for further in percentiles[75:]:
+            edge = further if abs(further - edge) <= 3 * abs(edge - quartile) else edge
+        return edge + 3 * (edge - quartile)
+
+    for measure in quality.MEASURES:
+        values = sorted((other[measure.count] + 1) / other[measure.per] for other in group)
+        exact = (values[-(-share * len(values) // 100) - 1] for share in range(1, 100))
+        rounded = [2 * ratio ** math.ceil(math.log(value, ratio)) / (ratio + 1) for value in exact]
+        least, most = ((row[measure.count] + sign * row[measure.count] ** 0.5) / row[measure.per] for sign in (-1, 1))
+        if least > fence(rounded) or (measure.can_be_too_low and most < fence(rounded[::-1])):
+            yield measure.name
+
+
+def test_verdicts_equal_plain_python(spark, medium_data):
+    rows = as_dicts(quality.judge_quality(read_documents(spark, medium_data), quality.QualitySettings(min_documents=25)))
+    expected = [not row["base_failed"] and not any(plain_outliers(row, rows, 25)) for row in rows]
+    assert [row["kept"] for row in rows] == expected != [not row["base_failed"] for row in rows]
+
+
+def test_the_width_of_a_fence_follows_the_spread_of_its_source(spark):
+    rng = random.Random(5)
+    made = [(source, rng.randint(20 - spread, 20 + spread)) for source, spread in [("even", 1), ("mixed", 10)] * 150]
+    rows = [(n, prose(rng, 100).replace(" ", "# ", marks), "en", source, 0) for n, (source, marks) in enumerate(made)]
+    sketches = quality.sketch_measures(quality.count_text_features(small_table(spark, rows, DOCUMENTS)))
+    high = {row["scope"]: dict(row["limits"])["symbols"]["high"] for row in as_dicts(quality.thresholds(sketches))}
+    assert (high['["en","even"]'], high['["en","mixed"]']) == pytest.approx((0.28, 0.76), rel=0.1)
+
+
 def test_counts_on_odd_texts(spark):
     half = [f"w{number}" for number in range(75)]
     texts = [*ODD_TEXTS, "a\n\n \na\na \r\na", "<a> #1 & $2|%*", " ".join(half + half[:25]), " ".join(half + half[:26])]
@@ -71,7 +110,8 @@ def test_sketches_merge_and_keep_their_error_bound(spark, small_data):
     halves = [quality.sketch_measures(counts.where(f"doc_id % 2 = {half}")) for half in (0, 1)]
     whole = limits(quality.sketch_measures(counts))
     assert limits(halves[0].union(halves[1])) == whole
-    lengths = [row["word_chars"] / row["n_words"] for row in as_dicts(counts)]
+    sketched = as_dicts(counts.where("n_words >= 50 AND 2 * n_repeat_words <= n_words"))
+    lengths = [(row["word_chars"] + 1) / row["n_words"] for row in sketched]
     exact = np.quantile(lengths, [0.25, 0.75], method="inverted_cdf")
     assert list(whole["[]"]["word_length"].values()) == pytest.approx(exact, rel=quality.SKETCH_ERROR)
 

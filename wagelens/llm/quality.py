@@ -2,7 +2,12 @@
 
 What is normal differs between corpora: German words are longer than English ones, and a forum
 repeats more lines than a newspaper. So each measure is summarised per language and source in a
-quantile sketch, and a document is rejected where it lies far outside its own group's quartiles.
+quantile sketch, and a document is rejected where it lies far outside what its own group shows.
+
+No threshold and no spread is set by hand. A fence starts where Tukey puts it, some interquartile
+ranges beyond a quartile. Most measures have a long tail of harmless documents, so the fence then
+follows the tail: each further percentile that lies inside it takes the place of that quartile.
+Junk that a gap separates from the rest stays outside, even if it is a fifth of the group.
 
 The sketch is DDSketch (Masson, Rim and Lee, PVLDB 12(12), 2019): counts in buckets of equal
 relative width. Sketches merge by adding counts, so thresholds do not depend on partitioning, and
@@ -16,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wagelens.distributed.joins import join_by_id, lookup
 from wagelens.distributed.lineage import materialize_as_table
-from wagelens.llm.frames import document_texts
+from wagelens.llm.frames import document_texts, one_row_per_id
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -24,39 +29,36 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SKETCH_ERROR = 0.005
 
+_BASE_FAILED = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
 _BUCKET_RATIO = (1 + SKETCH_ERROR) / (1 - SKETCH_ERROR)
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A ratio of two counts. ``min_spread`` stands in for a smaller distance between the quartiles.
-
-    Without it, one symbol would be an outlier wherever most documents have none.
-    """
+    """A ratio of two counts."""
 
     name: str
     count: str
     per: str
-    min_spread: float
     can_be_too_low: bool = False
 
-    def value(self) -> Column:
-        return F.try_divide(self.count, self.per)
+    def value(self, added: Column | int) -> Column:
+        return F.try_divide(F.col(self.count) + added, self.per)
 
 
 MEASURES = (
-    Measure("word_length", "word_chars", "n_words", 0.6, can_be_too_low=True),
-    Measure("symbols", "n_symbols", "n_words", 0.05),
-    Measure("duplicate_lines", "n_dup_lines", "n_lines", 0.15),
-    Measure("repeated_words", "n_repeat_words", "n_words", 0.15),
-    Measure("capitals", "n_capitals", "word_chars", 0.08),
-    Measure("non_letters", "n_non_letters", "word_chars", 0.08),
+    Measure("word_length", "word_chars", "n_words", can_be_too_low=True),
+    Measure("symbols", "n_symbols", "n_words"),
+    Measure("duplicate_lines", "n_dup_lines", "n_lines"),
+    Measure("repeated_words", "n_repeat_words", "n_words"),
+    Measure("capitals", "n_capitals", "word_chars"),
+    Measure("non_letters", "n_non_letters", "word_chars"),
 )
 
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """Thresholds lie ``spreads`` interquartile ranges beyond the quartiles (Tukey's far fences).
+    """A fence lies ``spreads`` times as far beyond a percentile as that lies from the opposite quartile.
 
     A source with fewer than ``min_documents`` is judged by its language, and such a language by
     the whole corpus.
@@ -101,11 +103,12 @@ def count_text_features(documents: DataFrame) -> DataFrame:
 def sketch_measures(counts: DataFrame) -> DataFrame:
     """The number ``n`` of documents per ``lang``, ``source``, ``measure`` and ``bucket``.
 
-    The null bucket holds the zeros. Documents without words have no measures.
+    Documents that fail the base rules are left out. Every count is raised by one, so that a group
+    without any symbol still has a spread: that which a single symbol makes in its documents.
     """
-    pairs = F.array(*(F.struct(F.lit(m.name).alias("measure"), m.value().alias("value")) for m in MEASURES))
-    values = counts.where("n_words > 0").select("lang", "source", F.inline(pairs))
-    bucket = F.when(F.col("value") > 0, F.ceil(F.log(_BUCKET_RATIO, "value")))
+    pairs = F.array(*(F.struct(F.lit(m.name).alias("measure"), m.value(added=1).alias("value")) for m in MEASURES))
+    values = counts.where(f"NOT ({_BASE_FAILED})").select("lang", "source", F.inline(pairs))
+    bucket = F.ceil(F.log(_BUCKET_RATIO, "value"))
     return values.groupBy("lang", "source", "measure", bucket.alias("bucket")).agg(F.count("*").alias("n"))
 
 
@@ -119,30 +122,28 @@ def thresholds(sketches: DataFrame, settings: QualitySettings = QualitySettings(
     sketch = Window.partitionBy("scope", "measure")
     placed = merged.withColumns(
         {
-            "value": F.coalesce(2 * F.pow(F.lit(_BUCKET_RATIO), "bucket") / (_BUCKET_RATIO + 1), F.lit(0.0)),
+            "value": 2 * F.pow(F.lit(_BUCKET_RATIO), "bucket") / (_BUCKET_RATIO + 1),
             "reached": F.sum("n").over(sketch.orderBy("bucket")),
             "size": F.sum("n").over(sketch),
         }
     ).where(f"size >= {settings.min_documents} OR scope = '[]'")
-    quartiles = placed.groupBy("scope", "measure").agg(
-        F.expr("min(value) FILTER (WHERE 4 * reached >= size) AS lower"),
-        F.expr("min(value) FILTER (WHERE 4 * reached >= 3 * size) AS upper"),
-    )
-    min_spread = F.create_map(*(F.lit(cell) for m in MEASURES for cell in (m.name, m.min_spread)))[F.col("measure")]
-    margin = settings.spreads * F.greatest(F.col("upper") - F.col("lower"), min_spread)
-    limits = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"))
+    held = "array_repeat(value, int(100 * reached DIV size - 100 * (reached - n) DIV size))"
+    percentiles = placed.groupBy("scope", "measure").agg(F.expr(f"sort_array(flatten(collect_list({held}))) AS p"))
+    rising = F.slice("p", 1, 99)
+    limits = F.struct(_fence(F.reverse(rising), settings).alias("low"), _fence(rising, settings).alias("high"))
     by_measure = F.map_from_entries(F.collect_list(F.struct("measure", limits)))
-    return quartiles.groupBy("scope").agg(by_measure.alias("limits"))
+    return percentiles.groupBy("scope").agg(by_measure.alias("limits"))
 
 
 def judge_quality(documents: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """``count_text_features`` with ``base_failed``, ``kept`` and the measures that are ``outliers``.
 
     Whatever its group, a document fails with fewer than 50 words or with more than half of them
-    in repeated windows. It is kept if it neither fails so nor is an outlier; a value on a
-    threshold is none. A null text has no words, and a null language or source is a group like any
-    other. Rows without an id are left out, rows that share one count once, other columns are
-    ignored, and an empty table gives an empty result.
+    in repeated windows. It is kept if it neither fails so nor is an outlier. As the ratios of a short
+    text are noisy, a count must lie beyond a threshold by more than its standard error to make one.
+    A null text has no words, a very long one is counted whole, and a null language or source is a
+    group like any other. Rows without an id are left out, rows that share one count once, other
+    columns are ignored, and an empty table gives an empty result.
     """
     counts = materialize_as_table(count_text_features(documents))
     limits = materialize_as_table(thresholds(sketch_measures(counts), settings))
@@ -153,12 +154,12 @@ def judge_quality(documents: DataFrame, settings: QualitySettings = QualitySetti
     narrowest = offered.groupBy("group").agg(F.min_by("limits", "breadth").alias("limits"))
 
     def if_outside(measure: Measure) -> Column:
-        limit = F.col("limits")[measure.name]
-        too_low = (measure.value() < limit["low"]) & measure.can_be_too_low
-        return F.when(too_low | (measure.value() > limit["high"]), measure.name)
+        limit, error = F.col("limits")[measure.name], F.sqrt(measure.count)
+        too_low = (measure.value(error) < limit["low"]) & measure.can_be_too_low
+        return F.when(too_low | (measure.value(-error) > limit["high"]), measure.name)
 
     outliers = F.array_compact(F.array(*map(if_outside, MEASURES)))
-    base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
+    base_failed = F.expr(_BASE_FAILED)
     return lookup(counts.withColumn("group", _scopes()[0]), narrowest, ["group"]).select(
         *counts.columns,
         base_failed.alias("base_failed"),
@@ -168,9 +169,21 @@ def judge_quality(documents: DataFrame, settings: QualitySettings = QualitySetti
 
 
 def drop_low_quality(documents: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
-    """The rows, with all their columns, of the documents that ``judge_quality`` keeps."""
+    """The documents that ``judge_quality`` keeps, with all their columns; of repeated ids, the row it judged."""
+    documents = one_row_per_id(documents, "doc_id", "text")
     rejected = judge_quality(documents, settings).where("NOT kept").select("doc_id")
-    return join_by_id(documents.where("doc_id IS NOT NULL"), rejected, "doc_id", "left_anti")
+    return join_by_id(documents, rejected, "doc_id", "left_anti")
+
+
+def _fence(percentiles: Column, settings: QualitySettings) -> Column:
+    """The threshold beyond the last of 99 percentiles, which may rise or fall."""
+    quartile = percentiles[24]
+
+    def follow(edge: Column, further: Column) -> Column:
+        return F.when(F.abs(further - edge) <= settings.spreads * F.abs(edge - quartile), further).otherwise(edge)
+
+    tail = F.slice(percentiles, 76, 24)
+    return F.aggregate(tail, percentiles[74], follow, lambda edge: edge + settings.spreads * (edge - quartile))
 
 
 def _scopes() -> list[Column]:

@@ -1,13 +1,13 @@
 """Chat formatting. All turns are made up, and several try to forge control strings."""
 
-import hashlib
 import random
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import by_id, with_clashing_columns
-from tests.support import as_dicts
+from tests.llm.corpus import by_id, sha256, with_clashing_columns
+from tests.support import as_dicts, stored_rows
 from wagelens.llm import chat
+from wagelens.llm.queries import read_corpus_table
 from wagelens.sources.tables import small_table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -17,10 +17,6 @@ def text_turns(spark, rows):
     return with_clashing_columns(small_table(spark, rows, TURNS)).withColumn("parts", chat.text_parts(F.col("text")))
 
 
-def sha256(text):
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 def test_parts_become_ordered_placeholders(spark):
     question = [
         {"type": "image", "uri": "cat.png", "width": 56, "height": 57},
@@ -55,7 +51,7 @@ def test_any_text_and_role_survive_the_round_trip(spark):
 
     rows = [(n % 40, n, rng.choice(["user", "assistant", nasty()]), nasty()) for n in range(600)]
     rows += [(40, 0, "assistant", "<" + "\\" * 100_000 + "|" + "long " * 100_000)]
-    formatted = chat.format_conversations(text_turns(spark, rng.sample(rows, len(rows))), turns_per_segment=128)
+    formatted = chat.format_conversations(text_turns(spark, rng.sample(rows, len(rows))), turns_per_segment=3)
     assert formatted.count() == 40 * 5 + 1
     for conv_id, digest in by_id(chat.digest_conversations(formatted)).items():
         turns = [(role, text) for owner, _, role, text in rows if owner == conv_id]
@@ -65,6 +61,26 @@ def test_any_text_and_role_survive_the_round_trip(spark):
         assert (digest["loss_chars"], digest["loss_sha256"]) == (len(trained), sha256(trained))
 
 
+def test_a_conversation_stays_whole_whatever_its_turn_numbers(spark):
+    turns = text_turns(spark, [(1, 1_000, "user", "Why?"), (1, 2_000, "assistant", "Because.")])
+    for options in ({}, {"turns_per_segment": 2}):
+        assert chat.format_conversations(turns, **options).count() == 1
+    assert chat.format_conversations(text_turns(spark, [(1, n, "user", "") for n in range(3_000)])).count() == 1
+
+
+def test_the_sample_conversations_read_back_as_plain_python_joins_them(spark, small_data):
+    expected = {}
+    for row in sorted(stored_rows(small_data, "conversations"), key=lambda row: row["turn"]):
+        lines, trained = expected.setdefault(row["conv_id"], ([], []))
+        lines.append(f"{row['role']}\n{row['text'] or ''}\n")
+        trained.append(row["text"] or "" if row["role"] == "assistant" else "")
+    turns = read_corpus_table(spark, small_data, "conversations").withColumn("parts", chat.text_parts(F.col("text")))
+    digests = by_id(chat.digest_conversations(chat.format_conversations(turns)))
+    assert {key: [row["turns_sha256"], row["loss_sha256"]] for key, row in digests.items()} == {
+        key: [sha256(*texts) for texts in both] for key, both in expected.items()
+    }
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 0, None, None)]
     rows += [(None, 2, "assistant", "twice")] * 2

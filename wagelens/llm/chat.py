@@ -14,13 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagelens.distributed.joins import lookup
-from wagelens.distributed.lineage import materialize
+from wagelens.distributed.ordered import with_position
 
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
-TURNS_PER_SEGMENT = 1024
 
 # Percent codes for what would end a role's line or start a control string in it.
 _ROLE_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("<", "%3C"))
@@ -80,30 +78,35 @@ def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
-    turns_per_segment: int = TURNS_PER_SEGMENT,
+    turns_per_segment: int | None = None,
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``; one row per ``conv_id`` and ``segment``.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``; one row per whole conversation.
 
     ``text`` is the formatted text. ``loss_mask`` lists the code point ranges of the trained role's
     text parts. ``attachments`` lists each placeholder's position, type, uri and tokens in order,
-    and ``attachment_tokens`` is their sum. Segment n holds the turn numbers from n times
-    ``turns_per_segment`` on, so that an endless conversation is not gathered in one task.
+    and ``attachment_tokens`` is their sum. For conversations too long for one row, give
+    ``turns_per_segment``: there is then a row per ``segment`` of that many turns, numbered from 0,
+    and no task gathers more than one.
 
-    Every row is a turn, repeated ones too. Equal turn numbers are ordered by role and content, and
-    null ones form a last segment, whose number is null. A null role, text or list of parts is
+    Every row is a turn, repeated ones too, and a text of any length is kept whole. Equal turn numbers
+    are ordered by role and content, and null ones come last. A null role, text or list of parts is
     empty, and a null ``conv_id`` is a conversation like any other. Other columns are ignored, and an
     empty table gives an empty result.
     """
     visited = turns.select(
         "conv_id",
-        F.expr(f"turn DIV {turns_per_segment}").alias("segment"),
+        F.isnull("turn").alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce(F.transform("parts", lambda part: visitor.visit(part)), F.array()).alias("pieces"),
     )
+    key, order = ["conv_id"], visited.columns[1:]
+    if turns_per_segment:
+        counted = with_position(visited, key, order, "position")
+        visited, key = counted.selectExpr("*", f"(position - 1) DIV {turns_per_segment} AS segment"), [*key, "segment"]
     header = F.concat(F.lit(TURN_START), _escape_role(F.col("role")), F.lit("\n"))
     written = F.concat(header, F.array_join("pieces.written", "\n"), F.lit(TURN_END))
-    in_order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "pieces")
+    in_order = Window.partitionBy(*key).orderBy(*order)
     reached = F.sum(F.length(written)).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = visited.withColumn("offset", reached - F.length(written))
 
@@ -114,13 +117,12 @@ def format_conversations(
         return piece.withField("start", start).withField("end", end).dropFields("written")
 
     turn = F.struct("offset", written.alias("text"), "role", F.transform("pieces", locate).alias("pieces"))
-    segments = placed.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    segments = placed.groupBy(*key).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     trained = F.flatten(F.filter("turns", lambda turn: turn["role"] == trained_role)["pieces"])
     texts = F.filter(trained, lambda piece: piece["tokens"].isNull())
     attached = F.filter(F.flatten("turns.pieces"), lambda piece: piece["tokens"].isNotNull())
     return segments.select(
-        "conv_id",
-        "segment",
+        *key,
         F.array_join("turns.text", "").alias("text"),
         F.transform(texts, lambda piece: piece.dropFields("type", "uri", "tokens")).alias("loss_mask"),
         attached.alias("attachments"),
@@ -152,15 +154,13 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     line break; ``loss_chars`` and ``loss_sha256`` of the masked text; ``formatted_chars``; and
     ``attachment_tokens``. SHA-256 cannot be taken in parts, so here a conversation must fit one row.
     """
-    segments = formatted.withColumns({"key": F.xxhash64("conv_id"), "masked": masked_text("text", "loss_mask")})
-    # Only the few conversations of several segments need a shuffle to be put together.
-    long = materialize(segments.groupBy("key").count().where("count > 1"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", "text", "masked")))
-    joined = lookup(segments, long, ["key"], "left_semi").groupBy("conv_id").agg(
-        *(F.array_join(in_order[name], "").alias(name) for name in ("text", "masked")),
-        F.sum("attachment_tokens").alias("attachment_tokens"),
-    )
-    whole = lookup(segments, long, ["key"], "left_anti").select(*joined.columns).union(joined)
+    whole = formatted.withColumn("masked", masked_text("text", "loss_mask"))
+    if "segment" in formatted.columns:
+        in_order = F.sort_array(F.collect_list(F.struct("segment", "text", "masked")))
+        whole = whole.groupBy("conv_id").agg(
+            *(F.array_join(in_order[name], "").alias(name) for name in ("text", "masked")),
+            F.sum("attachment_tokens").alias("attachment_tokens"),
+        )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return whole.withColumn("turns", parse_turns("text")).select(
         "conv_id",

@@ -3,11 +3,13 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import BENCHMARK, ODD_TEXTS, by_id, documents, edited, prose, untidy, with_clashing_columns
 from tests.llm.test_building_blocks import table_distances
-from tests.support import as_dicts, stored_rows
+from tests.support import as_dicts, as_tuples, stored_rows
+from wagelens.llm import decontamination
 from wagelens.llm.decontamination import MatchSettings, drop_contaminated, find_benchmark_items, flag_contaminated
 from wagelens.llm.queries import benchmark_leaks
 from wagelens.sources.tables import small_table
@@ -49,6 +51,31 @@ def test_odd_items_and_formatting(any_spark):
     assert drop_contaminated(given, benchmark.limit(0)).count() == 5
 
 
+def test_an_opening_that_all_items_share_proposes_none_of_them(spark):
+    rng, opening = random.Random(7), "which of the following is"
+
+    def words(count):
+        return " ".join(f"w{rng.randrange(50_000)}" for _ in range(count))
+
+    items = [f"{opening} {words(rng.randint(8, 30))}" for _ in range(10_000)]
+    index = decontamination._PieceIndex(pa.table({"item_id": range(len(items)), "text": items}), 20)
+    texts = [f"{words(100)} {opening} {words(100)}" for _ in range(200)]
+    hashes = decontamination._split(pa.array(texts)).hashes()
+    proposed = sum((index._hashes == piece).sum() for _, piece in index.hits(hashes))
+    assert proposed < len(texts)
+    quoting = documents(spark, [*texts, f"{words(9)} {edited(rng, items[77], 2)}"])
+    found = find_benchmark_items(quoting, small_table(spark, enumerate(items), BENCHMARK))
+    assert as_tuples(found.select("doc_id", "item_id")) == [(200, 77)]
+
+
+def test_an_item_that_removes_much_of_the_corpus_is_reported(spark, caplog):
+    given = documents(spark, ["The cat.", "At the door.", "A dog."])
+    benchmark = small_table(spark, [(8, "The")], BENCHMARK)
+    assert by_id(drop_contaminated(given, benchmark)).keys() == {2}
+    assert "benchmark item 8 alone removes 2 documents" in caplog.text
+    assert as_tuples(decontamination.count_by_item(find_benchmark_items(given, benchmark))) == [(8, 2, 2)]
+
+
 def test_typography_and_scripts_without_spaces_hide_no_item(spark):
     items = [(1, "What's the \"river's\" name?"), (2, "春天哪条河流经这座古城?")]
     texts = [

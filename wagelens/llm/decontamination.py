@@ -3,8 +3,12 @@
 An item that may differ in k words is cut into k + 1 pieces. No k edits can touch them all, so
 every match holds one piece unchanged (Wu and Manber, 1992). Tasks look the documents' word
 n-grams up among the pieces, and measure the edit distance only around a hit.
+
+Any cuts keep that guarantee, so they are placed to make the pieces equally rare. An opening that
+thousands of items share is then never a piece by itself.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,9 +28,15 @@ from wagelens.distributed.ordered import Running, with_running
 from wagelens.distributed.workers import broadcast_with_code
 from wagelens.llm import arrays
 from wagelens.llm.edit_distance import Match, find_matches
-from wagelens.llm.frames import document_ids, document_texts
+from wagelens.llm.frames import document_ids, document_texts, one_row_per_id
 from wagelens.llm.words import AT_PUNCTUATION, Words, rolling_hashes
 
+log = logging.getLogger(__name__)
+
+LOGGED_ITEMS = 5
+# An item that this share of all documents holds is more likely a common phrase than a leak.
+SUSPICIOUS_SHARE = 0.01
+
 _MATCH_COLUMNS = ("doc_id", "item_id", "distance", "first_word", "end_word")
 _FILTER_MASK = (1 << 22) - 1
 _ITEM_OVERHEAD_BYTES = 16
@@ -61,8 +71,9 @@ def find_benchmark_items(
     punctuation and invisible characters are ignored. In scripts without spaces, such as Chinese,
     each character is a word. Items and documents without words match nothing, and an item too
     short for one edit must occur exactly. Items that share an id, or have none, count as one.
-    Documents without an id are left out, those that share one count once, other columns are
-    ignored, and either table may be empty. The documents are scanned once per block of items.
+    A very long document is searched whole. Documents without an id are left out, those that share
+    one count once, other columns are ignored, and either table may be empty. The documents are
+    scanned once per block of items.
     """
     texts = document_texts(documents)
     schema = ", ".join(f"{name} bigint" for name in _MATCH_COLUMNS)
@@ -93,9 +104,22 @@ def flag_contaminated(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
-    """The rows, with all their columns, of the documents where ``find_benchmark_items`` finds nothing."""
-    contaminated = find_benchmark_items(documents, benchmark, settings).select("doc_id").distinct()
-    return join_by_id(documents.where("doc_id IS NOT NULL"), contaminated, "doc_id", "left_anti")
+    """The documents where ``find_benchmark_items`` finds nothing, with all their columns.
+
+    Of rows that share an id, only the one that was searched can stay. Items that remove a suspicious
+    share of the documents are named in a warning.
+    """
+    documents = one_row_per_id(documents, "doc_id", "text")
+    matches = find_benchmark_items(documents, benchmark, settings)
+    suspicious = count_by_item(matches).where(F.col("n_documents") > max(SUSPICIOUS_SHARE * documents.count(), 1))
+    for item in suspicious.orderBy(F.desc("n_documents")).take(LOGGED_ITEMS):
+        log.warning("benchmark item %s alone removes %d documents", item.item_id, item.n_documents)
+    return join_by_id(documents, matches.select("doc_id").distinct(), "doc_id", "left_anti")
+
+
+def count_by_item(matches: DataFrame) -> DataFrame:
+    """Per ``item_id`` in a result of ``find_benchmark_items``: its ``n_documents``, and ``n_exact`` of those."""
+    return matches.groupBy("item_id").agg(F.count("*").alias("n_documents"), F.expr("count_if(distance = 0) AS n_exact"))
 
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -118,6 +142,27 @@ def _split(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), AT_PUNCTUATION)
 
 
+def _rarities(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How much each word sets its item apart: next to nothing if every item has it beside the same neighbour."""
+    pairs = words[:-1] * arrays.GOLDEN + words[1:]
+    _, which, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+    shared = np.ones(len(words) + 1)
+    shared[1:-1] = counts[which]
+    shared[offsets] = 1
+    return np.log(np.maximum(len(offsets) / np.maximum(shared[:-1], shared[1:]), 1.01))
+
+
+def _equal_shares(rarities: np.ndarray, offsets: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """The first word of each piece of each item, so that an item's pieces are about as rare and none is empty."""
+    item, number = np.repeat(np.arange(len(pieces)), pieces), arrays.ranges(np.zeros_like(pieces), pieces)
+    reached = np.append(0, np.cumsum(rarities))
+    wanted = reached[offsets[item]] + np.diff(reached[offsets])[item] * number / pieces[item]
+    latest = offsets[item + 1] - pieces[item] + number
+    firsts = np.clip(np.searchsorted(reached[:-1] + rarities / 2, wanted), offsets[item], latest)
+    serial = np.arange(len(firsts))
+    return np.maximum.accumulate(firsts - serial) + serial
+
+
 class _PieceIndex:
     """The pieces of some items, sorted by hash, each with its item and its place in that."""
 
@@ -129,13 +174,12 @@ class _PieceIndex:
 
         pieces = np.where(words.counts > 0, self._budgets + 1, 0)
         item = np.repeat(np.arange(len(pieces)), pieces)
-        number = arrays.ranges(np.zeros_like(pieces), pieces)
-        place = number * words.counts[item] // pieces[item]
-        size = (number + 1) * words.counts[item] // pieces[item] - place
+        firsts = _equal_shares(_rarities(self._words, self._offsets), self._offsets, pieces)
+        place, size = firsts - self._offsets[item], np.diff(firsts, append=len(self._words))
         self._sizes = set(size.tolist())
         hashes = np.empty(len(item), np.int64)
         for length, grams in self._grams(self._words):
-            hashes[size == length] = grams[(self._offsets[item] + place)[size == length]]
+            hashes[size == length] = grams[firsts[size == length]]
         order = np.argsort(hashes)
         self._hashes, self._items, self._places = hashes[order], item[order], place[order]
         self._filter = np.zeros(_FILTER_MASK + 1, bool)
@@ -171,8 +215,11 @@ class _PieceIndex:
             if not windows or start - budget > windows[-1][1]:
                 windows.append([max(start - budget, 0), 0])
             windows[-1][1] = start + len(pattern) + budget
+        in_pattern = set(pattern).__contains__
         for first, end in windows:
-            if match := next(find_matches(pattern, words[first:end].tolist(), budget), None):
+            window = words[first:end].tolist()
+            enough_words = sum(map(in_pattern, window)) >= len(pattern) - budget
+            if enough_words and (match := next(find_matches(pattern, window, budget), None)):
                 yield Match(match.distance, first + match.start, first + match.end)
 
 

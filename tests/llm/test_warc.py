@@ -10,7 +10,8 @@ from pathlib import Path
 import pytest
 
 from tests.llm.corpus import PAGES, by_id, prose, untidy
-from tests.support import as_dicts
+from tests.support import as_dicts, as_tuples, stored_rows
+from wagelens.llm.queries import archived_pages
 from wagelens.llm.warc import ArchiveSettings, read_archives, write_archives
 from wagelens.sources.outputs import Output
 from wagelens.sources.tables import small_table
@@ -76,7 +77,27 @@ def test_files_are_sorted_rolled_and_the_same_however_the_input_is_split(spark,
     assert page_ids == [page_id for page_id, _, _ in pages]
 
 
-def test_leftovers_are_ignored_and_damage_is_noticed(spark, tmp_path):
+def test_the_query_equals_plain_python(spark_at_scale, medium_data):
+    expected, responses = [], {}
+    for page in sorted(stored_rows(medium_data, "pages"), key=lambda page: page["page_id"]):
+        payload = (page["html"] or "").encode()
+        original = responses.get(payload) if len(payload) >= 100 else None
+        responses.setdefault(payload, page["page_id"])
+        kind = "response" if original is None else "revisit"
+        expected.append((page["page_id"], len(payload), hashlib.sha256(payload).hexdigest(), kind, original))
+    assert as_tuples(archived_pages(spark_at_scale, medium_data)) == expected
+
+
+def test_a_url_that_is_not_utf8_is_kept_and_an_unknown_file_system_refused(spark, tmp_path):
+    pages = spark.sql("SELECT 1 AS page_id, string(X'2FFF') AS url, 'text' AS html")
+    write_archives(pages, str(tmp_path))
+    assert read_archives(spark, str(tmp_path)).first().url == "/%FF"
+    with pytest.raises(ValueError, match="tasks cannot open"):
+        write_archives(pages, "wasbs://container@account.example/archives")
+
+
+@pytest.mark.parametrize("damage", [(b"original", b"tampered"), (b"Page-ID: 1", b"Page-ID: 7")], ids=["body", "header"])
+def test_leftovers_are_ignored_and_damage_is_noticed(spark, tmp_path, damage):
     with pytest.raises(FileNotFoundError):
         read_archives(spark, str(tmp_path))
     pages = small_table(spark, [(1, "http://a.example/", "<p>original</p>")], PAGES)
@@ -85,6 +106,6 @@ def test_leftovers_are_ignored_and_damage_is_noticed(spark, tmp_path):
     archive.with_name(f"{archive.name}.lost-task.open").write_bytes(archive.read_bytes()[:40])
     assert read_archives(spark, str(tmp_path)).count() == 1
     # Corrupted on purpose, in a way that keeps the file's size and gzip's own checksum valid.
-    archive.write_bytes(zlib.compress(gzip.decompress(archive.read_bytes()).replace(b"original", b"tampered"), 0, 31))
+    archive.write_bytes(zlib.compress(gzip.decompress(archive.read_bytes()).replace(*damage), 0, 31))
     with pytest.raises(Exception, match="is damaged"):
         read_archives(spark, str(tmp_path)).collect()

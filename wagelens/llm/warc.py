@@ -4,6 +4,8 @@ Pages are range-sorted by id and cut into shards by their cumulative size, so th
 on the data alone and not on the cluster. A task writes a shard as files of bounded compressed
 size. Each file gets a temporary name of its own and is renamed when complete; a retried task makes
 the same files again. The manifest is published last, and readers open only the files it lists.
+
+A payload is shuffled once: a response's to its shard, and a revisit's to the join that drops it.
 """
 
 import gzip
@@ -17,13 +19,15 @@ from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wagelens.distributed.joins import join_by_id, lookup
+from wagelens.distributed.bloom import sparse_join
+from wagelens.distributed.joins import lookup
 from wagelens.distributed.lineage import materialize_as_table
 from wagelens.distributed.ordered import Running, with_running
 from wagelens.llm import warc_records
@@ -51,6 +55,7 @@ _RECORDS = pa.schema(
         "payload": pa.binary(),
     }
 )
+_MEASURES = ("bigint(length(payload)) AS payload_bytes", "sha2(payload, 256) AS payload_digest")
 _HEADER_BYTES = 600
 _BUFFER_BYTES = 4 << 20
 
@@ -75,26 +80,29 @@ def write_archives(pages: DataFrame, location: str, settings: ArchiveSettings =
 
     The payload is ``html`` in UTF-8, empty for null. Of equal payloads, the page with the smallest
     id is a response and the others are revisits. In a ``url``, spaces, control characters and
-    non-ASCII are percent-encoded; a null or empty one becomes 'about:blank'. Rows without an id are
-    left out, rows that share one count once, other columns are ignored, and an empty table gives an
-    empty manifest.
+    non-ASCII bytes are percent-encoded; a null or empty one becomes 'about:blank'. A very long page
+    is stored whole, in a file of its own. Rows without an id are left out, rows that share one count
+    once, other columns are ignored, and an empty table gives an empty manifest. A location that tasks
+    cannot open is refused at once.
     """
     spark = pages.sparkSession
-    pages = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload")
+    storage.task_uri(spark, location)
+    pages = pages.selectExpr("bigint(page_id) AS page_id", "binary(url) AS url", "binary(nvl(html, '')) AS payload")
     pages = one_row_per_id(pages, "page_id", "payload")
     plan = materialize_as_table(_plan(pages, settings))
-    [(shards,)] = plan.selectExpr("coalesce(max(shard), 0) + 1").collect()
-    stored = F.when(F.col("refers_to").isNull(), F.col("payload"))
-    records = join_by_id(pages, plan, "page_id", "inner").withColumn("payload", stored)
+    typed = sparse_join(pages, plan.select("page_id", "refers_to").dropna(), "page_id")
+    stored = "if(refers_to IS NULL, payload, NULL) AS payload"
+    shards, shard = _shard_by_id(plan)
+    records = typed.selectExpr("page_id", "url", *_MEASURES, "refers_to", stored).withColumn("shard", shard)
     ordered = records.repartitionById(shards, "shard").sortWithinPartitions("page_id")
     with Output(spark, location).publish("archives") as folder:
-        write = partial(_write_shards, storage.qualified_uri(spark, folder), settings)
+        write = partial(_write_shards, storage.task_uri(spark, folder), settings)
         ordered.mapInArrow(write, from_arrow_schema(MANIFEST)).write.json(posixpath.join(folder, "manifest"))
     return _read_manifest(spark, folder)
 
 
 def read_archives(spark: SparkSession, location: str, with_payloads: bool = True) -> DataFrame:
-    """The records of the archives last published at a location, checked against their digests.
+    """The records of the archives last published at a location, checked against the manifest.
 
     Columns: ``page_id``, ``url``, ``payload_bytes``, ``payload_digest``, ``refers_to``, ``payload``
     and ``record_type``. A revisit has the size and digest of the payload that it refers to, but a
@@ -104,7 +112,7 @@ def read_archives(spark: SparkSession, location: str, with_payloads: bool = True
     if folder is None:
         raise FileNotFoundError(f"no archives have been published at {location}")
     manifest = _read_manifest(spark, folder)
-    read = partial(_read_files, storage.qualified_uri(spark, folder), with_payloads)
+    read = partial(_read_files, storage.task_uri(spark, folder), with_payloads)
     files = manifest.repartitionByRange(max(manifest.count(), 1), "file")
     records = files.mapInArrow(read, from_arrow_schema(_RECORDS))
     return records.withColumn("record_type", F.expr("if(refers_to IS NULL, 'response', 'revisit')"))
@@ -115,18 +123,26 @@ def _read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _plan(pages: DataFrame, settings: ArchiveSettings) -> DataFrame:
-    """Each page's payload size and digest, the page it refers to and its shard; no payloads."""
-    digests = materialize_as_table(
-        pages.selectExpr("page_id", "bigint(length(payload)) AS payload_bytes", "sha2(payload, 256) AS payload_digest")
-    )
+    """Each page with the page it refers to and its shard; no payloads."""
+    digests = materialize_as_table(pages.selectExpr("page_id", *_MEASURES))
     equal = digests.where(F.col("payload_bytes") >= settings.min_revisit_bytes).groupBy("payload_digest")
     originals = equal.agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    typed = lookup(digests, originals, ["payload_digest"]).selectExpr(
-        *digests.columns, "nullif(original, page_id) AS refers_to"
-    )
-    stored = F.expr(f"{_HEADER_BYTES} + if(refers_to IS NULL, payload_bytes, 0)")
-    placed = with_running(typed, [], ["page_id"], before=Running("sum", stored, "before"))
-    return placed.selectExpr(*typed.columns, f"int(before DIV {settings.shard_bytes}) AS shard")
+    stored = f"{_HEADER_BYTES} + if(refers_to IS NULL, payload_bytes, 0) AS stored"
+    typed = lookup(digests, originals, ["payload_digest"])
+    sized = typed.selectExpr("page_id", "nullif(original, page_id) AS refers_to", stored)
+    placed = with_running(sized, [], ["page_id"], before=Running("sum", "stored", "before"))
+    return placed.selectExpr("page_id", "refers_to", f"before DIV {settings.shard_bytes} AS shard")
+
+
+def _shard_by_id(plan: DataFrame) -> tuple[int, Column]:
+    """The number of shards, and each ``page_id``'s. Only one id per shard, and so per task, is broadcast."""
+    firsts = np.sort(plan.groupBy("shard").agg(F.min("page_id")).toArrow()[1].to_numpy())
+    bounds = plan.sparkSession.sparkContext.broadcast(firsts[1:])
+
+    def shard_of(page_ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds.value, page_ids.to_numpy(), "right"), pa.int32())
+
+    return max(len(firsts), 1), F.arrow_udf(shard_of, "int")("page_id")
 
 
 def _write_shards(uri: str, settings: ArchiveSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,14 +183,15 @@ def _read_files(uri: str, with_payloads: bool, batches: Iterator[pa.RecordBatch]
     file_system, folder = FileSystem.from_uri(uri)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         path = posixpath.join(folder, entry["file"])
-        if file_system.get_file_info(path).size != entry["n_bytes"]:
-            raise ValueError(f"{entry['file']} is missing or has not the size that the manifest gives")
-        pending, size = [], 0
         with file_system.open_input_stream(path, compression=None) as stream:
-            for record in warc_records.decode(io.BufferedReader(gzip.GzipFile(fileobj=stream, mode="rb"))):
-                pending.append(record._asdict() | ({} if with_payloads else {"payload": None}))
-                size += _HEADER_BYTES + record.payload_bytes
-                if size >= _BUFFER_BYTES:
-                    yield pa.RecordBatch.from_pylist(pending, _RECORDS)
-                    pending, size = [], 0
+            data = stream.read()
+        if hashlib.sha256(data).hexdigest() != entry["sha256"]:
+            raise ValueError(f"{entry['file']} is damaged: it has not the digest that the manifest gives")
+        pending, size = [], 0
+        for record in warc_records.decode(io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(data)))):
+            pending.append(record._asdict() | ({} if with_payloads else {"payload": None}))
+            size += _HEADER_BYTES + record.payload_bytes
+            if size >= _BUFFER_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, _RECORDS)
+                pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, _RECORDS)

@@ -20,7 +20,7 @@ class Record(NamedTuple):
     """An archived page. A revisit has no ``payload`` and ``refers_to`` the page that has it."""
 
     page_id: int
-    url: str | None
+    url: str | bytes | None
     payload_bytes: int
     payload_digest: str
     refers_to: int | None

@@ -65,6 +65,19 @@ def test_unigram_ids_equal_the_librarys(spark_at_scale):
     assert_same_as_library(documents(spark_at_scale, texts), texts, serialized, common_words=0)
 
 
+def test_a_long_word_in_every_document_is_no_join_key(spark, bpe_file, monkeypatch):
+    segmented, segment = [], tokenizer.Lattice.segment
+
+    def recorded(lattice, words):
+        segmented.append(words.where("length(word) >= 200").count())
+        return segment(lattice, words)
+
+    monkeypatch.setattr(tokenizer.Lattice, "segment", recorded)
+    texts = [f"text {number} {'-' * 200}" for number in range(200)]
+    assert_same_as_library(documents(spark, texts), texts, bpe_file)
+    assert segmented == [1, 0]
+
+
 def test_decoding_odd_ids(spark, bpe_file):
     cases = [(None, None), ([], ""), ([1, 272, 2], "the"), ([258], "\ufffd")]
     cases += [([None], " \u2047 "), ([272, 10**6], "the \u2047 ")]

@@ -24,7 +24,9 @@ from wagelens.llm.piece_lattice import Lattice
 from wagelens.llm.piece_model import PieceModel
 
 COMMON_WORDS = 250_000
-_MAX_COMMON_WORD_BYTES = 128
+# A longer word takes several places among the common ones, which bounds their bytes.
+_PLACE_BYTES = 128
+_DRAWN_ONE_IN = 10_000
 _SLICE_BYTES = 4 << 20
 
 
@@ -36,8 +38,8 @@ def encode(
     With ``verify``, the ids are decoded again and ``round_trip`` says whether that gave the text.
     A null text is empty and has no ids. Between equally good unigram paths, the one with the
     longer last piece wins. ``common_words`` bounds the broadcast and does not change the result.
-    Rows without an id are left out, rows that share one count once, other columns are ignored,
-    and an empty table gives an empty result.
+    A very long text is encoded whole. Rows without an id are left out, rows that share one count
+    once, other columns are ignored, and an empty table gives an empty result.
     """
     texts = document_texts(documents)
     spark = texts.sparkSession
@@ -73,8 +75,9 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
 
 
 def _commonest(words: DataFrame, limit: int) -> DataFrame:
-    """The words above the lowest frequency that at most ``limit`` words exceed; no sort is needed."""
-    sizes = words.groupBy("n").count().orderBy(F.desc("n")).limit(limit + 1).collect()
+    """The words above the lowest frequency at which they fit ``limit`` places; no sort is needed."""
+    places = F.sum(F.ceil(F.octet_length("word") / _PLACE_BYTES))
+    sizes = words.groupBy("n").agg(places).orderBy(F.desc("n")).limit(limit + 1).collect()
     for frequency, size in sizes:
         limit -= size
         if limit < 0:
@@ -83,11 +86,13 @@ def _commonest(words: DataFrame, limit: int) -> DataFrame:
 
 
 def _count_words(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The short words that repeat within a slice; no other can be among the commonest."""
+    """The words that repeat within a slice, and a draw of the others, to find one that is spread thinly."""
     for batch in arrays.slices(batches, _SLICE_BYTES):
         words, counts = pc.value_counts(model.value.split_words(batch["text"]).values).flatten()
-        eligible = pc.and_(pc.greater(counts, 1), pc.less_equal(pc.binary_length(words), _MAX_COMMON_WORD_BYTES))
-        yield pa.record_batch({"word": words, "n": counts}).filter(eligible)
+        lots = arrays.mix(np.arange(len(words))).view(np.int64) ^ batch["doc_id"][0].as_py()
+        drawn = (arrays.shard_of(lots, _DRAWN_ONE_IN) == 0) & (counts.to_numpy() == 1)
+        estimates = np.where(drawn, _DRAWN_ONE_IN, counts.to_numpy())
+        yield pa.record_batch({"word": words, "n": estimates}).filter(estimates > 1)
 
 
 class _Lookup:

@@ -66,3 +66,34 @@ def test_a_stage_keeps_the_columns_of_an_empty_table(spark, small_data, name, st
     given = untidy(documents(spark, []))
     result = stage(spark, given, small_data)
     assert (result.dtypes, result.collect()) == (given.dtypes, [])
+
+
+def test_the_whole_pipeline_gives_no_rows_for_none(spark, small_data, tmp_path):
+    for name in TABLES:
+        pq.write_table(pq.read_schema(Path(small_data, f"{name}.parquet")).empty_table(), tmp_path / f"{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_alone_on_odd_texts_and_differing_repeats(spark, tmp_path, name, stage):
+    rng = random.Random(13)
+    item, clean = f"a {prose(rng, 30)}", f"z {prose(rng, 150)}"
+    small_table(spark, [(1, item)], BENCHMARK).write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = dict(enumerate([clean, *ODD_TEXTS]))
+    given = untidy(documents(spark, texts.values()).union(documents(spark, [item])))
+    result = stage(spark, given, str(tmp_path))
+    if name == "sentencepiece":
+        result = result.withColumn("text", tokenizer.decode("token_ids", PieceModel.load()))
+    expected = {
+        "quality_rules": {0: clean},
+        "near_duplicates": {number: text for number, text in texts.items() if text != "ONE"},
+        "sentencepiece": {number: text or "" for number, text in texts.items()},
+    }
+    assert {number: row["text"] for number, row in by_id(result).items()} == expected.get(name, texts)
+
+
+def test_redaction_keeps_the_length_in_step_beside_a_clashing_column(spark):
+    # The password is made up for the test.
+    given = documents(spark, ["password=made-up-secret-value"]).selectExpr("*", "'mine' AS length_before")
+    [row] = corpus_pipeline.redact(spark, given, "").collect()
+    assert (row.text, row.n_chars, row.length_before) == ("password=[REDACTED]", 19, "mine")

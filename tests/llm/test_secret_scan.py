@@ -1,14 +1,15 @@
 """Secret scans. Every credential, account and host here is made up for the tests."""
 
 import hashlib
+import random
 import re
 
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, untidy
-from tests.support import stored_rows
+from tests.support import as_tuples, stored_rows
 from wagelens.llm.queries import secret_spans
-from wagelens.llm.secret_scan import DETECTORS, REACH, redact_secrets, scan_secrets
+from wagelens.llm.secret_scan import DETECTORS, REACH, find_secrets, redact_secrets, scan_secrets
 
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
 RANDOM_KEY = "madeUp/Key" * 4
@@ -49,6 +50,24 @@ def test_the_query_reports_every_core_match(spark, medium_data, tmp_path):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
 
 
+def test_linking_equals_the_comparison_of_all_pairs_of_parts(spark):
+    rng = random.Random(14)
+    bits = [ACCESS_ID, RANDOM_KEY, "user=nobody", "pwd=abcd", "host=db.example", "\n\n", *["." * 97] * 9]
+    texts, expected = [" ".join(rng.choices(bits, k=30)) for _ in range(150)], []
+    for doc_id, text in enumerate(texts):
+        parts = [
+            (number, start, end, len(re.findall(r"\n *\n", text[:start])), detector.role == "secret")
+            for number, detector in enumerate(DETECTORS)
+            for start, _, end in detector.spans(text)
+        ]
+        for number, start, end, scope, secret in parts:
+            gaps = (max(first - end, start - last) for _, first, last, *other in parts if other == [scope, not secret])
+            if (linked := any(0 <= gap <= REACH for gap in gaps)) or not DETECTORS[number].weak:
+                expected.append((doc_id, number, start, linked))
+    found = find_secrets(documents(spark, texts)).select("doc_id", "detector", "start", "linked")
+    assert as_tuples(found) == sorted(expected)
+
+
 def test_weak_parts_are_reported_only_beside_a_complementary_one(any_spark):
     cases = {
         RANDOM_KEY: [],

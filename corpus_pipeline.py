@@ -1,8 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, redact and tokenize.
 
 Each stage takes the session, its predecessor's output and the data folder. All but the last return
-the columns they were given, and give an empty table for an empty one. A row without a ``doc_id``
-is dropped by whichever stage meets it first.
+the columns they were given, whatever their names, and all give an empty table for an empty one.
+Every stage works on whole texts, however long. A row without a ``doc_id`` is dropped by whichever
+stage meets it first, and of rows that share one, only that with the greatest text goes on.
 """
 
 import argparse
@@ -10,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelens.distributed.lineage import finish_phase
+from wagelens.distributed.lineage import application_folder, finish_phase
 from wagelens.llm import tokenizer
 from wagelens.llm.decontamination import drop_contaminated
 from wagelens.llm.frames import unused_name
@@ -23,12 +24,18 @@ from wagelens.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive or outliers in their language and source."""
+    """Drop documents that are null, short, repetitive or outliers in their language and source.
+
+    A document exactly on a threshold stays.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the first document of each class of near copies; texts without words all stay."""
+    """Keep the document with the smallest id of each class of near copies.
+
+    A similarity of exactly 0.75 links two documents. Null texts and others without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -73,4 +80,6 @@ if __name__ == "__main__":
     parser.add_argument("--data", required=True, help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="a new folder for the tokens, as Parquet")
     options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.output)
+    session = build_session()
+    run(session, options.data).write.parquet(options.output)
+    print(f"Intermediate tables, some with unredacted text, are left in {application_folder(session)}")

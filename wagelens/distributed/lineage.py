@@ -28,9 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The one folder that holds this application's intermediate tables, for its owner to remove afterwards."""
+    return posixpath.join(shared_folder(spark), f"wagelens-{spark.sparkContext.applicationId}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that nothing has used before."""
-    return posixpath.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """A path inside the ``application_folder`` that nothing has used before."""
+    return posixpath.join(application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

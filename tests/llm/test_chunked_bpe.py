@@ -23,7 +23,9 @@ FOLDER = Path(os.environ["TOKENIZER_DIR"])
 LIBRARY = Tokenizer.from_file(str(FOLDER / DEFAULT_VOCABULARY))
 VOCABULARY = ByteBpe.load()
 TINY_CHUNKS = Chunker(min_bytes=1, mean_gap_bytes=5, max_bytes=9)
-BITS = [*"'sltre1!-= \n\t\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000é日😀\0", "  ", "'ll", " the", "<|endoftext|>", "<|"]
+# Made-up pieces of text on which the word pattern turns.
+BITS = [*"'sltre1!-= \n\t\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000é日😀\0"]
+BITS += ["  ", "'ll", " the", "<|endoftext|>", "<|"]
 
 
 def whole(text):
@@ -53,7 +55,8 @@ def test_both_ways_of_merging_class_every_character_alike():
 def test_copies_passages_and_odd_texts_get_the_librarys_ids(spark, chunker):
     rng = random.Random(9)
     original, passage = prose(rng, 2_000), prose(rng, 800)
-    texts = [*ODD_TEXTS, *[original] * 20, *(edited(rng, original, 3) for _ in range(10)), " " * 200_000, "日本" * 20_000]
+    texts = [*ODD_TEXTS, *[original] * 20, *(edited(rng, original, 3) for _ in range(10))]
+    texts += [" " * 200_000, "日本" * 20_000]
     texts += [f"{prose(rng, words)} {passage}<|endoftext|>{prose(rng, words)}" for words in range(1, 200, 9)]
     texts += ["".join(rng.choices(BITS, k=2_000)) for _ in range(20)]
     encoded = encode(untidy(documents(spark, texts)), VOCABULARY, chunker)
@@ -74,7 +77,8 @@ def test_a_shared_passage_is_encoded_once_wherever_it_stands(spark):
     texts = [f"{prose(rng, words)} {passage}" for words in range(1, 41)]
     vocabulary = Counting((FOLDER / DEFAULT_VOCABULARY).read_text("utf-8"))
     rows = by_id(encode(documents(spark, texts), vocabulary))
-    assert all(row["n_chunks"] - row["n_shared"] <= 2 and row["token_ids"] == whole(texts[n]) for n, row in rows.items())
+    assert all(row["token_ids"] == whole(texts[number]) for number, row in rows.items())
+    assert all(row["n_chunks"] - row["n_shared"] <= 2 for row in rows.values())
     assert 0 < encoded_bytes.value < 0.15 * sum(map(len, texts))
 
 

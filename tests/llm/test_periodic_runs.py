@@ -54,7 +54,8 @@ def assert_all_runs_found(table, texts, limits=RunSettings()):
 
 def test_nested_runs_and_odd_texts(spark):
     rng = random.Random(6)
-    texts = [*ODD_TEXTS, "a a a", "a a a", *(" ".join(nested_repeats(rng, 4)) for _ in range(300)), "\tb\nb  b\rb\fb\vb "]
+    texts = [*ODD_TEXTS, "a a a", "a a a", "\tb\nb  b\rb\fb\vb "]
+    texts += [" ".join(nested_repeats(rng, 4)) for _ in range(300)]
     assert_all_runs_found(untidy(documents(spark, texts)), texts)
 
 
@@ -95,5 +96,5 @@ def test_a_million_words_of_one_run(spark):
 def test_the_strongest_run_is_the_first_of_equals(spark):
     rows = by_id(digest_runs(collapse_runs(documents(spark, ["z " + "a b " * 6 + "c " * 6 + "d e f " * 5, None]))))
     fields = ("n_runs", "start", "length", "period", "exponent_milli")
-    assert [[row[name] for name in fields] for _, row in sorted(rows.items())] == [[3, 1, 12, 2, 6000], [0, *[None] * 4]]
+    assert [[rows[number][name] for name in fields] for number in (0, 1)] == [[3, 1, 12, 2, 6000], [0, *[None] * 4]]
     assert digest_runs(collapse_runs(documents(spark, []))).count() == 0

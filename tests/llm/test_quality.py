@@ -56,7 +56,8 @@ def plain_outliers(row, rows, min_documents):
 
 
 def test_verdicts_equal_plain_python(spark, medium_data):
-    rows = as_dicts(quality.judge_quality(read_documents(spark, medium_data), quality.QualitySettings(min_documents=25)))
+    settings = quality.QualitySettings(min_documents=25)
+    rows = as_dicts(quality.judge_quality(read_documents(spark, medium_data), settings))
     expected = [not row["base_failed"] and not any(plain_outliers(row, rows, 25)) for row in rows]
     assert [row["kept"] for row in rows] == expected != [not row["base_failed"] for row in rows]
 

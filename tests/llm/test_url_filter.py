@@ -1,9 +1,11 @@
 """URL rules against trying every rule on every URL. All addresses are made up."""
 
 import random
+from urllib.parse import urlsplit
 
 from tests.llm.corpus import PAGES, by_id, untidy, with_clashing_columns
-from wagelens.llm.queries import CRAWL_RULES
+from tests.support import as_tuples, stored_rows
+from wagelens.llm.queries import CRAWL_RULES, url_verdicts
 from wagelens.llm.url_filter import RULES, drop_blocked, judge_urls
 from wagelens.sources.tables import small_table
 
@@ -60,3 +62,16 @@ def test_a_shared_hash_prefix_is_not_a_match(spark, monkeypatch):
     given = pages(spark, (f"http://site{number}.example/" for number in range(1_000)))
     assert by_id(drop_blocked(given, rules)).keys() == set(range(500, 1_000))
     assert drop_blocked(given, rules.limit(0)).count() == 1_000
+
+
+def test_the_query_equals_trying_every_rule_on_every_page(spark, medium_data):
+    expected = []
+    for page in stored_rows(medium_data, "pages"):
+        url = urlsplit(page["url"])
+        fitting = [
+            (len(suffix + prefix), suffix + prefix, verdict)
+            for suffix, prefix, verdict in CRAWL_RULES
+            if f".{url.netloc.lower()}".endswith(f".{suffix}") and url.path.startswith(prefix)
+        ]
+        expected.append((page["page_id"], url.netloc.lower(), url.path, *max(fitting, default=(0, None, "allow"))[1:]))
+    assert as_tuples(url_verdicts(spark, medium_data)) == sorted(expected)

@@ -119,7 +119,8 @@ def drop_contaminated(
 
 def count_by_item(matches: DataFrame) -> DataFrame:
     """Per ``item_id`` in a result of ``find_benchmark_items``: its ``n_documents``, and ``n_exact`` of those."""
-    return matches.groupBy("item_id").agg(F.count("*").alias("n_documents"), F.expr("count_if(distance = 0) AS n_exact"))
+    exact = F.count_if(F.col("distance") == 0)
+    return matches.groupBy("item_id").agg(F.count("*").alias("n_documents"), exact.alias("n_exact"))
 
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

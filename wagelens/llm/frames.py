@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from wagelens.llm.arrays import release_memory
 
+MAX_SHARD_TASKS = 50_000
+
 
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Drop rows without a ``key``; of rows that share one, keep that with the greatest ``content``.
@@ -52,8 +54,8 @@ def shard_count(spark: SparkSession, total: int, per_shard: int) -> int:
 
 
 def map_shards(rows: DataFrame, shards: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """``map_groups`` over the rows of each ``shard`` number, with exactly one shard in each task."""
-    return map_groups(rows.repartitionById(shards, "shard").groupBy("shard"), work, schema)
+    """``map_groups`` over the rows of each ``shard`` number, which are dealt evenly to tasks that take them in turn."""
+    return map_groups(rows.repartitionById(min(shards, MAX_SHARD_TASKS), "shard").groupBy("shard"), work, schema)
 
 
 def map_groups(groups: GroupedData, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -189,11 +189,12 @@ def _links_to_representatives(
     sets: DataFrame, routes: DataFrame, crowded: DataFrame, settings: JoinSettings
 ) -> DataFrame:
     """The links between the sets of some buckets and the set that each bucket is named after."""
-    visits = lookup(routes, crowded, ["bucket"], "left_semi").groupBy("doc_id").agg(F.collect_list("bucket").alias("bs"))
-    visitors = join_by_id(sets, visits, "doc_id", "inner").selectExpr("doc_id AS a", "n_shingles", "shingles", "bs")
+    visits = lookup(routes, crowded, ["bucket"], "left_semi").groupBy("doc_id")
+    listed = join_by_id(sets, visits.agg(F.collect_list("bucket").alias("buckets")), "doc_id", "inner")
+    visitors = listed.selectExpr("doc_id AS a", "n_shingles", "shingles", "explode(buckets) AS b")
     named = join_by_id(sets, crowded.toDF("doc_id"), "doc_id", "left_semi")
     representatives = named.selectExpr("doc_id AS b", "n_shingles AS its_size", "shingles AS its_shingles")
-    pairs = lookup(visitors.withColumn("b", F.explode("bs")).drop("bs"), representatives, ["b"], "inner")
+    pairs = lookup(visitors, representatives, ["b"], "inner")
     overlap = f"{100 + settings.min_percent}L * size(array_intersect(shingles, its_shingles))"
     return pairs.where(f"{overlap} >= {settings.min_percent} * (n_shingles + its_size)").select("a", "b")
 
@@ -356,7 +357,8 @@ def _candidate_groups(
         entries = arrays.ranges(list_starts[prefix], list_sizes[prefix])
         rest = np.minimum(index_rest[entries], np.repeat(lengths[probe] - np.arange(len(prefix)), list_sizes[prefix]))
         hits = index_groups[entries]
-        found = np.flatnonzero(np.bincount(hits[rest >= settings.overlap_needed(sizes[probe], sizes)[hits]])[: probe + 1])
+        passed = hits[rest >= settings.overlap_needed(sizes[probe], sizes)[hits]]
+        found = np.flatnonzero(np.bincount(passed)[: probe + 1])
         found = found[side[found] * side[probe] != 1]
         if len(found):
             yield range(first, first + counts[probe]), arrays.ranges(firsts[found], counts[found])

@@ -76,9 +76,9 @@ def scan_licenses(
     A notice has its words from ``first_word`` up to ``end_word``, the ``template``'s number and
     ``label``, and its ``similarity``: one minus word edits over the template's words. Up to
     ``max_edit_percent`` of those may be edited. Notices of different templates may overlap. Words
-    are split at ASCII punctuation and white space, with A-Z lower-cased. A null text has no words.
-    Rows without an id are left out, rows that share one count once, other columns are ignored,
-    and an empty table gives an empty result.
+    are split at ASCII punctuation and white space, with A-Z lower-cased. A null text has no words,
+    and a very long one is scanned whole. Rows without an id are left out, rows that share one count
+    once, other columns are ignored, and an empty table gives an empty result.
     """
     texts = document_texts(documents)
     patterns = [_Pattern.of(template, max_edit_percent) for template in templates]

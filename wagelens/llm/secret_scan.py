@@ -109,8 +109,9 @@ def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS
     The place is ``start``, ``value_start`` and the exclusive ``end``, in code points from 0.
     ``linked`` says that a complementary part, which does not overlap this one, lies in the same
     paragraph with at most ``reach`` characters between them. Findings of different kinds may
-    overlap. A null text has none. Rows without an id are left out, rows that share one count once,
-    other columns are ignored, and an empty table gives an empty result.
+    overlap. A null text has none, and a very long one is scanned whole. Rows without an id are left
+    out, rows that share one count once, other columns are ignored, and an empty table gives an empty
+    result.
     """
     detected = document_texts(documents).mapInArrow(partial(_detect, detectors), from_arrow_schema(_PARTS))
     parts = materialize_as_table(detected)

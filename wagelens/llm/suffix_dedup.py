@@ -60,9 +60,9 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
 
     A byte of the UTF-8 text is removed if it lies in ``min_bytes`` consecutive bytes that also
     occur in the input text of a document with a smaller id. Repeats within one document stay.
-    Spans are maximal and may cut a character, so ``kept`` is binary. A null text is empty. Rows
-    without an id are left out, rows that share one count once, other columns are ignored, and an
-    empty table gives an empty result.
+    Spans are maximal and may cut a character, so ``kept`` is binary. A null text is empty, and a
+    very long one is searched whole. Rows without an id are left out, rows that share one count once,
+    other columns are ignored, and an empty table gives an empty result.
     """
     texts = document_texts(documents)
     census = _take_census(texts, settings, np.empty(0, np.int64))

@@ -33,8 +33,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     If no rule fits, ``rule`` is null. The verdict is then that of the host without user, port and
     final dot, so that these evade nothing; failing that it is ``default``. A URL that is null or
-    lacks a host is blocked. Rows without an id are left out, rows that share one count once, other
-    columns are ignored, and either table may be empty.
+    lacks a host is blocked, and a very long one is judged like any other. Rows without an id are left
+    out, rows that share one count once, other columns are ignored, and either table may be empty.
     """
     url = F.coalesce("url", F.lit(""))
     urls = one_row_per_id(pages.select("page_id", "url"), "page_id", "url").select(

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import as_tuples, assert_same_rows, raw_postings, utc
+from wagelens.distributed.bloom import MAX_BLOCKS, BloomFilter, blocks_for, sparse_join
 from wagelens.operators.cleaning import clean
 from wagelens.plans import incremental
 from wagelens.plans.preprocess import read_processed
@@ -59,6 +60,43 @@ def test_a_small_batch_neither_reads_nor_shuffles_the_history(spark, tmp_path):
     assert (len(counts), counts["7"], max(seen)) == (1_000, 5, 3)
 
 
+def test_without_broadcast_keys_only_touched_rows_and_false_matches_are_shuffled(spark_at_scale, tmp_path):
+    seen = []
+
+    def combine(rows):
+        seen.append(rows.count())
+        return summed_by("key")(rows)
+
+    def keys(*bounds):
+        return spark_at_scale.range(*bounds).selectExpr("string(id) AS key", "1L AS n")
+
+    table = MergedTable(spark_at_scale, str(tmp_path), COUNTS, combine, ["key"])
+    table.merge("history", keys(200_000))
+    table.compact()
+    table.merge("a", keys(0, 200_000, 100))
+    table.merge("b", keys(199_001, 205_000))
+    counts = table.read().groupBy("n").count()
+    touched, new = 2_000 + 990, 2_000 + 5_999
+    assert touched + new <= seen[-1] < touched + new + 1_000
+    assert as_tuples(counts) == [(1, 205_000 - touched), (2, touched - 9), (3, 9)]
+    assert len(list(tmp_path.glob("*/_keys"))) == 2
+
+
+def test_merged_bloom_filters_equal_the_filter_of_all_keys(spark):
+    halves = [BloomFilter.of(spark.range(start, 9_000, 2), ["id"], MAX_BLOCKS) for start in (0, 1)]
+    merged = BloomFilter.merged(halves, blocks_for(9_000))
+    assert as_tuples(merged.bits) == as_tuples(BloomFilter.of(spark.range(9_000), ["id"]).bits)
+    possible, absent = merged.split(spark.range(109_000), ["id"])
+    assert absent.where("id < 9000").isEmpty() and 109_000 - absent.count() == possible.count() < 9_100
+
+
+def test_a_sparse_join_equals_a_plain_one(spark):
+    rows = spark.range(500).selectExpr("nullif(id, 7) AS id")
+    table = spark.range(0, 900, 9).selectExpr("id", "-id AS n")
+    for how in ("left", "inner"):
+        assert_same_rows(sparse_join(rows, table, "id", how), rows.join(table, "id", how))
+
+
 def test_compaction_gives_plain_files_and_never_changes_the_content(spark, tmp_path, monkeypatch):
     inbox, table = tmp_path / "inbox", str(tmp_path / "table")
 

@@ -48,19 +48,18 @@ class BloomFilter:
     def load(cls, spark: SparkSession, path: str) -> "BloomFilter":
         """Read a filter that ``save`` wrote."""
         saved = spark.read.parquet(path)
-        return cls(saved.drop("_blocks"), next((row._blocks for row in saved.take(1)), 1))
+        return cls(saved.drop("_blocks"), next((row._blocks for row in saved.take(1)), MAX_BLOCKS))
 
     def save(self, path: str) -> None:
         """Write the filter to a new Parquet folder."""
         self.bits.withColumn("_blocks", F.lit(self.blocks)).write.parquet(path)
 
-    def merge(self, *others: "BloomFilter") -> "BloomFilter":
-        """The filter of all their keys together, as large as the largest; a smaller one is repeated to fill it."""
-        filters = (self, *others)
-        blocks = max(one.blocks for one in filters)
-        places = "explode(sequence(_block, {}, {})) AS _block"
-        marks = (one.bits.selectExpr(places.format(blocks - 1, one.blocks), *_WORDS) for one in filters)
-        return self._of_marks(reduce(DataFrame.union, marks), blocks)
+    @classmethod
+    def merged(cls, filters: Sequence["BloomFilter"], blocks: int = MAX_BLOCKS) -> "BloomFilter":
+        """The filter of all their keys, folded down to ``blocks`` or to the size of the smallest."""
+        blocks = min(blocks, *(one.blocks for one in filters))
+        marks = reduce(DataFrame.union, (one.bits for one in filters))
+        return cls._of_marks(marks.withColumn("_block", F.col("_block").bitwiseAND(blocks - 1)), blocks)
 
     def split(self, rows: DataFrame, key: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key is not, without a shuffle.

@@ -1,5 +1,6 @@
 """A stored table that takes each batch exactly once, at a cost that follows the batch's size."""
 
+import posixpath
 from collections.abc import Callable, Collection, Sequence
 from itertools import takewhile
 from urllib.parse import quote, unquote
@@ -8,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagelens.distributed.joins import fits_broadcast
+from wagelens.distributed.bloom import MAX_BLOCKS, BloomFilter, blocks_for
+from wagelens.sources import storage
 from wagelens.sources.outputs import Output
 from wagelens.sources.tables import small_table
 
 FOLD_WIDTH = 16
+_KEY_FILTER = "_keys"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -83,22 +86,17 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The table as of the last complete merge.
 
-        Once the oldest folder holds many batches, only those of its rows are combined whose key the
-        newer folders touch, as long as these keys can be broadcast.
+        Once the oldest folder holds many batches, it is not shuffled. The newer folders' Bloom filters
+        pick out those of its rows that they may touch; combining a false match leaves it as it is.
         """
         live = self._live_folders()
         if len(live) <= 1:
             return self._scan(live)
         *newer, oldest = live
         if self._key and live[oldest] > 1:
-            key_hash = F.xxhash64(*self._key)
-            touched = self._scan(newer).select(key_hash.alias("_touched"))
-            if fits_broadcast(touched):
-                changed, unchanged = (
-                    self._scan([oldest]).join(F.broadcast(touched), key_hash == F.col("_touched"), how)
-                    for how in ("left_semi", "left_anti")
-                )
-                return unchanged.union(self._combined(changed.union(self._scan(newer))))
+            touched = BloomFilter.merged([*map(self._key_filter, newer)], blocks_for(self._scan(newer).count()))
+            changed, unchanged = touched.split(self._scan([oldest]), self._key)
+            return unchanged.union(self._combined(changed.union(self._scan(newer))))
         return self._combined(self._scan(live))
 
     def read_uncombined(self) -> DataFrame:
@@ -112,8 +110,17 @@ class MergedTable:
 
     def _publish(self, rows: DataFrame, replaced: int, batch: str) -> None:
         """Store a folder that stands for itself and for the ``replaced`` ones published just before."""
+        on_top_of_history = batch and max(self._live_folders().values(), default=0) > 1
         with self._output.publish(f"{replaced + 1}-{quote(batch, safe='')}") as folder:
             rows.write.parquet(folder)
+            if self._key and on_top_of_history:
+                self._key_filter(folder).save(posixpath.join(folder, _KEY_FILTER))
+
+    def _key_filter(self, folder: str) -> BloomFilter:
+        """The filter of a folder's keys, at full size so that it can be folded to whatever a read needs."""
+        if storage.exists(self._spark, saved := posixpath.join(folder, _KEY_FILTER)):
+            return BloomFilter.load(self._spark, saved)
+        return BloomFilter.of(self._scan([folder]), self._key, MAX_BLOCKS)
 
     def _live_folders(self) -> dict[str, int]:
         """The folders that make up the table, newest first, each with the number that it stands for."""

@@ -109,7 +109,8 @@ def response_postings(status: int | None, body: str | None) -> tuple[str, list[d
         return "bad_json", []
     if not isinstance(result, dict):
         return "no_result", []
-    return "ok", [_item(_dig(item, "MatchedObjectDescriptor")) for item in result.get("SearchResultItems") or []]
+    items = [(n, item) for n, item in enumerate(result.get("SearchResultItems") or [], 1) if item is not None]
+    return "ok", [_item(_dig(item, "MatchedObjectDescriptor")) | {"item_no": n} for n, item in items]
 
 
 def payloads(data_dir: str) -> list[dict]:
@@ -129,14 +130,13 @@ def payloads(data_dir: str) -> list[dict]:
 def ingested(data_dir: str) -> list[dict]:
     """The tagged postings of all payloads, numbered in list order."""
     terms = {row["term"] for row in stored_rows(data_dir, "skill_terms")}
-    postings = [
-        {**payload, **posting, "item_no": number}
-        for payload in payloads(data_dir)
-        for number, posting in enumerate(payload["postings"], 1)
-    ]
-    for number, posting in enumerate(postings, 1):
-        skills = dictionary_skills(posting["text"], terms) | context_skills(posting["text"])
-        posting.update(posting_id=number, skills=sorted(skills))
+    postings = []
+    for payload in payloads(data_dir):
+        offset = postings[-1]["posting_id"] if postings else 0
+        for number, found in enumerate(payload["postings"], 1):
+            skills = dictionary_skills(found["text"], terms) | context_skills(found["text"])
+            posting = {**payload, "item_no": number, **found, "skills": sorted(skills)}
+            postings.append(posting | {"posting_id": offset + posting["item_no"]})
     return postings
 
 

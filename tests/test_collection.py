@@ -134,7 +134,8 @@ def test_a_malformed_item_costs_no_other(spark, tmp_path):
     quarantined = as_tuples(spark.read.parquet(f"{run}/quarantine").where("response_id = 0"))
     assert [json.loads(row[-1]) for row in quarantined] == [json.loads(text) for _, text in items[:10] + items[-1:]]
     assert as_tuples(spark.read.parquet(f"{run}/reports/items_not_an_array")) == [(1, '{"a":1}')]
-    assert rejected_items(flatten_payloads(parse_responses(responses))).distinct().count() == 11
+    assert rejected_items(flatten_payloads(parse_responses(responses))).distinct().count() == 12
+    assert sorted(row.item_no for row in payload_postings(parse_responses(responses)).collect()) == [2, 11, 12, 13, 14]
 
 
 def test_a_dictionary_is_imported_from_either_form(spark, tmp_path):

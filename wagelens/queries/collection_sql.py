@@ -10,6 +10,10 @@ def _form_encoded(column: str) -> str:
     return f"replace(replace(replace({encoded}, '%20', '+'), '%2A', '*'), '~', '%7E')"
 
 
+def _absent_or(kind: str, *paths: str) -> str:
+    return " AND ".join(f"coalesce(json_type(d, '${path}'), 'NULL') IN ('NULL', '{kind}')" for path in paths)
+
+
 SEARCH_REQUESTS = f"""
 WITH pages AS (
     SELECT search_id, {_form_encoded("keyword")} AS k, {_form_encoded("location")} AS l,
@@ -22,14 +26,14 @@ UNION ALL SELECT search_id, 'api', page_no, concat('https://api.example/api/sear
     '&LocationName=', l, '&ResultsPerPage=', size, '&Page=', page_no)
 FROM pages"""
 
-API_POSTINGS = """
+API_POSTINGS = f"""
 WITH lists AS (
     SELECT DISTINCT response_id,
         json_extract(if(json_valid(body), body, NULL), '$.SearchResult.SearchResultItems[*]') AS items
     FROM api_responses WHERE status_code = 200),
 items AS (
     SELECT response_id, generate_subscripts(items, 1)::INT AS item_no,
-        json_extract(unnest(items), '$.MatchedObjectDescriptor') AS d
+        json_type(unnest(items)) AS kind, json_extract(unnest(items), '$.MatchedObjectDescriptor') AS d
     FROM lists)
 SELECT response_id, item_no, d->>'PositionTitle' AS title,
     coalesce(d->>'OrganizationName', 'None') || ' (U.S. Federal Government)' AS company,
@@ -41,7 +45,11 @@ SELECT response_id, item_no, d->>'PositionTitle' AS title,
     d->>'$.ApplyURI[0]' AS url, coalesce(d->>'PublicationStartDate', 'N/A') AS posted_date,
     coalesce(d->>'PositionID', 'N/A') AS job_id,
     coalesce(left(nullif(d->>'QualificationSummary', ''), 200) || '...', 'N/A') AS summary
-FROM items"""
+FROM items
+WHERE kind = 'OBJECT'
+    AND {_absent_or("OBJECT", "", ".UserArea", ".UserArea.Details", ".PositionLocation[0]", ".PositionRemuneration[0]")}
+    AND {_absent_or("ARRAY", ".PositionLocation", ".PositionRemuneration", ".ApplyURI")}
+    AND {_absent_or("VARCHAR", ".QualificationSummary")}"""
 
 COLLECTION_SUMMARY = f"""
 SELECT source, count(*) AS postings, count(*) FILTER ({HAS_SALARY}) AS with_salary,

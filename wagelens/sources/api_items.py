@@ -33,11 +33,11 @@ def search_result(body: Column, items_as: str = "string") -> Column:
     return parse_json(body, f"SearchResult struct<SearchResultItems: {items_as}>")["SearchResult"]
 
 
-def split_items(body: Column) -> Column:
-    """A response's items as an array of variants; null unless they are a JSON array.
+def split_text(body: Column) -> Column:
+    """A response's items as an array of variants, each parsed alone; null unless they are a JSON array.
 
-    A variant cannot hold a key twice. A body that does is split as text, and an item that does is
-    reduced to the known keys, with the last value of each.
+    A variant cannot hold a key twice. An item that does is reduced to the known keys, with the last
+    value of each.
     """
 
     def from_text(text: Column) -> Column:
@@ -45,11 +45,7 @@ def split_items(body: Column) -> Column:
         repaired = F.when(text.startswith('{"'), F.try_parse_json(known))
         return F.coalesce(F.try_parse_json(F.coalesce(text, F.lit("null"))), repaired, text.cast("variant"))
 
-    whole = F.try_parse_json(body)
-    return F.coalesce(
-        F.try_variant_get(whole, "$.SearchResult.SearchResultItems", "array<variant>"),
-        F.when(whole.isNull(), F.transform(search_result(body, "array<string>")["SearchResultItems"], from_text)),
-    )
+    return F.transform(search_result(body, "array<string>")["SearchResultItems"], from_text)
 
 
 def descriptor(item: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from wagelens.distributed.workers import ship_with_tasks
 from wagelens.functions.expressions import built_once
-from wagelens.functions.json_text import is_complete_json
+from wagelens.functions.json_text import is_complete_json, parse_complete_variant
 from wagelens.functions.text import NOT_AVAILABLE
 from wagelens.sources import api_items
 from wagelens.sources.html_cards import find_cards
@@ -50,15 +50,20 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def split_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome`` and, if that is 'ok' and it has an array of them, its ``items``."""
-    body = F.col("body")
-    judged = responses.withColumn(
+    body, result = F.col("body"), F.try_variant_get("_value", "$.SearchResult", "struct<SearchResultItems: variant>")
+    # Each body is parsed once. Only one that a variant cannot hold, as with a repeated key, is read again as text.
+    parsed = responses.withColumn("_value", F.when(F.col("status_code") == 200, parse_complete_variant(body)))
+    as_text = F.isnull("_value")
+    judged = parsed.withColumn(
         "outcome",
         F.when(~F.col("status_code").eqNullSafe(200), "bad_status")
-        .when(~is_complete_json(body), "bad_json")
-        .when(api_items.search_result(body).isNull(), "no_result")
+        .when(as_text & ~is_complete_json(body), "bad_json")
+        .when(F.when(as_text, api_items.search_result(body).isNull()).otherwise(result.isNull()), "no_result")
         .otherwise(OK),
     )
-    return judged.withColumn("items", F.when(F.col("outcome") == OK, api_items.split_items(body)))
+    listed = result["SearchResultItems"].try_cast("array<variant>")
+    items = F.when(as_text, api_items.split_text(body)).otherwise(listed)
+    return judged.withColumn("items", F.when(F.col("outcome") == OK, items)).drop("_value")
 
 
 def check_items(split: DataFrame) -> DataFrame:
@@ -129,10 +134,10 @@ def rejected_items(flattened: DataFrame) -> DataFrame:
 
 @built_once
 def _item_postings() -> Column:
-    """The column ``items`` as postings. A null item is an empty posting, like an empty job card."""
+    """The column ``items`` as postings. A null or malformed item has a fault."""
 
     def read(item: Column) -> Column:
-        outcome = F.when(~F.is_variant_null(item), api_items.item_outcome(item))
+        outcome = api_items.item_outcome(item)
         return F.struct(item.alias("item"), outcome.alias("outcome"), api_items.descriptor(item).alias("descriptor"))
 
     def as_posting(read: Column) -> Column:

@@ -53,7 +53,8 @@ def test_an_array_is_read_by_many_tasks_with_exact_numbers(split_spark, tmp_path
     (tmp_path / "list.json").write_text(f" {json.dumps(nested, indent=indent)}\n")
     assert split_spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 15
     found, rejected, _ = list_files.scan_json(split_spark, str(tmp_path / "list.json"))
-    assert as_dicts(found.drop("path").orderBy("record_no")) == [{"record_no": n, **p} for n, p in enumerate(postings, 1)]
+    expected = [{"record_no": number, **posting} for number, posting in enumerate(postings, 1)]
+    assert as_dicts(found.drop("path").orderBy("record_no")) == expected
     assert rejected.isEmpty()
 
 

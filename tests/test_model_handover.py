@@ -124,8 +124,10 @@ def test_parts_are_the_shapley_values_over_all_subsets_of_slots(spark, cleaned,
         if node.leftChild < 0:
             return node.prediction
         left, right, slot = nodes[tree, node.leftChild], nodes[tree, node.rightChild], node.split.featureIndex
-        share = vector[slot] <= node.split.leftCategoriesOrThreshold[0] if slot in revealed else left.rawCount / node.rawCount
-        return sum(w * expected_value(tree, child, vector, revealed) for w, child in ((share, left), (1 - share, right)))
+        goes_left = vector[slot] <= node.split.leftCategoriesOrThreshold[0]
+        share = goes_left if slot in revealed else left.rawCount / node.rawCount
+        on_left, on_right = (expected_value(tree, child, vector, revealed) for child in (left, right))
+        return share * on_left + (1 - share) * on_right
 
     def shapley_parts(vector):
         parts = dict.fromkeys(attribution.PARTS, 0.0)

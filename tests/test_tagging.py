@@ -85,7 +85,7 @@ def test_a_hundred_thousand_terms_take_one_scan_and_no_shuffle(spark, tmp_path,
 def test_the_grown_dictionary_tags_as_a_search_for_each_term_would(spark, awkward_data, tmp_path):
     postings = as_dicts(with_advert_text(featured(spark, awkward_data)).select("advert_text", "skills"))
     listed = {row["term"].lower() for row in stored_rows(awkward_data, "skill_terms")} - {""}
-    origins = dict.fromkeys({tag for row in postings for tag in brute_force.context_skills(row["advert_text"])}, "context")
+    origins = {tag: "context" for row in postings for tag in brute_force.context_skills(row["advert_text"])}
     origins |= dict.fromkeys({tag for row in postings for tag in row["skills"]}, "stored")
     origins |= dict.fromkeys(listed, "dictionary")
     counts = {term: [origin, 0, 0] for term, origin in origins.items()}

@@ -86,5 +86,6 @@ SELECT month_start, sum(sightings)::BIGINT AS sightings, count(*) AS adverts,
     count(*) FILTER (previous = month_before) AS continuing_adverts,
     count(*) FILTER (previous < month_before) AS returning_adverts,
     coalesce(held, 0) - continuing_adverts AS gone_adverts
-FROM traced LEFT JOIN (SELECT month_start AS month_before, count(*) AS held FROM monthly GROUP BY 1) USING (month_before)
+FROM traced
+LEFT JOIN (SELECT month_start AS month_before, count(*) AS held FROM monthly GROUP BY 1) USING (month_before)
 GROUP BY month_start, held"""

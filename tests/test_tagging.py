@@ -52,6 +52,13 @@ def test_all_strategies_find_exactly_the_whole_terms(spark, sizes):
     assert found == [*WORKED_CASES.values(), *expected]
 
 
+@pytest.mark.parametrize("sizes", [(0,), (0, 0)], ids=["automaton", "joined"])
+def test_terms_of_any_length_are_found_whole_or_not_at_all(spark, sizes):
+    long, dotted = "a-" * 20_000 + "a", ".b c d e f."
+    texts = [f"x {long}-a", f"{long}b", long[2:], f"a{dotted}g", f"a{dotted} g", "a.b c d e g."]
+    assert tagged(spark, texts, [long, dotted], sizes, context=False) == [[long], [], [], [dotted], [], []]
+
+
 def test_context_skills_can_be_switched_off(spark):
     assert tagged(spark, ["sql tools team"], context=False) == [["sql"]]
 

@@ -12,7 +12,7 @@ from wagelens.distributed.ordered import with_position
 from wagelens.functions.expressions import constant
 from wagelens.functions.skills import context_skills, decode_skills, skill_set
 from wagelens.functions.text import WORD_CHARS, first_group, literal, whole_word
-from wagelens.operators.term_automaton import TermAutomaton
+from wagelens.operators.term_automaton import TermAutomaton, has_term
 
 INLINE_TERMS = 2_000
 # Half a million terms or so. A worker needs some 40 bytes for each byte of them.
@@ -23,6 +23,7 @@ ORIGINS = ("dictionary", "stored", "context")
 _WORD = f"[{WORD_CHARS}]++"
 _GAP = f"[^{WORD_CHARS}]++"
 _RUN = f"(?:{_WORD}|{_GAP})"
+_STEM_RUNS = 5
 _BOUNDARY = f"(?:(?<=[{WORD_CHARS}])(?![{WORD_CHARS}])|(?<![{WORD_CHARS}])(?=[{WORD_CHARS}]))"
 _PHRASES = "array<struct<term: string, first_word: string, pattern: string>>"
 
@@ -138,18 +139,28 @@ class SkillTagger:
         return counts
 
     def _with_joined_terms(self, postings: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        """A text is a sequence of words and gaps, and a term is found if it is a stretch of them."""
-        lengths = self._terms.select(F.regexp_count("skill", F.lit(_RUN))).distinct().collect()
+        """A text is a sequence of words and gaps, and a term is found if it is a stretch of them.
+
+        A long term is joined by its first few, its ``stem``, and then looked for in the texts that have that.
+        """
+        stems = self._terms.groupBy(F.regexp_extract("skill", rf"\A{_RUN}{{1,{_STEM_RUNS}}}+", 0).alias("stem"))
+        stems = materialize(stems.agg(F.collect_list("skill").alias("terms")))
+        lengths = stems.select(F.regexp_count("stem", F.lit(_RUN))).distinct().collect()
         outer_gaps = rf"\A{_GAP}|(?<=[{WORD_CHARS}]){_GAP}\z"
         text = F.regexp_replace("advert_text", outer_gaps, "")
         stretches = (
             F.regexp_extract_all(text, F.lit(f"(?=({_RUN}{{{length}}}+)){_RUN}"), 1)
             for (length,) in lengths
         )
-        phrases = postings.select(*keys, F.explode(F.array_distinct(F.concat(*stretches))).alias("skill"))
-        found = lookup(phrases, self._terms, ["skill"], "left_semi")
-        per_posting = found.groupBy(*keys).agg(F.collect_list("skill").alias(name))
-        return postings.join(per_posting, list(keys), "left").withColumn(name, F.coalesce(name, F.array()))
+        phrases = postings.select(*keys, F.explode(F.array_distinct(F.concat(*stretches))).alias("stem"))
+        met = lookup(phrases, stems, ["stem"], "inner").withColumn("term", F.explode("terms"))
+        per_posting = met.groupBy(*keys).agg(F.collect_list(F.struct("stem", "term")).alias(name))
+
+        def is_there(offer: Column) -> Column:
+            return (offer["term"] == offer["stem"]) | has_term(F.col("advert_text"), offer["term"])
+
+        found = F.coalesce(F.filter(name, is_there)["term"], F.array())
+        return postings.join(per_posting, list(keys), "left").withColumn(name, found)
 
 
 def _lowered(postings: DataFrame) -> DataFrame:

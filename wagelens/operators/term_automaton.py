@@ -42,6 +42,12 @@ class TermAutomaton:
         return udf(_marked(F.make_valid_utf8(lower_text)))
 
 
+def has_term(lower_text: Column, term: Column) -> Column:
+    """Whether one term, of any length, occurs with a word boundary at both ends."""
+    mark = F.lit(_MARK)
+    return _marked(lower_text).contains(F.concat(mark, F.btrim(_marked(term), mark), mark))
+
+
 def _marked(lower_text: Column) -> Column:
     return F.regexp_replace(lower_text, f"[{WORD_CHARS}]++", f"{_MARK}$0{_MARK}")
 

@@ -116,7 +116,7 @@ def grow_dictionary(spark: SparkSession, raw: str, terms: str, output: str) -> D
     with Output(spark, output).publish() as run:
         grown = write_table(grown_dictionary(dictionary, postings), posixpath.join(run, "terms"))
         before = with_advert_text(SkillTagger(dictionary).retag(postings))
-        after = SkillTagger(grown).tag(before, ["posting_id"], "tags", context=False)
+        after = SkillTagger(grown, inline_terms=0).tag(before, ["posting_id"], "tags", context=False)
         gains = after.select("posting_id", "tags", F.array_except("tags", "skills").alias("gained"))
         hits = write_table(gains, posixpath.join(run, "tags")).selectExpr("explode(tags) AS term", "gained")
         counts = hits.groupBy("term").agg(

@@ -7,11 +7,13 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import as_dicts, as_tuples, raw_postings
+from wagelens.distributed.lineage import materialize_as_table
 from wagelens.plans.exchange import export_list, import_list
 from wagelens.schemas import POSTING_TEXT_COLUMNS
 from wagelens.sources import concatenation, list_files, split_records, storage
@@ -116,6 +118,11 @@ def test_other_tools_read_the_single_files_in_list_order(spark_at_scale, tmp_pat
         assert list(csv.DictReader(lines)) == [row | {"skills": ", ".join(row["skills"])} for row in postings]
 
 
+def test_blocks_are_stored_in_row_groups_that_bound_a_readers_batch(spark):
+    [file] = materialize_as_table(spark.range(160, numPartitions=1), split_records.BLOCKS_AT_A_TIME).inputFiles()
+    assert pq.read_metadata(file).num_row_groups == 10
+
+
 def test_no_postings_give_no_files(spark, tmp_path):
     raw_postings(spark, []).write.parquet(str(tmp_path / "raw"))
     assert export_list(spark, str(tmp_path / "raw"), str(tmp_path / "out")) == {}

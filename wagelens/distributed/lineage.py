@@ -47,16 +47,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, group_rows: int | None = None) -> DataFrame:
     """Like ``materialize``, for wide rows and for the state of a loop with joins.
 
     A written table is compressed, can be read by column and has its true size. A checkpoint
     inherits its plan's size estimate, which every join multiplies until planning stalls.
+
+    Spark reads thousands of rows at a time, but never past a row group. For very large rows,
+    ``group_rows`` therefore bounds the memory of both writer and reader.
     """
     if rows not in _tables:
         spark = rows.sparkSession
         path = scratch_folder(spark, "state")
-        rows.write.parquet(path, compression="zstd")
+        layout = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
+        rows.write.options(**layout).parquet(path, compression="zstd")
         rows = spark.read.schema(rows.schema).parquet(path)
         _tables.add(rows)
     return rows

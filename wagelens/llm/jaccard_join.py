@@ -9,11 +9,12 @@ of groups, and only the members of surviving pairs are compared.
 2. Every shingle's documents are counted. One that occurs once can match nothing, so it is dropped
    but keeps its place in the prefix. A set whose whole prefix is dropped has no partner.
 3. The size and position filters run on each prefix shingle's totals, so they form no pairs. A group
-   that passes goes to the bucket of the shingle's most central set, its representative.
+   that passes goes to the bucket of the shingle's representative: its first set or, of many, the most central.
 4. The members of a crowded bucket are verified against its representative. Then the filters run
    again, and keep only shingles that sets of different components still share.
-5. What is left is joined in tiles of bounded size, which skip pairs within a component. A task
-   returns a spanning forest, so pairs never become rows.
+5. What is left is joined in tiles of bounded size. They skip pairs within a component, and rule most
+   others out by bitmaps (Sandes, Teodoro and Melo, 2020). A task returns a spanning forest, so pairs
+   never become rows.
 
 The work grows with the square of a family only for those of its members that pass every filter and
 yet have no link with a representative.
@@ -45,6 +46,7 @@ _POSTING = ("shingle", "group", "leader", "size", "reach")
 # What a set weighs in a tile. The constant bounds a tile's number of sets.
 _WEIGHT = "size(shingles) + 256"
 _FILTER_PASSES = 2
+_STRIPE_BLOCKS = 3
 _SAMPLES_OF_A_HOT_SHINGLE = 10
 
 
@@ -140,14 +142,14 @@ class _Routing(NamedTuple):
 def _links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Edges ``(a, b)`` that connect exactly those sets which the links between all pairs would connect."""
     members = sets.selectExpr("doc_id", "`group`", "weight", "doc_id AS component")
-    routing = _route(_prefix_postings(sets, settings), members)
+    routing = _route(_prefix_postings(sets, settings), members, settings)
     crowded = routing.buckets.where(F.col("total") > settings.block_shingles).select("bucket")
     if crowded.isEmpty():
         return finish_phase(_join_tiles(sets, routing, settings))
     stars = finish_phase(_links_to_representatives(sets, routing.routes, crowded, settings))
     known = connected_components(stars).selectExpr("node AS doc_id", "component AS known")
     members = join_by_id(members, known, "doc_id").withColumn("component", F.coalesce("known", "doc_id"))
-    routing = _route(routing.postings, finish_phase(members.drop("known")))
+    routing = _route(routing.postings, finish_phase(members.drop("known")), settings)
     return finish_phase(_join_tiles(sets, routing, settings)).union(stars)
 
 
@@ -163,16 +165,17 @@ def _prefix_postings(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return finish_phase(cells.withColumn("reach", F.expr(reach)).select(*_POSTING))
 
 
-def _route(postings: DataFrame, members: DataFrame) -> _Routing:
+def _route(postings: DataFrame, members: DataFrame, settings: JoinSettings) -> _Routing:
     """Filter the postings, so that any two linked sets of different components still meet in a bucket."""
     spans = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     postings = lookup(postings.select(*_POSTING), spans, ["group"], "inner")
+    many = f"sum(size) > {settings.block_shingles // 4}"
     for _ in range(_FILTER_PASSES):
         totals = postings.groupBy("shingle").agg(
             F.expr("min(low) != max(high) AS contested"),
             F.min("size").alias("smallest"),
             F.max("reach").alias("largest"),
-            F.expr("min((size - reach, leader)).leader AS bucket"),
+            F.expr(f"if({many}, min((size - reach, leader)).leader, min(leader)) AS bucket"),
         )
         contested = totals.where("contested AND smallest <= largest").drop("contested")
         met = lookup(postings.drop("bucket"), contested, ["shingle"], "inner")
@@ -217,8 +220,8 @@ def _tiles(routing: _Routing, settings: JoinSettings) -> DataFrame:
     layout = routing.buckets.selectExpr(
         "bucket",
         f"if(total > {block}, major.component, NULL) AS heaviest",
-        f"ceil((total - major.weight) / {block}) AS outer_stripes",
-        f"if(total > {block}, ceil(major.weight / {block}), 0) AS inner_stripes",
+        f"ceil((total - major.weight) / {_STRIPE_BLOCKS * block}) AS outer_stripes",
+        f"if(total > {block}, ceil(major.weight / {_STRIPE_BLOCKS * block}), 0) AS inner_stripes",
     )
     stripe = """if(component <=> heaviest,
         outer_stripes + pmod(xxhash64(doc_id), inner_stripes), pmod(xxhash64(doc_id), outer_stripes)) AS stripe"""
@@ -315,24 +318,39 @@ def _join_tile(tile: pa.Table, settings: JoinSettings) -> pa.Table:
     sizes, lengths = tile["n_shingles"].to_numpy(), pc.list_value_length(tile["shingles"]).to_numpy()
     offsets = arrays.offsets_of(lengths)
     tokens = pc.list_flatten(tile["shingles"]).combine_chunks().dictionary_encode().indices.to_numpy()
-    marked = np.zeros(len(tokens), bool)
+    bitmaps, marked = _bitmaps(tokens, lengths), np.zeros(len(tokens), bool)
     given = tile["component"].to_numpy()
     names, component = np.unique(given, return_inverse=True)
+
+    def overlaps(member: int, others: np.ndarray) -> np.ndarray:
+        own_tokens = tokens[offsets[member] : offsets[member + 1]]
+        marked[own_tokens] = True
+        shared = marked.take(tokens[arrays.ranges(offsets[others], lengths[others])])
+        marked[own_tokens] = False
+        return np.add.reduceat(shared, arrays.offsets_of(lengths[others])[:-1], dtype=np.int32)
+
     for members, found in _candidate_groups(tile, tokens, offsets, settings):
         for member in members:
-            candidates = found[(found < member) & (component[found] != component[member])]
-            if len(candidates):
-                own_tokens = tokens[offsets[member] : offsets[member + 1]]
-                marked[own_tokens] = True
-                shared = marked.take(tokens[arrays.ranges(offsets[candidates], lengths[candidates])])
-                marked[own_tokens] = False
-                overlaps = np.add.reduceat(shared, arrays.offsets_of(lengths[candidates])[:-1], dtype=np.int32)
-                partners = candidates[overlaps >= settings.overlap_needed(sizes[member], sizes[candidates])]
+            others = found[(found < member) & (component[found] != component[member])]
+            differing = np.bitwise_count(bitmaps[others] ^ bitmaps[member]).sum(axis=1, dtype=np.int32)
+            at_most = (lengths[member] + lengths[others] - differing) // 2
+            others = others[at_most >= settings.overlap_needed(sizes[member], sizes[others])]
+            # One link settles a component, so a set of each is tried before the rest.
+            for tried in (others[np.unique(component[others], return_index=True)[1]], others) if len(others) else ():
+                tried = tried[component[tried] != component[member]]
+                partners = tried[overlaps(member, tried) >= settings.overlap_needed(sizes[member], sizes[tried])]
                 component[np.isin(component, component[partners], kind="table")] = component[member]
     moved = names[component] != given
     return pa.table({"a": given[moved], "b": names[component[moved]]})
 
 
+def _bitmaps(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each set as about two bits a shingle. Two sets differ in at least as many shingles as bits."""
+    bits = np.zeros((len(lengths), 64 * (len(tokens) // len(lengths) // 32 + 1)), bool)
+    bits[np.repeat(np.arange(len(lengths)), lengths), tokens % bits.shape[1]] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
 def _candidate_groups(
     tile: pa.Table, tokens: np.ndarray, offsets: np.ndarray, settings: JoinSettings
 ) -> Iterator[tuple[range, np.ndarray]]:

@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, untidy
 from tests.support import stored_rows
 from wagelens.llm import tokenizer
+from wagelens.llm.piece_lattice import MAX_LATTICE_CHARS
 from wagelens.llm.piece_model import DEFAULT_MODEL, PieceModel
 from wagelens.sources.tables import small_table
 
@@ -54,6 +55,17 @@ def test_bpe_ids_equal_the_librarys_and_decode_to_the_text(spark, small_data, bp
     assert [number for number, row in rows.items() if not row["round_trip"]] == [len(texts) - 1]
 
 
+@pytest.mark.parametrize("packed_bits", [63, 0], ids=["integer edges", "struct edges"])
+def test_every_piece_and_the_longest_words_of_the_lattice(spark, bpe_file, monkeypatch, packed_bits):
+    monkeypatch.setattr("wagelens.llm.piece_lattice._PACKED_BITS", packed_bits)
+    rng, library = random.Random(12), SentencePieceProcessor(model_proto=bpe_file)
+    pieces = [library.id_to_piece(number).replace("\u2581", " ") for number in range(259, library.vocab_size())]
+    texts = ["\n".join(pieces), "".join(rng.sample(pieces, len(pieces)))]
+    for size in (MAX_LATTICE_CHARS - 1, MAX_LATTICE_CHARS, MAX_LATTICE_CHARS + 1):
+        texts += ["\n" + "".join(rng.choices(letters, k=size)) for letters in ("-", " ", "ae", "aenst")]
+    assert_same_as_library(documents(spark, texts), texts, bpe_file)
+
+
 def test_unigram_ids_equal_the_librarys(spark_at_scale):
     rng = random.Random(11)
     stems = ["".join(letters) for size in (1, 2, 3) for letters in product("abcé", repeat=size)]

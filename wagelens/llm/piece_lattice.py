@@ -4,10 +4,10 @@ A word's substrings are joined to the piece table; each match is an edge between
 positions. Viterbi's algorithm then runs as one ``aggregate``: it keeps the last edge of the best
 path to every position, and traces the path back from the word's end.
 
-The two kinds of model differ only in which of two paths is better. For a unigram model it is the one
-with the higher sum of scores (Kudo, ACL 2018). A BPE model's scores are merge ranks, whose sum means
-nothing. There a longer edge is better if BPE would make it: its tail is the best edge so far, and
-its head is still the last symbol of the path before that when its rank comes up.
+The two kinds of model differ only in which edge ends the best path. For a unigram model it is the one
+with the highest sum of scores (Kudo, ACL 2018). A BPE model's scores are merge ranks, whose sum means
+nothing. There it is the longest edge that BPE would make: one whose head is still the last symbol of
+the path before its tail when its rank comes up.
 """
 
 import pyarrow as pa
@@ -18,87 +18,159 @@ from pyspark.sql import functions as F
 from wagelens.distributed.joins import lookup
 from wagelens.distributed.lineage import materialize_as_table
 from wagelens.llm.frames import shard_count
-from wagelens.llm.piece_model import BPE_PIECES, UNIGRAM_PIECES
+from wagelens.llm.piece_model import BPE_PIECES, UNIGRAM_PIECES, PieceModel
 from wagelens.sources.tables import small_table
 
 MAX_LATTICE_CHARS = 512
-_TASK_CHARS = 300_000
+_TASK_CHARS = 600_000
+_PACKED_BITS = 63
 
-# ``best[n - 1]`` is the last edge of the best path over n characters. Edges come in order of their
-# end, the shortest first, and every single character is one.
+# ``best`` is a stack with the last edge of the best path to each position, on top of a placeholder for
+# the word's start. Edges come in order of their end, the longest first, and every single character is one.
 _VITERBI = """
 aggregate(
     edges,
-    slice(edges, 1, 0),
-    (best, edge) -> CASE
-        WHEN edge.size = 1 THEN concat(best, array({entry}))
-        WHEN {is_better} THEN concat(slice(best, 1, edge.last), array({entry}))
-        ELSE best
-    END,
+    array({start}),
+    (best, edge) -> {step},
     best -> aggregate(
-        reverse(best),
-        named_struct('last', size(best) - 1, 'ids', cast(array() AS array<int>)),
-        (path, edge) -> if(edge.last != path.last, path, named_struct(
-            'last', edge.last - edge.size, 'ids', concat(if(edge.id IS NULL, {spelled}, array(edge.id)), path.ids))),
-        path -> path.ids))
+        best,
+        slice(best, 1, 1),
+        (path, edge) -> if({leads_to_path}, array_prepend(path, edge), path),
+        path -> flatten(transform(path, edge -> if({number} = {unknown}, {spelled}, array(int({number})))))))
 """
-_PATH_SCORE = "coalesce(get(best, edge.last - edge.size).score, 0) + coalesce(edge.score, {unknown}D)"
-_IS_MERGED = """edge.tail = best[edge.last].size
-    AND edge.rank < get(best[edge.last - edge.tail].ends_until, edge.head - 1)"""
+
+
+class _UnigramEdges:
+    """SQL on the edges of a unigram model. On the stack, an edge's ``score`` is that of its whole path.
+
+    Edges of either kind end after ``stop`` characters and are ``shortfall`` shorter than the longest piece.
+    """
+
+    schema = UNIGRAM_PIECES
+    start = "named_struct('stop', -1, 'shortfall', 0, 'number', 0, 'score', 0D)"
+
+    def __init__(self, model: PieceModel, longest: int) -> None:
+        self._longest = longest
+        self.unknown = {"number": model.unknown_number, "score": f"{model.unknown_score}D"}
+
+    def make(self) -> str:
+        return "struct(stop, shortfall, number, score)"
+
+    def read(self, edge: str, field: str) -> str:
+        return f"{edge}.{field}"
+
+    def step(self) -> str:
+        score = f"best[size(best) - 1 - edge.stop + {self._longest} - edge.shortfall].score + edge.score"
+        entry = f"struct(edge.stop AS stop, edge.shortfall AS shortfall, edge.number AS number, {score} AS score)"
+        return f"""CASE
+            WHEN edge.stop = size(best) THEN array_prepend(best, {entry})
+            WHEN {score} > best[0].score THEN array_prepend(slice(best, 2, edge.stop), {entry})
+            ELSE best
+        END"""
+
+
+class _MergeEdges:
+    """SQL on the edges of a BPE model.
+
+    Integers are grouped and sorted far faster than structs, so an edge is one if its fields fit.
+    """
+
+    schema = BPE_PIECES
+    start = "edges[0]"
+
+    def __init__(self, model: PieceModel, longest: int) -> None:
+        last_number = len(model.numbered_ids) - 1
+        self.unknown = {"reach": 0, "span": last_number, "head": 0, "number": model.unknown_number}
+        highest = {"stop": MAX_LATTICE_CHARS, "shortfall": longest - 1, "reach": longest - 1}
+        highest |= dict.fromkeys(("span", "head", "number"), last_number)
+        self._bits = {field: value.bit_length() for field, value in highest.items()}
+        widths = list(self._bits.values())
+        self._shifts = {field: sum(widths[place + 1 :]) for place, field in enumerate(self._bits)}
+        self._packed = sum(widths) <= _PACKED_BITS
+
+    def make(self) -> str:
+        if not self._packed:
+            return f"struct({', '.join(self._bits)})"
+        return " | ".join(f"shiftleft(bigint({field}), {shift})" for field, shift in self._shifts.items())
+
+    def read(self, edge: str, field: str) -> str:
+        if not self._packed:
+            return f"{edge}.{field}"
+        shifted = f"shiftright({edge}, {shift})" if (shift := self._shifts[field]) else edge
+        return shifted if field == "stop" else f"({shifted} & {(1 << self._bits[field]) - 1})"
+
+    def step(self) -> str:
+        stop, reach, span, head = (self.read("edge", field) for field in ("stop", "reach", "span", "head"))
+        before_tail = self.read(f"best[int({reach})]", "number")
+        # The mask turns a negative difference into a large one, so one comparison tests both bounds.
+        is_made = f"(({before_tail} - {head}) & {2**31 - 1}) <= {span}"
+        return f"if({stop} = size(best) AND {is_made}, array_prepend(best, edge), best)"
 
 
 class Lattice:
-    """The piece table of a broadcast ``PieceModel``, and the segmentation of words by it."""
+    """The piece table of a model, which tasks get as ``shared_model``, and the segmentation of words by it."""
 
-    def __init__(self, spark: SparkSession, model: Broadcast) -> None:
-        self._shared_model, self._model = model, model.value
+    def __init__(self, spark: SparkSession, model: PieceModel, shared_model: Broadcast) -> None:
+        self._model, self._shared_model = model, shared_model
         rows = self._model.piece_rows()
         self._longest = max(len(row[0]) for row in rows)
-        schema = BPE_PIECES if self._model.is_bpe else UNIGRAM_PIECES
-        self._pieces = materialize_as_table(small_table(spark, rows, schema))
+        self._kind = (_MergeEdges if self._model.is_bpe else _UnigramEdges)(self._model, self._longest)
+        pieces = small_table(spark, rows, self._kind.schema).withColumn("key", F.xxhash64("piece"))
+        self._pieces = materialize_as_table(pieces.coalesce(1))
+        if self._pieces.select("key").distinct().count() < len(rows):
+            raise ValueError("two pieces of the model have the same 64-bit hash")
 
     def segment(self, words: DataFrame) -> DataFrame:
-        """Each distinct ``word`` of a stored table, which must not be empty text, with its piece ``ids``.
+        """Each distinct ``word`` of a stored table, which must not be empty text, with its piece ``numbers``.
 
-        The fold copies its state at each step. The rare word of more than ``MAX_LATTICE_CHARS``, such
-        as a long rule of dashes, would take quadratic time and gets the same ids from the library.
+        The fold copies its stack at each position. The rare word of more than ``MAX_LATTICE_CHARS``, such
+        as a long rule of dashes, would take quadratic time and gets the same pieces from the library.
         """
         model = self._shared_model
 
         def by_library(long_words: pa.Array) -> pa.Array:
-            return pa.array(model.value.encode_words(long_words.to_pylist()), pa.list_(pa.int32()))
+            return pa.array(model.value.number_words(long_words.to_pylist()), pa.list_(pa.int32()))
 
         words, is_long = words.select("word"), F.length("word") > MAX_LATTICE_CHARS
-        long_words = words.where(is_long).distinct().withColumn("ids", F.arrow_udf(by_library, "array<int>")("word"))
-        return self._edges(words.where(~is_long)).select("word", F.expr(self._viterbi()).alias("ids")).union(long_words)
+        long_words = words.where(is_long).distinct().select("word", F.arrow_udf(by_library, "array<int>")("word"))
+        return self._edges(words.where(~is_long)).selectExpr("word", f"{self._viterbi()} AS numbers").union(long_words)
 
     def _edges(self, words: DataFrame) -> DataFrame:
-        """Each word's ``edges``: the ``last`` character's index, the ``size`` and the piece, if there is one.
+        """Each word's sorted ``edges``: its pieces, and the characters that have none.
 
         The words are dealt out before they are exploded, so grouping their edges needs no shuffle.
+        The join is on a hash, as Spark looks integers up much faster than text; the text confirms it.
         """
         [(characters,)] = words.selectExpr("coalesce(sum(length(word)), 0)").collect()
         substrings = (
             words.repartition(shard_count(words.sparkSession, characters, _TASK_CHARS), "word")
             .distinct()
-            .selectExpr("word", "explode(sequence(0, length(word) - 1)) AS last")
-            .selectExpr("*", f"explode(sequence(1, least(last + 1, {self._longest}))) AS size")
-            .selectExpr("*", "substring(word, last + 2 - size, size) AS piece")
+            .selectExpr("word", "explode(sequence(1, length(word))) AS stop")
+            .selectExpr("*", f"explode(sequence(1, least(stop, {self._longest}))) AS size")
+            .selectExpr("*", "substring(word, stop + 1 - size, size) AS part")
+            .withColumn("key", F.xxhash64("part"))
         )
-        edges = lookup(substrings, self._pieces, ["piece"]).where("id IS NOT NULL OR size = 1")
-        edge = F.struct("last", "size", *self._pieces.columns[1:])
-        return edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+        matches = lookup(substrings, self._pieces, ["key"]).where("size = 1 OR piece = part")
+        fields = [f"if(piece = part, {name}, {value}) AS {name}" for name, value in self._kind.unknown.items()]
+        edges = matches.selectExpr("word", "stop", f"{self._longest} - size AS shortfall", *fields)
+        by_word = edges.selectExpr("word", f"{self._kind.make()} AS edge").groupBy("word")
+        return by_word.agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
     def _viterbi(self) -> str:
-        if self._model.is_bpe:
-            return _VITERBI.format(is_better=_IS_MERGED, entry="edge", spelled=self._spelled())
-        score = _PATH_SCORE.format(unknown=self._model.unknown_score)
-        entry = f"struct(edge.last AS last, edge.size AS size, edge.id AS id, {score} AS score)"
-        return _VITERBI.format(is_better=f"{score} >= best[edge.last].score", entry=entry, spelled=self._spelled())
-
-    def _spelled(self) -> str:
-        """SQL for the ids of the character under ``edge`` that has no piece."""
-        if not (byte_ids := self._model.byte_ids):
-            return f"array({self._model.unknown_id})"
-        hex_bytes = "regexp_extract_all(hex(substring(word, edge.last + 1, 1)), '..', 0)"
-        return f"transform({hex_bytes}, byte -> array{tuple(byte_ids)}[int(conv(byte, 16, 10))])"
+        read = self._kind.read
+        path_start = f"{read('path[0]', 'stop')} + {read('path[0]', 'shortfall')} - {self._longest}"
+        return _VITERBI.format(
+            start=self._kind.start,
+            step=self._kind.step(),
+            leads_to_path=f"{read('edge', 'stop')} = {path_start}",
+            number=read("edge", "number"),
+            unknown=self._model.unknown_number,
+            spelled=self._spelled(f"substring(word, int({read('edge', 'stop')}), 1)"),
+        )
+
+    def _spelled(self, character: str) -> str:
+        """SQL for the numbers of a character that has no piece."""
+        if not (byte_numbers := self._model.byte_numbers):
+            return f"array({self._model.unknown_number})"
+        hex_bytes = f"regexp_extract_all(hex({character}), '..', 0)"
+        return f"transform({hex_bytes}, byte -> array{tuple(byte_numbers)}[int(conv(byte, 16, 10))])"

@@ -1,13 +1,18 @@
 """A SentencePiece model file as the tables and settings that the lattice needs.
 
 Pieces and normalised texts are held with plain spaces where SentencePiece writes U+2581.
+The lattice knows a piece by its *number*, which is its place in ``PieceModel.numbered_ids``.
 """
 
 import os
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
+from operator import attrgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +22,10 @@ from sentencepiece import SentencePieceProcessor
 from wagelens.llm import arrays
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-UNIGRAM_PIECES = "piece string, id int, score double"
-BPE_PIECES = "piece string, id int, rank int, head int, tail int, ends_until array<int>"
+UNIGRAM_PIECES = "piece string, number int, score double"
+BPE_PIECES = "piece string, number int, head int, span int, reach int"
 SPACE_MARK = "\u2581"
 
-_FOREVER = 2**31 - 1
 _UNKNOWN_PENALTY = 10.0
 
 # Field numbers and enumeration values of the public sentencepiece_model.proto.
@@ -34,6 +38,14 @@ _UNIGRAM, _BPE = 1, 2
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
+class _Merge(NamedTuple):
+    """A BPE piece, which is made at step ``rank`` from its first ``split`` characters and the rest."""
+
+    piece: str
+    rank: float
+    split: int
+
+
 class PieceModel:
     """A unigram or BPE model. One with user-defined or unused pieces is refused."""
 
@@ -52,6 +64,13 @@ class PieceModel:
         self._prefix = " " * normalizer.get(_DUMMY_PREFIX, 1)
         self._squeezes = bool(normalizer.get(_SQUEEZE_SPACES, 1))
         self._rewrites = self._squeezes or bool(normalizer.get(_CHARACTER_MAP))
+        ids = [self._ids[merge.piece] for merge in self._merges] if self.is_bpe else []
+        self.numbered_ids = np.array(ids + sorted(set(range(len(self._types))) - set(ids)), np.int32)
+        self._numbers = np.argsort(self.numbered_ids).astype(np.int32)
+
+    def __getstate__(self) -> dict:
+        """Tasks get the model without the tables that only the piece table is made from."""
+        return {name: value for name, value in vars(self).items() if name not in ("_ids", "_merges")}
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
@@ -81,24 +100,60 @@ class PieceModel:
         return min(self._processor.get_score(list(self._ids.values()))) - _UNKNOWN_PENALTY
 
     @property
-    def byte_ids(self) -> list[int]:
-        """The ids that spell such a character's bytes; none if the model has no byte fallback."""
-        return [self._processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)] if _BYTE in self._types else []
+    def unknown_number(self) -> int:
+        return int(self._numbers[self.unknown_id])
+
+    @property
+    def byte_numbers(self) -> list[int]:
+        """The numbers that spell such a character's bytes; none if the model has no byte fallback."""
+        if _BYTE not in self._types:
+            return []
+        return self._numbers[[self._processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]].tolist()
+
+    def _scores(self) -> dict[str, float]:
+        return dict(zip(self._ids, self._processor.get_score(list(self._ids.values()))))
+
+    @cached_property
+    def _merges(self) -> list[_Merge]:
+        """The BPE pieces in depth-first order: each is followed by those made with it as tail, the latest first."""
+        ranks = {piece: -score for piece, score in self._scores().items()}
+        by_tail = defaultdict(list)
+        for piece in sorted(ranks, key=ranks.get):
+            if (split := _last_split(piece, ranks)) is not None:
+                by_tail[piece[split:] if split else ""].append(_Merge(piece, ranks[piece], split))
+        ordered, waiting = [], by_tail[""]
+        while waiting:
+            ordered.append(waiting.pop())
+            waiting += by_tail[ordered[-1].piece]
+        return ordered
 
     def piece_rows(self) -> list[tuple]:
         """The rows of the piece table, which is ``UNIGRAM_PIECES`` or ``BPE_PIECES``.
 
-        A BPE piece is made at step ``rank`` from two parts of ``head`` and ``tail`` characters. On
-        the way there, its last n characters are a symbol of their own up to step
-        ``ends_until[n - 1]``. A piece that no merges lead to is left out.
+        BPE makes a piece if the text before its tail, of ``reach + 1`` characters, ends in its head or
+        in a piece that absorbs the head only later. These have the numbers ``head`` to ``head + span``.
+        A single character may follow anything. A piece that no merges lead to is left out.
         """
-        scores = dict(zip(self._ids, self._processor.get_score(list(self._ids.values()))))
         if not self.is_bpe:
-            return [(piece, number, scores[piece]) for piece, number in self._ids.items()]
-        steps = {score: step for step, score in enumerate(sorted(set(scores.values()), reverse=True))}
-        ranks = {piece: steps[score] for piece, score in scores.items()}
-        histories = ((piece, number, _merge_history(piece, ranks)) for piece, number in self._ids.items())
-        return [(piece, number, ranks[piece], *history) for piece, number, history in histories if history]
+            return [(piece, self._ids[piece], score) for piece, score in self._scores().items()]
+        numbers = {merge.piece: number for number, merge in enumerate(self._merges)}
+        last_under, by_tail = dict(numbers), defaultdict(list)
+        for merge in reversed(self._merges):
+            if merge.split:
+                tail = merge.piece[merge.split :]
+                last_under[tail] = max(last_under[tail], last_under[merge.piece])
+                by_tail[tail].append(merge)
+
+        def condition(merge: _Merge) -> tuple[int, int, int]:
+            if not merge.split:
+                return 0, len(self._types) - 1, 0
+            head = merge.piece[: merge.split]
+            absorbing = by_tail[head]
+            later = bisect_right(absorbing, merge.rank, key=attrgetter("rank"))
+            last = last_under[absorbing[later].piece] if later < len(absorbing) else numbers[head]
+            return numbers[head], last - numbers[head], len(merge.piece) - merge.split - 1
+
+        return [(merge.piece, number, *condition(merge)) for number, merge in enumerate(self._merges)]
 
     @cached_property
     def _separable(self) -> np.ndarray:
@@ -127,9 +182,10 @@ class PieceModel:
     def _normalize(self, text: str) -> str:
         return self._processor.normalize(text) if self._rewrites else text and self._prefix + text
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Encode words of ``split_words`` with the SentencePiece library."""
-        return SentencePieceProcessor(model_proto=self._serialized + _NO_NORMALIZATION).encode(words, num_threads=1)
+    def number_words(self, words: list[str]) -> list[np.ndarray]:
+        """The piece numbers of words of ``split_words``, by the SentencePiece library."""
+        library = SentencePieceProcessor(model_proto=self._serialized + _NO_NORMALIZATION)
+        return [self._numbers[ids] for ids in library.encode(words, num_threads=1)]
 
     @cached_property
     def _surfaces(self) -> pa.Array:
@@ -164,10 +220,11 @@ class PieceModel:
         return spaces if self._prefix or self._squeezes else 0
 
 
-def _merge_history(piece: str, ranks: dict[str, int]) -> tuple[int, int, list[int]] | None:
-    """Run BPE on a piece's own characters: the sizes of its two parts, and how long each last symbol lasts."""
-    symbols, head, latest = list(piece), 0, -1
-    ends_until = [-1] * (len(piece) - 1) + [_FOREVER]
+def _last_split(piece: str, ranks: dict[str, float]) -> int | None:
+    """Run BPE on a piece's own characters: where the two parts of the last merge meet, if it gets that far."""
+    symbols, split, latest = list(piece), 0, -np.inf
+    if not ranks.keys() >= set(symbols):
+        raise ValueError(f"a character of the piece {piece!r} is no piece, which BPE training rules out")
     while len(symbols) > 1:
         merges = [(ranks[a + b], place) for place, (a, b) in enumerate(pairwise(symbols)) if a + b in ranks]
         if not merges:
@@ -175,11 +232,9 @@ def _merge_history(piece: str, ranks: dict[str, int]) -> tuple[int, int, list[in
         rank, place = min(merges)
         if rank < latest:
             raise ValueError(f"a part of the piece {piece!r} ranks before its own parts, which BPE training rules out")
-        head, latest = len(symbols[place]), rank
-        if place == len(symbols) - 2:
-            ends_until[len(symbols[-1]) - 1] = rank
+        split, latest = len(symbols[place]), rank
         symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-    return head, len(piece) - head, ends_until
+    return split
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

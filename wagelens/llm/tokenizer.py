@@ -44,7 +44,7 @@ def encode(
     texts = document_texts(documents)
     spark = texts.sparkSession
     shared_model = broadcast_with_code(spark, model)
-    lattice = Lattice(spark, shared_model)
+    lattice = Lattice(spark, model, shared_model)
     counts = texts.mapInArrow(partial(_count_words, shared_model), "word string, n bigint")
     frequent = finish_phase(counts.groupBy("word").agg(F.sum("n").alias("n")))
     lexicon = finish_phase(lattice.segment(_commonest(frequent, common_words)))
@@ -53,7 +53,8 @@ def encode(
     list_rare_words = partial(_list_rare_words, shared_model, common)
     asked = finish_phase(texts.mapInArrow(list_rare_words, "doc_id bigint, word string"))
     answers = asked.join(lattice.segment(asked).hint("merge"), "word").groupBy("doc_id")
-    rare = finish_phase(answers.agg(F.sort_array(F.collect_list(F.struct("word", "ids")))["ids"].alias("rare_ids")))
+    in_word_order = F.sort_array(F.collect_list(F.struct("word", "numbers")))
+    rare = finish_phase(answers.agg(in_word_order["numbers"].alias("rare_numbers")))
     encoded = "doc_id bigint, token_ids array<int>" + ", round_trip boolean" * verify
     assemble = partial(_assemble, shared_model, common, verify)
     packed = texts.mapInArrow(_compress, "doc_id bigint, size int, packed binary")
@@ -141,12 +142,13 @@ def _decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _assemble(
     model: Broadcast, common: Broadcast, verify: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    id_list = pa.list_(pa.int32())
-    common_ids = common.value["ids"].cast(id_list).combine_chunks()
+    number_list = pa.list_(pa.int32())
+    common_numbers = common.value["numbers"].cast(number_list).combine_chunks()
     for batch in _decompress(batches):
         words = _Lookup(batch["text"], model.value, common.value)
-        by_word = pa.concat_arrays([common_ids, batch["rare_ids"].flatten().cast(id_list)]).take(words.entries)
-        ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.offsets]
+        rare_numbers = batch["rare_numbers"].flatten().cast(number_list)
+        by_word = pa.concat_arrays([common_numbers, rare_numbers]).take(words.entries)
+        ids, offsets = model.value.numbered_ids[by_word.values.to_numpy()], by_word.offsets.to_numpy()[words.offsets]
         # A run of unknown characters is one unknown piece.
         unknown = np.flatnonzero(ids == model.value.unknown_id)
         surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)

@@ -26,6 +26,8 @@ _DESCRIPTOR = """struct<
 _OBJECTS = ("", ".UserArea", ".UserArea.Details", ".PositionLocation[0]", ".PositionRemuneration[0]")
 _ARRAYS = (".PositionLocation", ".PositionRemuneration", ".ApplyURI")
 _TEXTS = (".QualificationSummary",)
+# Every object casts to this type, and anything else to null.
+_ANY_OBJECT = "struct<none: variant>"
 
 
 def search_result(body: Column, items_as: str = "string") -> Column:
@@ -54,25 +56,26 @@ def descriptor(item: Column) -> Column:
 
 
 def item_outcome(item: Column) -> Column:
-    """The first that applies of 'not_object', 'no_descriptor', 'wrong_type' and 'ok'. Null is absent."""
+    """The first that applies of 'not_object', 'no_descriptor', 'wrong_type' and 'ok'. Null is absent.
 
-    def part(path: str) -> Column:
-        return F.try_variant_get(item, _DESCRIPTOR_PATH + path, "variant")
+    Taking a part out of a variant copies it. So objects and arrays are tested in place, and only a part
+    that fails is taken out, to see whether it is there at all.
+    """
 
-    def is_present(value: Column) -> Column:
-        return value.isNotNull() & ~F.is_variant_null(value)
+    def part(path: str, kind: str = "variant") -> Column:
+        return F.try_variant_get(item, _DESCRIPTOR_PATH + path, kind)
 
-    def is_object(value: Column) -> Column:
-        return value.try_cast("struct<none: variant>").isNotNull()
+    def is_present(path: str) -> Column:
+        return part(path).isNotNull() & ~F.is_variant_null(part(path))
 
     fits = {
-        **{path: is_object(part(path)) for path in _OBJECTS},
-        **{path: part(path).try_cast("array<variant>").isNotNull() for path in _ARRAYS},
-        **{path: F.schema_of_variant(part(path)) == "STRING" for path in _TEXTS},
+        **{path: part(path, _ANY_OBJECT).isNotNull() for path in _OBJECTS},
+        **{path: part(path, f"array<{_ANY_OBJECT}>").isNotNull() for path in _ARRAYS},
+        **{path: F.schema_of_variant(part(path)).eqNullSafe("STRING") for path in _TEXTS},
     }
     return (
-        F.when(~is_object(item), "not_object")
-        .when(~is_present(part("")), "no_descriptor")
-        .when(reduce(or_, (is_present(part(path)) & ~fit for path, fit in fits.items())), "wrong_type")
+        F.when(item.try_cast(_ANY_OBJECT).isNull(), "not_object")
+        .when(~fits[""] & ~is_present(""), "no_descriptor")
+        .when(reduce(or_, (~fit & is_present(path) for path, fit in fits.items())), "wrong_type")
         .otherwise("ok")
     )

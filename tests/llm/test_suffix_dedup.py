@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, untidy
 from tests.support import as_tuples, stored_rows
+from wagelens.llm import suffix_dedup
 from wagelens.llm.queries import repeated_passages
 from wagelens.llm.suffix_dedup import RepeatSettings, remove_repeats
 
@@ -61,6 +62,24 @@ def test_long_documents_are_worked_off_in_parts(spark, monkeypatch):
     assert results(remove_repeats(documents(spark, texts), RepeatSettings(passes=1))) == list(every_window(texts))
 
 
+def test_a_passage_that_is_once_in_every_part_does_not_pile_up_in_a_shard(spark, monkeypatch):
+    piles, map_shards = [], suffix_dedup.map_shards
+
+    def recorded(stretches, *rest):
+        anchors = stretches.selectExpr("explode(anchor) AS anchor").dropna()
+        piles.append(anchors.groupBy("anchor").count().groupBy().max("count").first()[0])
+        return map_shards(stretches, *rest)
+
+    monkeypatch.setattr(suffix_dedup, "map_shards", recorded)
+    monkeypatch.setattr(suffix_dedup, "_PART_BYTES", 300)
+    rng = random.Random(4)
+    footer = prose(rng, 30)[:80]
+    texts = [f"{rng.randbytes(150).hex()} {footer}" for _ in range(600)]
+    removed = remove_repeats(documents(spark, texts), RepeatSettings(passes=1, hot_stretches=100))
+    assert results(removed) == list(every_window(texts))
+    assert piles[0] < 150
+
+
 def test_matches_do_not_cross_documents(spark):
     whole = prose(random.Random(3), 30)[:90]
     removed = remove_repeats(documents(spark, [whole[:45], whole[45:], whole]).coalesce(1))

@@ -30,6 +30,7 @@ from wagelens.llm.suffix_sort import sorted_buckets
 ANCHOR_BYTES = 16
 MAX_HOT_KEYS = 100_000
 _STRETCH_SUFFIXES = 64
+_DRAWS_PER_HOT_KEY = 50
 _PART_BYTES = 2 * arrays.SLICE_BYTES
 _CACHED_POSITIONS = 1 << 15
 _LAST_ID = np.iinfo(np.int64).max
@@ -94,10 +95,11 @@ class _Census(NamedTuple):
 
 
 def _take_census(texts: DataFrame, settings: RepeatSettings, hot_anchors: np.ndarray) -> _Census:
-    counts = texts.mapInArrow(partial(_count, settings.min_bytes, hot_anchors), from_arrow_schema(_COUNTS))
+    counts = texts.mapInArrow(partial(_count, settings, hot_anchors), from_arrow_schema(_COUNTS))
     totals = counts.groupBy("anchor", "text").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id"))
-    large = totals.where(f"n >= {settings.hot_stretches} OR anchor IS NULL AND text IS NULL")
-    rows = finish_phase(large).orderBy(F.desc("n"), "anchor", "text").take(1 + MAX_HOT_KEYS)
+    is_total = F.isnull("anchor") & F.isnull("text")
+    large = totals.where(is_total | (F.col("n") >= settings.hot_stretches))
+    rows = finish_phase(large).orderBy(is_total.desc(), F.desc("n"), "anchor", "text").take(1 + MAX_HOT_KEYS)
     stretches = {bytes(row.text): row.doc_id for row in rows if row.text is not None}
     return _Census(
         rows[0].n if rows else 0,
@@ -107,23 +109,33 @@ def _take_census(texts: DataFrame, settings: RepeatSettings, hot_anchors: np.nda
     )
 
 
-def _count(min_bytes: int, hot_anchors: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per part: its bytes, its anchors with several different stretches, and its repeated stretches."""
+def _count(
+    settings: RepeatSettings, hot_anchors: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per part: its bytes, its anchors with several different stretches, and its repeated stretches.
+
+    A draw of the other anchors and stretches stands for them all, to find one that is once in every part.
+    """
+    min_bytes, one_in = settings.min_bytes, max(settings.hot_stretches // _DRAWS_PER_HOT_KEY, 1)
 
     def counted(n: np.ndarray, **keys: np.ndarray | pa.Array) -> pa.RecordBatch:
         return pa.record_batch(dict.fromkeys(_COUNTS.names, pa.nulls(len(n))) | keys | {"n": n}, schema=_COUNTS)
 
     for ids, data, offsets in _parts(batches, min_bytes):
         anchors, starts, counts = _stretches(data, offsets, min_bytes, hot_anchors)
-        owners = ids[np.searchsorted(offsets, starts, "right") - 1]
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        owners = ids[rows]
         texts = _cut(data, starts, counts + min_bytes - 1)
         codes, examples = _encode(texts)
-        earliest, repeated = _earliest(owners, codes, len(examples)), np.bincount(codes) > 1
-        sent = np.bincount(codes[owners == earliest[codes]])
-        anchors, sizes = np.unique(anchors[examples], return_counts=True)
+        lots = arrays.mix(owners[examples]).view(np.int64) ^ (starts - offsets[rows])[examples]
+        drawn = one_in * (arrays.shard_of(lots, one_in) == 0)
+        earliest = _earliest(owners, codes, len(examples))
+        sent = np.where(np.bincount(codes) > 1, np.bincount(codes[owners == earliest[codes]]), drawn)
+        anchors, firsts, sizes = np.unique(anchors[examples], return_index=True, return_counts=True)
+        sizes = np.where(sizes > 1, sizes, drawn[firsts])
         yield counted(np.array([len(data)]))
-        yield counted(sizes[sizes > 1], anchor=anchors[sizes > 1])
-        yield counted(sent[repeated], text=texts.take(examples[repeated]), doc_id=earliest[repeated])
+        yield counted(sizes[sizes > 0], anchor=anchors[sizes > 0])
+        yield counted(sent[sent > 0], text=texts.take(examples[sent > 0]), doc_id=earliest[sent > 0])
 
 
 def _parts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[tuple[np.ndarray, bytes, np.ndarray]]:

@@ -1,22 +1,41 @@
 """Salaried postings like those that state no pay, as evidence of what these may pay.
 
-This is a similarity join on skill sets. Postings with the same role, place and skills are one
-profile. With each profile's skills ordered from rare to common, two profiles can only be similar
-if they share one of their first skills (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+This is an exact nearest-neighbour search on skill sets. Postings with the same role, place and skills
+are one profile. A few hundred skills are in most adverts, so a join by skill would make a row for a
+fixed share of all pairs in a market. Instead Spark cuts each market into tiles of bounded size, and
+a task counts the shared skills of a profile and a whole tile at once, and returns only the best.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wagelens.distributed.joins import lookup, tiled_join
+from wagelens.distributed.joins import TILE, lookup, with_tiles
 from wagelens.distributed.lineage import materialize_as_table
 from wagelens.distributed.ordered import top_ranked
+from wagelens.distributed.workers import ship_with_tasks
 from wagelens.functions.hashing import fingerprint
 
+ship_with_tasks(__name__)
+
 MARKET = ("standardized_title", "standardized_location")
 COMPARED_COLUMNS = ("posting_id", *MARKET, "salary_avg", "skills")
 MATCHES = 5
 MIN_PERCENT = 50
+TILE_POSTINGS = 50_000
+
+_BATCH_ROWS = 10_000
+_FOUND = pa.schema(
+    {"profile": pa.binary(), "similarity": pa.float64(), "comparable_id": pa.int64(), "comparable_salary": pa.float64()}
+)
 
 
 def find_comparables(cleaned: DataFrame, matches: int = MATCHES, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -27,26 +46,21 @@ def find_comparables(cleaned: DataFrame, matches: int = MATCHES, min_percent: in
     """
     profile = fingerprint(*map(F.col, MARKET), F.to_json("skills")).alias("profile")
     postings = materialize_as_table(cleaned.select(*COMPARED_COLUMNS, profile)).where("size(skills) > 0")
-    prefixes = materialize_as_table(_prefixes(postings, min_percent))
-    asked = prefixes.where("unpaid").select(*MARKET, "skill", "profile", "skills")
-    offered = prefixes.where("paid").selectExpr(*MARKET, "skill", "profile AS other", "skills AS other_skills")
-    similar = (
-        tiled_join(asked, offered, [*MARKET, "skill"], "profile", "other")
-        .withColumn("shared", F.array_intersect("skills", "other_skills"))
-        .withColumn("either", F.size("skills") + F.size("other_skills") - F.size("shared"))
-        # A pair meets once per prefix skill that it shares, and counts at the rarest.
-        .where(f"get(shared, 0) = skill AND 100 * size(shared) >= {min_percent} * either")
-        .selectExpr("profile", "other", "size(shared) / either AS similarity")
-    )
+    placed = postings.dropna(subset=list(MARKET))
+    asked = materialize_as_table(placed.where("salary_avg IS NULL").select("profile", *MARKET, "skills").distinct())
     earliest = F.row_number().over(Window.partitionBy("profile").orderBy("posting_id"))
-    examples = (
-        postings.where("salary_avg IS NOT NULL")
-        .withColumn("n", earliest)
-        .where(F.col("n") <= matches)
-        .groupBy(F.col("profile").alias("other"))
-        .agg(F.expr("collect_list((posting_id AS comparable_id, salary_avg AS comparable_salary)) AS examples"))
+    paid = placed.where("salary_avg IS NOT NULL").withColumn("n", earliest)
+    offered = materialize_as_table(paid.where(F.col("n") <= matches).drop("profile", "n"))
+    across, down = with_tiles(asked, offered, MARKET, "profile", "posting_id", TILE_POSTINGS)
+    tile = F.to_json(F.struct(*MARKET, *TILE)).alias("tile")
+    tasks = max(4 * cleaned.sparkSession.sparkContext.defaultParallelism, offered.count() // TILE_POSTINGS)
+    candidates = (
+        across.unionByName(down, allowMissingColumns=True)
+        .repartition(tasks, *MARKET, *TILE)
+        .sortWithinPartitions(*MARKET, *TILE, F.isnotnull("profile"), F.size("skills"))
+        .select(tile, "profile", "posting_id", "salary_avg", "skills")
+        .mapInArrow(partial(_search_tiles, matches, min_percent), from_arrow_schema(_FOUND))
     )
-    candidates = lookup(similar, examples, ["other"], "inner").select("profile", "similarity", F.inline("examples"))
     best = top_ranked(candidates, ["profile"], "similarity", "comparable_id", "match_rank", matches)
     match = F.struct("match_rank", "comparable_id", "similarity", "comparable_salary")
     listed = best.groupBy("profile").agg(F.collect_list(match).alias("matches"))
@@ -54,15 +68,57 @@ def find_comparables(cleaned: DataFrame, matches: int = MATCHES, min_percent: in
     return lookup(unpaid, listed, ["profile"], "inner").select("posting_id", F.inline("matches"))
 
 
-def _prefixes(postings: DataFrame, min_percent: int) -> DataFrame:
-    """Each profile with its ordered ``skills``, once per ``skill`` of its prefix."""
-    profiles = postings.groupBy("profile", *MARKET, "skills").agg(
-        F.bool_or(F.isnotnull("salary_avg")).alias("paid"), F.bool_or(F.isnull("salary_avg")).alias("unpaid")
-    )
-    counts = postings.select(F.explode("skills").alias("skill")).groupBy("skill").count()
-    cells = lookup(profiles.withColumn("skill", F.explode("skills")).drop("skills"), counts, ["skill"], "inner")
-    ordered = cells.groupBy("profile", *MARKET, "paid", "unpaid").agg(
-        F.sort_array(F.collect_list(F.struct("count", "skill")))["skill"].alias("skills")
-    )
-    prefix = f"slice(skills, 1, int(size(skills) - ({min_percent} * size(skills) + 99) DIV 100 + 1))"
-    return ordered.selectExpr("*", f"explode({prefix}) AS skill")
+def _search_tiles(matches: int, min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each profile's best matches in each tile. A tile's salaried postings come first, then its profiles by size."""
+
+    def search() -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for _, tile in groupby(rows, itemgetter(0)):
+            salaried, index = [], None
+            for _, profile, posting_id, salary, skills in tile:
+                if profile is None:
+                    salaried.append((posting_id, salary, skills))
+                elif salaried:
+                    index = index or _TileIndex(salaried, min_percent)
+                    yield from ((profile, *match) for match in index.closest(skills, matches))
+
+    found = search()
+    while some := list(islice(found, _BATCH_ROWS)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=_FOUND)
+
+
+class _TileIndex:
+    """Which postings of a tile have each skill: as a 0/1 vector if it is common, else as their places."""
+
+    _COMMON_ONE_IN = 128
+
+    def __init__(self, postings: list[tuple[int, float, list[str]]], min_percent: int) -> None:
+        self._postings, self._percent = sorted(postings, key=itemgetter(0)), min_percent
+        self._sizes = np.array([len(skills) for *_, skills in self._postings])
+        self._count_type = np.min_scalar_type(self._sizes.max() + 1)
+        self._places, self._vectors, self._needed = defaultdict(list), {}, {}
+        for place, (*_, skills) in enumerate(self._postings):
+            for skill in skills:
+                self._places[skill].append(place)
+
+    def closest(self, skills: list[str], matches: int) -> list[tuple[float, int, float]]:
+        """The similarity, id and salary of the most similar postings that reach the least percentage."""
+        shared = np.zeros(len(self._sizes), self._count_type)
+        for skill in set(skills):
+            if skill in self._vectors:
+                shared += self._vectors[skill]
+            elif places := self._places.get(skill):
+                shared[places] += 1
+                if len(places) * self._COMMON_ONE_IN >= len(shared):
+                    self._vectors[skill] = np.zeros_like(shared)
+                    self._vectors[skill][places] = 1
+        [close] = (shared >= self._least_shared(len(skills))).nonzero()
+        similarity = shared[close] / (self._sizes[close] + len(skills) - shared[close])
+        best = (-similarity).argsort(kind="stable")[:matches]
+        return [(value, *self._postings[n][:2]) for value, n in zip(similarity[best].tolist(), close[best].tolist())]
+
+    def _least_shared(self, size: int) -> np.ndarray:
+        if size not in self._needed:
+            least = -(-self._percent * (size + self._sizes) // (100 + self._percent))
+            self._needed = {size: least.clip(1, self._sizes + 1).astype(self._count_type)}
+        return self._needed[size]

@@ -104,3 +104,12 @@ def test_the_grown_dictionary_tags_as_a_search_for_each_term_would(spark, awkwar
     inputs = (input_path(awkward_data, name) for name in ("raw_postings", "skill_terms"))
     assert as_tuples(grow_dictionary(spark, *inputs, str(tmp_path))) == sorted((t, *row) for t, row in counts.items())
     assert {row.term for row in read_dictionary(spark, str(tmp_path)).collect()} == set(origins)
+
+
+def test_coverage_of_a_small_dictionary_reads_the_postings_once(spark, tmp_path, capsys):
+    small_table(spark, enumerate(jumbled_texts()), "id int, advert_text string").write.parquet(str(tmp_path / "in"))
+    postings, terms = spark.read.parquet(str(tmp_path / "in")), small_table(spark, zip(TERMS), "term string")
+    coverage = SkillTagger(terms).coverage(postings, ["id"])
+    coverage.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+    assert as_tuples(coverage) == as_tuples(SkillTagger(terms, automaton_bytes=0).coverage(postings, ["id"]))

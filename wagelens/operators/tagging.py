@@ -67,12 +67,12 @@ class SkillTagger:
         self, dictionary: DataFrame, inline_terms: int = INLINE_TERMS, automaton_bytes: int = AUTOMATON_BYTES
     ) -> None:
         self._terms = dictionary.selectExpr("lower(term) AS skill").where("skill != ''").distinct()
-        self._inline_terms = inline_terms
+        self._inline_terms, self._automaton_bytes = inline_terms, automaton_bytes
         self._first_words = self._automaton = None
         if len(head := _with_first_word(self._terms).take(inline_terms + 1)) <= inline_terms:
             self._first_words = dict(head)
-        elif self._terms.agg(F.sum(F.octet_length("skill"))).first()[0] <= automaton_bytes:
-            self._automaton = TermAutomaton(self._terms)
+        else:
+            self._automaton = self._automaton_if_small()
 
     def with_dictionary_skills(self, postings: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """Add an array of the distinct terms found. ``keys`` identify a posting."""
@@ -115,13 +115,19 @@ class SkillTagger:
 
         A term is missed where no word character touches it and yet it has no word boundary, as
         'c++' before a space. That can only happen to a term with punctuation at an end.
+        The automaton finds both kinds in one pass over a text, so it serves small dictionaries too.
         """
-        counts = self._hits_in_one_scan(postings) if self._automaton else self._hits_by_block(postings, keys)
+        automaton = self._automaton or self._automaton_if_small()
+        counts = self._hits_in_one_scan(postings, automaton) if automaton else self._hits_by_block(postings, keys)
         every_term = counts.union(self._terms.selectExpr("skill", "0L", "0L"))
         return every_term.groupBy("skill").agg(F.sum("postings").alias("postings"), F.sum("missed").alias("missed"))
 
-    def _hits_in_one_scan(self, postings: DataFrame) -> DataFrame:
-        searched = postings.select(self._automaton.hits(F.lower("advert_text")).alias("hits"))
+    def _automaton_if_small(self) -> TermAutomaton | None:
+        [size] = self._terms.agg(F.sum(F.octet_length("skill"))).first()
+        return TermAutomaton(self._terms) if size and size <= self._automaton_bytes else None
+
+    def _hits_in_one_scan(self, postings: DataFrame, automaton: TermAutomaton) -> DataFrame:
+        searched = postings.select(automaton.hits(F.lower("advert_text")).alias("hits"))
         listed = searched.selectExpr("size(hits.found) AS n", "posexplode(hits.found || hits.missed) AS (at, skill)")
         return listed.selectExpr("skill", "bigint(at < n) AS postings", "bigint(at >= n) AS missed")
 

@@ -1,23 +1,34 @@
 """The processed table as one wide CSV table, with a 0/1 column for every skill feature."""
 
 import posixpath
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, ByteType, StructField, StructType
+from pyspark.sql.types import StructField
 
 from wagelens.functions.skills import SKILL_FEATURES, bracketed_skills
+from wagelens.sources import storage
 from wagelens.sources.tables import small_table
 from wagelens.sources.text_files import TIMESTAMP_FORMAT, csv_writer, write_csv
 
 MAX_COLUMNS = 1_000_000
+PLAIN_BYTES = 256 << 20
 
+_QUOTED_FOR = '",\r\n'
+# Spark numbers the rows of a partition in the low bits of an increasing id.
+_PARTITION_IDS = 1 << 33
 
-def write_wide_csv(cleaned: DataFrame, folder: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
+
+def write_wide_csv(
+    cleaned: DataFrame, folder: str, max_columns: int = MAX_COLUMNS, plain_bytes: int = PLAIN_BYTES
+) -> DataFrame:
     """Write stored postings to ``postings``, and each flag's column number and count to ``index``.
 
-    Returns the index. Every file has the same header with all columns. Their names make up the
-    table's schema, so more than ``max_columns`` flags are refused and nothing is written.
+    Returns the index. Every file has the same header with all columns. Their names are held in one
+    place, so more than ``max_columns`` flags are refused and nothing is written.
+    The flags are nearly all 0; if they take more than ``plain_bytes``, the files are '.csv.gz'.
     """
     counts = cleaned.selectExpr(f"explode({SKILL_FEATURES}) AS feature").groupBy("feature").count()
     features = dict(sorted(counts.take(max_columns + 1)))
@@ -25,18 +36,50 @@ def write_wide_csv(cleaned: DataFrame, folder: str, max_columns: int = MAX_COLUM
         raise ValueError(f"more than {max_columns} skills cannot be columns; export the skill flags as rows")
 
     leading = [_as_text(field).alias(field.name) for field in cleaned.schema]
-    # A posting's few ones are read into the wide schema by name, and the writer prints the nulls that
-    # are left as 0. So the plan has one expression for the flags, however many there are.
-    ones = F.expr(f"array(map_from_entries(transform({SKILL_FEATURES}, feature -> (feature, 1))))")
-    wide = ArrayType(StructType([StructField(feature, ByteType()) for feature in features]))
-    flags = [F.inline_outer(F.from_json(F.to_json(ones), wide))] if features else []
-    csv_writer(cleaned.select(*leading, *flags)).option("nullValue", "0").save(posixpath.join(folder, "postings"))
+    path = posixpath.join(folder, "postings")
+    if features:
+        rows = cleaned.select(F.array(*leading).alias("cells"), _gaps(cleaned.sparkSession, [*features]).alias("gaps"))
+        _write_lines(rows, [*cleaned.columns, *features], path, 2 * len(features) * cleaned.count() > plain_bytes)
+    else:
+        csv_writer(cleaned.select(*leading)).save(path)
 
     index = ((feature, number, features[feature]) for number, feature in enumerate(features, len(leading) + 1))
     listed = small_table(cleaned.sparkSession, index, "feature string, column_no int, postings bigint")
     return write_csv(listed, posixpath.join(folder, "index"))
 
 
+def _write_lines(rows: DataFrame, names: list[str], folder: str, compress: bool) -> None:
+    """Write whole lines of ``cells`` and ``gaps``, as Spark's CSV writer would visit every zero on its own."""
+    spark, header = rows.sparkSession, ",".join(map(_quoted_name, names))
+    # Each task writes one file, so the first of its lines brings the header along.
+    opening = F.when(F.monotonically_increasing_id() % _PARTITION_IDS == 0, header + "\n").otherwise("")
+    flags = F.expr("array_join(transform(gaps, zeros -> repeat(',0', zeros)), ',1')")
+    lines = rows.select(F.concat(opening, F.array_join(F.transform("cells", _quoted), ","), flags))
+    lines.write.option("maxRecordsPerFile", 0).text(folder, compression="gzip" if compress else "none")
+    for name in storage.list_names(spark, folder):
+        storage.rename(spark, posixpath.join(folder, name), posixpath.join(folder, name.replace(".txt", ".csv")))
+
+
+def _gaps(spark: SparkSession, features: list[str]) -> Column:
+    """How many zeros stand before, between and after a posting's ones. The work follows the ones alone."""
+    places, size = spark.sparkContext.broadcast({name: place for place, name in enumerate(features)}), len(features)
+
+    def count_zeros(postings: pa.Array) -> pa.Array:
+        ones = (sorted({places.value[name] for name in names}) for names in postings.to_pylist())
+        return pa.array([[b - a - 1 for a, b in pairwise([-1, *own, size])] for own in ones], pa.list_(pa.int32()))
+
+    return F.arrow_udf(count_zeros, "array<int>")(F.transform(F.expr(SKILL_FEATURES), F.make_valid_utf8))
+
+
+def _quoted_name(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"' if set(name) & set(_QUOTED_FOR) else name
+
+
+def _quoted(cell: Column) -> Column:
+    doubled = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(cell.rlike(f"[{_QUOTED_FOR}]"), doubled).otherwise(cell)
+
+
 def _as_text(field: StructField) -> Column:
     """A column's cell, empty for null."""
     if field.name == "skills":

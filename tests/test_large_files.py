@@ -133,3 +133,11 @@ def test_tasks_get_arrows_name_for_a_file_system_or_a_refusal_at_once(spark):
     assert storage.task_uri(spark, "s3a://bucket/a b") == "s3://bucket/a%20b"
     with pytest.raises(ValueError, match="tasks cannot open"):
         storage.task_uri(spark, "wasbs://container@account.example/folder")
+
+
+def test_a_csv_record_is_split_into_cells_once(spark, tmp_path, capsys):
+    (tmp_path / "list.csv").write_text("title,company\na,b\nc,d\n")
+    postings = list_files.scan_csv(spark, str(tmp_path / "list.csv")).postings
+    postings.explain("formatted")
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+    assert as_tuples(postings.select("record_no", "title", "company")) == [(1, "a", "b"), (2, "c", "d")]

@@ -1,9 +1,11 @@
 """Payload parsing and the collection jobs against the standard library's parsers."""
 
 import json
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,7 +21,13 @@ from wagelens.queries import collection
 from wagelens.queries.inputs import payload_paths
 from wagelens.sources.html_cards import find_cards
 from wagelens.sources.outputs import Output
-from wagelens.sources.payloads import flatten_payloads, parse_responses, payload_postings, rejected_items
+from wagelens.sources.payloads import (
+    _find_all_cards,
+    flatten_payloads,
+    parse_responses,
+    payload_postings,
+    rejected_items,
+)
 from wagelens.sources.tables import input_path
 
 # Made-up fragments that combine into badly nested pages.
@@ -187,3 +195,15 @@ def test_each_advert_is_new_to_its_earliest_search(spark, awkward_data, postings
         expected.append({**search, **counts, "adverts": len(adverts), "new_adverts": len(adverts - known)})
         known |= adverts
     assert_rows_match(collection.search_yield(spark, awkward_data), expected)
+
+
+def test_a_batch_of_pages_is_never_held_as_python_objects():
+    # A made-up page with one long snippet.
+    page = f'<div data-testid="searchSerpJob"><p data-testid="searchSerpJobSnippet">{"word " * 2_000}</p></div>'
+    pages = pa.array([page] * 2_000)
+    tracemalloc.start()
+    cards = _find_all_cards(pages)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < pages.nbytes / 10
+    assert cards.flatten().field("summary").to_pylist() == [find_cards(page)[0]["summary"]] * len(pages)

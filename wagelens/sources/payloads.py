@@ -31,6 +31,7 @@ POSTING_KEY = (*PAYLOAD_KEY, "item_no")
 POSTING_FIELDS = ("title", "company", "location", "salary", "url", "posted_date", "job_id", "summary")
 IS_POSTING = "item_no IS NOT NULL AND fault IS NULL"
 
+_PAGES_AT_A_TIME = 64
 _FAULT = "struct<outcome: string, rejected_content: string>"
 _CARDS = ArrayType(StructType([StructField(name, StringType()) for name in POSTING_FIELDS]))
 
@@ -164,7 +165,9 @@ def _as_payloads(
 
 def _find_all_cards(pages: pa.Array) -> pa.Array:
     card = pa.struct([(name, pa.string()) for name in POSTING_FIELDS])
-    return pa.array([find_cards(page.as_py()) for page in pages], pa.list_(card))
+    # Cards take several times the room as Python objects, so only a few pages' are kept in that form.
+    parts = (pages.slice(start, _PAGES_AT_A_TIME) for start in range(0, max(len(pages), 1), _PAGES_AT_A_TIME))
+    return pa.concat_arrays([pa.array([find_cards(page.as_py()) for page in part], pa.list_(card)) for part in parts])
 
 
 def _posting(full_text: Column, fault: Column | None = None, **fields: Column) -> Column:

@@ -142,3 +142,9 @@ def test_twelve_thousand_flags_are_columns_of_one_file(spark, tmp_path):
     ]
     with pytest.raises(ValueError, match="cannot be columns"):
         write_wide_csv(postings, str(tmp_path / "refused"), max_columns=11_999)
+
+
+def test_a_large_partition_becomes_several_csv_files_in_order(spark, tmp_path):
+    saved = text_files.write_csv(spark.range(120_000, numPartitions=1), str(tmp_path / "out"))
+    assert len(saved.inputFiles()) == 3
+    assert [int(record["id"]) for record in csv_records(tmp_path / "out")] == list(range(120_000))

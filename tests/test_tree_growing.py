@@ -23,9 +23,10 @@ def postings(spark, size: int, towns: int, skills: int):
 
 @pytest.mark.parametrize("collected_sums", [growing.COLLECTED_SUMS, 0])
 def test_boosting_over_several_blocks_gives_the_trees_of_mllib(spark, monkeypatch, collected_sums):
-    monkeypatch.setattr(trees, "MIN_BLOCK_ROWS", 700)
+    monkeypatch.setattr(trees, "MIN_BLOCK_ROWS", 7_000)
     monkeypatch.setattr(growing, "COLLECTED_SUMS", collected_sums)
-    rows, settings = postings(spark, 2_000, 101, 20), TreeSettings(trees=10)
+    # In tiny nodes several features give the same split, and rounding decides which one MLlib credits.
+    rows, settings = postings(spark, 20_000, 101, 20), TreeSettings(trees=10)
     [model] = fit_models(rows, [BOOSTING], settings)
     vectors = model.encoder.encode(rows)
     dense = settings.estimator(BOOSTING).fit(vectors)

@@ -1,10 +1,11 @@
 """Trees grown on sparse rows. The postings are made up."""
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from tests.support import assert_same_rows
-from wagelens.models import attribution, growing, trees
+from wagelens.models import attribution, growing, splits, trees
 from wagelens.models.trees import BOOSTING, FOREST, TreeSettings, fit_models
 
 
@@ -56,3 +57,22 @@ def test_a_hundred_thousand_slots_are_never_made_dense(spark, monkeypatch):
     for model in fit_models(postings(spark, 35_000, 3_001, 10**7), settings=TreeSettings(trees=2, forest_depth=3)):
         assert model.regressor.numFeatures > 100_000
         assert model.importances().where("feature = 'standardized_location_town3'").first().importance > 0.1
+
+
+def test_below_the_root_only_the_smaller_child_is_summed():
+    rows, bounds = np.arange(100), [0, 1]
+    marked = [rows[:10], rows[5:50], rows[::7]]
+    target = 1_000.0 * (rows < 10) + 10 * np.isin(rows, marked[1])
+    flags = np.repeat([1, 2, 3], [*map(len, marked)])
+    block = splits.make_block(0, target, np.zeros((1, 100), int), np.concatenate(marked), flags, np.arange(4))
+    tree, parents, summed_rows = splits.stump(100, target.sum()), None, []
+    for _ in range(2):
+        placed = block, tree, splits.descend(block, tree, splits.answers_of(block, bounds)), np.ones(100)
+        shared, own = splits.shared_sums(*placed), splits.own_splits(*placed, 1)
+        summed_rows.append(shared[1][0])
+        chosen, parents = splits.choose_splits(tree, parents, [(shared, own)], bounds, 1)
+        tree = splits.with_level(tree, chosen)
+    assert summed_rows == [100, 10]
+    assert tree.column[:3].tolist() == [1, 2, 2]
+    assert tree.weight[3:].tolist() == [50, 40, 5, 5]
+    assert (tree.total / tree.weight)[3:].tolist() == [0, 10, 1_000, 1_010]

@@ -76,3 +76,11 @@ def test_below_the_root_only_the_smaller_child_is_summed():
     assert tree.column[:3].tolist() == [1, 2, 2]
     assert tree.weight[3:].tolist() == [50, 40, 5, 5]
     assert (tree.total / tree.weight)[3:].tolist() == [0, 10, 1_000, 1_010]
+
+
+def test_a_level_of_boosting_takes_small_blocks_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(trees, "MIN_BLOCK_ROWS", 700)
+    matrix, tracker = trees.TrainingSet.of(postings(spark, 2_000, 101, 20)).matrix, spark.sparkContext.statusTracker()
+    matrix.grow_stages(2, 3, 0.1)
+    [stage] = tracker.getJobInfo(max(tracker.getJobIdsForGroup()) - 1).stageIds
+    assert (matrix.blocks, tracker.getStageInfo(stage).numTasks) == (3, 1)

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -44,3 +45,13 @@ def test_only_a_better_and_completely_saved_model_is_served(spark, tmp_path, mon
     ]
     assert len(ModelStore(spark, refresh.served_model(spark, models)).models()) == 1
     assert len(list(Path(models, "versions", "2024-02-01").glob("0*"))) == 1
+
+
+def test_a_backlog_counts_locations_once_and_loads_a_served_model_once(spark, tmp_path, monkeypatch):
+    rows = ({"posting_id": n, "collected_at": utc(at), "salary_avg": pay} for n, (at, pay) in enumerate(PAY.items()))
+    table(spark, schemas.PROCESSED_POSTINGS, rows).write.parquet(str(tmp_path / "processed"))
+    count, load = Mock(wraps=refresh.frequent_locations), Mock(wraps=ModelStore.models)
+    monkeypatch.setattr(refresh, "frequent_locations", count)
+    monkeypatch.setattr(ModelStore, "models", lambda store: load(store))
+    assert refresh.refresh(spark, str(tmp_path / "processed"), str(tmp_path / "models"), ONE_TREE).count() == 3
+    assert (count.call_count, load.call_count) == (1, 1)

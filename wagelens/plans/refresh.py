@@ -8,16 +8,18 @@ the served one, so a stop at any point leaves the previous model in service.
 import logging
 import posixpath
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.distributed.lineage import materialize_as_table
 from wagelens.distributed.workers import map_concurrently
 from wagelens.functions.dates import utc_month
 from wagelens.models.evaluation import holdout_metrics
 from wagelens.models.features import MODEL_COLUMNS
 from wagelens.models.store import ModelStore
-from wagelens.models.trees import BOOSTING, TreeSettings, fit_models
+from wagelens.models.trees import BOOSTING, SalaryModel, TreeSettings, fit_models
 from wagelens.operators.cleaning import frequent_locations, salaried
 from wagelens.plans.preprocess import read_processed
 from wagelens.sources.merged_table import MergedTable
@@ -45,6 +47,9 @@ def refresh(spark: SparkSession, processed: str, models: str, settings: TreeSett
     decided, serving = decisions.read().agg(F.max("month_start"), F.max("serving_version")).first()
     months = sorted(row.month for row in postings.select("month").distinct().collect())[1:]
     pending = [month for month in months if decided is None or month > decided]
+    if not pending:
+        return decisions.read()
+    frequent = materialize_as_table(frequent_locations(cleaned))
 
     def split_at(month: date) -> DataFrame:
         subset = F.when(F.col("month") < month, "train").when(F.col("month") == month, "test")
@@ -57,11 +62,15 @@ def refresh(spark: SparkSession, processed: str, models: str, settings: TreeSett
             with output.publish() as run:
                 store = ModelStore(spark, run)
                 store.save(model)
-                store.save_frequent_locations(frequent_locations(cleaned))
+                store.save_frequent_locations(frequent)
                 holdout_metrics([model], inputs).write.parquet(posixpath.join(run, "errors"))
 
+    @lru_cache(maxsize=1)
+    def saved(version: date) -> list[SalaryModel]:
+        return ModelStore(spark, _version(models, version)).models()
+
     def errors_of(version: date, month: date) -> Row:
-        return holdout_metrics(ModelStore(spark, _version(models, version)).models(), split_at(month)).first()
+        return holdout_metrics(saved(version), split_at(month)).first()
 
     # Candidates do not depend on each other, so a backlog of months is trained side by side.
     map_concurrently(spark, save_candidate, pending)

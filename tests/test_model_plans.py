@@ -2,10 +2,16 @@
 
 import pytest
 
-from tests.support import FEW_TREES
+from tests.support import FEW_TREES, assert_same_rows
+from tests.test_plans import details, plan_nodes
 from tests.test_tree_growing import postings
-from wagelens.models import features
+from wagelens.models import evaluation, features
+from wagelens.models.attribution import explain_estimates
+from wagelens.models.ranges import RangeModel
 from wagelens.models.trees import fit_models
+from wagelens.plans import modelling
+from wagelens.queries.inputs import raw
+from wagelens.streaming.postings import SalaryScoring
 
 
 @pytest.fixture
@@ -18,3 +24,21 @@ def test_folds_are_fitted_without_making_vectors(spark, no_slot_join):
     rows = rows.selectExpr(*rows.columns[:-1], "if(posting_id = 0, NULL, array_append(skills, NULL)) AS skills")
     for model in fit_models(rows, settings=FEW_TREES):
         assert model.importances().where("feature = 'standardized_location_town3'").first().importance > 0.1
+
+
+@pytest.fixture(scope="module")
+def models(spark):
+    return fit_models(postings(spark, 500, 11, 20), settings=FEW_TREES)
+
+
+def test_the_slots_that_trees_read_give_the_estimates_of_whole_vectors(spark, models):
+    rows = postings(spark, 600, 17, 40)
+    rows = rows.unionByName(spark.sql("SELECT -1L AS posting_id"), allowMissingColumns=True)
+    for model in models:
+        in_place, whole = (model.predict(rows, key).select("posting_id", "prediction") for key in ([], ["posting_id"]))
+        assert_same_rows(in_place, whole, tolerance=0)
+
+
+def test_ranges_need_no_shuffle(spark, models, capsys):
+    nodes = plan_nodes(RangeModel(models[1], [], [(-1.0, 1.0)]).predict(postings(spark, 10, 11, 20)), capsys)
+    assert not details(nodes, "Exchange")

@@ -49,7 +49,7 @@ class RangeModel:
         return cls._calibrated(models[0], calibration, (1 - coverage) / 2) if models else None
 
     def predict(self, postings: DataFrame) -> DataFrame:
-        """Add ``range_low`` and ``range_high`` to postings with a unique ``posting_id``."""
+        """Add ``range_low`` and ``range_high`` to every posting, without a shuffle."""
         band = _band(self.edges)
         low, high = (F.col("prediction") + F.lit(list(side))[band] for side in zip(*self.margins))
         return self.model.predict(postings).select(*postings.columns, low.alias("range_low"), high.alias("range_high"))

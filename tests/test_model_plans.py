@@ -42,3 +42,8 @@ def test_the_slots_that_trees_read_give_the_estimates_of_whole_vectors(spark, mo
 def test_ranges_need_no_shuffle(spark, models, capsys):
     nodes = plan_nodes(RangeModel(models[1], [], [(-1.0, 1.0)]).predict(postings(spark, 10, 11, 20)), capsys)
     assert not details(nodes, "Exchange")
+
+
+def test_scrambled_variants_are_scored_where_they_are_made(spark, models, no_slot_join):
+    rises = evaluation.permutation_importance(models[1:], postings(spark, 500, 11, 20)).collect()
+    assert max(rises, key=lambda row: row.mae_increase).input_name == "standardized_location"

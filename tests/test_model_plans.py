@@ -47,3 +47,7 @@ def test_ranges_need_no_shuffle(spark, models, capsys):
 def test_scrambled_variants_are_scored_where_they_are_made(spark, models, no_slot_join):
     rises = evaluation.permutation_importance(models[1:], postings(spark, 500, 11, 20)).collect()
     assert max(rises, key=lambda row: row.mae_increase).input_name == "standardized_location"
+
+
+def test_explanations_need_no_shuffle(spark, models, capsys):
+    assert not details(plan_nodes(explain_estimates(models[1], postings(spark, 10, 11, 20)), capsys), "Exchange")

@@ -52,7 +52,7 @@ class Leaf(NamedTuple):
 
 
 def explain_estimates(model: SalaryModel, postings: DataFrame) -> DataFrame:
-    """Add the ``EXPLANATION`` to postings with a unique ``posting_id``.
+    """Add the ``EXPLANATION`` to every posting.
 
     ``base_value`` is the mean estimate of the training rows; with the parts it adds up to ``prediction``.
     """
@@ -68,7 +68,7 @@ def explain_estimates(model: SalaryModel, postings: DataFrame) -> DataFrame:
 
     vector = F.unwrap_udt("features")
     parts = F.arrow_udf(add_up, ", ".join(f"{name} double" for name in PARTS))(vector["indices"], vector["values"])
-    scored = model.regressor.transform(model.encoder.encode(postings)).withColumn("_parts", parts)
+    scored = model.regressor.transform(postings.withColumn("features", model.vector)).withColumn("_parts", parts)
     return scored.select(*postings.columns, "prediction", F.lit(base_value).alias("base_value"), "_parts.*")
 
 

@@ -51,3 +51,10 @@ def test_scrambled_variants_are_scored_where_they_are_made(spark, models, no_slo
 
 def test_explanations_need_no_shuffle(spark, models, capsys):
     assert not details(plan_nodes(explain_estimates(models[1], postings(spark, 10, 11, 20)), capsys), "Exchange")
+
+
+def test_skills_are_named_only_after_their_repeats_are_dropped(spark, capsys):
+    rows = postings(spark, 10, 11, 20)
+    nodes = plan_nodes(features.feature_names(rows, rows), capsys)
+    naming = next(place for place, (_, text) in enumerate(nodes) if "replace(" in text)
+    assert details(nodes[:naming], "HashAggregate")

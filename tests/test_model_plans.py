@@ -58,3 +58,8 @@ def test_skills_are_named_only_after_their_repeats_are_dropped(spark, capsys):
     nodes = plan_nodes(features.feature_names(rows, rows), capsys)
     naming = next(place for place, (_, text) in enumerate(nodes) if "replace(" in text)
     assert details(nodes[:naming], "HashAggregate")
+
+
+def test_saved_models_are_compared_with_actual_pay_in_one_scan(spark, processed, saved_models, tmp_path, no_slot_join):
+    compared = modelling.compare(spark, processed, saved_models, str(tmp_path)).collect()
+    assert [row.postings for row in compared] == [spark.read.parquet(processed).dropna(subset="salary_avg").count()] * 2

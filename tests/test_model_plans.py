@@ -63,3 +63,8 @@ def test_skills_are_named_only_after_their_repeats_are_dropped(spark, capsys):
 def test_saved_models_are_compared_with_actual_pay_in_one_scan(spark, processed, saved_models, tmp_path, no_slot_join):
     compared = modelling.compare(spark, processed, saved_models, str(tmp_path)).collect()
     assert [row.postings for row in compared] == [spark.read.parquet(processed).dropna(subset="salary_avg").count()] * 2
+
+
+def test_postings_without_pay_are_scored_in_one_scan(spark, processed, saved_models, tmp_path, no_slot_join):
+    scored = modelling.score(spark, processed, saved_models, str(tmp_path)).where("prediction IS NOT NULL")
+    assert scored.count() == spark.read.parquet(processed).where("salary_avg IS NULL").count() > 0

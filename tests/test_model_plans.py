@@ -68,3 +68,10 @@ def test_saved_models_are_compared_with_actual_pay_in_one_scan(spark, processed,
 def test_postings_without_pay_are_scored_in_one_scan(spark, processed, saved_models, tmp_path, no_slot_join):
     scored = modelling.score(spark, processed, saved_models, str(tmp_path)).where("prediction IS NOT NULL")
     assert scored.count() == spark.read.parquet(processed).where("salary_avg IS NULL").count() > 0
+
+
+def test_an_arriving_batch_is_not_joined_to_the_slots(spark, small_data, saved_models, tmp_path, no_slot_join):
+    job = SalaryScoring(spark, str(tmp_path), saved_models)
+    batch = job.transform(raw(spark, small_data))
+    job.store(batch, "0")
+    assert job.read().where("prediction IS NOT NULL").count() == batch.count() > 0

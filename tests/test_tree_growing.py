@@ -84,3 +84,13 @@ def test_a_level_of_boosting_takes_small_blocks_in_one_task(spark, monkeypatch):
     matrix.grow_stages(2, 3, 0.1)
     [stage] = tracker.getJobInfo(max(tracker.getJobIdsForGroup()) - 1).stageIds
     assert (matrix.blocks, tracker.getStageInfo(stage).numTasks) == (3, 1)
+
+
+def test_a_deep_forest_is_the_same_wherever_its_sums_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(trees, "MIN_BLOCK_ROWS", 700)
+    matrix, forests = trees.TrainingSet.of(postings(spark, 2_000, 101, 20)).matrix, []
+    # With the lower limit the sums move from the first levels' list to the executors.
+    for limit in (growing.COLLECTED_SUMS, 8 * matrix.blocks * len(matrix.shared)):
+        monkeypatch.setattr(growing, "COLLECTED_SUMS", limit)
+        forests.append([(tree.column.tolist(), tree.total.tolist()) for tree in matrix.grow_forest(3, 30, 5, 0, 1)])
+    assert forests[0] == forests[1]

@@ -85,3 +85,7 @@ def test_buckets_make_up_the_suffix_array(parts):
 def test_buckets_are_small():
     text = np.random.default_rng(1).integers(97, 101, 50_000, np.uint8).tobytes()
     assert max(map(len, suffix_sort.sorted_buckets(text, np.arange(len(text)), bucket_suffixes=2_048))) < 4_096
+
+
+def test_a_match_beside_a_better_one_ends_where_its_distance_holds():
+    assert list(find_matches("bba", "baac", 2)) == [(1, 0, 2), (2, 2, 3)]

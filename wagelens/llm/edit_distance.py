@@ -43,6 +43,9 @@ def find_matches(pattern: Sequence[Hashable], text: Sequence[Hashable], budget:
         free = text[max(taken.rfind(1, reach, end) + 1, reach) : end]
         for size, backwards in enumerate(distances(pattern[::-1], free[::-1]), 1):
             if backwards <= distance:
-                taken[end - size : end] = b"\1" * size
-                yield Match(distance, end - size, end)
+                start = end - size
+                # Beside a better match, the part that was found backwards can end before the search began.
+                size = [*distances(pattern, text[start:end])].index(distance) + 1
+                taken[start : start + size] = b"\1" * size
+                yield Match(distance, start, start + size)
                 break

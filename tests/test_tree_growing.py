@@ -1,11 +1,13 @@
 """Trees grown on sparse rows. The postings are made up."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from tests.support import assert_same_rows
-from wagelens.models import attribution, growing, splits, trees
+from wagelens.models import attribution, growing, splits, trees, tuning
 from wagelens.models.trees import BOOSTING, FOREST, TreeSettings, fit_models
 
 
@@ -94,3 +96,35 @@ def test_a_deep_forest_is_the_same_wherever_its_sums_are_kept(spark, monkeypatch
         monkeypatch.setattr(growing, "COLLECTED_SUMS", limit)
         forests.append([(tree.column.tolist(), tree.total.tolist()) for tree in matrix.grow_forest(3, 30, 5, 0, 1)])
     assert forests[0] == forests[1]
+
+
+def test_trees_cut_from_a_deeper_forest_are_those_grown_afresh(spark, monkeypatch):
+    monkeypatch.setattr(trees, "MIN_BLOCK_ROWS", 700)
+    matrix = trees.TrainingSet.of(postings(spark, 2_000, 101, 20)).matrix
+    deep = matrix.grow_forest(2, 30, 50, 0, 1)
+    for depth in (3, 25):
+        continued, afresh = (matrix.grow_forest(3, depth, 50, 0, 1, ready) for ready in (deep, ()))
+        for tree, expected in zip(continued, afresh, strict=True):
+            for name in ("levels", "column", "left", "weight", "total"):
+                assert np.array_equal(getattr(tree, name), getattr(expected, name))
+            assert tree.squares == pytest.approx(expected.squares)
+
+
+def test_trying_depths_grows_each_tree_once(spark, monkeypatch):
+    monkeypatch.setattr(growing, "with_level", deepened := Mock(wraps=splits.with_level))
+    rows = postings(spark, 500, 11, 20)
+    trials = tuning.try_depths(rows, rows, depths=(1, 2, 3, 4), trees_per_step=(2, 3))
+    assert sorted((trial.max_depth, trial.trees) for trial in trials) == [(1, 2), (2, 2), (3, 3), (4, 3)]
+    assert deepened.call_count == 3 * 4
+
+
+def test_sums_too_light_for_a_leaf_stay_in_their_blocks(spark, monkeypatch):
+    monkeypatch.setattr(trees, "MIN_BLOCK_ROWS", 700)
+    matrix, forests, sent = trees.TrainingSet.of(postings(spark, 2_000, 101, 20)).matrix, [], []
+    for limit in (growing._LISTED_KEYS, 0):
+        monkeypatch.setattr(growing, "_LISTED_KEYS", limit)
+        monkeypatch.setattr(growing, "choose_splits", choose := Mock(wraps=splits.choose_splits))
+        forests.append([(tree.column.tolist(), tree.total.tolist()) for tree in matrix.grow_forest(2, 8, 50, 0, 1)])
+        sent.append(sum(len(shared[0]) for call in choose.call_args_list for shared, _ in call.args[2]))
+    assert forests[0] == forests[1]
+    assert sent[0] < sent[1] * 0.75

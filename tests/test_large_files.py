@@ -141,3 +141,22 @@ def test_a_csv_record_is_split_into_cells_once(spark, tmp_path, capsys):
     postings.explain("formatted")
     assert capsys.readouterr().out.count("regexp_extract_all") == 1
     assert as_tuples(postings.select("record_no", "title", "company")) == [(1, "a", "b"), (2, "c", "d")]
+
+
+def test_small_files_share_tasks_by_their_size(spark, tmp_path, monkeypatch):
+    session, stored = spark.newSession(), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    session.conf.set("spark.sql.files.minPartitionNum", "2")
+    open_cost = session.conf.get("spark.sql.files.openCostInBytes")
+
+    def store(*arguments):
+        stored.append(materialize_as_table(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(split_records, "materialize_as_table", store)
+    for number in range(40):
+        (tmp_path / f"{number}.csv").write_text(f"title\nClerk {number}\n")
+    titles = list_files.scan_csv(session, str(tmp_path)).postings.select("title")
+    assert as_tuples(titles) == sorted((f"Clerk {number}",) for number in range(40))
+    assert len(stored[0].inputFiles()) <= 3
+    assert session.conf.get("spark.sql.files.openCostInBytes") == open_cost

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wagelens import schemas
 from wagelens.distributed.lineage import materialize_as_table
+from wagelens.distributed.workers import side_by_side
 from wagelens.operators import demand, summaries
 from wagelens.operators.cleaning import conform
 from wagelens.operators.collection import number_postings, open_requests, plan_requests
@@ -38,17 +39,19 @@ def ingest(spark: SparkSession, pages: str, responses: str, terms: str, output:
     tagged = materialize_as_table(tagger.tag(items, payloads.POSTING_KEY))
     found = tagged.where(payloads.IS_POSTING).withColumnRenamed("fetched_at", "collected_at")
     postings = materialize_as_table(number_postings(found.select(*column_names(schemas.INGESTED_POSTINGS)[1:])))
+    reports = {
+        "rejected_payloads": lambda: payloads.rejected_payloads(tagged),
+        "rejected_items": lambda: payloads.rejected_items(tagged),
+        "top_skills": lambda: demand.top_skills(postings),
+        "source_coverage": lambda: summaries.source_coverage(postings),
+        "first_salaries": lambda: summaries.first_salaries(postings),
+    }
     with Output(spark, output).publish() as run:
-        write_collected_csv(postings, posixpath.join(run, "csv"))
-        saved = write_json(postings, posixpath.join(run, "json"))
-        report(
+        saved, *_ = side_by_side(
             spark,
-            run,
-            rejected_payloads=lambda: payloads.rejected_payloads(tagged),
-            rejected_items=lambda: payloads.rejected_items(tagged),
-            top_skills=lambda: demand.top_skills(postings),
-            source_coverage=lambda: summaries.source_coverage(postings),
-            first_salaries=lambda: summaries.first_salaries(postings),
+            lambda: write_json(postings, posixpath.join(run, "json")),
+            lambda: write_collected_csv(postings, posixpath.join(run, "csv")),
+            lambda: report(spark, run, **reports),
         )
     return saved
 

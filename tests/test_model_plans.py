@@ -75,3 +75,11 @@ def test_an_arriving_batch_is_not_joined_to_the_slots(spark, small_data, saved_m
     batch = job.transform(raw(spark, small_data))
     job.store(batch, "0")
     assert job.read().where("prediction IS NOT NULL").count() == batch.count() > 0
+
+
+def test_several_models_score_in_one_pass_as_each_does_alone(spark, models, capsys):
+    rows = postings(spark, 200, 17, 40)
+    together = evaluation.predictions(models, rows)
+    nodes = plan_nodes(together, capsys)
+    assert len(details(nodes, "Range")) == len(details(nodes, "ArrowEvalPython")) == 1
+    assert_same_rows(together, evaluation.predictions(models, rows, ["posting_id"]), tolerance=0)

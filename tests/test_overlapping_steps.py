@@ -4,6 +4,7 @@ import threading
 
 import pytest
 
+from wagelens.models import features, preparation, trees
 from wagelens.plans import collect
 from wagelens.queries.inputs import payload_paths
 from wagelens.sources.tables import input_path
@@ -33,3 +34,11 @@ def test_ingest_writes_its_files_and_reports_together(spark, small_data, tmp_pat
     must_meet((collect, "write_json"), (collect, "write_collected_csv"), (collect, "report"))
     saved = collect.ingest(spark, *payload_paths(small_data), input_path(small_data, "skill_terms"), str(tmp_path))
     assert saved.count() == collect.read_ingested(spark, str(tmp_path)).count() > 0
+
+
+def test_scales_slots_and_blocks_are_worked_out_together(spark, processed, must_meet):
+    must_meet((preparation, "learn_scales"), (preparation, "slot_table"), (trees, "_with_block"))
+    inputs = features.model_inputs(spark.read.parquet(processed))
+    prepared = trees.TrainingSet.of(inputs)
+    assert prepared.matrix.size == inputs.count()
+    assert prepared.preparation.encoder.scales == features.learn_scales(inputs)

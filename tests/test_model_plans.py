@@ -5,6 +5,7 @@ import pytest
 from tests.support import FEW_TREES, assert_same_rows
 from tests.test_plans import details, plan_nodes
 from tests.test_tree_growing import postings
+from wagelens.distributed import joins
 from wagelens.models import evaluation, features
 from wagelens.models.attribution import explain_estimates
 from wagelens.models.ranges import RangeModel
@@ -83,3 +84,12 @@ def test_several_models_score_in_one_pass_as_each_does_alone(spark, models, caps
     nodes = plan_nodes(together, capsys)
     assert len(details(nodes, "Range")) == len(details(nodes, "ArrowEvalPython")) == 1
     assert_same_rows(together, evaluation.predictions(models, rows, ["posting_id"]), tolerance=0)
+
+
+def test_arriving_batches_share_the_prepared_locations(any_spark, small_data, saved_models, tmp_path, monkeypatch):
+    job = SalaryScoring(any_spark, str(tmp_path), saved_models)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda _: pytest.fail("the locations are measured for every batch"))
+    arrived = job.transform(raw(any_spark, small_data))
+    for number in range(2):
+        job.store(arrived.where(f"pmod(posting_id, 2) = {number}"), str(number))
+    assert job.read().where("prediction IS NOT NULL").count() == arrived.count() > 0

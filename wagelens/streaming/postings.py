@@ -130,7 +130,7 @@ class SalaryScoring(StreamingJob):
         super().__init__(spark, location)
         store = ModelStore(spark, models)
         self._models = store.models([name])
-        self._frequent = store.frequent_locations()
+        self._with_location = cleaning.location_labeller(store.frequent_locations())
         self._estimates = self.table("estimates", self.SCHEMA)
 
     def transform(self, raw: DataFrame) -> DataFrame:
@@ -138,8 +138,7 @@ class SalaryScoring(StreamingJob):
         return postings.select("posting_id", "location", *(name for name in INPUTS if name in postings.columns))
 
     def store(self, batch: DataFrame, name: str) -> None:
-        inputs = cleaning.with_standard_location(batch, self._frequent)
-        self._estimates.merge(name, predictions(self._models, inputs))
+        self._estimates.merge(name, predictions(self._models, self._with_location(batch)))
 
     def read(self) -> DataFrame:
         return self._estimates.read()

@@ -10,6 +10,7 @@ from wagelens.models import evaluation, features
 from wagelens.models.attribution import explain_estimates
 from wagelens.models.ranges import RangeModel
 from wagelens.models.trees import fit_models
+from wagelens.models.vectors import vector_of
 from wagelens.plans import modelling
 from wagelens.queries.inputs import raw
 from wagelens.streaming.postings import SalaryScoring
@@ -93,3 +94,14 @@ def test_arriving_batches_share_the_prepared_locations(any_spark, small_data, sa
     for number in range(2):
         job.store(arrived.where(f"pmod(posting_id, 2) = {number}"), str(number))
     assert job.read().where("prediction IS NOT NULL").count() == arrived.count() > 0
+
+
+def test_scoring_names_no_skill_row_by_row_and_sets_each_slot_once(spark, capsys):
+    lists = "array('a b', 'a_b', 'a b', 'é 😀'), array('', NULL, 'a_b'), array(), NULL, array('unknown')"
+    rows = postings(spark, 20, 3, 5)
+    rows = rows.selectExpr(*rows.columns[:-1], f"array({lists})[posting_id % 5] AS skills")
+    known = rows.where("posting_id % 5 < 4")
+    encoder = features.Encoder.of(features.learn_scales(known), features.slot_table(known, known))
+    vectors = rows.select("posting_id", vector_of(encoder, range(encoder.size)))
+    assert not any("lambdafunction" in text for _, text in plan_nodes(vectors, capsys))
+    assert dict(vectors.collect()) == dict(encoder.encode(rows).select("posting_id", "features").collect())

@@ -3,9 +3,11 @@
 import threading
 
 import pytest
+from pyspark.ml import PipelineModel
 
-from wagelens.models import features, preparation, trees
-from wagelens.plans import collect
+from tests.support import FEW_TREES
+from wagelens.models import features, preparation, store, trees
+from wagelens.plans import collect, modelling
 from wagelens.queries.inputs import payload_paths
 from wagelens.sources.tables import input_path
 
@@ -42,3 +44,11 @@ def test_scales_slots_and_blocks_are_worked_out_together(spark, processed, must_
     prepared = trees.TrainingSet.of(inputs)
     assert prepared.matrix.size == inputs.count()
     assert prepared.preparation.encoder.scales == features.learn_scales(inputs)
+
+
+def test_a_model_its_importances_and_its_locations_are_saved_together(spark, processed, tmp_path, must_meet):
+    must_meet((PipelineModel, "save"), (store, "write_csv"), (store.ModelStore, "save_frequent_locations"))
+    metrics = modelling.train(spark, processed, str(tmp_path), [trees.FOREST], FEW_TREES)
+    saved = store.ModelStore(spark, str(tmp_path))
+    assert [row.model for row in metrics.collect()] == [model.name for model in saved.models()] == [trees.FOREST]
+    assert not saved.importances().isEmpty() and not saved.frequent_locations().isEmpty()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.support import FEW_TREES
-from wagelens.models import features, preparation, store, trees
+from wagelens.models import features, importance, preparation, store, trees
 from wagelens.plans import collect, modelling
 from wagelens.queries.inputs import payload_paths
 from wagelens.sources.tables import input_path
@@ -52,3 +52,8 @@ def test_a_model_its_importances_and_its_locations_are_saved_together(spark, pro
     saved = store.ModelStore(spark, str(tmp_path))
     assert [row.model for row in metrics.collect()] == [model.name for model in saved.models()] == [trees.FOREST]
     assert not saved.importances().isEmpty() and not saved.frequent_locations().isEmpty()
+
+
+def test_skills_are_counted_while_their_importances_are_read(spark, processed, saved_models, tmp_path, must_meet):
+    must_meet((modelling, "SkillDemand"), (importance, "skill_importances"))
+    assert not modelling.explain(spark, processed, saved_models, str(tmp_path)).where("importance > 0").isEmpty()

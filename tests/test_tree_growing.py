@@ -128,3 +128,11 @@ def test_sums_too_light_for_a_leaf_stay_in_their_blocks(spark, monkeypatch):
         sent.append(sum(len(shared[0]) for call in choose.call_args_list for shared, _ in call.args[2]))
     assert forests[0] == forests[1]
     assert sent[0] < sent[1] * 0.75
+
+
+@pytest.mark.parametrize("size", [1, 8, 1_003])
+def test_a_bootstrap_sample_follows_the_generators_lots(size):
+    lots = np.random.default_rng([42, 7, 3]).integers(0, 1 << 16, size, np.uint16)
+    limits = np.rint((1 << 16) / np.e * np.cumsum(1 / np.cumprod([1, *range(1, 12)])))
+    drawn = splits.draws(splits.Block(number=3, target=np.zeros(size)), 42, 7)
+    assert drawn.tolist() == limits.searchsorted(lots, "right").tolist()
